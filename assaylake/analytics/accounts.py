@@ -43,14 +43,17 @@ def outsized_transactions(facts: DataFrame, days: int = 90, factor: int = 10, sh
         F.count("*").alias("facts"), money_sum("amount").alias("total"), F.max("amount").alias("largest")
     )
     recent = preceding_days(["account_id", "currency"], "transaction_date", days)
-    histories = daily.withColumns({"history_count": F.sum("facts").over(recent), "history_total": F.sum("total").over(recent)})
+    histories = daily.withColumns(
+        {"history_count": F.sum("facts").over(recent), "history_total": F.sum("total").over(recent)}
+    )
 
     def outsized(amount: str) -> Column:
         return F.col(amount) * F.col("history_count") > F.col("history_total") * factor
 
     suspect_days = histories.where((F.col("history_count") >= shortest_history) & outsized("largest"))
     mean = ratio(F.col("history_total"), F.col("history_count")).alias("history_mean")
-    return lookup(rows, suspect_days, account_day, "inner").where(outsized("amount")).select(*rows.columns, "history_count", mean)
+    suspects = lookup(rows, suspect_days, account_day, "inner")
+    return suspects.where(outsized("amount")).select(*rows.columns, "history_count", mean)
 
 
 def dormant(accounts: DataFrame, facts: DataFrame, days: int = 180) -> DataFrame:

@@ -43,20 +43,26 @@ def overview(customers: DataFrame, accounts: DataFrame, portfolios: DataFrame, f
 
 def retention(facts: DataFrame) -> DataFrame:
     """For the customers first active in each month, the share that is active in each month after it."""
-    active_months = completed(facts).groupBy("customer_id").agg(F.collect_set(month_of("transaction_date")).alias("months"))
+    months = F.collect_set(month_of("transaction_date")).alias("months")
+    active_months = completed(facts).groupBy("customer_id").agg(months)
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
     visits = active_months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     cohorts = (
         visits.groupBy("cohort_month", "month")
         .count()
         .groupBy("cohort_month")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"), F.max("month").alias("last"))
+        .agg(by_month.alias("active"), F.max("month").alias("last"))
     )
     # Sets, maps and this window all hold at most one entry per calendar month.
     spans = cohorts.withColumn("span", months_apart("cohort_month", F.max("last").over(Window.partitionBy())))
     size = F.try_element_at("active", "cohort_month")
     active = F.coalesce(F.try_element_at("active", F.add_months("cohort_month", "months_since")), F.lit(0))
     return spans.withColumn("months_since", F.explode(F.sequence(F.lit(0), "span"))).select(
-        "cohort_month", "months_since", size.alias("cohort_size"), active.alias("active_customers"), (active / size).alias("retention")
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        active.alias("active_customers"),
+        (active / size).alias("retention"),
     )
 
 

@@ -78,7 +78,9 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
     shortfall = F.col("shortfall")
     ledger = (
         OrderedGroups.of(trades.select(*HOLDING, *order), HOLDING, order)
-        .with_columns(shortfall=sum_over(sold - bought), bought_so_far=sum_over(bought), all_sold=sum_over(sold, WHOLE_GROUP))
+        .with_columns(
+            shortfall=sum_over(sold - bought), bought_so_far=sum_over(bought), all_sold=sum_over(sold, WHOLE_GROUP)
+        )
         .with_columns(earlier_peak=max_over(shortfall, BEFORE), peak=max_over(shortfall, WHOLE_GROUP))
     )
     unmatched = F.greatest(shortfall - F.greatest("earlier_peak", zero), zero)

@@ -23,7 +23,8 @@ def performance(sound: DataFrame) -> DataFrame:
     """The growth and the worst fall from a peak of each portfolio with at least two positive valuations."""
     portfolio = ["portfolio_id", "currency"]
     peak = F.max("value").over(Window.partitionBy(*portfolio).orderBy("valuation_date"))
-    valuations = _daily_valuations(sound.where(money("total_value") > 0)).withColumn("fall", ratio(peak - F.col("value"), peak))
+    positive = _daily_valuations(sound.where(money("total_value") > 0))
+    valuations = positive.withColumn("fall", ratio(peak - F.col("value"), peak))
     first_value, last_value = F.min_by("value", "valuation_date"), F.max_by("value", "valuation_date")
     measured = valuations.groupBy(*portfolio).agg(
         F.count("*").alias("valuations"),
@@ -44,7 +45,8 @@ def assets_by_month(sound: DataFrame) -> DataFrame:
     totalled before the span is spread over its months, so portfolios are never multiplied by months.
     """
     kind = ["portfolio_type", "currency"]
-    valuations = _daily_valuations(sound.where(money("total_value").isNotNull())).withColumn("month", month_of("valuation_date"))
+    valued = sound.where(money("total_value").isNotNull())
+    valuations = _daily_valuations(valued).withColumn("month", month_of("valuation_date"))
     next_month = F.lead("month").over(Window.partitionBy("portfolio_id").orderBy("valuation_date"))
     spans = materialize(
         valuations.withColumn("until", next_month)

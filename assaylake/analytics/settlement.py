@@ -15,7 +15,8 @@ def settlements(sound: DataFrame) -> DataFrame:
 
     An id settles with its first completed or failed version from the start on; completion wins a tie.
     """
-    versions = sound.where(F.isnotnull("updated_at")).select(F.trim("transaction_id").alias("id"), "status", "updated_at")
+    dated = sound.where(F.isnotnull("updated_at"))
+    versions = dated.select(F.trim("transaction_id").alias("id"), "status", "updated_at")
     starts = versions.where("status = 'PENDING'").groupBy("id").agg(F.min("updated_at").alias("started"))
 
     def first_time(status: str) -> Column:
@@ -23,9 +24,10 @@ def settlements(sound: DataFrame) -> DataFrame:
 
     completed_at, failed_at = first_time("COMPLETED"), first_time("FAILED")
     settled_at = F.least(completed_at, failed_at)
+    outcome = F.when(settled_at.isNull(), "open").when(settled_at == completed_at, "completed").otherwise("failed")
     since_start = lookup(versions, starts, ["id"], "inner").where("updated_at >= started")
     return since_start.groupBy("id", "started").agg(
-        F.when(settled_at.isNull(), "open").when(settled_at == completed_at, "completed").otherwise("failed").alias("outcome"),
+        outcome.alias("outcome"),
         (F.unix_seconds(settled_at) - F.unix_seconds("started")).alias("seconds"),
     )
 
@@ -45,7 +47,10 @@ def monthly_settlement(sound: DataFrame) -> DataFrame:
     upper_middle = F.min(F.when(F.col("rank") * 2 > F.col("settled"), F.col("seconds")))
     return ranked.rows.groupBy("month").agg(
         F.sum(ids).alias("pending_count"),
-        *(F.sum(F.when(F.col("outcome") == name, ids).otherwise(0)).alias(f"{name}_count") for name in ("completed", "failed", "open")),
+        *(
+            F.sum(F.when(F.col("outcome") == outcome, ids).otherwise(0)).alias(f"{outcome}_count")
+            for outcome in ("completed", "failed", "open")
+        ),
         ((lower_middle + upper_middle) / 2).alias("median_seconds"),
         F.max("seconds").alias("max_seconds"),
     )

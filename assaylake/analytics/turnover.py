@@ -17,10 +17,13 @@ QUANTILE_ACCURACY = 10_000
 def totals_cube(facts: DataFrame) -> DataFrame:
     """Transactions, distinct customers and amount per currency: by type and status, by each, and in all."""
     grains = ["type_status", "type", "status", "all"]
-    sets = [["currency", "transaction_type", "status"], ["currency", "transaction_type"], ["currency", "status"], ["currency"]]
+    finest = ["currency", "transaction_type", "status"]
+    sets = [finest, ["currency", "transaction_type"], ["currency", "status"], ["currency"]]
     # Totalling per customer first leaves far fewer rows to be copied once per grain.
-    per_customer = facts.groupBy(*sets[0], "customer_id").agg(F.count("*").alias("facts"), money_sum(money("amount")).alias("money"))
-    totals = per_customer.groupingSets(sets, *sets[0]).agg(
+    per_customer = facts.groupBy(*finest, "customer_id").agg(
+        F.count("*").alias("facts"), money_sum(money("amount")).alias("money")
+    )
+    totals = per_customer.groupingSets(sets, *finest).agg(
         F.get(F.lit(grains), F.grouping_id().cast("int")).alias("grain"),
         F.sum("facts").alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
@@ -75,4 +78,5 @@ def amount_quantiles(facts: DataFrame) -> DataFrame:
         F.count("*").alias("transactions"),
         F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return sketched.withColumns({name: F.get("quantiles", place) for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.get("quantiles", place) for place, name in enumerate(QUANTILES)}
+    return sketched.withColumns(quantiles).drop("quantiles")

@@ -21,7 +21,9 @@ MONTHLY_FACT = "gold/fact_transaction_by_month"
 # Trimming can make ids equal, so the stored fact also keeps the id as delivered, which is unique.
 _SILVER_ID = "silver_id"
 _SCHEMA = f"{TRANSACTION.schema}, {_SILVER_ID} string, month date"
-_REPORT_SCHEMA = "month date, rows_before bigint, rows_after bigint, rows_added bigint, rows_withdrawn bigint, rewritten boolean"
+_REPORT_SCHEMA = (
+    "month date, rows_before bigint, rows_after bigint, rows_added bigint, rows_withdrawn bigint, rewritten boolean"
+)
 
 
 def _monthly_facts(bronze: DataFrame) -> DataFrame:

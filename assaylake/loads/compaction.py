@@ -22,7 +22,9 @@ from assaylake.sources.lake import Lake
 
 CSV_BYTES_PER_FILE = 128 * 2**20
 
-_REPORT_SCHEMA = "entity string, month date, input_files bigint, input_bytes bigint, row_count bigint, output_files bigint"
+_REPORT_SCHEMA = (
+    "entity string, month date, input_files bigint, input_bytes bigint, row_count bigint, output_files bigint"
+)
 
 
 class RowCountMismatch(RuntimeError):
@@ -61,7 +63,8 @@ def compact(
         planned = inputs.select("entity", "month", F.ceil(F.col("input_bytes") / bytes_per_file).alias("parts"))
         # The plan holds one short row per entity and calendar month.
         assigned = sources.join(F.broadcast(planned), ["entity", "month"])
-        outputs = in_parallel(lake.spark, (partial(_rewrite, lake, compaction, assigned, entity) for entity in entities))
+        rewrites = [partial(_rewrite, lake, compaction, assigned, entity) for entity in entities]
+        outputs = in_parallel(lake.spark, rewrites)
     report = materialize(inputs.join(stack(outputs), ["entity", "month"], "left").fillna(0))
     short = report.where("row_count != source_rows").first()
     if short:
@@ -70,7 +73,8 @@ def compact(
 
 
 def _input_totals(sources: DataFrame) -> DataFrame:
-    per_file = sources.groupBy("entity", "month", "file_name", "file_size").agg(F.sum(count_rows(F.col("content"))).alias("rows"))
+    rows = F.sum(count_rows(F.col("content"))).alias("rows")
+    per_file = sources.groupBy("entity", "month", "file_name", "file_size").agg(rows)
     return per_file.groupBy("entity", "month").agg(
         F.count("*").alias("input_files"), F.sum("file_size").alias("input_bytes"), F.sum("rows").alias("source_rows")
     )
@@ -78,7 +82,8 @@ def _input_totals(sources: DataFrame) -> DataFrame:
 
 def _rewrite(lake: Lake, compaction: int, assigned: DataFrame, entity: Entity) -> DataFrame:
     """Write one entity, and return per month the rows and files that are read back."""
-    rows = csv_rows(assigned.where(F.col("entity") == entity.name), entity, keep=["file_name", "month", "parts"])
+    files = assigned.where(F.col("entity") == entity.name)
+    rows = csv_rows(files, entity.columns, keep=["file_name", "month", "parts"])
     part = F.pmod(F.xxhash64("file_name", *entity.columns), F.col("parts"))
     stored = lake.replace(_dataset(compaction, entity), rows.repartition("month", part).drop("parts"), ["month"])
     per_file = stored.groupBy("month", F.col("_metadata.file_path")).count()

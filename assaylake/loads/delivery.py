@@ -44,7 +44,7 @@ def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) ->
     own_uploads = uploads.where(entity_of(F.col("object_key")) == entity.name)
     verdicts = check_headers(landing_to_bronze(lake, run, own_uploads, [entity]), [entity])
     files = own_uploads.join(verdicts.where("valid AND kept AND passes"), ["upload_id", "object_key"], "left_semi")
-    with cached(typed_rows(csv_rows(files, entity, keep=["landed_at"]), entity)) as typed:
+    with cached(typed_rows(csv_rows(files, entity.columns, keep=["landed_at"]), entity)) as typed:
         # Silver is both input and output, so the merged rows are stored elsewhere before it is replaced.
         steps = [
             partial(materialize, merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity)),

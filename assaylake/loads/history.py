@@ -27,7 +27,9 @@ def dated_versions(sound: DataFrame) -> DataFrame:
 def validity_periods(sound: DataFrame) -> DataFrame:
     """One period per change of a customer's details. Periods neither overlap nor leave gaps."""
     versions = cleaned(dated_versions(sound), CUSTOMER).select(
-        F.trim("customer_id").alias("customer_id"), F.col("updated_at").alias("valid_from"), F.struct(*DETAILS).alias("details")
+        F.trim("customer_id").alias("customer_id"),
+        F.col("updated_at").alias("valid_from"),
+        F.struct(*DETAILS).alias("details"),
     )
     periods = (
         OrderedGroups.of(versions, ["customer_id"], ["valid_from"])
@@ -35,8 +37,8 @@ def validity_periods(sound: DataFrame) -> DataFrame:
         .where(~F.col("details").eqNullSafe(F.col("before")))
         .with_columns(version=row_number(), valid_to=following(F.col("valid_from")))
     )
-    is_current = F.isnull("valid_to").alias("is_current")
-    return periods.rows.select("customer_id", F.col("version").cast("int"), "details.*", "valid_from", "valid_to", is_current)
+    version, is_current = F.col("version").cast("int"), F.isnull("valid_to").alias("is_current")
+    return periods.rows.select("customer_id", version, "details.*", "valid_from", "valid_to", is_current)
 
 
 def merge_into_history(lake: Lake, delivery: int, sound: DataFrame) -> DataFrame:

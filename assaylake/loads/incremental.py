@@ -93,7 +93,8 @@ class IncrementalSilver:
             rows = changes.drop("run", "action").hint("rebalance", "month")
             self.lake.replace(silver_dataset(self.entity), rows, partition_by=["month"])
             return
-        sizes = changes.groupBy("month").agg(F.sum(F.when(added, 1).otherwise(-1)).alias("rows"), F.max("run").alias("run"))
+        growth = F.when(added, 1).otherwise(-1)
+        sizes = changes.groupBy("month").agg(F.sum(growth).alias("rows"), F.max("run").alias("run"))
         months = dict(sizes.where(F.col("run") == run).select("month", "rows").collect())
         affected = changes.where(F.col("month").isin(list(months)))
         rows = affected.where(added).join(affected.where(~added), list(self.entity.key), "left_anti")

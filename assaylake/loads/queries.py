@@ -22,7 +22,6 @@ from assaylake.loads.upsert import CurrentTable
 from assaylake.loads.watermark import load_by_watermark
 from assaylake.operators.admission import bronze_files, check_headers
 from assaylake.plans.layers import Layers
-from assaylake.plans.queries import lake_with_silver
 from assaylake.plans.silver import bronze_to_silver
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.tables import InputTables
@@ -64,7 +63,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver accounts after the landed account files are merged in, each with the action taken."""
-    lake = lake_with_silver(spark, data_dir, [ACCOUNT])
+    lake = Layers(spark, data_dir).lake_with_silver([ACCOUNT])
     return merge_delivery(lake, Run.start("account_delivery_merge"), ACCOUNT, InputTables(spark, data_dir).uploads())
 
 

@@ -30,7 +30,8 @@ def _daily_marks(stamped: DataFrame, first_mark: datetime | None) -> DataFrame:
     """One row per landing day, with the mark that the earlier days left and the mark that it leaves."""
     days = stamped.groupBy("load_date").agg(F.max("stamp").alias("newest"), F.max("landed_at").alias("landed_through"))
     earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marked = days.withColumn("high_mark", F.greatest(F.max("newest").over(earlier_days), F.lit(first_mark).cast("timestamp")))
+    high_mark = F.greatest(F.max("newest").over(earlier_days), F.lit(first_mark).cast("timestamp"))
+    marked = days.withColumn("high_mark", high_mark)
     return marked.withColumn("next_mark", F.greatest("high_mark", "newest"))
 
 

@@ -83,7 +83,8 @@ def _amount_surprise() -> Column:
 def anomaly_scores(facts: DataFrame) -> DataFrame:
     """Every fact with its three surprises, their sum as ``score``, the ``main_reason`` and its overall ``rank``."""
     traits = materialize(_traits(facts))
-    with_habits = lookup(lookup(traits, _product_habits(traits), [*_ACCOUNT, "product_id"]), _account_habits(traits), _ACCOUNT)
+    with_products = lookup(traits, _product_habits(traits), [*_ACCOUNT, "product_id"])
+    with_habits = lookup(with_products, _account_habits(traits), _ACCOUNT)
     surprises = {
         "amount": _amount_surprise(),
         "hour": _category_surprise(F.get("own.bands", "band"), F.get("everyone.bands", "band")),
@@ -95,6 +96,7 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
     )
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     largest = F.greatest(*(F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()))
-    ordered = OrderedGroups.of(scored.withColumn("normality", -sum(parts.values())), [], ["normality", "transaction_id"])
-    ranked = ordered.with_columns(rank=row_number()).rows
-    return ranked.select("rank", *scored.columns, (-F.col("normality")).alias("score"), largest["name"].alias("main_reason"))
+    normality = scored.withColumn("normality", -sum(parts.values()))
+    ranked = OrderedGroups.of(normality, [], ["normality", "transaction_id"]).with_columns(rank=row_number())
+    score, main_reason = (-F.col("normality")).alias("score"), largest["name"].alias("main_reason")
+    return ranked.rows.select("rank", *scored.columns, score, main_reason)

@@ -52,7 +52,8 @@ def fit(counts: DataFrame) -> PipelineModel:
     examples = stack([counts, prior]).withColumn("label", F.col("failed").cast("double"))
     total = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, maxIter=40)
+    penalty = 1 / (_PRIOR_VARIANCE * total)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40)
     # A fixed order of the examples makes the floating-point sums, and so the weights, repeatable.
     return PipelineModel([hasher, regression.fit(hasher.transform(examples.orderBy(*TRAITS, "failed", "count")))])
 
@@ -77,7 +78,8 @@ def _with_baseline(held_out: DataFrame, training: DataFrame) -> DataFrame:
 def quality(model: PipelineModel, training: DataFrame, held_out: DataFrame) -> DataFrame:
     """The area under the ROC curve on held-out counts, for the model and for the baseline."""
     scored = _with_baseline(score(model, held_out), training).withColumnRenamed("failure_probability", "model")
-    steps = scored.unpivot(["failed", "count"], ["model", "baseline"], "scorer", "score").groupBy("scorer", "score").agg(
+    scores = scored.unpivot(["failed", "count"], ["model", "baseline"], "scorer", "score")
+    steps = scores.groupBy("scorer", "score").agg(
         _failures().cast("double").alias("failures"), (F.sum("count") - _failures()).alias("completions")
     )
     # Scores have six decimals, which bounds this window.

@@ -23,7 +23,8 @@ def _daily_counts(facts: DataFrame, start: date, days: int) -> DataFrame:
     day = F.date_add(F.lit(start), F.col("id").cast("int")).alias("forecast_date")
     kind = F.explode(F.lit(list(TRANSACTION_TYPES))).alias("transaction_type")
     calendar = facts.sparkSession.range(-SEASON_DAYS, days, numPartitions=1).select(kind, day)
-    counts = facts.groupBy("transaction_type", F.col("transaction_date").alias("forecast_date")).agg(F.count("*").alias("actual_count"))
+    per_day = facts.groupBy("transaction_type", F.col("transaction_date").alias("forecast_date"))
+    counts = per_day.agg(F.count("*").alias("actual_count"))
     return calendar.join(counts, ["transaction_type", "forecast_date"], "left").fillna(0)
 
 
@@ -44,9 +45,9 @@ def forecast_counts(facts: DataFrame, start: date, days: int = 28) -> DataFrame:
         .withColumn("season", F.col("weekly") * F.col("monthly"))
     )
     is_recent = day.between(start - timedelta(LEVEL_DAYS), start - timedelta(1))
-    recent_count, recent_season = (
-        F.sum(F.when(is_recent, F.col(name))).over(Window.partitionBy("transaction_type")) for name in ("known", "season")
-    )
+    same_type = Window.partitionBy("transaction_type")
+    recent_count = F.sum(F.when(is_recent, known)).over(same_type)
+    recent_season = F.sum(F.when(is_recent, F.col("season"))).over(same_type)
     level = F.coalesce(F.try_divide(recent_count, recent_season), F.lit(0.0))
     forecast = seasonal.withColumn("forecast_count", level * F.col("season")).where(day >= start)
     return forecast.select("transaction_type", "forecast_date", "actual_count", "forecast_count")

@@ -46,10 +46,13 @@ def recommend(uses: DataFrame, places: int = 5, modelled: int = MODELLED_PRODUCT
     products = catalogue.count()
     size = min(products, modelled)
     in_model = F.when(F.col("index") < size, F.col("index"))
-    baskets = materialize(indexed.groupBy("customer_id").agg(F.collect_list(in_model).alias("basket"), F.count("*").alias("used")))
+    baskets = materialize(
+        indexed.groupBy("customer_id").agg(F.collect_list(in_model).alias("basket"), F.count("*").alias("used"))
+    )
 
     weights = uses.sparkSession.sparkContext.broadcast(_fit(baskets, size))
-    suggestions = baskets.mapInArrow(partial(_best_unused, weights, places), "customer_id string, place int, index bigint, score double")
+    schema = "customer_id string, place int, index bigint, score double"
+    suggestions = baskets.mapInArrow(partial(_best_unused, weights, places), schema)
     if products > size:
         suggestions = suggestions.unionByName(_beyond_the_model(baskets, indexed, size, places))
     return lookup(suggestions, catalogue, ["index"], "inner").select("customer_id", "place", "product_id", "score")
@@ -76,11 +79,13 @@ def _beyond_the_model(baskets: DataFrame, indexed: DataFrame, size: int, places:
     """Fill the places of customers who use nearly all modelled products with the most popular of the rest."""
     short = baskets.withColumn("filled", size - F.size("basket")).where(F.col("filled") < places)
     # However a customer's products lie, this many candidates include enough that they do not use.
-    candidates = short.select("customer_id", "filled", F.explode(F.sequence(F.lit(size), F.col("used") + places - 1)).alias("index"))
+    indexes = F.sequence(F.lit(size), F.col("used") + places - 1)
+    candidates = short.select("customer_id", "filled", F.explode(indexes).alias("index"))
     unused = candidates.join(indexed, ["customer_id", "index"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("index"))
-    best = unused.withColumn("rank", rank).where(F.col("rank") <= places).withColumn("place", F.col("filled") + F.col("rank"))
-    return best.where(F.col("place") <= places).select("customer_id", "place", "index", F.lit(0.0).alias("score"))
+    ranked = unused.withColumn("rank", rank).where(F.col("rank") <= places)
+    best = ranked.withColumn("place", F.col("filled") + F.col("rank")).where(F.col("place") <= places)
+    return best.select("customer_id", "place", "index", F.lit(0.0).alias("score"))
 
 
 def _usage_matrix(batch: pa.RecordBatch, size: int) -> np.ndarray:

@@ -83,7 +83,8 @@ def judge_uploads(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     files ``file_size``, ``record_count`` and ``header``.
     """
     declared, text = declared_columns(entities), F.col("text")
-    files = with_costly_columns(landed(uploads), text=F.when(declared.isNotNull(), csv_text.decode_utf8(F.col("content"))))
+    decoded = F.when(declared.isNotNull(), csv_text.decode_utf8(F.col("content")))
+    files = with_costly_columns(landed(uploads), text=decoded)
     files = with_costly_columns(files, unreadable=_unreadable_because(declared, text))
     readable = F.isnull("unreadable")
     files = with_costly_columns(

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.entities import Entity
 from assaylake.functions import csv_text
 from assaylake.functions.text import is_blank
 from assaylake.operators.joins import with_costly_columns
@@ -35,14 +34,16 @@ def count_rows(content: Column) -> Column:
     return F.regexp_count(content.cast("string"), F.lit(r"[\r\n] *+[^\r\n]")).cast("bigint")
 
 
-def csv_rows(files: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """The entity's columns as text, bound by each file's own header, after the file's ``keep`` columns.
+def csv_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``columns`` as text, bound by each file's own header, after the file's ``keep`` columns.
 
-    Short rows are filled with nulls, long rows are cut, and an empty field is null.
+    Short rows are filled with nulls and long rows are cut. An empty field, or one that the file lacks, is null.
     """
-    places = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in entity.columns]
-    lines = with_costly_columns(_data_lines(files, [*keep, *places]), fields=csv_text.split_fields(F.col("line")))
-    return lines.select(*keep, *(F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in entity.columns))
+    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    lines = _data_lines(files, [*keep, places.alias("places")])
+    split = with_costly_columns(lines, fields=csv_text.split_fields(F.col("line")))
+    values = [f"nullif(get(fields, places[{number}]), '') AS `{name}`" for number, name in enumerate(columns)]
+    return split.selectExpr(*keep, *values)
 
 
 def ragged_lines(files: DataFrame) -> DataFrame:

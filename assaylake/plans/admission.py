@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.functions.object_keys import LANDING
 from assaylake.operators.admission import check_headers, judge_uploads, mark_kept
-from assaylake.session import cached, materialize
+from assaylake.session import cached
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
+from assaylake.sources.landing import landed_files
 
 ADMISSION_LOG = "audit/admissions"
 RUN_LOG = "audit/admission_runs"
@@ -21,18 +21,6 @@ RUN_LOG = "audit/admission_runs"
 log = logging.getLogger(__name__)
 
 
-def landing_uploads(lake: Lake) -> DataFrame:
-    """The files in the lake's ``landing`` folder as uploads, empty and hidden ones included."""
-    listing = materialize(objects.list_files(lake, [LANDING]))
-    files, total_bytes = listing.agg(F.count("*"), F.sum("file_size")).first()
-    return objects.read_files(lake, listing, objects.reading_tasks(files, total_bytes or 0)).select(
-        F.xxhash64("object_key", "modified_at").alias("upload_id"),
-        "object_key",
-        F.col("modified_at").alias("landed_at"),
-        "content",
-    )
-
-
 def landing_to_bronze(
     lake: Lake, run: Run, uploads: DataFrame | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> DataFrame:
@@ -42,14 +30,29 @@ def landing_to_bronze(
     keeps an upload from replacing a newer one that an earlier run admitted. Landed files stay where they are.
     """
     if uploads is None:
-        uploads = landing_uploads(lake)
+        with landed_files(lake) as files:
+            verdicts = _record_verdicts(lake, run, files, entities)
+        objects.copy_files(lake, _routes(verdicts))
+    else:
+        verdicts = _record_verdicts(lake, run, uploads, entities)
+        objects.write_files(lake, uploads.join(_routes(verdicts), ["upload_id", "object_key"]))
+    return verdicts.withColumn("run_id", F.lit(run.id))
+
+
+def _record_verdicts(lake: Lake, run: Run, uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    counts, valid = Observation(), F.col("valid")
     with cached(judge_uploads(uploads, entities).drop("content")) as verdicts:
-        logged = lake.append_for_run(ADMISSION_LOG, mark_kept(verdicts, _other_runs(lake, run)), run)
-    routes = logged.where("kept AND file_name != ''").select("upload_id", "object_key", "destination")
-    copies = uploads.join(routes, ["upload_id", "object_key"])
-    objects.write_files(lake, copies.select(F.col("destination").alias("object_key"), "content"))
-    log.info("%s %s: verdicts are in %s", run.job_name, run.id, lake.path(ADMISSION_LOG))
-    return logged.withColumn("run_id", F.lit(run.id))
+        counted = mark_kept(verdicts, _other_runs(lake, run)).observe(
+            counts, F.count(F.when(valid, 1)).alias("accepted"), F.count(F.when(~valid, 1)).alias("rejected")
+        )
+        logged = lake.append_for_run(ADMISSION_LOG, counted, run)
+    log.info("%s %s: %s; the reasons are in %s", run.job_name, run.id, counts.get, lake.path(ADMISSION_LOG))
+    return logged
+
+
+def _routes(verdicts: DataFrame) -> DataFrame:
+    """The uploads to copy. A key that ends in a slash names a folder, so there is nothing to copy for it."""
+    return verdicts.where("kept AND file_name != ''").select("upload_id", "object_key", "destination")
 
 
 def _other_runs(lake: Lake, run: Run) -> DataFrame | None:

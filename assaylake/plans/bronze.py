@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
 from assaylake.operators.admission import check_headers, has_csv_extension
 from assaylake.operators.bronze_csv import csv_rows, with_header
 from assaylake.operators.validation import check_columns
-from assaylake.session import materialize
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
 
@@ -24,7 +25,7 @@ class NoBronzeFiles(FileNotFoundError):
     """An entity that must be loaded has no file in bronze."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class EntityFiles:
     """One entity's files: how many fit the schema, their bytes, and one that neither fits nor is set aside."""
 
@@ -33,68 +34,88 @@ class EntityFiles:
     offender: Row | None = None
 
 
-@dataclass(frozen=True)
 class BronzeFolder:
-    """The bronze files as they were listed at one moment, so that every stage of a run sees the same ones."""
+    """The bronze files as they were at one moment, so that every stage of a run sees the same rows."""
 
-    lake: Lake
-    files: DataFrame
-    by_entity: dict[str, EntityFiles]
+    def __init__(self, lake: Lake, workspace: Lake, entities: Sequence[Entity]) -> None:
+        self.lake = lake
+        self.entities = entities
+        self._workspace = workspace
+        headers = with_header(objects.read_first_lines(lake, _listing(lake, entities)))
+        self._files = workspace.replace("files", check_headers(headers, entities).drop("content", "text"))
+        self.by_entity = {entity.name: EntityFiles() for entity in entities} | _totals(self._files)
 
     @classmethod
-    def scan(cls, lake: Lake, entities: Sequence[Entity] = ENTITIES) -> BronzeFolder:
-        """List the files and check the first line of each."""
-        headers = with_header(objects.read_first_lines(lake, _listing(lake, entities)))
-        files = materialize(check_headers(headers, entities).drop("content", "text"))
-        offends = ~F.col("passes") & ~F.col("set_aside")
-        totals = files.groupBy("entity").agg(
-            F.count_if("passes"),
-            F.sum(F.when(F.col("passes"), F.col("file_size")).otherwise(0)),
-            F.min(F.when(offends, F.struct("object_key", "header"))),
-        )
-        found = {name: EntityFiles(*figures) for name, *figures in totals.collect()}
-        return cls(lake, files, {entity.name: found.get(entity.name, EntityFiles()) for entity in entities})
-
-    def set_aside_offenders(self) -> BronzeFolder:
+    @contextmanager
+    def scan(cls, lake: Lake, entities: Sequence[Entity] = ENTITIES) -> Iterator[BronzeFolder]:
+        """List the files and check the first line of each. Their rows can be read until the block is left."""
+        with Lake.temporary(lake.spark) as workspace:
+            yield cls(lake, workspace, entities)
+
+    def set_aside_offenders(self) -> None:
         """Copy the files that do not fit their schema to ``quarantine/schema/files``.
 
         Bronze itself is never edited. From now on the copy tells every run to pass over the original, until
         a new upload replaces it.
         """
         if any(files.offender for files in self.by_entity.values()):
-            tasks = self.lake.spark.sparkContext.defaultParallelism
-            offenders = objects.read_files(self.lake, self.files.where("NOT passes AND NOT set_aside"), tasks)
             copy_key = F.concat_ws("/", F.lit(SET_ASIDE), "entity", "file_name")
-            objects.write_files(self.lake, offenders.withColumn("object_key", copy_key))
-        return replace(self, by_entity={name: replace(files, offender=None) for name, files in self.by_entity.items()})
-
-    def blocks(self, entity: Entity) -> DataFrame:
-        """The entity's fitting files as blocks of lines. Raises ``SchemaError`` while one is not set aside."""
-        files = self.by_entity[entity.name]
-        if files.offender:
-            check_columns(files.offender.header, entity, source=files.offender.object_key)
-        fitting = self.files.where((F.col("entity") == entity.name) & F.col("passes"))
-        listing = fitting.select("entity", "file_name", "object_key", "file_size", "modified_at")
-        return objects.read_csv_blocks(self.lake, listing, objects.reading_tasks(files.count, files.total_bytes))
+            objects.copy_files(self.lake, self._files.where(_offends()).withColumn("destination", copy_key))
+        for files in self.by_entity.values():
+            files.offender = None
+
+    def blocks(self) -> DataFrame:
+        """The files that fit their schema, as blocks of lines with their ``entity`` and ``file_name``."""
+        fitting = self._files.where("passes").select("entity", "file_name", "object_key", "file_size", "modified_at")
+        totals = self.by_entity.values()
+        tasks = objects.reading_tasks(sum(files.count for files in totals), sum(files.total_bytes for files in totals))
+        return objects.read_csv_blocks(self.lake, fitting, tasks)
 
     def rows(self, entity: Entity) -> DataFrame:
-        """The entity's rows as text; none if it has no files."""
-        return csv_rows(self.blocks(entity), entity)
+        """The entity's rows as text; none if it has no files.
+
+        Raises ``SchemaError`` while a file that does not fit is not set aside.
+        """
+        offender = self.by_entity[entity.name].offender
+        if offender:
+            check_columns(offender.header, entity, source=offender.object_key)
+        return self._parsed.where(F.col("entity") == entity.name).select(entity.columns)
 
     def required_rows(self, entity: Entity) -> DataFrame:
         """The entity's rows as text. Raises ``NoBronzeFiles`` rather than let a run publish an empty table."""
-        rows = self.rows(entity)
-        if not self.by_entity[entity.name].count:
+        if self.by_entity[entity.name] == EntityFiles():
             raise NoBronzeFiles(f"{entity.name}: no files in {self.lake.path(BRONZE)}/{entity.name}")
-        return rows
+        return self.rows(entity)
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """Validation reads its input twice, so the files of all entities are fetched and split once, up front."""
+        columns = list(dict.fromkeys(name for entity in self.entities for name in entity.columns))
+        rows = csv_rows(self.blocks(), columns, keep=["entity"])
+        return self._workspace.replace("rows", rows, partition_by=["entity"])
+
+
+def _offends() -> Column:
+    return ~F.col("passes") & ~F.col("set_aside")
+
+
+def _totals(files: DataFrame) -> dict[str, EntityFiles]:
+    totals = files.groupBy("entity").agg(
+        F.count_if("passes"),
+        F.sum(F.when(F.col("passes"), F.col("file_size")).otherwise(0)),
+        F.min(F.when(_offends(), F.struct("object_key", "header"))),
+    )
+    return {name: EntityFiles(*figures) for name, *figures in totals.collect()}
 
 
 def _listing(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
     """The non-empty CSV files in bronze, each with whether it was ``set_aside`` since it was last written."""
     folders = [f"{layer}/{entity.name}" for layer in (BRONZE, SET_ASIDE) for entity in entities]
     layout = f"(?s)^({BRONZE}|{SET_ASIDE})/([^/]+)/(.+)"
-    parts = {name: F.regexp_extract("object_key", layout, group) for group, name in enumerate(("layer", "entity", "file_name"), 1)}
-    both = objects.list_files(lake, folders).withColumns(parts)
+    parts = enumerate(("layer", "entity", "file_name"), start=1)
+    both = objects.list_files(lake, folders).withColumns(
+        {name: F.regexp_extract("object_key", layout, group) for group, name in parts}
+    )
     spread = both.repartition(lake.spark.sparkContext.defaultParallelism, "entity", "file_name")
     copied_at = F.when(F.col("layer") == SET_ASIDE, F.col("modified_at"))
     set_aside = F.max(copied_at).over(Window.partitionBy("entity", "file_name")) >= F.col("modified_at")

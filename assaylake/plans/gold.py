@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -44,13 +45,17 @@ def read_gold(lake: Lake, entity: Entity) -> DataFrame:
     return lake.read(f"{GOLD}/{table_name(entity)}", entity.schema)
 
 
+def _write_table(lake: Lake, entity: Entity, silver: DataFrame) -> DataFrame:
+    return lake.replace(f"{GOLD}/{table_name(entity)}", gold_rows(silver, entity))
+
+
 def publish_table(lake: Lake, entity: Entity) -> Published:
-    """Replace an entity's gold table. The counts are taken during the write, not in a second pass."""
+    """Replace an entity's gold table from stored silver. The counts are taken during the write."""
     counts = Observation()
     silver = read_silver(lake, entity).observe(
         counts, F.count("*").alias("rows"), F.count(F.when(gold.needs_cleaning(entity), 1)).alias("changed_rows")
     )
-    lake.replace(f"{GOLD}/{table_name(entity)}", gold_rows(silver, entity))
+    _write_table(lake, entity, silver)
     return Published(**counts.get)
 
 
@@ -82,11 +87,16 @@ def silver_to_gold(lake: Lake, run: Run) -> DataFrame:
     return stack(descriptions)
 
 
-def publish_star_schema(lake: Lake) -> None:
-    """Publish all seven gold tables: one per entity, then the two that are derived from those."""
-    in_parallel(lake.spark, (partial(publish_table, lake, entity) for entity in ENTITIES))
-    derived = [
-        partial(publish_calendar, lake, read_gold(lake, TRANSACTION)),
-        partial(publish_portfolio_summary, lake, read_gold(lake, PORTFOLIO)),
-    ]
-    in_parallel(lake.spark, derived)
+def publish_star_schema(
+    lake: Lake, silver: Callable[[Entity], DataFrame] | None = None, entities: Sequence[Entity] = ENTITIES
+) -> None:
+    """Publish each entity's table from ``silver``, or else from stored silver, and the tables derived from those."""
+    silver = silver or partial(read_silver, lake)
+    derived = {TRANSACTION: publish_calendar, PORTFOLIO: publish_portfolio_summary}
+
+    def publish(entity: Entity) -> None:
+        stored = _write_table(lake, entity, silver(entity))
+        if entity in derived:
+            derived[entity](lake, stored)
+
+    in_parallel(lake.spark, (partial(publish, entity) for entity in entities))

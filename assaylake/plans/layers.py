@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from assaylake.entities import ENTITIES, TRANSACTION, Entity
 from assaylake.operators import validation
 from assaylake.plans.gold import gold_rows
+from assaylake.plans.silver import write_silver
+from assaylake.session import in_parallel
+from assaylake.sources.lake import Lake
 from assaylake.sources.tables import InputTables
 
 
 class Layers(InputTables):
-    """Each method is a lazy plan, so Spark reads only the columns that the report on top of it uses."""
+    """Each layer is a lazy plan, so Spark reads only the columns that the report on top of it uses."""
 
     def all_bronze(self, entities: Sequence[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         return {entity: self.bronze(entity) for entity in entities}
@@ -35,3 +39,9 @@ class Layers(InputTables):
 
     def facts(self) -> DataFrame:
         return self.gold(TRANSACTION)
+
+    def lake_with_silver(self, entities: Sequence[Entity]) -> Lake:
+        """A scratch lake that holds the silver of these entities, for the jobs that start from there."""
+        lake = Lake.scratch(self.spark)
+        in_parallel(self.spark, [partial(write_silver, lake, entity, self.silver(entity)) for entity in entities])
+        return lake

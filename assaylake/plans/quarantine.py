@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,9 +45,23 @@ def quarantine(lake: Lake, run: Run, entity: Entity, rejected: DataFrame) -> Non
         write_reasons(lake, run, entity, rows, rows.agg(F.collect_set(REASON)).first()[0])
 
 
+def _stored_datasets(lake: Lake, entity: Entity) -> list[str]:
+    return [dataset for reason in REASONS if lake.exists(dataset := quarantine_dataset(entity, reason))]
+
+
 def read_quarantine(lake: Lake, entity: Entity) -> DataFrame:
     """An entity's rejected rows of all reasons and runs."""
     schema = f"{classified_schema(entity)}, quarantine_timestamp timestamp, run_id string"
-    datasets = [quarantine_dataset(entity, reason) for reason in REASONS]
-    stored = [lake.read(dataset, schema) for dataset in datasets if lake.exists(dataset)]
+    stored = [lake.read(dataset, schema) for dataset in _stored_datasets(lake, entity)]
     return stack(stored) if stored else literal_rows(lake.spark, [], schema)
+
+
+def quarantine_sizes(lake: Lake, entities: Sequence[Entity]) -> dict[str, int]:
+    """The number of rejected rows of each entity, over all reasons and runs."""
+    sizes = {entity.name: 0 for entity in entities}
+    stored = [
+        read_quarantine(lake, entity).select(F.lit(entity.name).alias("entity"))
+        for entity in entities
+        if _stored_datasets(lake, entity)
+    ]
+    return sizes | dict(stack(stored).groupBy("entity").count().collect()) if stored else sizes

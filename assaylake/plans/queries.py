@@ -6,20 +6,11 @@ A query that writes does so in a new scratch lake and returns what it reads back
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.entities import (
-    ACCOUNT,
-    CUSTOMER,
-    ENTITIES,
-    PORTFOLIO,
-    PRODUCT,
-    TRANSACTION,
-    Entity,
-)
+from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, PORTFOLIO, PRODUCT, TRANSACTION, Entity
 from assaylake.operators import notifications
 from assaylake.operators.admission import bronze_files, check_headers, judge_uploads
 from assaylake.operators.bronze_csv import csv_rows
@@ -29,7 +20,6 @@ from assaylake.plans import admission, catalog, gold, refresh, silver
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.trade_feeds import TRADE_FEEDS
-from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.tables import InputTables
 
@@ -62,7 +52,7 @@ def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text rows of all bronze transaction files that fit the schema, each with its file's name."""
     files = check_headers(bronze_files(InputTables(spark, data_dir).uploads(), [TRANSACTION]))
-    return csv_rows(files.where("passes"), TRANSACTION, keep=["file_name"])
+    return csv_rows(files.where("passes"), TRANSACTION.columns, keep=["file_name"])
 
 
 def arrival_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +62,8 @@ def arrival_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all five entities in one run; one row of audit counts per entity."""
-    return silver.bronze_to_silver(Lake.scratch(spark), Run.start("bronze_to_silver"), InputTables(spark, data_dir).bronze)
+    tables = InputTables(spark, data_dir)
+    return silver.bronze_to_silver(Lake.scratch(spark), Run.start("bronze_to_silver"), tables.bronze)
 
 
 def _validate(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -114,24 +105,14 @@ def validate_declared_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drop("audit_timestamp")
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> Lake:
-    """A scratch lake that holds the silver of these entities, for the jobs that start from there."""
-    layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
-
-    def store(entity: Entity) -> None:
-        silver.write_silver(lake, entity, layers.silver(entity))
-
-    in_parallel(spark, (partial(store, entity) for entity in entities))
-    return lake
-
-
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension and the transaction fact; one row that describes each."""
-    return gold.silver_to_gold(lake_with_silver(spark, data_dir, gold.CORE_ENTITIES), Run.start("silver_to_gold"))
+    lake = Layers(spark, data_dir).lake_with_silver(gold.CORE_ENTITIES)
+    return gold.silver_to_gold(lake, Run.start("silver_to_gold"))
 
 
 def _publish(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    lake = lake_with_silver(spark, data_dir, [entity])
+    lake = Layers(spark, data_dir).lake_with_silver([entity])
     gold.publish_table(lake, entity)
     return gold.read_gold(lake, entity)
 
@@ -171,20 +152,20 @@ def daily_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_portfolio_summary(Lake.scratch(spark), Layers(spark, data_dir).gold(PORTFOLIO))
 
 
-def _register_star_schema(spark: SparkSession, data_dir: str) -> list[str]:
-    lake = lake_with_silver(spark, data_dir, ENTITIES)
-    gold.publish_star_schema(lake)
+def _register_star_schema(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> list[str]:
+    lake = Lake.scratch(spark)
+    gold.publish_star_schema(lake, Layers(spark, data_dir).silver, entities)
     return catalog.register_gold(lake)
 
 
 def gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and register all gold tables; one row per column, as SQL finds it under the table's name."""
-    return catalog.describe_tables(spark, _register_star_schema(spark, data_dir))
+    return catalog.describe_tables(spark, _register_star_schema(spark, data_dir, ENTITIES))
 
 
 def star_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and amount by year, state, account type, product type and currency, asked of gold in SQL."""
-    _register_star_schema(spark, data_dir)
+    _register_star_schema(spark, data_dir, [CUSTOMER, ACCOUNT, PRODUCT, TRANSACTION])
     return catalog.star_totals(spark)
 
 

@@ -15,7 +15,7 @@ from assaylake.operators.validation import SchemaError
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.bronze import BronzeFolder, NoBronzeFiles
 from assaylake.plans.gold import CORE_ENTITIES, GOLD, publish_table, read_gold
-from assaylake.plans.quarantine import read_quarantine
+from assaylake.plans.quarantine import quarantine_sizes
 from assaylake.plans.silver import COUNT_COLUMNS, BronzeSource, publish_in_order, read_audit
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.literal import literal_rows
@@ -24,7 +24,11 @@ REFRESH_LOG = "audit/refreshes"
 STAGES = (*(entity.name for entity in ENTITIES), GOLD)
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 
-_STAGE_SCHEMA = "stage string, status string, rows_written bigint, error string"
+_LOG_SCHEMA = (
+    "stage string, status string, rows_written bigint, error string, "
+    "job_name string, started_at timestamp, run_status string"
+)
+_ATTEMPT_SCHEMA = "attempt int, stage string, status string, rows_written bigint, quarantine_total bigint"
 
 
 class Stage(NamedTuple):
@@ -65,14 +69,18 @@ def refresh(lake: Lake, run: Run, source: BronzeSource) -> Refresh:
     except Exception as raised:
         error = raised
     outcome = Refresh(rows_written, error)
-    stages = literal_rows(lake.spark, outcome.stages, _STAGE_SCHEMA).coalesce(1)
-    about_run = {"job_name": run.job_name, "started_at": run.started_at, "run_status": outcome.status}
-    lake.append_for_run(REFRESH_LOG, stages.withColumns({name: F.lit(value) for name, value in about_run.items()}), run)
+    stages = [(*stage, run.job_name, run.started_at, outcome.status) for stage in outcome.stages]
+    lake.append_for_run(REFRESH_LOG, literal_rows(lake.spark, stages, _LOG_SCHEMA).coalesce(1), run)
     if error and not isinstance(error, (SchemaError, NoBronzeFiles)):
         raise error
     return outcome
 
 
+def read_refreshes(lake: Lake) -> DataFrame:
+    """The stages of all refreshes, one row per run and stage."""
+    return lake.read(REFRESH_LOG, f"{_LOG_SCHEMA}, run_id string")
+
+
 def landing_to_gold(lake: Lake, run: Run, uploads: DataFrame | None = None, strict: bool = False) -> Refresh:
     """Admit ``uploads``, or else the landing folder, and rebuild silver and gold from all bronze files.
 
@@ -80,8 +88,10 @@ def landing_to_gold(lake: Lake, run: Run, uploads: DataFrame | None = None, stri
     either of those raises instead, leaving gold as it was.
     """
     landing_to_bronze(lake, run, uploads)
-    bronze = BronzeFolder.scan(lake)
-    outcome = refresh(lake, run, bronze.required_rows if strict else bronze.set_aside_offenders().rows)
+    with BronzeFolder.scan(lake) as bronze:
+        if not strict:
+            bronze.set_aside_offenders()
+        outcome = refresh(lake, run, bronze.required_rows if strict else bronze.rows)
     if outcome.error:
         raise outcome.error
     return outcome
@@ -92,24 +102,26 @@ def stop_and_rerun(lake: Lake, job_name: str) -> DataFrame:
 
     Returns each attempt's stages, with the size of each entity's quarantine after that attempt.
     """
-    bronze = BronzeFolder.scan(lake)
-    first = _attempt(lake, job_name, bronze, number=1)
-    return first.unionByName(_attempt(lake, job_name, bronze.set_aside_offenders(), number=2))
+    with BronzeFolder.scan(lake) as bronze:
+        first = _attempt(lake, job_name, bronze, number=1)
+        bronze.set_aside_offenders()
+        second = _attempt(lake, job_name, bronze, number=2)
+    return literal_rows(lake.spark, first + second, _ATTEMPT_SCHEMA)
 
 
-def _attempt(lake: Lake, job_name: str, bronze: BronzeFolder, number: int) -> DataFrame:
+def _attempt(lake: Lake, job_name: str, bronze: BronzeFolder, number: int) -> list[tuple]:
     outcome = refresh(lake, Run.start(job_name), bronze.required_rows)
-    quarantined = stack(read_quarantine(lake, entity).select(F.lit(entity.name).alias("stage")) for entity in ENTITIES)
-    totals = {entity.name: 0 for entity in ENTITIES} | dict(quarantined.groupBy("stage").count().collect())
-    rows = [(number, stage.name, stage.status, stage.rows_written, totals.get(stage.name)) for stage in outcome.stages]
-    return literal_rows(lake.spark, rows, "attempt int, stage string, status string, rows_written bigint, quarantine_total bigint")
+    sizes = quarantine_sizes(lake, ENTITIES)
+    return [(number, stage.name, stage.status, stage.rows_written, sizes.get(stage.name)) for stage in outcome.stages]
 
 
 def lake_status(lake: Lake) -> DataFrame:
     """One row per entity of a refreshed lake: its usable bronze files, its latest audit and its gold rows."""
-    counts = [(name, files.count) for name, files in BronzeFolder.scan(lake).by_entity.items()]
+    with BronzeFolder.scan(lake) as bronze:
+        counts = [(name, files.count) for name, files in bronze.by_entity.items()]
     files = literal_rows(lake.spark, counts, "entity string, bronze_files bigint")
-    audits = read_audit(lake).groupBy("entity").agg(*(F.max_by(name, "audit_timestamp").alias(name) for name in COUNT_COLUMNS))
+    latest = [F.max_by(name, "audit_timestamp").alias(name) for name in COUNT_COLUMNS]
+    audits = read_audit(lake).groupBy("entity").agg(*latest)
     published = stack(
         read_gold(lake, entity).select(F.lit(entity.name).alias("entity"), F.count("*").alias("gold_count"))
         for entity in CORE_ENTITIES

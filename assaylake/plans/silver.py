@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.validation import REASON, REASONS, classify, outcome_counts, typed_rows
+from assaylake.operators.validation import LINEAGE_COLUMNS, REASON, REASONS, classify, outcome_counts, typed_rows
 from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.quarantine import write_reasons
 from assaylake.session import cached, in_parallel, started
@@ -21,7 +21,8 @@ from assaylake.sources.literal import literal_rows
 
 QUALITY_AUDIT = "audit/data_quality"
 COUNT_COLUMNS = ("source_count", "null_count", "duplicate_count", "business_rule_count", "silver_count")
-_AUDIT_SCHEMA = ", ".join([*(f"{name} bigint" for name in COUNT_COLUMNS), "audit_timestamp timestamp, job_name string"])
+_COUNT_SCHEMA = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
+_AUDIT_SCHEMA = f"{_COUNT_SCHEMA}, audit_timestamp timestamp, job_name string, run_id string, entity string"
 
 # Gives an entity's raw rows, or raises if they cannot be loaded.
 BronzeSource = Callable[[Entity], DataFrame]
@@ -59,7 +60,7 @@ def write_silver(lake: Lake, entity: Entity, rows: DataFrame) -> DataFrame:
 
 def read_audit(lake: Lake) -> DataFrame:
     """The audit counts of all runs, one row per run and entity."""
-    return lake.read(QUALITY_AUDIT, f"{_AUDIT_SCHEMA}, run_id string, entity string")
+    return lake.read(QUALITY_AUDIT, _AUDIT_SCHEMA)
 
 
 def bronze_to_silver(
@@ -70,7 +71,10 @@ def bronze_to_silver(
     Silver is replaced; quarantine and audit grow with every run. The first entity that fails stops the run:
     those before it stay written, and those after it stay untouched.
     """
-    for entity, audit in publish_in_order(lake, run, source or BronzeFolder.scan(lake, entities).required_rows, entities):
+    if source is None:
+        with BronzeFolder.scan(lake, entities) as bronze:
+            return bronze_to_silver(lake, run, bronze.required_rows, entities)
+    for entity, audit in publish_in_order(lake, run, source, entities):
         log.info("%s %s: %s %s", run.job_name, run.id, entity.name, audit)
     return read_audit(lake).where(F.col("run_id") == run.id).select("entity", *COUNT_COLUMNS, "audit_timestamp")
 
@@ -81,14 +85,18 @@ def publish_in_order(
     """Publish the entities one after the other, yielding each once it is written.
 
     Only the writing is ordered. The entities are classified side by side, as that changes nothing in the lake.
+    The audit rows come last, even after a failure, so each vouches for its entity's rows having been written.
     """
     loaded, failure = _load_until_failure(source, entities)
-    with ExitStack() as caches:
-        classified = [caches.enter_context(cached(rows)) for rows in loaded]
+    published: dict[Entity, Audit] = {}
+    with ExitStack() as cleanup:
+        cleanup.callback(_append_audit, lake, run, published)
+        classified = [cleanup.enter_context(cached(rows)) for rows in loaded]
         with started(lake.spark, [partial(_count_outcomes, rows) for rows in classified]) as audits:
             for entity, rows, audit in zip(entities, classified, audits):
-                _publish(lake, run, entity, rows, audit.result())
-                yield entity, audit.result()
+                _write_rows(lake, run, entity, rows, audit.result())
+                published[entity] = audit.result()
+                yield entity, published[entity]
     if failure:
         raise failure
 
@@ -98,7 +106,7 @@ def _load_until_failure(source: BronzeSource, entities: Sequence[Entity]) -> tup
     loaded = []
     for entity in entities:
         try:
-            typed = typed_rows(source(entity), entity).drop("source_file", "landed_at")
+            typed = typed_rows(source(entity), entity).drop(*LINEAGE_COLUMNS)
         except Exception as error:
             return loaded, error
         loaded.append(classify(typed, entity))
@@ -109,12 +117,15 @@ def _count_outcomes(classified: DataFrame) -> Audit:
     return Audit(*classified.agg(*outcome_counts()).first())
 
 
-def _publish(lake: Lake, run: Run, entity: Entity, classified: DataFrame, audit: Audit) -> None:
-    """The audit row comes last, so it vouches for the rows having been written."""
+def _write_rows(lake: Lake, run: Run, entity: Entity, classified: DataFrame, audit: Audit) -> None:
     writes = [
         partial(write_silver, lake, entity, classified.where(F.isnull(REASON))),
         partial(write_reasons, lake, run, entity, classified, audit.reasons),
     ]
     in_parallel(lake.spark, writes)
-    row = literal_rows(lake.spark, [(*audit, run.started_at, run.job_name)], _AUDIT_SCHEMA)
-    lake.replace(f"{QUALITY_AUDIT}/run_id={run.id}/entity={entity.name}", row)
+
+
+def _append_audit(lake: Lake, run: Run, audits: Mapping[Entity, Audit]) -> None:
+    rows = [(*audit, run.started_at, run.job_name, run.id, entity.name) for entity, audit in audits.items()]
+    if rows:
+        lake.replace_partitions(QUALITY_AUDIT, literal_rows(lake.spark, rows, _AUDIT_SCHEMA), ["run_id", "entity"])

@@ -54,11 +54,15 @@ def daily_fault_levels(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """Each feed's daily share of unsound rows, with an ``alert`` where it jumps above its recent level."""
     rows = stack(
         typed_rows(raw, entity).select(
-            F.lit(entity.name).alias("entity"), F.to_date("landed_at").alias("landing_date"), first_fault(entity).alias("fault")
+            F.lit(entity.name).alias("entity"),
+            F.to_date("landed_at").alias("landing_date"),
+            first_fault(entity).alias("fault"),
         )
         for entity, raw in bronze.items()
     )
-    days = rows.groupBy("entity", "landing_date").agg(F.count("*").alias("day_rows"), F.count("fault").alias("bad_rows"))
+    days = rows.groupBy("entity", "landing_date").agg(
+        F.count("*").alias("day_rows"), F.count("fault").alias("bad_rows")
+    )
     recent = preceding_days(["entity"], "landing_date", BASELINE_DAYS)
     compared = days.withColumns(
         {
@@ -85,8 +89,8 @@ def repeated_files(verdicts: DataFrame) -> DataFrame:
 
     Files are compared by their SHA-256 digest, so that no content is shuffled.
     """
-    upload = F.struct("landed_at", "upload_id", "destination")
-    digests = materialize(verdicts.where("valid").select(F.sha2("content", 256).alias("digest"), "object_key", upload.alias("this")))
+    upload = F.struct("landed_at", "upload_id", "destination").alias("this")
+    digests = materialize(verdicts.where("valid").select(F.sha2("content", 256).alias("digest"), "object_key", upload))
     originals = digests.groupBy("digest").agg(F.min("this").alias("original"), F.count("*").alias("uploads"))
     repeats = lookup(digests, originals.where("uploads > 1"), ["digest"], "inner").where("this != original")
     return repeats.select(

@@ -21,12 +21,15 @@ def similar_pairs(customers: DataFrame) -> DataFrame:
     Distinct names are matched first and only then joined to their bearers, so every pair made is one returned.
     """
     named = customers.where(~is_blank("city")).select(
-        trimmed_lower("city").alias("block"), F.lower("customer_name").alias("text"), F.struct("customer_id", "email").alias("one")
+        trimmed_lower("city").alias("block"),
+        F.lower("customer_name").alias("text"),
+        F.struct("customer_id", "email").alias("one"),
     )
     bearers = materialize(named.where(F.length("text") >= SHORTEST_NAME))
     shared_names = bearers.groupBy("block", "text").count().where("count > 1")
     names = near_texts(bearers).union(shared_names.select("block", "text", "text", F.lit(0)))
-    pairs = names.join(bearers, ["block", "text"]).join(bearers.toDF("block", "other_text", "other"), ["block", "other_text"])
+    other_bearers = bearers.toDF("block", "other_text", "other")
+    pairs = names.join(bearers, ["block", "text"]).join(other_bearers, ["block", "other_text"])
     return pairs.where("edits > 0 OR one.customer_id < other.customer_id").select(
         F.least("one.customer_id", "other.customer_id").alias("customer_id"),
         F.greatest("one.customer_id", "other.customer_id").alias("other_customer_id"),
@@ -45,6 +48,6 @@ def contact_clusters(sound: DataFrame) -> DataFrame:
     is_phone = (F.length(digits) >= FEWEST_PHONE_DIGITS) & (F.replace(digits, F.substring(digits, 1, 1)) != "")
     contact = F.explode(F.array(F.when(is_email, email), F.when(is_phone, digits)))
     links = materialize(sound.select(F.trim("customer_id").alias("customer_id"), contact.alias("contact")).distinct())
-    members = linked_groups(links, "customer_id", "contact", "cluster_id").select("customer_id", "cluster_id").distinct()
+    members = linked_groups(links, "customer_id", "contact", "cluster_id").drop("contact").distinct()
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, ["cluster_id"])

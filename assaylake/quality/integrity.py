@@ -48,7 +48,8 @@ def missing_parents(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     children = named.groupBy("entity", *link).agg(F.count("*").alias("child_rows"))
     parents = delivered.groupBy(*link).agg(F.bool_or("in_silver").alias("in_silver"))
     cause = F.when(F.isnull("in_silver"), "unknown").otherwise("quarantined").alias("cause")
-    return children.join(parents, link, "left").where("in_silver IS NOT TRUE").select("entity", *link, "child_rows", cause)
+    missing = children.join(parents, link, "left").where("in_silver IS NOT TRUE")
+    return missing.select("entity", *link, "child_rows", cause)
 
 
 def inconsistent_facts(facts: DataFrame, accounts: DataFrame) -> DataFrame:

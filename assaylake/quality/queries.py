@@ -23,7 +23,7 @@ ID_COLUMNS = ("transaction_id", "customer_id", "account_id", "product_id")
 HOT_SHARE = 0.001
 
 
-def per_entity(report: Callable[[Entity], DataFrame]) -> DataFrame:
+def _per_entity(report: Callable[[Entity], DataFrame]) -> DataFrame:
     """One report for each of the five entities, stacked behind an ``entity`` column."""
     return stack(report(entity).select(F.lit(entity.name).alias("entity"), "*") for entity in ENTITIES)
 
@@ -53,25 +53,25 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of every entity, telling plain resends from conflicting versions."""
     layers = Layers(spark, data_dir)
-    return per_entity(lambda entity: rejections.duplicate_report(layers.typed(entity), entity))
+    return _per_entity(lambda entity: rejections.duplicate_report(layers.typed(entity), entity))
 
 
 def rule_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every single check of every entity, the rows that fail it and those that fail nothing else."""
     layers = Layers(spark, data_dir)
-    return per_entity(lambda entity: rejections.check_failures(layers.typed(entity), entity))
+    return _per_entity(lambda entity: rejections.check_failures(layers.typed(entity), entity))
 
 
 def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source file, what validation made of its rows."""
     layers = Layers(spark, data_dir)
-    return per_entity(lambda entity: rejections.file_scorecard(layers.typed(entity), entity))
+    return _per_entity(lambda entity: rejections.file_scorecard(layers.typed(entity), entity))
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 25 rejected cases per entity and reason."""
     layers = Layers(spark, data_dir)
-    cases = per_entity(lambda entity: rejections.rejected_cases(layers.classified(entity), entity))
+    cases = _per_entity(lambda entity: rejections.rejected_cases(layers.classified(entity), entity))
     return rejections.review_sample(materialize(cases))
 
 
@@ -114,7 +114,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
     bronze_to_silver(lake, Run.start("layer_reconciliation"), layers.bronze, [TRANSACTION])
     publish_table(lake, TRANSACTION)
-    return integrity.reconcile(layers.typed(TRANSACTION), read_quarantine(lake, TRANSACTION), read_gold(lake, TRANSACTION))
+    written = read_quarantine(lake, TRANSACTION), read_gold(lake, TRANSACTION)
+    return integrity.reconcile(layers.typed(TRANSACTION), *written)
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:

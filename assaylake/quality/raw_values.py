@@ -26,9 +26,11 @@ def _is_unreadable(text: Column, type_name: str) -> Column:
 
 def rows_with_unreadable_values(raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw rows with a value that does not fit its type, with those ``bad_columns`` and ``bad_values``."""
-    faults = {field.name: _is_unreadable(F.col(field.name), field.type) for field in entity.fields if field.type != "string"}
-    found = F.array(*(F.when(fault, F.struct(F.lit(name).alias("name"), F.col(name).alias("text"))) for name, fault in faults.items()))
-    faulty = raw.where(F.array_contains(F.array(*faults.values()), True)).withColumn("found", F.array_compact(found))
+    typed = [field for field in entity.fields if field.type != "string"]
+    faults = {field.name: _is_unreadable(F.col(field.name), field.type) for field in typed}
+    values = {name: F.struct(F.lit(name).alias("name"), F.col(name).alias("text")) for name in faults}
+    found = F.array_compact(F.array(*(F.when(faults[name], value) for name, value in values.items())))
+    faulty = raw.where(F.array_contains(F.array(*faults.values()), True)).withColumn("found", found)
     return faulty.select(
         *raw.columns,
         F.col("found.name").alias("bad_columns"),
@@ -42,9 +44,9 @@ def quarantine_unreadable_values(lake: Lake, run: Run, bronze: Mapping[Entity, D
 
     def store(entity: Entity) -> DataFrame:
         rows = rows_with_unreadable_values(bronze[entity], entity)
-        return lake.append_for_run(f"quarantine/datatype/{entity.name}", rows, run).select(
-            F.lit(entity.name).alias("entity"), record_key(entity), "source_file", "bad_columns", "bad_values", "hits_required"
-        )
+        stored = lake.append_for_run(f"quarantine/datatype/{entity.name}", rows, run)
+        findings = ["source_file", "bad_columns", "bad_values", "hits_required"]
+        return stored.select(F.lit(entity.name).alias("entity"), record_key(entity), *findings)
 
     return stack(in_parallel(lake.spark, (partial(store, entity) for entity in bronze)))
 
@@ -65,13 +67,20 @@ def profile_columns(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
 
     All figures come from one count per distinct value, so each value is also typed only once.
     """
+    declared = [(entity.name, field.name, field.type) for entity in bronze for field in entity.fields]
+    numbers = {(entity, name): number for number, (entity, name, _) in enumerate(declared)}
+    # A cell carries only a number for its column, which keeps the keys of the large aggregate short.
     cells = stack(
-        raw.unpivot([], entity.columns, "column_name", "value").withColumn("entity", F.lit(entity.name))
+        raw.selectExpr(
+            f"stack({len(entity.columns)}, "
+            + ", ".join(f"{numbers[entity.name, name]}, `{name}`" for name in entity.columns)
+            + ") AS (number, value)"
+        )
         for entity, raw in bronze.items()
     )
-    declared = [(entity.name, field.name, field.type) for entity in bronze for field in entity.fields]
-    columns = literal_rows(cells.sparkSession, declared, "entity string, column_name string, type string")
-    counted = cells.groupBy("entity", "column_name", "value").count().join(F.broadcast(columns), ["entity", "column_name"])
+    schema = "number int, entity string, column_name string, type string"
+    columns = literal_rows(cells.sparkSession, [(number, *column) for number, column in enumerate(declared)], schema)
+    counted = cells.groupBy("number", "value").count().join(F.broadcast(columns), "number")
     # A row that counts nothing keeps the columns of an empty table in the profile.
     values = stack([counted, columns.withColumn("count", F.lit(0))])
 

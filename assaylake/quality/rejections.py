@@ -76,8 +76,11 @@ def file_scorecard(typed: DataFrame, entity: Entity) -> DataFrame:
     """The outcome of each source file's rows, and how many of its duplicates clash with another file."""
     complete = ~is_incomplete(entity)
     file = F.when(complete, F.col("source_file"))
-    keys = typed.groupBy(*entity.key).agg(F.count(file).alias("key_rows"), (F.min(file) < F.max(file)).alias("in_several_files"))
-    rows = lookup(typed, keys.where("key_rows > 1"), entity.key).withColumn(REASON, first_fault(entity, F.isnotnull("key_rows")))
+    keys = typed.groupBy(*entity.key).agg(
+        F.count(file).alias("key_rows"), (F.min(file) < F.max(file)).alias("in_several_files")
+    )
+    counted = lookup(typed, keys.where("key_rows > 1"), entity.key)
+    rows = counted.withColumn(REASON, first_fault(entity, F.isnotnull("key_rows")))
     files = rows.groupBy("source_file").agg(
         F.min("landed_at").alias("first_landed"),
         *outcome_counts(),
@@ -89,7 +92,8 @@ def file_scorecard(typed: DataFrame, entity: Entity) -> DataFrame:
 def rejected_cases(classified: DataFrame, entity: Entity) -> DataFrame:
     """The rejected rows counted per reason, source file and key."""
     key = F.coalesce(record_key(entity), F.lit("")).alias("record_key")
-    return classified.where(F.isnotnull(REASON)).groupBy(REASON, "source_file", key).agg(F.count("*").alias("case_rows"))
+    rejected = classified.where(F.isnotnull(REASON))
+    return rejected.groupBy(REASON, "source_file", key).agg(F.count("*").alias("case_rows"))
 
 
 def review_sample(cases: DataFrame, size: int = CASES_PER_STRATUM) -> DataFrame:
@@ -100,4 +104,5 @@ def review_sample(cases: DataFrame, size: int = CASES_PER_STRATUM) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket", "source_file"))
     drawn = ticketed.withColumn("place", place).where(F.col("place") <= size)
     sizes = cases.groupBy(*stratum).agg(F.count("*").alias("stratum_cases"))
-    return drawn.join(sizes, stratum).select(*stratum, "source_file", "record_key", "ticket", "case_rows", "stratum_cases")
+    case = ["source_file", "record_key", "ticket", "case_rows"]
+    return drawn.join(sizes, stratum).select(*stratum, *case, "stratum_cases")

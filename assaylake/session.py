@@ -16,23 +16,47 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-RUNTIME_SETTINGS = {
+REQUIRED_SETTINGS = {
     # Senders write times without a zone, and they mean UTC.
     "spark.sql.session.timeZone": "UTC",
     # Joins on an omnibus account or a placeholder id rely on Spark splitting the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, the last join before a cache would be exempt from that.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# These apply unless the session has a value of its own.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Skip sorting the large side of a join once every partition of the other is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # Cached rows are written out afterwards, so their partitions should be sized like output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Caches live only for a few writes, which is too short to repay dictionary encoding.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Unlike the default, this encoding has statistics, so filters on times can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # Recording a call site for every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles several hundred classes, and the next refresh needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the start-up settings. The master and the resources are left to the caller."""
+    return SparkSession.Builder().appName(app_name).config(map=STARTUP_SETTINGS)
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs depend on to a running session."""
-    for name, value in RUNTIME_SETTINGS.items():
+    """Apply the settings that the jobs depend on, or profit from, to a running session."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 

@@ -1,7 +1,7 @@
 """Datasets that loads and streams extend one numbered batch at a time.
 
 A batch is a Parquet folder that counts only once its marker exists. So a stopped write leaves the earlier
-state readable, a replayed batch changes nothing, and a batch writes only its own rows, never the table.
+state readable, a replayed batch changes nothing, and a batch need write only its own rows, not the table.
 """
 
 from __future__ import annotations
@@ -14,55 +14,66 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup, stack
 from assaylake.sources.lake import Lake
 from assaylake.sources.literal import literal_rows
 
 _MARKER = "_COMMITTED"
+_SNAPSHOT_MARKER = f"{_MARKER}_SNAPSHOT"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 
 
 class BatchLog:
-    """An append-only dataset: the union of its committed batches."""
+    """An append-only dataset: the union of its committed batches, from the latest snapshot on."""
 
     def __init__(self, lake: Lake, dataset: str, schema: str) -> None:
         self.lake = lake
         self.dataset = dataset
         self.schema = schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, ascending."""
-        markers = self.lake.glob(f"{self.dataset}/batch=*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def batches(self, before: float = math.inf) -> list[int]:
+        """The numbers of the batches that make up the dataset as it stood ``before`` a batch, ascending."""
+        paths = (path.split("/")[-2:] for path in self.lake.glob(f"{self.dataset}/batch=*/{_MARKER}*"))
+        markers = {int(folder.removeprefix("batch=")): marker for folder, marker in paths}
+        committed = sorted(batch for batch in markers if batch < before)
+        snapshot = max((batch for batch in committed if markers[batch] == _SNAPSHOT_MARKER), default=-math.inf)
+        return [batch for batch in committed if batch >= snapshot]
 
     def has(self, batch: int) -> bool:
-        return self.lake.exists(f"{self.dataset}/batch={batch}/{_MARKER}")
+        return bool(self.lake.glob(f"{self.dataset}/batch={batch}/{_MARKER}*"))
 
-    def commit(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is stored already, and return it as stored."""
+    def commit(self, batch: int, rows: DataFrame, snapshot: bool = False) -> DataFrame:
+        """Store a batch unless it is stored already, and return it as stored.
+
+        A ``snapshot`` takes the place of all earlier batches, which are no longer read.
+        """
         folder = f"{self.dataset}/batch={batch}"
         if self.has(batch):
             return self.lake.read(folder, self.schema)
         stored = self.lake.replace(folder, rows.to(StructType.fromDDL(self.schema)))
-        self.lake.mark(f"{folder}/{_MARKER}")
+        self.lake.mark(f"{folder}/{_SNAPSHOT_MARKER if snapshot else _MARKER}")
         return stored
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of the committed batches numbered below ``before``, each with its ``batch``."""
         schema = f"{self.schema}, batch bigint"
         root = self.lake.path(self.dataset)
-        folders = [f"{root}/batch={batch}" for batch in self.batches() if batch < before]
+        folders = [f"{root}/batch={batch}" for batch in self.batches(before)]
         if not folders:
             return literal_rows(self.lake.spark, [], schema)
         return self.lake.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 class KeyedTable:
-    """A table with one row per key. A batch stores the rows it inserts, updates or deletes; the newest wins."""
+    """A table with one row per key. A batch stores the rows it inserts, updates or deletes; the newest wins.
+
+    Once there are ``most_batches``, the next one stores the whole table. That bounds what a read has to merge.
+    """
 
-    def __init__(self, lake: Lake, dataset: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(self, lake: Lake, dataset: str, schema: str, key: Sequence[str], most_batches: int = 20) -> None:
         self.key = list(key)
+        self.most_batches = most_batches
         self._changes = BatchLog(lake, dataset, f"{schema}, deleted boolean")
 
     def has(self, batch: int) -> bool:
@@ -70,21 +81,28 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace rows by key, and delete those for which ``deleted`` is true."""
-        self._changes.commit(batch, rows.withColumn("deleted", F.lit(False) if deleted is None else deleted))
+        changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
+        if len(self._changes.batches(batch)) < self.most_batches:
+            self._changes.commit(batch, changes)
+        else:
+            history = stack([self._changes.read(batch), changes.withColumn("batch", F.lit(batch))])
+            whole = self._newest(history, self.most_batches + 1)
+            self._changes.commit(batch, whole.withColumn("deleted", F.lit(False)), snapshot=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._changes.read())
+        return self._newest(self._changes.read(), len(self._changes.batches()))
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that agree with a row of ``wanted``, as they stood before a batch.
 
         ``wanted`` holds some or all of the key columns. Only the matching rows are resolved.
         """
-        return self._newest(lookup(self._changes.read(before), wanted.distinct(), wanted.columns, "left_semi"))
+        changes = lookup(self._changes.read(before), wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(changes, len(self._changes.batches(before)))
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if len(self._changes.batches()) > 1:
+    def _newest(self, changes: DataFrame, batches: int) -> DataFrame:
+        if batches > 1:
             # A key has at most one row per batch, so no partition of this window is large.
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where("age = 1").drop("age")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -41,6 +42,16 @@ class Lake:
         """A new, empty lake in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Lake]:
+        """A new scratch lake for a job's intermediate tables, which is removed again when the block is left."""
+        workspace = cls(spark, scratch_folder(spark, "workspace"))
+        try:
+            yield workspace
+        finally:
+            workspace._files.delete(workspace._hadoop_path(workspace.root), True)
+
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset}"
 
@@ -73,13 +84,17 @@ class Lake:
         writer.parquet(self.path(dataset), "overwrite", list(partition_by) or None, "snappy")
         return self.read(dataset, rows.schema)
 
+    def replace_partitions(self, dataset: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace or add the partitions found in ``rows``. The files of all others stay untouched."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(dataset), "overwrite", list(partition_by), "snappy")
+
     def replace_months(self, dataset: str, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
         """In a dataset stored by ``month``, replace the months found in ``rows`` and clear the ``emptied``.
 
-        The files of other months stay untouched. A large month is spread over several tasks and files.
+        A large month is spread over several tasks and files.
         """
-        writer = rows.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(dataset), "overwrite", "month", "snappy")
+        self.replace_partitions(dataset, rows.hint("rebalance", "month"), ["month"])
         for month in emptied:
             self.replace(f"{dataset}/month={month.isoformat()}", rows.drop("month").limit(0))
 

@@ -38,7 +38,12 @@ _STAGING = "_staging"
 
 _ENTRY_SCHEMA = "object_key string, is_folder boolean, file_size bigint, modified_at timestamp"
 _ENTRY_TYPES = pa.schema(
-    {"object_key": pa.string(), "is_folder": pa.bool_(), "file_size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+    {
+        "object_key": pa.string(),
+        "is_folder": pa.bool_(),
+        "file_size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
 )
 
 Batches = Iterator[pa.RecordBatch]
@@ -83,10 +88,19 @@ def read_csv_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int =
 
 
 def write_files(lake: Lake, files: DataFrame) -> None:
-    """Store each row's ``content`` under its ``object_key``. A retried task writes the same bytes again."""
-    safe = files.select(storable_key(F.col("object_key")).alias("object_key"), "content")
-    written = safe.mapInArrow(partial(_write_files, lake.root), "files bigint")
-    written.write.format("noop").mode("append").save()
+    """Store each row's ``content`` under its ``destination``. A retried task writes the same bytes again."""
+    _store(lake, files, "content", _write_bytes)
+
+
+def copy_files(lake: Lake, files: DataFrame) -> None:
+    """Copy each row's ``object_key`` to its ``destination`` within the storage; no byte passes through Spark."""
+    _store(lake, files.repartition(lake.spark.sparkContext.defaultParallelism, "destination"), "object_key", _copy)
+
+
+def _store(lake: Lake, files: DataFrame, source: str, put: Callable) -> None:
+    requests = files.select(storable_key(F.col("destination")).alias("destination"), F.col(source).alias("source"))
+    stored = requests.mapInArrow(partial(_store_files, lake.root, put), "files bigint")
+    stored.write.format("noop").mode("append").save()
 
 
 def _with_content(lake: Lake, files: DataFrame, length: Column, read: Callable) -> DataFrame:
@@ -167,23 +181,31 @@ def _portions(requests: pa.RecordBatch) -> Batches:
             start, pending_bytes = end, 0
 
 
-def _write_files(root: str, batches: Batches) -> Batches:
+def _write_bytes(storage: fs.FileSystem, base: str, content: bytes, target: str) -> None:
+    with storage.open_output_stream(target, compression=None) as file:
+        file.write(content)
+
+
+def _copy(storage: fs.FileSystem, base: str, key: str, target: str) -> None:
+    storage.copy_file(f"{base}/{key}", target)
+
+
+def _store_files(root: str, put: Callable, batches: Batches) -> Batches:
     storage, base = _open_storage(root)
     # An object store shows a file only when it is complete; a file system needs a rename for that.
     has_folders = storage.type_name in ("local", "hdfs")
 
-    def store(key: str, content: bytes) -> None:
+    def store(key: str, source: bytes | str) -> None:
         target = f"{base}/{key}"
         draft = f"{base}/{_STAGING}/{uuid.uuid4().hex}" if has_folders else target
-        with storage.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+        put(storage, base, source, draft)
         if has_folders:
             storage.move(draft, target)
 
     with _request_pool(storage) as pool:
         for batch in batches:
-            keys = batch["object_key"].to_pylist()
+            keys = batch["destination"].to_pylist()
             for folder in {_STAGING, *map(posixpath.dirname, keys)} if has_folders else ():
                 storage.create_dir(f"{base}/{folder}")
-            stored = list(pool.map(store, keys, batch["content"].to_pylist()))
+            stored = list(pool.map(store, keys, batch["source"].to_pylist()))
             yield pa.record_batch({"files": [len(stored)]})

@@ -36,15 +36,21 @@ class HourlyTotals:
         event_schema = f"transaction_id string, updated_at timestamp, currency string, amount {MONEY}"
         self._events = EventLog(lake, self.NAME, event_schema, "updated_at")
         figures = f"transactions bigint, amount {MONEY_TOTAL}, largest_amount {MONEY}"
-        self._totals = KeyedTable(lake, "live/hourly_totals", f"window_start timestamp, currency string, {figures}", self._HOUR)
+        schema = f"window_start timestamp, currency string, {figures}"
+        self._totals = KeyedTable(lake, "live/hourly_totals", schema, self._HOUR)
 
     def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        events = completed(_timed_transactions(raw)).select("transaction_id", "updated_at", "currency", money("amount").alias("amount"))
+        amount = money("amount").alias("amount")
+        events = completed(_timed_transactions(raw)).select("transaction_id", "updated_at", "currency", amount)
         return [batch_writer(self.lake, self.NAME, events, self.apply)]
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        new = self._events.add(batch, events).withColumns(
-            {"window_start": F.date_trunc("hour", "updated_at"), "transactions": F.lit(1), "largest_amount": F.col("amount")}
+        new = self._events.add(batch, events).select(
+            F.date_trunc("hour", "updated_at").alias("window_start"),
+            "currency",
+            F.lit(1).alias("transactions"),
+            "amount",
+            F.col("amount").alias("largest_amount"),
         )
         totals = stack([new, self._totals.matching(new.select(*self._HOUR), before=batch)]).groupBy(*self._HOUR).agg(
             F.sum("transactions").alias("transactions"),
@@ -68,7 +74,8 @@ class AccountSessions:
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        schema = "account_id string, session_start timestamp, session_end timestamp, row_count bigint, failed_count bigint"
+        figures = "session_end timestamp, row_count bigint, failed_count bigint"
+        schema = f"account_id string, session_start timestamp, {figures}"
         self._sessions = KeyedTable(lake, "live/account_sessions", schema, key=["account_id", "session_start"])
 
     def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
@@ -119,8 +126,10 @@ class VelocityAlerts:
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self._events = EventLog(lake, self.NAME, "account_id string, transaction_id string, updated_at timestamp", "updated_at")
-        schema = "account_id string, window_start timestamp, transactions bigint, first_seen timestamp, last_seen timestamp"
+        event_schema = "account_id string, transaction_id string, updated_at timestamp"
+        self._events = EventLog(lake, self.NAME, event_schema, "updated_at")
+        figures = "transactions bigint, first_seen timestamp, last_seen timestamp"
+        schema = f"account_id string, window_start timestamp, {figures}"
         self._alerts = KeyedTable(lake, "live/velocity_alerts", schema, key=["account_id", "window_start"])
 
     def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
@@ -129,16 +138,28 @@ class VelocityAlerts:
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Distinct counts cannot be added up, so each window that got a new event is counted afresh."""
-        new = self._events.add(batch, events)
-        related = lookup(self._events.around(new, days=1), new.select("account_id").distinct(), ["account_id"], "left_semi")
+        nearby = self._events.around(self._events.add(batch, events), days=1)
         hour = F.window("updated_at", "1 hour", "15 minutes")
-        windows = related.withColumn("window_start", hour["start"]).groupBy("account_id", "window_start").agg(
+        placed = _near_busy_hours(nearby).withColumn("window_start", hour["start"])
+        windows = placed.groupBy("account_id", "window_start").agg(
             F.count_distinct("transaction_id").alias("transactions"),
             F.min("updated_at").alias("first_seen"),
             F.max("updated_at").alias("last_seen"),
             F.max("batch").alias("last_batch"),
         )
-        self._alerts.upsert(batch, windows.where((F.col("transactions") >= BURST_TRANSACTIONS) & (F.col("last_batch") == batch)))
+        bursts = windows.where(F.col("transactions") >= BURST_TRANSACTIONS)
+        self._alerts.upsert(batch, bursts.where(F.col("last_batch") == batch))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+
+def _near_busy_hours(events: DataFrame) -> DataFrame:
+    """The events that can be part of a burst, which spares all others being copied into four windows.
+
+    A sliding hour overlaps at most two clock hours, so one of those holds at least half of a burst.
+    """
+    clocked = events.withColumn("hour", F.floor(F.unix_seconds("updated_at") / 3600))
+    busy = clocked.groupBy("account_id", "hour").count().where(F.col("count") * 2 >= BURST_TRANSACTIONS)
+    near = busy.select("account_id", F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
+    return lookup(clocked, near.distinct(), ["account_id", "hour"], "left_semi")

@@ -60,7 +60,8 @@ class NotifiedAdmission:
     def apply(self, notices: DataFrame, batch: int) -> None:
         announced = self._notices.add(batch, notices).groupBy("object_key").agg(F.count("*").alias("notices"))
         keys = announced.select("object_key")
-        with cached(newest_uploads(lookup(self.read_store(), keys, ["object_key"], "left_semi"), "object_key")) as current:
+        uploads = lookup(self.read_store(), keys, ["object_key"], "left_semi")
+        with cached(newest_uploads(uploads, per="object_key")) as current:
             verdicts = landing_to_bronze(self.lake, batch_run(self.NAME, batch), current)
         counted = stack([announced, self._outcomes.matching(keys, before=batch)])
         totals = counted.groupBy("object_key").agg(F.sum("notices").alias("notices"))

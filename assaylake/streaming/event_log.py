@@ -30,6 +30,8 @@ class EventLog:
     def around(self, events: DataFrame, days: int) -> DataFrame:
         """The stored events dated within ``days`` of any of the given ones, each with its ``batch``."""
         nearby = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days))).alias("day")
-        wanted = events.select("day").distinct().select(nearby).agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+        days_wanted = events.select("day").distinct().select(nearby)
+        # The calendar bounds this list.
+        wanted = days_wanted.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
         literals = ", ".join(f"DATE '{day}'" for day in wanted)
         return self._log.read().where(f"day IN ({literals or 'NULL'})")

@@ -47,7 +47,9 @@ def notices_after_uploads(events: DataFrame) -> DataFrame:
 
     def both_parts(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         of_notices = F.when(F.col("sent") > 0, F.col(name))
-        return [aggregate(F.when(F.col("slots_ahead") == ahead, of_notices)).over(part) for ahead, part in parts.items()]
+        return [
+            aggregate(F.when(F.col("slots_ahead") == ahead, of_notices)).over(part) for ahead, part in parts.items()
+        ]
 
     matched = placed.withColumns(
         {
@@ -56,7 +58,8 @@ def notices_after_uploads(events: DataFrame) -> DataFrame:
             "last_notice_batch": F.greatest(*both_parts(F.max, "batch")),
         }
     )
-    return matched.where("uploaded AND slots_ahead = 0").select("object_key", "at", "notices", "first_notice_at", "last_notice_batch")
+    uploaded = matched.where("uploaded AND slots_ahead = 0")
+    return uploaded.select("object_key", "at", "notices", "first_notice_at", "last_notice_batch")
 
 
 class NotificationMatch:
@@ -75,13 +78,16 @@ class NotificationMatch:
         self._missed = KeyedTable(lake, "live/missed_uploads", _UPLOAD_SCHEMA, key=["upload_id"])
 
     def writers(self, uploads: DataFrame, messages: DataFrame) -> list[DataStreamWriter]:
-        landings = uploads.where(in_landing(F.col("object_key"))).select("upload_id", "object_key", F.col("landed_at").alias("at"))
-        notices = usable_records(messages).select("message_id", "record_index", "object_key", F.col("sent_at").alias("at"))
+        landed = uploads.where(in_landing(F.col("object_key")))
+        landings = landed.select("upload_id", "object_key", F.col("landed_at").alias("at"))
+        records = usable_records(messages)
+        notices = records.select("message_id", "record_index", "object_key", F.col("sent_at").alias("at"))
         return [batch_writer(self.lake, self.NAME, stack([landings, notices]), self.apply)]
 
     def apply(self, events: DataFrame, batch: int) -> None:
         new = self._events.add(batch, events)
-        related = lookup(self._events.around(new, days=1), new.select("object_key").distinct(), ["object_key"], "left_semi")
+        keys = new.select("object_key").distinct()
+        related = lookup(self._events.around(new, days=1), keys, ["object_key"], "left_semi")
         uploads = lookup(related.where(F.isnotnull("upload_id")), notices_after_uploads(related), ["object_key", "at"])
         changed = uploads.where(F.greatest("batch", "last_notice_batch") == batch)
         with cached(changed.withColumns({"landed_at": F.col("at"), "missed": F.col("notices") == 0})) as matches:

@@ -24,7 +24,8 @@ class QualityMonitor:
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         counts = ", ".join(f"{kind}_rows bigint" for kind in ("source", "null", "rule", "sound", "late"))
-        self._counts = KeyedTable(lake, "live/transaction_quality", f"landing_date date, {counts}", key=["landing_date"])
+        schema = f"landing_date date, {counts}"
+        self._counts = KeyedTable(lake, "live/transaction_quality", schema, key=["landing_date"])
 
     def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
         typed, fault = typed_rows(raw, TRANSACTION), F.col("fault")
