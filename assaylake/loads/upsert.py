@@ -25,7 +25,7 @@ class CurrentTable:
         self.lake = lake
         self.entity = entity
         schema = f"id string, {entity.schema}, landed_at timestamp, versions bigint"
-        self._table = KeyedTable(lake, f"current/{entity.name}", schema, key=["id"])
+        self.table = KeyedTable(lake, f"current/{entity.name}", schema, key=["id"])
 
     def _id(self) -> Column:
         (key,) = self.entity.key
@@ -33,24 +33,20 @@ class CurrentTable:
 
     def latest(self, sound: DataFrame, weight: Column | None = None) -> DataFrame:
         """Sound rows reduced to the table's own form. Works on a stream too."""
-        return latest_versions(sound, self.entity, by=[self._id()], weight=weight)
-
-    def store(self, batch: int, latest: DataFrame) -> None:
-        """Insert or replace rows that already account for all earlier versions."""
-        self._table.upsert(batch, latest.select(self._id(), "*"))
+        return latest_versions(sound, self.entity, by=[self._id()], weight=weight).select(self._id(), "*")
 
     def merge(self, batch: int, raw: DataFrame) -> None:
         """Merge raw rows: insert new ids, update known ones and quarantine the unsound.
 
         Batches must be numbered upwards. One that was merged already changes nothing.
         """
-        if self._table.has(batch):
+        if self.table.has(batch):
             return
         typed = typed_rows(raw, self.entity)
         quarantine(self.lake, Run.start("upsert", f"UPSERT-{batch:06d}"), self.entity, unsound_rows(typed, self.entity))
         arrived = sound_rows(typed, self.entity).withColumn("versions", F.lit(1))
-        known = self._table.matching(raw.select(self._id()), before=batch)
-        self.store(batch, self.latest(stack([known, arrived]), weight=F.col("versions")))
+        known = self.table.matching(raw.select(self._id()), before=batch)
+        self.table.upsert(batch, self.latest(stack([known, arrived]), weight=F.col("versions")))
 
     def read(self) -> DataFrame:
-        return cleaned(self._table.read(), self.entity).select(*self.entity.columns, "versions")
+        return cleaned(self.table.read(), self.entity).select(*self.entity.columns, "versions")

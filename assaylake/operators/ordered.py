@@ -18,7 +18,8 @@ from assaylake.session import materialize
 
 _CHUNK = "_chunk"
 
-# Frames, as offsets from the current row.
+# The frames that can be put together from chunks, as offsets from the current row.
+Frame = tuple[int, int]
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,46 +32,59 @@ class ChunkedFunction:
     Attributes:
         value: The expression that the function reads.
         summarize: Aggregates the values of one chunk, given the rows' order.
-        over: Applies the function over a window: to the rows of a chunk, and to the chunks' summaries.
-        combine: Merges the result within the chunk and the result of the other chunks; either may be null.
+        within: Applies the function to the values of one chunk.
+        across: Applies it to the summaries of a group's chunks, giving what is carried into each.
+        combine: Merges the result within a chunk and what is carried into it; either may be null.
     """
 
     value: Column
     summarize: Callable[[Column, Column], Column]
-    over: Callable[[Column, WindowSpec], Column]
+    within: Callable[[Column, WindowSpec], Column]
+    across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def sum_over(value: Column, frame: tuple[int, int] = SO_FAR) -> ChunkedFunction:
+def _aggregate_over(
+    aggregate: Callable[[Column], Column], merge: Callable[[Column, Column], Column], value: Column, frame: Frame
+) -> ChunkedFunction:
+    """A running aggregate carries the earlier chunks into each. One over the whole group carries the final result."""
+    is_running = frame != WHOLE_GROUP
     return ChunkedFunction(
         value,
-        summarize=lambda values, order: F.sum(values),
-        over=lambda values, window: F.sum(values).over(window.rowsBetween(*frame)),
-        combine=lambda own, others: F.coalesce(own + others, own, others),
+        summarize=lambda values, order: aggregate(values),
+        within=lambda values, window: aggregate(values).over(window.rowsBetween(*frame)),
+        across=lambda values, window: aggregate(values).over(window.rowsBetween(*(BEFORE if is_running else frame))),
+        combine=merge if is_running else lambda own, carried: F.coalesce(carried, own),
     )
 
 
-def max_over(value: Column, frame: tuple[int, int] = SO_FAR) -> ChunkedFunction:
-    return ChunkedFunction(
-        value,
-        summarize=lambda values, order: F.max(values),
-        over=lambda values, window: F.max(values).over(window.rowsBetween(*frame)),
-        combine=F.greatest,
-    )
+def sum_over(value: Column, frame: Frame = SO_FAR) -> ChunkedFunction:
+    return _aggregate_over(F.sum, lambda own, carried: F.coalesce(own + carried, own, carried), value, frame)
+
+
+def max_over(value: Column, frame: Frame = SO_FAR) -> ChunkedFunction:
+    return _aggregate_over(F.max, F.greatest, value, frame)
 
 
 def row_number() -> ChunkedFunction:
     return sum_over(F.lit(1))
 
 
+def _neighbour(shift: Callable, value_at_edge: Callable, value: Column) -> ChunkedFunction:
+    def shifted(values: Column, window: WindowSpec) -> Column:
+        return shift(values).over(window)
+
+    return ChunkedFunction(value, summarize=value_at_edge, within=shifted, across=shifted, combine=F.coalesce)
+
+
 def previous(value: Column) -> ChunkedFunction:
     """The value of the row before, or null for a group's first row. Wrap nullable values in a struct."""
-    return ChunkedFunction(value, F.max_by, lambda values, window: F.lag(values).over(window), F.coalesce)
+    return _neighbour(F.lag, F.max_by, value)
 
 
 def following(value: Column) -> ChunkedFunction:
     """The value of the row after, or null for a group's last row. Wrap nullable values in a struct."""
-    return ChunkedFunction(value, F.min_by, lambda values, window: F.lead(values).over(window), F.coalesce)
+    return _neighbour(F.lead, F.min_by, value)
 
 
 @dataclass(frozen=True)
@@ -100,7 +114,7 @@ class OrderedGroups:
         rows = lookup(self.chunks, F.broadcast(self._carried(functions)), [*self.keys, _CHUNK])
         within_chunk = Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order)
         results = {
-            name: function.combine(function.over(function.value, within_chunk), F.col(f"_carried.{name}"))
+            name: function.combine(function.within(function.value, within_chunk), F.col(f"_carried.{name}"))
             for name, function in functions.items()
         }
         return replace(self, chunks=rows.withColumns(results).drop("_carried"))
@@ -112,7 +126,7 @@ class OrderedGroups:
             *(function.summarize(function.value, order).alias(name) for name, function in functions.items())
         )
         across_chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
-        carried = [function.over(F.col(name), across_chunks).alias(name) for name, function in functions.items()]
+        carried = [function.across(F.col(name), across_chunks).alias(name) for name, function in functions.items()]
         is_divided = F.count("*").over(across_chunks.rowsBetween(*WHOLE_GROUP)) > 1
         marked = summaries.select(*self.keys, _CHUNK, F.struct(*carried).alias("_carried"), is_divided.alias("divided"))
         return marked.where("divided").drop("divided")

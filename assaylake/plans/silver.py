@@ -87,11 +87,10 @@ def publish_in_order(
     Only the writing is ordered. The entities are classified side by side, as that changes nothing in the lake.
     The audit rows come last, even after a failure, so each vouches for its entity's rows having been written.
     """
-    loaded, failure = _load_until_failure(source, entities)
     published: dict[Entity, Audit] = {}
     with ExitStack() as cleanup:
         cleanup.callback(_append_audit, lake, run, published)
-        classified = [cleanup.enter_context(cached(rows)) for rows in loaded]
+        classified, failure = _load_until_failure(source, entities, cleanup)
         with started(lake.spark, [partial(_count_outcomes, rows) for rows in classified]) as audits:
             for entity, rows, audit in zip(entities, classified, audits):
                 _write_rows(lake, run, entity, rows, audit.result())
@@ -101,15 +100,17 @@ def publish_in_order(
         raise failure
 
 
-def _load_until_failure(source: BronzeSource, entities: Sequence[Entity]) -> tuple[list[DataFrame], Exception | None]:
-    """The classified rows of the entities before the first whose input is absent or misshapen, and that error."""
+def _load_until_failure(
+    source: BronzeSource, entities: Sequence[Entity], caches: ExitStack
+) -> tuple[list[DataFrame], Exception | None]:
+    """The cached, classified rows of the entities before the first that cannot be loaded, and that one's error."""
     loaded = []
     for entity in entities:
         try:
             typed = typed_rows(source(entity), entity).drop(*LINEAGE_COLUMNS)
+            loaded.append(caches.enter_context(cached(classify(typed, entity))))
         except Exception as error:
             return loaded, error
-        loaded.append(classify(typed, entity))
     return loaded, None
 
 

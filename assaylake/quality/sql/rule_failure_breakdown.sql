@@ -1,31 +1,32 @@
 -- uses: checked_customer, checked_account, checked_product, checked_transaction, checked_portfolio
+-- The outer joins give an empty table one absent row, so that its checks are listed with zeros.
 WITH results AS (
-    SELECT 'customer' AS entity, MAP {
+    SELECT 'customer' AS entity, sound IS NOT NULL AS present, MAP {
         'customer_id null': coalesce(trim(customer_id, ' '), '') = '',
         'customer_name null': coalesce(trim(customer_name, ' '), '') = '',
         'email null': coalesce(trim(email, ' '), '') = '',
         'customer_id duplicate': validation_reason = 'duplicate'} AS checks
-    FROM checked_customer
+    FROM (VALUES (1)) LEFT JOIN checked_customer ON true
     UNION ALL
-    SELECT 'account', MAP {
+    SELECT 'account', sound IS NOT NULL, MAP {
         'account_id null': coalesce(trim(account_id, ' '), '') = '',
         'customer_id null': coalesce(trim(customer_id, ' '), '') = '',
         'account_type null': coalesce(trim(account_type, ' '), '') = '',
         'account_id duplicate': validation_reason = 'duplicate',
         'balance business_rule': balance < 0,
         'account_status business_rule': account_status NOT IN ('ACTIVE', 'INACTIVE', 'CLOSED')}
-    FROM checked_account
+    FROM (VALUES (1)) LEFT JOIN checked_account ON true
     UNION ALL
-    SELECT 'product', MAP {
+    SELECT 'product', sound IS NOT NULL, MAP {
         'product_id null': coalesce(trim(product_id, ' '), '') = '',
         'product_name null': coalesce(trim(product_name, ' '), '') = '',
         'product_type null': coalesce(trim(product_type, ' '), '') = '',
         'product_id duplicate': validation_reason = 'duplicate',
         'interest_rate business_rule': interest_rate < 0,
         'status business_rule': status NOT IN ('ACTIVE', 'INACTIVE')}
-    FROM checked_product
+    FROM (VALUES (1)) LEFT JOIN checked_product ON true
     UNION ALL
-    SELECT 'transaction', MAP {
+    SELECT 'transaction', sound IS NOT NULL, MAP {
         'transaction_id null': coalesce(trim(transaction_id, ' '), '') = '',
         'customer_id null': coalesce(trim(customer_id, ' '), '') = '',
         'account_id null': coalesce(trim(account_id, ' '), '') = '',
@@ -37,18 +38,18 @@ WITH results AS (
         'price business_rule': price < 0,
         'amount business_rule': amount < 0,
         'status business_rule': status NOT IN ('COMPLETED', 'PENDING', 'FAILED')}
-    FROM checked_transaction
+    FROM (VALUES (1)) LEFT JOIN checked_transaction ON true
     UNION ALL
-    SELECT 'portfolio', MAP {
+    SELECT 'portfolio', sound IS NOT NULL, MAP {
         'portfolio_id null': coalesce(trim(portfolio_id, ' '), '') = '',
         'customer_id null': coalesce(trim(customer_id, ' '), '') = '',
         'account_id null': coalesce(trim(account_id, ' '), '') = '',
         'valuation_date null': valuation_date IS NULL,
         'portfolio_id duplicate': validation_reason = 'duplicate',
         'total_value business_rule': total_value < 0}
-    FROM checked_portfolio
+    FROM (VALUES (1)) LEFT JOIN checked_portfolio ON true
 ), single AS (
-    SELECT entity, unnest(map_keys(checks)) AS name, unnest(map_values(checks)) AS failed,
+    SELECT entity, unnest(map_keys(checks)) AS name, present AND unnest(map_values(checks)) AS failed,
            len(list_filter(map_values(checks), lambda fails: fails)) AS failures
     FROM results
 )

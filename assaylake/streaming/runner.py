@@ -10,17 +10,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from assaylake.entities import Entity
 from assaylake.operators.validation import unsound_rows
 from assaylake.plans.quarantine import quarantine
+from assaylake.sources.batches import KeyedTable
 from assaylake.sources.lake import Lake, Run
 
 _POLL_SECONDS = 1
 
 
 def batch_writer(lake: Lake, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A stream that hands ``apply`` each batch's new rows or, after an aggregate, its changed groups."""
+    """A stream that hands ``apply`` each batch's new rows."""
     checkpoint = lake.path(f"state/streams/{name}")
     return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
+def aggregate_writer(lake: Lake, name: str, groups: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A stream that upserts the groups of a streaming aggregate into a table whenever they change."""
+
+    def apply(changed: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # Spark saves the aggregate's state only if the batch is computed, even when it is a replay.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, changed)
+
+    return batch_writer(lake, name, groups, apply)
+
+
 def batch_run(name: str, batch: int) -> Run:
     """A replayed batch gets the same run id, so its appends take the place of those of the first try."""
     return Run.start(name, f"{name}-{batch:08d}")

@@ -11,7 +11,7 @@ from assaylake.loads.upsert import CurrentTable
 from assaylake.operators.validation import BUSINESS_RULE, NULL, first_fault, sound_rows, typed_rows
 from assaylake.sources.batches import KeyedTable
 from assaylake.sources.lake import Lake
-from assaylake.streaming.runner import batch_writer, quarantine_writer
+from assaylake.streaming.runner import aggregate_writer, quarantine_writer
 
 LATE_AFTER_DAYS = 7
 
@@ -39,7 +39,7 @@ class QualityMonitor:
             F.count_if(fault.isNull() & is_late).alias("late_rows"),
         )
         return [
-            batch_writer(self.lake, self.NAME, counts, lambda days, batch: self._counts.upsert(batch, days)),
+            aggregate_writer(self.lake, self.NAME, counts, self._counts),
             quarantine_writer(self.lake, self.NAME, TRANSACTION, typed),
         ]
 
@@ -59,7 +59,7 @@ class StreamingUpsert:
         name, typed = f"{self.entity.name}_upsert", typed_rows(raw, self.entity)
         latest = self._current.latest(sound_rows(typed, self.entity))
         return [
-            batch_writer(self.lake, name, latest, lambda rows, batch: self._current.store(batch, rows)),
+            aggregate_writer(self.lake, name, latest, self._current.table),
             quarantine_writer(self.lake, name, self.entity, typed),
         ]
 

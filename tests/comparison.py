@@ -10,6 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from assaylake.entities import ENTITIES
+from assaylake.sql_definitions import definition
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
@@ -20,6 +23,19 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def connect_to_landed(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    """The same, except that the bronze tables hold the rows of the landed files that fit their schema."""
+    connection = connect(folder)
+    connection.execute(f"CREATE TABLE landed_lines AS FROM ({definition('bronze_lines')}) WHERE passes")
+    for entity in ENTITIES:
+        cells = ", ".join(f"cells['{name}'] AS {name}" for name in entity.columns)
+        connection.execute(
+            f"""CREATE OR REPLACE VIEW bronze_{entity.name} AS
+                SELECT {cells}, file_name AS source_file, landed_at FROM landed_lines WHERE entity = '{entity.name}'"""
+        )
+    return connection
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
