@@ -1,4 +1,4 @@
-"""The analysts' reports as queries over a folder of input tables, with gold computed on the fly."""
+"""The analysts' reports as queries over a folder of input tables, or over a lake's published gold tables."""
 
 from __future__ import annotations
 

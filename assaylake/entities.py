@@ -44,6 +44,8 @@ class Entity:
     fields: tuple[Field, ...]
 
     def __post_init__(self) -> None:
+        if not all(name.isidentifier() for name in [self.name, *self.columns]):
+            raise ValueError(f"{self.name}: names may hold only letters, digits and underscores")
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"{self.name}: a column is declared twice")
         if not self.key or not set(self.key) <= set(self.columns):

@@ -65,8 +65,41 @@ def header_names(text: Column) -> Column:
     return F.when(starts_empty, F.array().cast("array<string>")).otherwise(split_fields(record))
 
 
+def _mask_quoted(text: Column) -> Column:
+    """The text with a placeholder for each quoted field, which leaves only the line breaks between records."""
+    masked = F.regexp_replace(text, rf"(?<![^,\r\n]){_QUOTED}", "_")
+    return F.when(text.contains('"'), masked).otherwise(text)
+
+
+def _record_starts(masked: Column) -> Column:
+    return F.regexp_count(masked, F.lit(r"[\r\n][^\r\n]")).cast("bigint")
+
+
 def count_records(text: Column) -> Column:
     """The number of records after the header. Quoted line breaks and empty lines add none."""
-    unquoted = F.regexp_replace(text, rf"(?<![^,\r\n]){_QUOTED}", "_")
-    masked = F.when(text.contains('"'), unquoted).otherwise(text)
-    return F.regexp_count(masked, F.lit(r"[\r\n][^\r\n]")).cast("bigint")
+    return _record_starts(_mask_quoted(text))
+
+
+def tally_block(lines: Column) -> Column:
+    """What a block of whole lines, with the line break before it, adds to its file's count of records.
+
+    Whether a block begins within a quoted field depends on all the blocks before it. So it is counted for both
+    cases, ``outside`` and ``inside``, each with whether it then ends ``in_quotes``.
+    """
+
+    def tally(text: Column) -> Column:
+        masked = _mask_quoted(text)
+        return F.struct(_record_starts(masked).alias("records"), (~masked.endswith("\n")).alias("in_quotes"))
+
+    return F.struct(tally(lines).alias("outside"), tally(F.concat(F.lit('"'), lines)).alias("inside"))
+
+
+def total_records(tallies: Column) -> Column:
+    """What ``count_records`` gives for a whole file, from the tallies of its blocks in order."""
+
+    def add(so_far: Column, tally: Column) -> Column:
+        block = F.when(so_far["in_quotes"], tally["inside"]).otherwise(tally["outside"])
+        return block.withField("records", so_far["records"] + block["records"])
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("records"), F.lit(False).alias("in_quotes"))
+    return F.aggregate(tallies, nothing, add)["records"]

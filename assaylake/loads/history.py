@@ -73,7 +73,7 @@ def facts_with_customer(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Each fact with the version, city and state that its customer had at the end of the transaction's day."""
     period = F.struct("version", "city", "state", "is_current")
     by_day = history.groupBy("customer_id", F.to_date("valid_from").alias("transaction_date"))
-    rows = facts.select("transaction_id", "customer_id", "transaction_date", "amount")
+    rows = materialize(facts.select("transaction_id", "customer_id", "transaction_date", "amount"))
     found = as_of_day(rows, by_day.agg(F.max(period).alias("period")), "customer_id", "transaction_date", "period")
     return found.select(
         *rows.columns,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from assaylake.operators.gold import cleaned
 from assaylake.operators.joins import stack
 from assaylake.operators.validation import sound_rows, typed_rows, unsound_rows
 from assaylake.operators.versions import latest_versions
-from assaylake.plans.quarantine import quarantine
+from assaylake.plans.quarantine import quarantine_once
+from assaylake.session import in_parallel
 from assaylake.sources.batches import KeyedTable
 from assaylake.sources.lake import Lake, Run
 
@@ -40,13 +43,14 @@ class CurrentTable:
 
         Batches must be numbered upwards. One that was merged already changes nothing.
         """
-        if self.table.has(batch):
-            return
-        typed = typed_rows(raw, self.entity)
-        quarantine(self.lake, Run.start("upsert", f"UPSERT-{batch:06d}"), self.entity, unsound_rows(typed, self.entity))
+        typed, run = typed_rows(raw, self.entity), Run.start("upsert", f"UPSERT-{batch:06d}")
         arrived = sound_rows(typed, self.entity).withColumn("versions", F.lit(1))
         known = self.table.matching(raw.select(self._id()), before=batch)
-        self.table.upsert(batch, self.latest(stack([known, arrived]), weight=F.col("versions")))
+        writes = [
+            partial(self.table.upsert, batch, self.latest(stack([known, arrived]), weight=F.col("versions"))),
+            partial(quarantine_once, self.lake, run, self.entity, unsound_rows(typed, self.entity)),
+        ]
+        in_parallel(self.lake.spark, writes)
 
     def read(self) -> DataFrame:
         return cleaned(self.table.read(), self.entity).select(*self.entity.columns, "versions")

@@ -53,14 +53,14 @@ def has_csv_extension() -> Column:
     return F.lower("file_name").endswith(".csv")
 
 
-def _unreadable_because(declared: Column, text: Column) -> Column:
+def _unreadable_because(declared: Column) -> Column:
     """The first error that makes it pointless to look at the header, or null."""
     return (
         F.when(F.isnull("entity"), WRONG_PATH)
         .when(declared.isNull(), F.concat(F.lit(UNKNOWN_ENTITY), "entity"))
-        .when(F.length("content") == 0, NO_BYTES)
-        .when(text.isNull(), NOT_UTF8)
-        .when(csv_text.is_white_space(text), NO_DATA)
+        .when(F.col("file_size") == 0, NO_BYTES)
+        .when(~F.col("is_utf8"), NOT_UTF8)
+        .when(F.col("is_blank"), NO_DATA)
     )
 
 
@@ -76,28 +76,51 @@ def _all_errors(declared: Column) -> Column:
     return F.array_compact(errors)
 
 
+def _with_verdicts(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Judge files by their key, ``file_size``, ``is_utf8``, ``is_blank``, ``header`` and ``record_count``."""
+    declared, valid = declared_columns(entities), F.size("errors") == 0
+    figures = {name: F.when(F.isnull("unreadable"), F.col(name)) for name in ("file_size", "header", "record_count")}
+    layer = F.when(valid, "bronze").otherwise("rejected")
+    destination = F.concat_ws("/", layer, F.coalesce("entity", F.lit(NO_ENTITY_FOLDER)), "file_name")
+    examined = files.withColumn("unreadable", _unreadable_because(declared)).withColumns(figures)
+    judged = with_costly_columns(examined, errors=_all_errors(declared)).drop("is_utf8", "is_blank", "unreadable")
+    return judged.withColumns({"valid": valid, "destination": destination})
+
+
 def judge_uploads(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Add a verdict to every upload under ``landing/``, without a shuffle.
 
     The new columns are ``entity``, ``file_name``, ``errors``, ``valid`` and ``destination``, and for readable
-    files ``file_size``, ``record_count`` and ``header``.
+    files ``file_size``, ``header`` and ``record_count``.
     """
-    declared, text = declared_columns(entities), F.col("text")
-    decoded = F.when(declared.isNotNull(), csv_text.decode_utf8(F.col("content")))
-    files = with_costly_columns(landed(uploads), text=decoded)
-    files = with_costly_columns(files, unreadable=_unreadable_because(declared, text))
-    readable = F.isnull("unreadable")
+    text = F.col("text")
     files = with_costly_columns(
-        files,
-        file_size=F.when(readable, F.length("content").cast("bigint")),
-        record_count=F.when(readable, csv_text.count_records(text)),
-        header=F.when(readable, csv_text.header_names(text)),
+        with_costly_columns(landed(uploads), text=csv_text.decode_utf8(F.col("content"))),
+        file_size=F.length("content").cast("bigint"),
+        is_utf8=text.isNotNull(),
+        is_blank=csv_text.is_white_space(text),
+        header=csv_text.header_names(text),
+        record_count=csv_text.count_records(text),
     )
-    valid = F.size("errors") == 0
-    layer = F.when(valid, "bronze").otherwise("rejected")
-    destination = F.concat_ws("/", layer, F.coalesce("entity", F.lit(NO_ENTITY_FOLDER)), "file_name")
-    judged = files.withColumn("errors", _all_errors(declared)).drop("text", "unreadable")
-    return judged.withColumns({"valid": valid, "destination": destination})
+    return _with_verdicts(files.drop("text"), entities)
+
+
+def judge_blocks(blocks: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The same verdicts for files of any size, given as blocks of whole lines with ``file_size`` and ``offset``.
+
+    Each block is examined where it is read, and only its figures are shuffled. The header must lie in the first.
+    """
+    is_first, text = F.col("offset") == 0, F.col("text")
+    lines = F.when(is_first, F.col("content")).otherwise(F.concat(F.lit(b"\n"), "content"))
+    tallies = F.sort_array(F.collect_list(F.struct("offset", csv_text.tally_block(text).alias("tally"))))["tally"]
+    decoded = with_costly_columns(blocks, text=csv_text.decode_utf8(lines))
+    files = decoded.groupBy("upload_id", "object_key", "landed_at", "file_size").agg(
+        F.every(text.isNotNull()).alias("is_utf8"),
+        F.every(csv_text.is_white_space(text)).alias("is_blank"),
+        F.max(F.when(is_first, csv_text.header_names(text))).alias("header"),
+        csv_text.total_records(tallies).alias("record_count"),
+    )
+    return _with_verdicts(landed(files), entities)
 
 
 def mark_kept(verdicts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

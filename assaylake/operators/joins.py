@@ -41,6 +41,7 @@ def as_of_day(rows: DataFrame, changes: DataFrame, key: str, day: str, value: st
 
     ``changes`` has at most one row per key and day. Values are carried forward along each key's distinct
     days, so the calendar bounds the window, and a busy key's rows are never paired with all its changes.
+    ``rows`` is read twice, so store it first if it is costly.
     """
     timeline = stack([rows.select(key, day).distinct().withColumn("asked", F.lit(True)), changes])
     so_far = Window.partitionBy(key).orderBy(day, "asked").rowsBetween(Window.unboundedPreceding, 0)

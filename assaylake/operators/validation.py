@@ -12,7 +12,7 @@ The rest is *silver*. A row that passes the first and third check is *sound*, wh
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -51,15 +51,25 @@ def kept_text_columns(entity: Entity) -> dict[str, Field]:
     return {f"{field.name}_text": field for field in entity.fields if field.keep_text}
 
 
+def checked_columns(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The rows unchanged, if they have exactly the declared columns beside those of their lineage."""
+    check_columns([name for name in raw.columns if name not in LINEAGE_COLUMNS], entity)
+    return raw
+
+
+# Every step of building an expression is a call into the JVM, so those that all jobs share are built once.
+@cache
+def _typed_value(field: Field, stored_type: str) -> Column:
+    value = F.col(field.name)
+    return parse_as(value, field.type) if stored_type == "string" else value.try_cast(field.type)
+
+
 def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """Check the columns and read each as its declared type. Unreadable values become null."""
-    stored_types = dict(raw.dtypes)
-    check_columns([name for name in raw.columns if name not in LINEAGE_COLUMNS], entity)
+    stored_types = dict(checked_columns(raw, entity).dtypes)
 
     def typed(field: Field) -> Column:
-        value = F.col(field.name)
-        is_text = stored_types[field.name] == "string"
-        return parse_as(value, field.type) if is_text else value.try_cast(field.type)
+        return _typed_value(field, stored_types[field.name])
 
     columns = {field.name: typed(field) for field in entity.fields if stored_types[field.name] != field.type}
     for name, field in kept_text_columns(entity).items():
@@ -67,10 +77,12 @@ def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     return raw.withColumns(columns)
 
 
+@cache
 def is_missing(field: Field) -> Column:
     return is_blank(field.name) if field.type == "string" else F.isnull(field.name)
 
 
+@cache
 def breaks_rule(field: Field) -> Column:
     """Whether a typed value breaks its field's rule; never null."""
     return F.equal_null(field.rule(F.col(field.name)), F.lit(False))
@@ -80,10 +92,12 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+@cache
 def is_incomplete(entity: Entity) -> Column:
     return _any(is_missing(field) for field in entity.required)
 
 
+@cache
 def breaks_any_rule(entity: Entity) -> Column:
     return _any(breaks_rule(field) for field in entity.fields if field.rule)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.admission import check_headers, judge_uploads, mark_kept
+from assaylake.operators.admission import check_headers, judge_blocks, judge_uploads, mark_kept
 from assaylake.session import cached
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
@@ -18,30 +18,60 @@ from assaylake.sources.landing import landed_files
 ADMISSION_LOG = "audit/admissions"
 RUN_LOG = "audit/admission_runs"
 
+_LOGGED_UPLOAD_SCHEMA = "upload_id bigint, object_key string, landed_at timestamp, destination string, run_id string"
+# Put beside a run's verdicts once all its files are copied.
+_ROUTED = "_ROUTED"
+
 log = logging.getLogger(__name__)
 
 
 def landing_to_bronze(
     lake: Lake, run: Run, uploads: DataFrame | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> DataFrame:
-    """Admit ``uploads``, or else the files of the landing folder, and return the run's verdicts.
+    """Admit ``uploads``, or else all files of the landing folder, and return the run's verdicts.
 
-    The verdicts, with the reasons for each rejection, are appended to ``audit/admissions``. That log also
-    keeps an upload from replacing a newer one that an earlier run admitted. Landed files stay where they are.
+    Uploads either carry their bytes as ``content``, or are a listing of files in the landing folder, which stay
+    where they are. The verdicts, with the reasons for each rejection, are appended to ``audit/admissions``.
+    That log also keeps an upload from replacing a newer one that an earlier run admitted.
     """
-    if uploads is None:
-        with landed_files(lake) as files:
-            verdicts = _record_verdicts(lake, run, files, entities)
-        objects.copy_files(lake, _routes(verdicts))
-    else:
-        verdicts = _record_verdicts(lake, run, uploads, entities)
-        objects.write_files(lake, uploads.join(_routes(verdicts), ["upload_id", "object_key"]))
+    uploads = landed_files(lake) if uploads is None else uploads
+    admit = _admit_contents if "content" in uploads.columns else _admit_listed
+    verdicts = admit(lake, run, uploads, entities)
+    lake.mark(f"{ADMISSION_LOG}/run_id={run.id}/{_ROUTED}")
     return verdicts.withColumn("run_id", F.lit(run.id))
 
 
-def _record_verdicts(lake: Lake, run: Run, uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def new_files(lake: Lake, run: Run) -> DataFrame:
+    """The listing of the landing folder without the uploads that another run has judged and copied."""
+    logged = _other_runs(lake, run)
+    if logged is None:
+        return landed_files(lake)
+    routed = {marker.split("/")[-2] for marker in lake.glob(f"{ADMISSION_LOG}/*/{_ROUTED}")}
+    stopped = [folder.removeprefix("run_id=") for folder in lake.folders(ADMISSION_LOG) if folder not in routed]
+    finished = logged.where(~F.col("run_id").isin(stopped))
+    return landed_files(lake).join(finished, ["upload_id", "object_key"], "left_anti")
+
+
+def _admit_contents(lake: Lake, run: Run, uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    verdicts = _record_verdicts(lake, run, judge_uploads(uploads, entities).drop("content"))
+    objects.write_files(lake, uploads.join(_routes(verdicts), ["upload_id", "object_key"]))
+    return verdicts
+
+
+def _admit_listed(lake: Lake, run: Run, files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    with Lake.temporary(lake.spark) as workspace:
+        # The listing is stored, so that a retried task finds the same files as its first attempt.
+        listed = workspace.replace("listing", files)
+        count, total_bytes = listed.agg(F.count("*"), F.sum("file_size")).first()
+        blocks = objects.read_line_blocks(lake, listed, objects.reading_tasks(count, total_bytes or 0))
+        verdicts = _record_verdicts(lake, run, judge_blocks(blocks, entities))
+    objects.copy_files(lake, _routes(verdicts))
+    return verdicts
+
+
+def _record_verdicts(lake: Lake, run: Run, verdicts: DataFrame) -> DataFrame:
     counts, valid = Observation(), F.col("valid")
-    with cached(judge_uploads(uploads, entities).drop("content")) as verdicts:
+    with cached(verdicts):
         counted = mark_kept(verdicts, _other_runs(lake, run)).observe(
             counts, F.count(F.when(valid, 1)).alias("accepted"), F.count(F.when(~valid, 1)).alias("rejected")
         )
@@ -58,8 +88,7 @@ def _routes(verdicts: DataFrame) -> DataFrame:
 def _other_runs(lake: Lake, run: Run) -> DataFrame | None:
     if not lake.exists(ADMISSION_LOG):
         return None
-    logged = lake.read(ADMISSION_LOG, "destination string, landed_at timestamp, upload_id bigint, run_id string")
-    return logged.where(F.col("run_id") != run.id)
+    return lake.read(ADMISSION_LOG, _LOGGED_UPLOAD_SCHEMA).where(F.col("run_id") != run.id)
 
 
 def daily_runs(verdicts: DataFrame) -> DataFrame:

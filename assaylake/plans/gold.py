@@ -36,17 +36,21 @@ def table_name(entity: Entity) -> str:
     return f"{'fact' if entity == TRANSACTION else 'dim'}_{entity.name}"
 
 
+def gold_dataset(entity: Entity) -> str:
+    return f"{GOLD}/{table_name(entity)}"
+
+
 def gold_rows(silver: DataFrame, entity: Entity) -> DataFrame:
     """The fact keeps every silver row; a dimension keeps one row per cleaned id."""
     return gold.cleaned(silver, entity) if entity == TRANSACTION else gold.dimension(silver, entity)
 
 
 def read_gold(lake: Lake, entity: Entity) -> DataFrame:
-    return lake.read(f"{GOLD}/{table_name(entity)}", entity.schema)
+    return lake.read(gold_dataset(entity), entity.schema)
 
 
 def _write_table(lake: Lake, entity: Entity, silver: DataFrame) -> DataFrame:
-    return lake.replace(f"{GOLD}/{table_name(entity)}", gold_rows(silver, entity))
+    return lake.replace(gold_dataset(entity), gold_rows(silver, entity))
 
 
 def publish_table(lake: Lake, entity: Entity) -> Published:

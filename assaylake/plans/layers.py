@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from assaylake.entities import ENTITIES, TRANSACTION, Entity
 from assaylake.operators import validation
-from assaylake.plans.gold import gold_rows
+from assaylake.plans.gold import gold_dataset, gold_rows, read_gold
 from assaylake.plans.silver import write_silver
 from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake
@@ -35,6 +35,10 @@ class Layers(InputTables):
         return validation.silver_rows(self.typed(entity), entity)
 
     def gold(self, entity: Entity) -> DataFrame:
+        """The published table if the folder is a lake that has one, and else what the bronze table gives."""
+        lake = Lake(self.spark, self.folder)
+        if lake.exists(gold_dataset(entity)):
+            return read_gold(lake, entity)
         return gold_rows(self.silver(entity), entity)
 
     def facts(self) -> DataFrame:

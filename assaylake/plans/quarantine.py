@@ -45,6 +45,14 @@ def quarantine(lake: Lake, run: Run, entity: Entity, rejected: DataFrame) -> Non
         write_reasons(lake, run, entity, rows, rows.agg(F.collect_set(REASON)).first()[0])
 
 
+def quarantine_once(lake: Lake, run: Run, entity: Entity, rejected: DataFrame) -> None:
+    """Quarantine a batch's rejected rows unless its run has done so before, so that a replay changes nothing."""
+    marker = f"state/quarantined/{entity.name}/{run.id}"
+    if not lake.exists(marker):
+        quarantine(lake, run, entity, rejected)
+        lake.mark(marker)
+
+
 def _stored_datasets(lake: Lake, entity: Entity) -> list[str]:
     return [dataset for reason in REASONS if lake.exists(dataset := quarantine_dataset(entity, reason))]
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.validation import LINEAGE_COLUMNS, REASON, REASONS, classify, outcome_counts, typed_rows
+from assaylake.operators.validation import (
+    LINEAGE_COLUMNS,
+    REASON,
+    REASONS,
+    checked_columns,
+    classify,
+    outcome_counts,
+    typed_rows,
+)
 from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.quarantine import write_reasons
 from assaylake.session import cached, in_parallel, started
@@ -88,34 +96,36 @@ def publish_in_order(
     The audit rows come last, even after a failure, so each vouches for its entity's rows having been written.
     """
     published: dict[Entity, Audit] = {}
+    bronze, failure = _load_until_failure(source, entities)
     with ExitStack() as cleanup:
         cleanup.callback(_append_audit, lake, run, published)
-        classified, failure = _load_until_failure(source, entities, cleanup)
-        with started(lake.spark, [partial(_count_outcomes, rows) for rows in classified]) as audits:
-            for entity, rows, audit in zip(entities, classified, audits):
-                _write_rows(lake, run, entity, rows, audit.result())
-                published[entity] = audit.result()
-                yield entity, published[entity]
+        judging = [partial(_classify_and_count, raw, entity, cleanup) for entity, raw in bronze.items()]
+        with started(lake.spark, judging) as outcomes:
+            for entity, outcome in zip(bronze, outcomes):
+                classified, audit = outcome.result()
+                _write_rows(lake, run, entity, classified, audit)
+                published[entity] = audit
+                yield entity, audit
     if failure:
         raise failure
 
 
 def _load_until_failure(
-    source: BronzeSource, entities: Sequence[Entity], caches: ExitStack
-) -> tuple[list[DataFrame], Exception | None]:
-    """The cached, classified rows of the entities before the first that cannot be loaded, and that one's error."""
-    loaded = []
+    source: BronzeSource, entities: Sequence[Entity]
+) -> tuple[dict[Entity, DataFrame], Exception | None]:
+    """The raw rows of the entities before the first that is absent or misshapen, and that one's error."""
+    loaded = {}
     for entity in entities:
         try:
-            typed = typed_rows(source(entity), entity).drop(*LINEAGE_COLUMNS)
-            loaded.append(caches.enter_context(cached(classify(typed, entity))))
+            loaded[entity] = checked_columns(source(entity), entity)
         except Exception as error:
             return loaded, error
     return loaded, None
 
 
-def _count_outcomes(classified: DataFrame) -> Audit:
-    return Audit(*classified.agg(*outcome_counts()).first())
+def _classify_and_count(raw: DataFrame, entity: Entity, caches: ExitStack) -> tuple[DataFrame, Audit]:
+    classified = caches.enter_context(cached(classify(typed_rows(raw.drop(*LINEAGE_COLUMNS), entity), entity)))
+    return classified, Audit(*classified.agg(*outcome_counts()).first())
 
 
 def _write_rows(lake: Lake, run: Run, entity: Entity, classified: DataFrame, audit: Audit) -> None:

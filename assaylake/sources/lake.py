@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,10 @@ class Run:
     id: str
     started_at: datetime
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w[\w.+-]*", self.id):
+            raise ValueError(f"A run id names a folder, so it may hold only letters, digits and _.+-: {self.id!r}")
+
     @classmethod
     def start(cls, job_name: str, run_id: str | None = None) -> Run:
         """Begin a run now. Giving the id of an earlier run repeats that run instead of adding another."""

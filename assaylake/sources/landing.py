@@ -1,11 +1,8 @@
-"""The lake's ``landing`` folder as uploads: ``upload_id``, ``object_key``, ``landed_at`` and ``content``."""
+"""The lake's ``landing`` folder as a listing: ``upload_id``, ``object_key``, ``landed_at`` and ``file_size``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.object_keys import LANDING
@@ -15,25 +12,20 @@ from assaylake.sources.lake import Lake
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_uploads(files: DataFrame, key: Column, modified_at: Column) -> DataFrame:
+def _as_uploads(files: DataFrame) -> DataFrame:
     """File systems differ in the precision of their times, so all are cut to milliseconds."""
-    landed_at = F.date_trunc("millisecond", modified_at)
-    upload_id = F.xxhash64(key, landed_at)
-    return files.select(upload_id.alias("upload_id"), key.alias("object_key"), landed_at.alias("landed_at"), "content")
+    landed_at = F.date_trunc("millisecond", "modified_at")
+    upload_id = F.xxhash64("object_key", landed_at)
+    return files.select(upload_id.alias("upload_id"), "object_key", landed_at.alias("landed_at"), "file_size")
 
 
-@contextmanager
-def landed_files(lake: Lake) -> Iterator[DataFrame]:
-    """Every file in the folder, empty and hidden ones included. They can be read until the block is left."""
-    with Lake.temporary(lake.spark) as workspace:
-        listing = workspace.replace("listing", objects.list_files(lake, [LANDING]))
-        count, total_bytes = listing.agg(F.count("*"), F.sum("file_size")).first()
-        files = objects.read_files(lake, listing, objects.reading_tasks(count, total_bytes or 0))
-        yield _as_uploads(files, F.col("object_key"), F.col("modified_at"))
+def landed_files(lake: Lake) -> DataFrame:
+    """Every file in the folder, empty and hidden ones included. Each action on it lists the folder anew."""
+    return _as_uploads(objects.list_files(lake, [LANDING]))
 
 
 def landing_stream(lake: Lake) -> DataFrame:
-    """The files as a stream, each when it first appears.
+    """The files as a stream, each when it first appears. None of them is opened for this.
 
     Spark's file source passes over empty files, names that start with ``_`` or ``.``, and further uploads
     under a name that it has seen. ``landed_files`` finds those too.
@@ -41,4 +33,4 @@ def landing_stream(lake: Lake) -> DataFrame:
     reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.option("recursiveFileLookup", True).load(lake.path(LANDING))
     key = F.substr("path", F.length(F.lit(f"{lake.root}/")) + 1)
-    return _as_uploads(files, key, F.col("modificationTime"))
+    return _as_uploads(files.select(key, "length", "modificationTime").toDF("object_key", "file_size", "modified_at"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 import io
 import math
 import posixpath
+import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,10 +32,12 @@ from assaylake.sources.literal import literal_rows
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 512 * 2**10
 _REQUESTS_PER_TASK = 16
+# Object stores refuse to copy more than this in one request.
+_LARGEST_DIRECT_COPY = 5 * 10**9
 _STAGING = "_staging"
 
 _ENTRY_SCHEMA = "object_key string, is_folder boolean, file_size bigint, modified_at timestamp"
@@ -66,25 +70,23 @@ def reading_tasks(files: int, total_bytes: int) -> int:
     return max(math.ceil((total_bytes + files * _OPEN_COST_BYTES) / _TASK_BYTES), 1)
 
 
-def read_files(lake: Lake, files: DataFrame, tasks: int) -> DataFrame:
-    """Add each listed file's bytes as ``content``."""
-    return _with_content(lake, files.repartition(tasks, "object_key"), F.col("file_size"), _read_whole)
-
-
 def read_first_lines(lake: Lake, files: DataFrame) -> DataFrame:
     """Add each listed file's first line as ``content``, without fetching the rest."""
-    return _with_content(lake, files, F.lit(0), _read_first_line)
+    return _with_content(lake, files.withColumn("length", F.lit(0)), _read_first_line)
 
 
-def read_csv_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Cut the listed files into blocks of whole lines, so that many tasks share a large one.
+def read_line_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Cut the listed files into blocks, so that many tasks share a large one.
 
-    There is one row per block. Its ``content`` starts with the file's header line and is a CSV of its own.
+    There is one row per block, even for an empty file. Its ``content`` holds the lines that begin within
+    ``block_bytes`` from its ``offset``.
     """
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("file_size") - 1, F.lit(0)), F.lit(block_bytes))
-    blocks = files.withColumn("offset", F.explode(offsets)).repartition(tasks, "object_key", "offset")
-    length = F.least(F.col("file_size") - F.col("offset"), F.lit(block_bytes))
-    return _with_content(lake, blocks, length, _read_block).drop("offset")
+    return _with_content(lake, _block_requests(files, tasks, block_bytes), _read_lines)
+
+
+def read_csv_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The same blocks, except that each starts with its file's header line and is thus a CSV of its own."""
+    return _with_content(lake, _block_requests(files, tasks, block_bytes), _read_lines_with_header).drop("offset")
 
 
 def write_files(lake: Lake, files: DataFrame) -> None:
@@ -103,8 +105,13 @@ def _store(lake: Lake, files: DataFrame, source: str, put: Callable) -> None:
     stored.write.format("noop").mode("append").save()
 
 
-def _with_content(lake: Lake, files: DataFrame, length: Column, read: Callable) -> DataFrame:
-    requests = files.withColumn("length", length)
+def _block_requests(files: DataFrame, tasks: int, block_bytes: int) -> DataFrame:
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("file_size") - 1, F.lit(0)), F.lit(block_bytes))
+    blocks = files.withColumn("offset", F.explode(offsets)).repartition(tasks, "object_key", "offset")
+    return blocks.withColumn("length", F.least(F.col("file_size") - F.col("offset"), F.lit(block_bytes)))
+
+
+def _with_content(lake: Lake, requests: DataFrame, read: Callable) -> DataFrame:
     schema = f"{requests.schema.toDDL()}, content binary"
     return requests.mapInArrow(partial(_read_files, lake.root, read), schema).drop("length")
 
@@ -137,24 +144,22 @@ def _expand_folders(root: str, recursive: bool, batches: Batches) -> Batches:
             yield from pa.table(columns, schema=_ENTRY_TYPES).to_batches(max_chunksize=10_000)
 
 
-def _read_whole(file: pa.NativeFile, request: dict) -> bytes:
-    return file.read()
+def _read_first_line(file: BinaryIO, request: dict) -> bytes:
+    return file.readline()
 
 
-def _read_first_line(file: pa.NativeFile, request: dict) -> bytes:
-    return io.BufferedReader(file).readline()
+def _read_lines(file: BinaryIO, request: dict) -> bytes:
+    if request["offset"]:
+        file.seek(request["offset"] - 1)
+        file.readline(request["length"] + 1)
+    lines = file.read(request["offset"] + request["length"] - file.tell())
+    rest_of_line = file.readline() if lines and not lines.endswith(b"\n") else b""
+    return lines + rest_of_line
 
 
-def _read_block(file: pa.NativeFile, request: dict) -> bytes:
-    """The header line, and the other lines that begin within the requested range."""
-    lines = io.BufferedReader(file)
-    header = lines.readline()
-    if request["offset"] > len(header):
-        lines.seek(request["offset"] - 1)
-        lines.readline()
-    body = lines.read(max(request["offset"] + request["length"] - lines.tell(), 0))
-    rest_of_line = lines.readline() if body and not body.endswith(b"\n") else b""
-    return header + body + rest_of_line
+def _read_lines_with_header(file: BinaryIO, request: dict) -> bytes:
+    header = file.readline() if request["offset"] else b""
+    return header + _read_lines(file, request)
 
 
 def _read_files(root: str, read: Callable, batches: Batches) -> Batches:
@@ -162,7 +167,7 @@ def _read_files(root: str, read: Callable, batches: Batches) -> Batches:
 
     def fetch(request: dict) -> bytes:
         with storage.open_input_file(f"{base}/{request['object_key']}") as file:
-            return read(file, request)
+            return read(io.BufferedReader(file), request)
 
     with _request_pool(storage) as pool:
         for batch in batches:
@@ -187,7 +192,13 @@ def _write_bytes(storage: fs.FileSystem, base: str, content: bytes, target: str)
 
 
 def _copy(storage: fs.FileSystem, base: str, key: str, target: str) -> None:
-    storage.copy_file(f"{base}/{key}", target)
+    source = f"{base}/{key}"
+    with storage.open_input_file(source) as original:
+        if original.size() <= _LARGEST_DIRECT_COPY:
+            storage.copy_file(source, target)
+        else:
+            with storage.open_output_stream(target, compression=None) as copy:
+                shutil.copyfileobj(original, copy, BLOCK_BYTES)
 
 
 def _store_files(root: str, put: Callable, batches: Batches) -> Batches:

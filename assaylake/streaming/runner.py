@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assaylake.entities import Entity
 from assaylake.operators.validation import unsound_rows
-from assaylake.plans.quarantine import quarantine
+from assaylake.plans.quarantine import quarantine_once
 from assaylake.sources.batches import KeyedTable
 from assaylake.sources.lake import Lake, Run
 
@@ -44,7 +44,7 @@ def quarantine_writer(lake: Lake, name: str, entity: Entity, typed: DataFrame) -
     """A stream that appends the unsound rows to quarantine as they arrive."""
 
     def apply(rejected: DataFrame, batch: int) -> None:
-        quarantine(lake, batch_run(name, batch), entity, rejected)
+        quarantine_once(lake, batch_run(name, batch), entity, rejected)
 
     return batch_writer(lake, f"{name}_quarantine", unsound_rows(typed, entity), apply)
 

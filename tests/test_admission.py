@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from random import Random
+from unittest.mock import Mock
+
 import pytest
 
 from assaylake.entities import ACCOUNT, CUSTOMER
 from assaylake.operators import admission as errors
-from assaylake.operators.admission import judge_uploads
-from assaylake.plans.admission import ADMISSION_LOG, landing_to_bronze, record_daily_runs
+from assaylake.operators.admission import judge_blocks, judge_uploads
+from assaylake.plans.admission import ADMISSION_LOG, landing_to_bronze, new_files, record_daily_runs
+from assaylake.sources import objects
 from assaylake.sources.lake import Run
+from assaylake.sources.landing import landed_files
 from tests.builders import csv_file, files_under, put_files, row, uploads, values
+from tests.comparison import assert_same_rows
 
 GOOD = csv_file(CUSTOMER, [row(CUSTOMER)])
 HEADER = csv_file(CUSTOMER, [])
@@ -57,6 +63,47 @@ def test_a_quoted_line_break_adds_no_record(spark):
     assert values(verdicts, "record_count", "file_size") == [(2, len(content))]
 
 
+@pytest.mark.parametrize("block_bytes", [len(HEADER) + 4, 200, 10_000])
+def test_a_file_judged_in_blocks_gets_the_verdict_of_the_whole(spark, lake, root, block_bytes):
+    # Deliberately garbled text, in which quoted fields often run across the borders of blocks.
+    dice, pieces = Random(1), ['"', '""', ",", "\n", "\r\n", "é", "﻿", "text", "long " * 60]
+    bodies = ["".join(dice.choices(pieces, [9] * 8 + [1], k=400)).encode() for _ in range(40)]
+    contents = [*(HEADER + body for body in bodies), HEADER + bodies[0] + b"\xe9", b" \n" * 300, b" \n" * 300 + b"x"]
+    files = FILES | {f"landing/customer/{number}.csv": content for number, content in enumerate(contents)}
+    put_files(root, files)
+    in_blocks = judge_blocks(objects.read_line_blocks(lake, landed_files(lake), tasks=3, block_bytes=block_bytes))
+    verdict = ["object_key", "errors", "file_size", "header", "record_count", "destination"]
+    assert_same_rows(in_blocks.select(verdict), judge_uploads(uploads(spark, files)).select(verdict))
+
+
+def test_a_file_too_large_for_one_copy_request_is_streamed(lake, root, run, monkeypatch):
+    monkeypatch.setattr(objects, "_LARGEST_DIRECT_COPY", len(GOOD))
+    put_files(root, FILES)
+    landing_to_bronze(lake, run)
+    assert files_under(root, "bronze", "rejected") == routed_files()
+
+
+def test_a_file_stays_new_until_a_run_has_copied_it(lake, root, monkeypatch):
+    def admit_new() -> list[str]:
+        run = Run.start("test")
+        return values(landing_to_bronze(lake, run, new_files(lake, run)), "file_name")
+
+    put_files(root, {"landing/customer/a.csv": GOOD, "landing/customer/b.csv": HEADER})
+    assert admit_new() == ["a.csv", "b.csv"]
+    put_files(root, {"landing/customer/b.csv": GOOD, "landing/customer/c.csv": GOOD})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(objects, "copy_files", Mock(side_effect=ConnectionError))
+        admit_new()
+    assert admit_new() == ["b.csv", "c.csv"]
+    assert files_under(root, "bronze") == {f"bronze/customer/{name}.csv": GOOD for name in "abc"}
+
+
+@pytest.mark.parametrize("run_id", ["..", "x/../../silver", "a*"])
+def test_a_run_id_cannot_steer_a_write_into_another_folder(run_id):
+    with pytest.raises(ValueError, match="run id"):
+        Run.start("test", run_id)
+
+
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_files_are_copied_byte_for_byte_and_a_rerun_leaves_the_same(spark, lake, root, source):
     put_files(root, FILES)

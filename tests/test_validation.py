@@ -98,7 +98,7 @@ def test_a_declaration_is_all_that_a_feed_needs(spark):
     ]
 
 
-@pytest.mark.parametrize("key, names", [((), ["a"]), (("b",), ["a"]), (("a",), ["a", "a"])])
+@pytest.mark.parametrize("key, names", [((), ["a"]), (("b",), ["a"]), (("a",), ["a", "a"]), (("a",), ["a", "b c"])])
 def test_a_faulty_declaration_is_refused(key, names):
     with pytest.raises(ValueError):
         Entity("feed", key, tuple(map(Field, names)))
