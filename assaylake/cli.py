@@ -3,96 +3,82 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.entities import ENTITIES
-from assaylake.plans import admission, catalog, gold, refresh, silver
-from assaylake.registry import all_queries, purpose
+from assaylake import commands
+from assaylake.entities import ENTITIES, Entity
+from assaylake.registry import all_queries, public_functions, purpose
 from assaylake.session import session_builder
 from assaylake.sources.lake import Lake, Run
-from assaylake.sources.landing import landing_stream
-from assaylake.streaming.arrivals import ArrivalRefresh
-from assaylake.streaming.runner import run_streams
 
-_ENTITIES_BY_NAME = {entity.name: entity for entity in ENTITIES}
 
+def _entity(name: str) -> Entity:
+    entities = {entity.name: entity for entity in ENTITIES}
+    if name not in entities:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(entities)}")
+    return entities[name]
 
-def _admit(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Judge the files in landing/ and copy each to bronze/ or rejected/; shows the rejected ones."""
-    return admission.landing_to_bronze(lake, run).where("NOT valid").select("run_id", "object_key", "errors")
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
-def _silver(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Validate the bronze files into silver/ and quarantine/; shows the audit counts."""
-    return silver.bronze_to_silver(lake, run, entities=[_ENTITIES_BY_NAME[name] for name in options.entities])
 
+# How each parameter of a command is given. One without a default in the command's signature is required.
+_OPTIONS = {
+    "batch": dict(type=int, help="the delivery's number, counting upwards; repeating one changes nothing"),
+    "entities": dict(type=_entity, nargs="+", help="only these entities, in this order"),
+    "entity": dict(type=_entity, help="another entity than transaction"),
+    "every": dict(help="keep looking at this interval, such as '1 minute', instead of stopping when done"),
+    "jobs": dict(nargs="+", choices=commands.STREAMS, help="the streaming jobs to run side by side"),
+    "only_new": dict(action="store_true", help="pass over the landed files that an earlier run has copied"),
+    "since": dict(type=_moment, help="an ISO date or time, in UTC unless it names a zone"),
+    "star_schema": dict(action="store_true", help="publish all seven tables of the star schema"),
+    "statement": dict(help="the text of the query"),
+    "strict": dict(action="store_true", help="fail on unexpected columns or an entity without files"),
+    "tables": dict(help="the folder that holds the input tables"),
+}
 
-def _gold(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Publish the customer dimension and the transaction fact from silver/."""
-    if not options.all:
-        return gold.silver_to_gold(lake, run)
-    gold.publish_star_schema(lake)
-    tables = catalog.describe_tables(lake.spark, catalog.register_gold(lake))
-    return tables.select("table_name", "row_count").distinct()
 
-
-def _refresh(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Run admit, silver and gold in order; shows the stages."""
-    refresh.landing_to_gold(lake, run, strict=options.strict)
-    stages = refresh.read_refreshes(lake)
-    return stages.where(stages.run_id == run.id).select("run_id", "stage", "status", "rows_written")
-
-
-def _watch(lake: Lake, run: Run, options: argparse.Namespace) -> None:
-    """Refresh whenever new files appear in landing/, resuming where the last watch stopped."""
-    run_streams(ArrivalRefresh(lake).writers(landing_stream(lake)), options.every)
-
-
-def _status(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Show each entity's bronze files, latest audit counts and gold rows."""
-    return refresh.lake_status(lake)
-
-
-def _sql(lake: Lake, run: Run, options: argparse.Namespace) -> DataFrame:
-    """Run a SQL statement in which every dataset under gold/ is a table."""
-    catalog.register_gold(lake)
-    return lake.spark.sql(options.statement)
+def _own_parameters(command: Callable) -> list[inspect.Parameter]:
+    """The parameters that follow the lake and the run."""
+    return list(inspect.signature(command).parameters.values())[2:]
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="write the whole result as Parquet to this new folder instead of showing it")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
-    output.add_argument("--job-name", help="recorded in the audit; the command's name by default")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", help="write the whole result as Parquet to this new folder instead of showing it")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
+    common.add_argument("--job-name", help="recorded in the audit; the command's name by default")
 
     parser = argparse.ArgumentParser(prog="assaylake", description="Admit, validate and publish financial records.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    jobs = {}
-    for job in (_admit, _silver, _gold, _refresh, _watch, _status, _sql):
-        jobs[job] = commands.add_parser(job.__name__.lstrip("_"), parents=[output], help=purpose(job))
-        jobs[job].add_argument("--lake", required=True, help="the lake's root folder or URI")
-        jobs[job].add_argument("--run-id", help="repeat this run, replacing what it appended")
-        jobs[job].set_defaults(job=job)
-    jobs[_silver].add_argument("--entities", nargs="+", choices=_ENTITIES_BY_NAME, default=list(_ENTITIES_BY_NAME))
-    jobs[_gold].add_argument("--all", action="store_true", help="publish all seven tables of the star schema")
-    jobs[_refresh].add_argument("--strict", action="store_true", help="fail on unexpected columns or a missing entity")
-    jobs[_watch].add_argument("--every", help="keep looking at this interval, such as '1 minute'; else stop when done")
-    jobs[_sql].add_argument("statement")
-
-    query = commands.add_parser("query", parents=[output], help="Run a named query over a folder of input tables.")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, command in public_functions(commands).items():
+        options = choices.add_parser(name, parents=[common], help=purpose(command), description=purpose(command))
+        options.add_argument("--lake", required=True, help="the lake's root folder or URI")
+        options.add_argument("--run-id", help="repeat this run, replacing what it appended")
+        for parameter in _own_parameters(command):
+            flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            options.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[parameter.name])
+
+    query = choices.add_parser("query", parents=[common], help="Run a named query over a folder of input tables.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--tables", required=True, help="the folder that holds the input tables")
-    commands.add_parser("list", help="List the named queries.")
+    query.add_argument("--tables", required=True, **_OPTIONS["tables"])
+    choices.add_parser("list", help="List the named queries.")
     return parser
 
 
 def _result(spark: SparkSession, options: argparse.Namespace, job_name: str) -> DataFrame | None:
     if options.command == "query":
         return all_queries()[options.name](spark, options.tables)
-    return options.job(Lake(spark, options.lake), Run.start(job_name, options.run_id), options)
+    command = public_functions(commands)[options.command]
+    own_options = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(command)}
+    return command(Lake(spark, options.lake), Run.start(job_name, options.run_id), **own_options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaylake.functions.text import is_blank
+
 # Spark's casts check the calendar and the range but accept many layouts; these patterns pin the layout.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
@@ -43,3 +45,8 @@ def parse_loose_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``yyyyMMdd``, ignoring spaces around it."""
     year_first = F.regexp_replace(F.trim(text), r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
     return parse_date(F.regexp_replace(year_first, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"))
+
+
+def is_unreadable(text: Column, type_name: str) -> Column:
+    """Whether text that is not blank would become null when read as this type; never null itself."""
+    return ~is_blank(text) & parse_as(text, type_name).isNull()

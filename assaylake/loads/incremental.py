@@ -87,19 +87,21 @@ class IncrementalSilver:
         return holders.select("row.*", "in_silver")
 
     def _rewrite_changed_months(self, run: int) -> None:
+        """Bring silver up to the journal. One that a full validation has replaced since is rewritten whole."""
+        dataset, added = silver_dataset(self.entity), F.col("action") == "added"
         changes = self.changes().withColumn("month", month_of(self.date_column))
-        added = F.col("action") == "added"
-        if run == 1:
-            rows = changes.drop("run", "action").hint("rebalance", "month")
-            self.lake.replace(silver_dataset(self.entity), rows, partition_by=["month"])
+
+        def standing(rows: DataFrame) -> DataFrame:
+            return rows.where(added).join(rows.where(~added), list(self.entity.key), "left_anti").drop("run", "action")
+
+        if run == 1 or not self.lake.folders(dataset):
+            self.lake.replace(dataset, standing(changes).hint("rebalance", "month"), partition_by=["month"])
             return
         growth = F.when(added, 1).otherwise(-1)
         sizes = changes.groupBy("month").agg(F.sum(growth).alias("rows"), F.max("run").alias("run"))
         months = dict(sizes.where(F.col("run") == run).select("month", "rows").collect())
-        affected = changes.where(F.col("month").isin(list(months)))
-        rows = affected.where(added).join(affected.where(~added), list(self.entity.key), "left_anti")
         emptied = [month for month, size in months.items() if size == 0]
-        self.lake.replace_months(silver_dataset(self.entity), rows.drop("run", "action"), emptied)
+        self.lake.replace_months(dataset, standing(changes.where(F.col("month").isin(list(months)))), emptied)
 
 
 def _just_after_last_landing(bronze: DataFrame) -> datetime | None:

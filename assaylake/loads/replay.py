@@ -56,6 +56,8 @@ def replay_quarantine(lake: Lake) -> DataFrame:
     Silver is extended before the quarantine shrinks, so a stop in between loses no row. A second replay finds
     nothing more to release.
     """
+    if lake.folders(silver_dataset(TRANSACTION)):
+        raise ValueError("Silver transactions are loaded incrementally, and the next load would undo a replay.")
     audits = read_audit(lake).where(F.col("entity") == TRANSACTION.name)
     run_id = audits.agg(F.max_by("run_id", "audit_timestamp")).first()[0]
     quarantined = read_quarantine(lake, TRANSACTION).where(F.col("run_id") == run_id).drop("run_id")

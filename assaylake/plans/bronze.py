@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from assaylake.entities import ENTITIES, Entity
 from assaylake.operators.admission import check_headers, has_csv_extension
 from assaylake.operators.bronze_csv import csv_rows, with_header
-from assaylake.operators.validation import check_columns
+from assaylake.operators.validation import LINEAGE_COLUMNS, check_columns
+from assaylake.session import in_parallel
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
+from assaylake.sources.tables import bronze_table
 
 BRONZE = "bronze"
 SET_ASIDE = "quarantine/schema/files"
@@ -64,10 +66,16 @@ class BronzeFolder:
         for files in self.by_entity.values():
             files.offender = None
 
-    def blocks(self) -> DataFrame:
-        """The files that fit their schema, as blocks of lines with their ``entity`` and ``file_name``."""
-        fitting = self._files.where("passes").select("entity", "file_name", "object_key", "file_size", "modified_at")
-        totals = self.by_entity.values()
+    def blocks(self, entities: Sequence[Entity] | None = None) -> DataFrame:
+        """The files that fit their schema, as blocks of lines with their ``entity`` and ``file_name``.
+
+        ``landed_at`` is the time at which a file reached bronze.
+        """
+        chosen = {entity.name: self.by_entity[entity.name] for entity in entities or self.entities}
+        fitting = self._files.where(F.col("passes") & F.col("entity").isin(*chosen)).select(
+            "entity", "file_name", "object_key", "file_size", F.col("modified_at").alias("landed_at")
+        )
+        totals = chosen.values()
         tasks = objects.reading_tasks(sum(files.count for files in totals), sum(files.total_bytes for files in totals))
         return objects.read_csv_blocks(self.lake, fitting, tasks)
 
@@ -95,6 +103,18 @@ class BronzeFolder:
         return self._workspace.replace("rows", rows, partition_by=["entity"])
 
 
+def write_bronze_tables(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Replace the input table of each entity, at the lake's root, with the text rows of its fitting files."""
+
+    def write(bronze: BronzeFolder, entity: Entity) -> None:
+        blocks = bronze.blocks([entity]).withColumnRenamed("file_name", "source_file")
+        rows = csv_rows(blocks, entity.columns, keep=LINEAGE_COLUMNS).select(*entity.columns, *LINEAGE_COLUMNS)
+        lake.replace(f"{bronze_table(entity)}.parquet", rows)
+
+    with BronzeFolder.scan(lake, entities) as folder:
+        in_parallel(lake.spark, (partial(write, folder, entity) for entity in entities))
+
+
 def _offends() -> Column:
     return ~F.col("passes") & ~F.col("set_aside")
 

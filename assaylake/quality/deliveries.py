@@ -1,4 +1,4 @@
-"""Watching the deliveries themselves: missing feeds, bad days, files sent twice and unusable notifications."""
+"""Watching the deliveries themselves: missing feeds, bad days, slow senders and files sent twice."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.entities import ACCOUNT, CUSTOMER, PORTFOLIO, TRANSACTION, Entity
-from assaylake.functions.dates import preceding_days
+from assaylake.functions.casts import parse_timestamp
+from assaylake.functions.dates import month_of, preceding_days
 from assaylake.operators.joins import lookup, stack
 from assaylake.operators.validation import first_fault, typed_rows
 from assaylake.session import materialize
@@ -24,6 +25,8 @@ BASELINE_DAYS = 28
 ALERT_FACTOR = 2
 FEWEST_BAD_ROWS = 5
 
+DELAY_PERCENTILES = (50, 95, 99)
+
 
 def batch_manifest(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """One row per feed and calendar day: what it delivered, and whether all the feeds delivered that day."""
@@ -84,6 +87,30 @@ def raise_alerts(lake: Lake, bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     return levels
 
 
+def monthly_delays(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Per feed and landing month, within how many whole hours of their last change the rows landed.
+
+    The percentiles are exact. They are read off a count of rows per hour of delay, so the calendar bounds the
+    window. Rows without a readable ``updated_at``, or changed after they landed, are left out.
+    """
+    delay = F.unix_micros("landed_at") - F.unix_micros(parse_timestamp(F.col("updated_at")))
+    rows = stack(
+        raw.select(F.lit(entity.name).alias("entity"), month_of("landed_at").alias("month"), delay.alias("delay"))
+        for entity, raw in bronze.items()
+    )
+    hours = F.when(F.col("delay") >= 0, F.ceil(F.col("delay") / 3_600_000_000)).alias("hours")
+    counts = rows.groupBy("entity", "month", hours).count().where(F.isnotnull("hours"))
+    same_month = Window.partitionBy("entity", "month")
+    ranked = counts.withColumns(
+        {"so_far": F.sum("count").over(same_month.orderBy("hours")), "row_count": F.sum("count").over(same_month)}
+    )
+    percentiles = (
+        F.min(F.when(F.col("so_far") * 100 >= F.col("row_count") * percent, F.col("hours"))).alias(f"p{percent}_hours")
+        for percent in DELAY_PERCENTILES
+    )
+    return ranked.groupBy("entity", "month", "row_count").agg(*percentiles, F.max("hours").alias("max_hours"))
+
+
 def repeated_files(verdicts: DataFrame) -> DataFrame:
     """The valid uploads whose exact bytes had landed before: a 'retry' of the same file or a 'copy' of it.
 

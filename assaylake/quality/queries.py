@@ -15,7 +15,7 @@ from assaylake.plans.gold import publish_table, read_gold
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.silver import bronze_to_silver
-from assaylake.quality import deliveries, drift, identity, integrity, raw_values, rejections
+from assaylake.quality import deliveries, drift, identity, integrity, layouts, raw_values, rejections, triage
 from assaylake.session import materialize
 from assaylake.sources.lake import Lake, Run
 
@@ -45,6 +45,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_values.profile_columns(Layers(spark, data_dir).all_bronze())
 
 
+def value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which keys, dates, times and numbers arrive, and how many values of each are unreadable."""
+    layers = Layers(spark, data_dir)
+    return _per_entity(lambda entity: layouts.value_formats(layers.bronze(entity), entity))
+
+
+def lost_field_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that lost a field, so that later values moved left, with the columns that it can have been."""
+    layers = Layers(spark, data_dir)
+    return _per_entity(lambda entity: layouts.slipped_rows(layers.bronze(entity), entity))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ids that hold about a thousandth of all transaction rows or more, with estimated counts."""
     return raw_values.dominant_values(Layers(spark, data_dir).bronze(TRANSACTION), ID_COLUMNS, HOT_SHARE)
@@ -82,6 +94,16 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("sent_at", "payload")
 
 
+def rejected_file_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected upload with its likely cause, advice for its sender, and whether a valid file followed."""
+    return triage.triage_rejections(judge_uploads(Layers(spark, data_dir).uploads()))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily feed and month, percentiles of the hours from a row's last change until it landed."""
+    return deliveries.monthly_delays(Layers(spark, data_dir).all_bronze(deliveries.DAILY_FEEDS))
+
+
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid uploads whose exact bytes had landed before."""
     return deliveries.repeated_files(judge_uploads(Layers(spark, data_dir).uploads()))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import Entity
-from assaylake.functions.casts import parse_as
+from assaylake.functions.casts import is_unreadable
 from assaylake.functions.text import is_blank
 from assaylake.operators.bronze_csv import ragged_lines
 from assaylake.operators.frequent import estimated_counts
@@ -20,14 +20,10 @@ from assaylake.sources.lake import Lake, Run
 from assaylake.sources.literal import literal_rows
 
 
-def _is_unreadable(text: Column, type_name: str) -> Column:
-    return ~is_blank(text) & parse_as(text, type_name).isNull()
-
-
 def rows_with_unreadable_values(raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw rows with a value that does not fit its type, with those ``bad_columns`` and ``bad_values``."""
     typed = [field for field in entity.fields if field.type != "string"]
-    faults = {field.name: _is_unreadable(F.col(field.name), field.type) for field in typed}
+    faults = {field.name: is_unreadable(F.col(field.name), field.type) for field in typed}
     values = {name: F.struct(F.lit(name).alias("name"), F.col(name).alias("text")) for name in faults}
     found = F.array_compact(F.array(*(F.when(faults[name], value) for name, value in values.items())))
     faulty = raw.where(F.array_contains(F.array(*faults.values()), True)).withColumn("found", found)
@@ -86,7 +82,7 @@ def profile_columns(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
 
     value, count, filled = F.col("value"), F.col("count"), ~is_blank("value")
     types = sorted({type_name for _, _, type_name in declared})
-    unreadable = F.coalesce(*(F.when(F.col("type") == name, _is_unreadable(value, name)) for name in types))
+    unreadable = F.coalesce(*(F.when(F.col("type") == name, is_unreadable(value, name)) for name in types))
     return values.groupBy("entity", "column_name").agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(filled, 0).otherwise(count)).alias("blank_count"),

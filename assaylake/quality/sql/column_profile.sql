@@ -1,22 +1,7 @@
--- uses: datatype_quarantine
-WITH cells AS (
-    SELECT 'customer' AS entity, column_name, value
-    FROM bronze_customer UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, landed_at)))
-    UNION ALL
-    SELECT 'account', column_name, value
-    FROM bronze_account UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, landed_at)))
-    UNION ALL
-    SELECT 'product', column_name, value
-    FROM bronze_product UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, landed_at)))
-    UNION ALL
-    SELECT 'transaction', column_name, value
-    FROM bronze_transaction UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, landed_at)))
-    UNION ALL
-    SELECT 'portfolio', column_name, value
-    FROM bronze_portfolio UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, landed_at)))
-), counted AS (
+-- uses: datatype_quarantine, raw_cells
+WITH counted AS (
     SELECT entity, column_name, CASE WHEN trim(value, ' ') != '' THEN value END AS filled, count(*) AS n
-    FROM cells
+    FROM raw_cells
     GROUP BY ALL
 ), declared AS (
     SELECT replace(table_name, 'bronze_', '') AS entity, column_name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,20 @@ from assaylake.streaming import queries as streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define under a name without a leading underscore."""
     return {
         name: member
-        for module in (plans, loads, quality, analytics, streaming, models)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    return public_functions(plans, loads, quality, analytics, streaming, models)
+
+
 def purpose(function: Callable) -> str:
     """The first line of a function's docstring."""
     return inspect.getdoc(function).partition("\n")[0]

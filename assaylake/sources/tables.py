@@ -12,6 +12,10 @@ UPLOAD_SCHEMA = "upload_id bigint, object_key string, landed_at timestamp, conte
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp, payload string"
 
 
+def bronze_table(entity: Entity) -> str:
+    return f"bronze_{entity.name}"
+
+
 class InputTables:
     """A folder that holds ``bronze_<entity>``, ``landing_files`` and ``arrival_events``.
 
@@ -28,7 +32,7 @@ class InputTables:
 
     def bronze(self, entity: Entity) -> DataFrame:
         """An entity's rows as text, with the columns that are really stored so that they can be checked."""
-        return self.read(f"bronze_{entity.name}")
+        return self.read(bronze_table(entity))
 
     def uploads(self) -> DataFrame:
         return self.read("landing_files", UPLOAD_SCHEMA)
@@ -53,7 +57,7 @@ class InputStreams:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def bronze(self, entity: Entity) -> DataFrame:
-        return self.read(f"bronze_{entity.name}", f"{entity.text_schema}, {LINEAGE_SCHEMA}")
+        return self.read(bronze_table(entity), f"{entity.text_schema}, {LINEAGE_SCHEMA}")
 
     def uploads(self) -> DataFrame:
         return self.read("landing_files", UPLOAD_SCHEMA)

@@ -15,16 +15,19 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Short jobs finish before the optimizing compiler pays off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = (
         session_builder("assaylake-tests")
-        .master("local[*]")
+        # A failed task is tried again, as on a cluster.
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
-        # Short jobs finish before the optimizing compiler pays off.
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.enabled", "false")

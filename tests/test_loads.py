@@ -68,6 +68,17 @@ def test_an_incremental_load_clears_a_month_that_loses_its_last_row(spark, lake)
     assert values(silver.changes(), "run", "action") == [(1, "added"), (2, "withdrawn")]
 
 
+def test_an_incremental_load_restores_the_silver_that_a_full_run_replaced(spark, lake, run):
+    rows = [row(TRANSACTION, f"T{n}", transaction_date=f"2024-0{n}-01", landed_at=at(n)) for n in (1, 2)]
+    silver = IncrementalSilver(lake)
+    silver.load(bronze(spark, TRANSACTION, rows[:1]))
+    bronze_to_silver(lake, run, lambda _: bronze(spark, TRANSACTION, rows[:1]), [TRANSACTION])
+    silver.load(bronze(spark, TRANSACTION, rows))
+    assert values(read_silver(lake, TRANSACTION), "transaction_id") == ["T1", "T2"]
+    with pytest.raises(ValueError, match="loaded incrementally"):
+        replay_quarantine(lake)
+
+
 def test_a_watermark_load_continues_from_its_stored_mark(spark, lake, awkward):
     raw = Layers(spark, str(awkward)).bronze(TRANSACTION)
     first = load_by_watermark(lake, TRANSACTION, raw.where(F.col("landed_at") < at(300)))
@@ -139,7 +150,7 @@ def test_compaction_keeps_every_row_and_publishes_only_what_it_counted(lake, roo
     sources = {f"bronze/product/{n}.csv": csv_file(PRODUCT, [row(PRODUCT, key) for key in keys[n]]) for n in range(6)}
     put_files(root, sources)
     with BronzeFolder.scan(lake, [PRODUCT]) as folder:
-        files = folder.blocks().withColumn("landed_at", F.lit(at(1)))
+        files = folder.blocks()
         for bytes_per_file, most_files in [(3000, 3), (compaction.CSV_BYTES_PER_FILE, 1)]:
             (report,) = compaction.compact(lake, files, [PRODUCT], bytes_per_file).collect()
             assert (report.input_files, report.row_count) == (6, 120) and 1 <= report.output_files <= most_files
