@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, TRANSACTION, Entity
 from assaylake.loads import backfill as monthly_fact
 from assaylake.loads import compaction
+from assaylake.loads.change_feed import publish_account_changes
+from assaylake.loads.delivery import merge_delivery
 from assaylake.loads.history import merge_into_history
 from assaylake.loads.incremental import IncrementalSilver
 from assaylake.loads.replay import replay_quarantine
@@ -27,6 +29,8 @@ from assaylake.plans.gold import publish_star_schema, silver_to_gold
 from assaylake.plans.layers import Layers
 from assaylake.plans.refresh import lake_status, landing_to_gold, read_refreshes
 from assaylake.plans.silver import bronze_to_silver
+from assaylake.quality.deliveries import DAILY_FEEDS, publish_batch_manifest, raise_alerts
+from assaylake.quality.raw_values import quarantine_unreadable_values
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.landing import landing_stream
 from assaylake.sources.tables import InputStreams, InputTables
@@ -119,6 +123,11 @@ def watermark(lake: Lake, run: Run, tables: str, entity: Entity = TRANSACTION) -
     return load_by_watermark(lake, entity, InputTables(lake.spark, tables).bronze(entity))
 
 
+def merge(lake: Lake, run: Run, tables: str) -> DataFrame:
+    """Admit the uploaded account files and merge them into silver/, refusing stale rows; shows the actions."""
+    return merge_delivery(lake, run, ACCOUNT, InputTables(lake.spark, tables).uploads()).groupBy("action").count()
+
+
 def upsert(lake: Lake, run: Run, tables: str, batch: int, entity: Entity = TRANSACTION) -> DataFrame:
     """Merge a numbered delivery into current/<entity>, where the latest version wins; shows that table."""
     current = CurrentTable(lake, entity)
@@ -131,6 +140,11 @@ def history(lake: Lake, run: Run, tables: str, batch: int) -> DataFrame:
     return merge_into_history(lake, batch, Layers(lake.spark, tables).sound(CUSTOMER))
 
 
+def changes(lake: Lake, run: Run, tables: str) -> DataFrame:
+    """Publish the inserts, updates and closures of accounts as changes/account; shows them."""
+    return publish_account_changes(lake, Layers(lake.spark, tables).sound(ACCOUNT))
+
+
 def backfill(lake: Lake, run: Run, tables: str, since: datetime | None = None) -> DataFrame | None:
     """Publish the fact by month or, given a time, rewrite the months that the rows landed since then change."""
     bronze = InputTables(lake.spark, tables).bronze(TRANSACTION)
@@ -141,3 +155,11 @@ def stream(lake: Lake, run: Run, tables: str, jobs: Sequence[str], every: str |
     """Keep live tables current as files are added to the input tables, resuming where each job stopped."""
     inputs = InputStreams(lake.spark, tables)
     run_streams([writer for name in jobs for writer in STREAMS[name](lake, inputs)], every)
+
+
+def monitor(lake: Lake, run: Run, tables: str) -> DataFrame:
+    """Store the batch manifest, the rows with unreadable values and any new quality alerts; shows the alerts."""
+    layers = Layers(lake.spark, tables)
+    publish_batch_manifest(lake, layers.all_bronze(DAILY_FEEDS))
+    quarantine_unreadable_values(lake, run, layers.all_bronze())
+    return raise_alerts(lake, layers.all_bronze()).where("alert").orderBy(F.desc("landing_date"))

@@ -53,6 +53,10 @@ def batch_manifest(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+def publish_batch_manifest(lake: Lake, bronze: Mapping[Entity, DataFrame]) -> DataFrame:
+    return lake.replace(BATCH_MANIFEST, batch_manifest(bronze))
+
+
 def daily_fault_levels(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """Each feed's daily share of unsound rows, with an ``alert`` where it jumps above its recent level."""
     rows = stack(

@@ -111,8 +111,8 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batch manifest: which daily feeds delivered on each day, and which days are complete."""
-    manifest = deliveries.batch_manifest(Layers(spark, data_dir).all_bronze(deliveries.DAILY_FEEDS))
-    return Lake.scratch(spark).replace(deliveries.BATCH_MANIFEST, manifest)
+    bronze = Layers(spark, data_dir).all_bronze(deliveries.DAILY_FEEDS)
+    return deliveries.publish_batch_manifest(Lake.scratch(spark), bronze)
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,20 @@ def test_a_delivery_goes_into_the_current_table_and_the_history(cli, delivery):
     assert {period["city"]: period["is_current"] for period in periods} == {"Pune": False, "Kochi": True}
 
 
+def test_accounts_are_merged_and_followed(cli, lake, awkward):
+    (audit,) = cli("silver", "--tables", awkward, "--entities", "account")
+    actions = {merged["action"]: merged["count"] for merged in cli("merge", "--tables", awkward)}
+    assert lake.read("silver/account").count() == audit["silver_count"] + actions["inserted"]
+    assert {change["operation"] for change in cli("changes", "--tables", awkward)} == {"insert", "update", "close"}
+
+
+def test_monitoring_again_stores_no_alert_twice(cli, lake, sample):
+    for _ in range(2):
+        alerts = cli("monitor", "--tables", sample)
+        assert lake.read("audit/quality_alerts").count() == len(alerts) > 0
+    assert lake.exists("audit/batch_manifest") and len(lake.folders("quarantine/datatype")) == 5
+
+
 def test_all_streams_can_share_a_lake(cli, lake, awkward):
     cli("stream", "--tables", awkward, "--jobs", *commands.STREAMS)
     assert set(commands.STREAMS) <= set(lake.folders("state/streams"))
