@@ -33,6 +33,7 @@ from assaylake.quality.deliveries import DAILY_FEEDS, publish_batch_manifest, ra
 from assaylake.quality.raw_values import quarantine_unreadable_values
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.landing import landing_stream
+from assaylake.sources.literal import literal_rows
 from assaylake.sources.tables import InputStreams, InputTables
 from assaylake.streaming.activity import AccountSessions, HourlyTotals, VelocityAlerts
 from assaylake.streaming.arrivals import ArrivalRefresh, NotifiedAdmission
@@ -89,6 +90,11 @@ def status(lake: Lake, run: Run) -> DataFrame:
     return lake_status(lake)
 
 
+def catalog(lake: Lake, run: Run, database: str) -> DataFrame:
+    """Register every dataset under gold/ as a lasting view in a database of Spark's catalog; shows the views."""
+    return literal_rows(lake.spark, [(name,) for name in register_gold(lake, database)], "view_name string")
+
+
 def sql(lake: Lake, run: Run, statement: str) -> DataFrame:
     """Run a SQL statement in which every dataset under gold/ is a table."""
     register_gold(lake)

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
+# No two decimals of this many digits are read as the same double.
+_EXACT_DIGITS = 15
+
 
 def money(name: str) -> Column:
-    """A double rounded half away from zero to cents; null if it is NaN, infinite or too large."""
-    return F.col(name).try_cast(MONEY)
+    """A double rounded half away from zero to cents; null if it is NaN, infinite or too large.
+
+    Spark's cast goes through the number's text. Nearly all amounts are whole cents, and are spared that.
+    """
+    value = F.col(name)
+    cents = F.rint(value * 100)
+    is_whole_cents = (F.abs(cents) < 10**_EXACT_DIGITS) & (cents / 100 == value)
+    from_cents = cents.try_cast("bigint").try_cast(f"decimal({_EXACT_DIGITS},0)") * Decimal("0.01")
+    return F.when(is_whole_cents, from_cents).otherwise(value.try_cast(MONEY))
 
 
 def money_sum(amount: Column | str) -> Column:

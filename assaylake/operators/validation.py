@@ -144,7 +144,7 @@ def only_row_of_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Each task folds the rows of a key into one before the shuffle, so a key of any frequency costs the same.
     """
-    values = [F.first(name).alias(name) for name in rows.columns if name not in key]
+    values = [F.max(name).alias(name) for name in rows.columns if name not in key]
     folded = rows.groupBy(*key).agg(F.count("*").alias("key_rows"), *values)
     return folded.where("key_rows = 1").select(rows.columns)
 

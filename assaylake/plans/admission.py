@@ -63,7 +63,7 @@ def _admit_listed(lake: Lake, run: Run, files: DataFrame, entities: Sequence[Ent
         # The listing is stored, so that a retried task finds the same files as its first attempt.
         listed = workspace.replace("listing", files)
         count, total_bytes = listed.agg(F.count("*"), F.sum("file_size")).first()
-        blocks = objects.read_line_blocks(lake, listed, objects.reading_tasks(count, total_bytes or 0))
+        blocks = objects.read_line_blocks(lake, listed, objects.reading_tasks(lake, count, total_bytes or 0))
         verdicts = _record_verdicts(lake, run, judge_blocks(blocks, entities))
     objects.copy_files(lake, _routes(verdicts))
     return verdicts

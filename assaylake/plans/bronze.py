@@ -75,9 +75,9 @@ class BronzeFolder:
         fitting = self._files.where(F.col("passes") & F.col("entity").isin(*chosen)).select(
             "entity", "file_name", "object_key", "file_size", F.col("modified_at").alias("landed_at")
         )
-        totals = chosen.values()
-        tasks = objects.reading_tasks(sum(files.count for files in totals), sum(files.total_bytes for files in totals))
-        return objects.read_csv_blocks(self.lake, fitting, tasks)
+        count = sum(files.count for files in chosen.values())
+        total_bytes = sum(files.total_bytes for files in chosen.values())
+        return objects.read_csv_blocks(self.lake, fitting, objects.reading_tasks(self.lake, count, total_bytes))
 
     def rows(self, entity: Entity) -> DataFrame:
         """The entity's rows as text; none if it has no files.

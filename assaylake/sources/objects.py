@@ -33,12 +33,12 @@ from assaylake.sources.literal import literal_rows
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 16 * 2**20
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 512 * 2**10
+_LARGEST_TASK_BYTES = 128 * 2**20
+_SMALLEST_TASK_BYTES = 16 * 2**20
+_OPEN_COST_BYTES = 32 * 2**10
 _REQUESTS_PER_TASK = 16
 # Object stores refuse to copy more than this in one request.
 _LARGEST_DIRECT_COPY = 5 * 10**9
-_STAGING = "_staging"
 
 _ENTRY_SCHEMA = "object_key string, is_folder boolean, file_size bigint, modified_at timestamp"
 _ENTRY_TYPES = pa.schema(
@@ -65,9 +65,11 @@ def list_files(lake: Lake, folders: Sequence[str]) -> DataFrame:
     return everything.where(~F.col("is_folder")).drop("is_folder")
 
 
-def reading_tasks(files: int, total_bytes: int) -> int:
+def reading_tasks(lake: Lake, files: int, total_bytes: int) -> int:
     """How many tasks should share the reading, counting a fixed cost for opening each file."""
-    return max(math.ceil((total_bytes + files * _OPEN_COST_BYTES) / _TASK_BYTES), 1)
+    work = total_bytes + files * _OPEN_COST_BYTES
+    per_core = work / lake.spark.sparkContext.defaultParallelism
+    return max(math.ceil(work / min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)), 1)
 
 
 def read_first_lines(lake: Lake, files: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def _store_files(root: str, put: Callable, batches: Batches) -> Batches:
 
     def store(key: str, source: bytes | str) -> None:
         target = f"{base}/{key}"
-        draft = f"{base}/{_STAGING}/{uuid.uuid4().hex}" if has_folders else target
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft" if has_folders else target
         put(storage, base, source, draft)
         if has_folders:
             storage.move(draft, target)
@@ -216,7 +218,7 @@ def _store_files(root: str, put: Callable, batches: Batches) -> Batches:
     with _request_pool(storage) as pool:
         for batch in batches:
             keys = batch["destination"].to_pylist()
-            for folder in {_STAGING, *map(posixpath.dirname, keys)} if has_folders else ():
+            for folder in set(map(posixpath.dirname, keys)) if has_folders else ():
                 storage.create_dir(f"{base}/{folder}")
             stored = list(pool.map(store, keys, batch["source"].to_pylist()))
             yield pa.record_batch({"files": [len(stored)]})

@@ -19,6 +19,9 @@ ODD_TEXT = (None, "", "  ", "\t")
 ODD_DATES = (*ODD_TEXT, "2024-02-30", "2024-1-5", " 2024-01-05", "05/01/2024", "20240105", "31/02/2024", "soon")
 ODD_TIMES = (*ODD_TEXT, "2024-01-05", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2031-01-01 00:00:00")
 ODD_DOUBLES = (*ODD_TEXT, "NaN", "inf", "-Infinity", "-1", "-0.0", "0", "1e300", "1e16", "2.675", " 7 ", "1,200.00")
+ODD_EMAILS = (" U1@Example.com", "no@x.invalid", "none", None)
+ODD_FILE_NAMES = ("same.csv", "a b+c%20é.CSV", "_x.csv", ".csv", "a:b*.csv", "x.txt", "")
+ODD_FOLDERS = ("landing", "landing/", "landing/Customer", "Landing/account", "tmp")
 ODD_INTS = (*ODD_TEXT, "0", "-3", "7.9", "0.5", "1e2", "+4", "2147483647", "2147483648", "many")
 
 NAMES = ("Asha Rao", "Asha Roa", "ASHA RAO", "Asha  Rao", "Åsha Rao", "Ash Ra", "Li Na", 'Ravi "RK", Jr', "李小龙李小龙")
@@ -63,7 +66,7 @@ def _customer(dice: _Dice, number: int, moment: datetime) -> dict:
     return dict(
         customer_id=dice.key("C", number, 0.35),
         customer_name=dice.mostly(name, (f" {name} ", *ODD_TEXT)),
-        email=dice.mostly(f"u{dice.randrange(200)}@example.com", (" U1@Example.com", "no@x.invalid", "none", None), 0.2),
+        email=dice.mostly(f"u{dice.randrange(200)}@example.com", ODD_EMAILS, 0.2),
         phone=dice.mostly(f"98450 {dice.randrange(150):05}", ("(98450)-00001", "0000000", "12345", *ODD_TEXT), 0.2),
         city=dice.code("Pune", "Pune", "Kochi"),
         state=dice.code("MH", "KL"),
@@ -169,8 +172,8 @@ def _uploads(dice: _Dice) -> list[dict]:
     uploads = []
     for number in range(220):
         entity = dice.choice((*ENTITIES, TRANSACTION, ACCOUNT))
-        name = dice.mostly(f"f{number}.csv", ("same.csv", "a b+c%20é.CSV", "_x.csv", ".csv", "a:b*.csv", "x.txt", ""), 0.3)
-        odd_folders = (f"landing/{entity.name}/sub", "landing", "landing/", "landing/Customer", "Landing/account", "tmp")
+        name = dice.mostly(f"f{number}.csv", ODD_FILE_NAMES, 0.3)
+        odd_folders = (f"landing/{entity.name}/sub", *ODD_FOLDERS)
         folder = dice.mostly(f"landing/{entity.name}", odd_folders, 0.15)
         upload = dict(object_key=f"{folder}/{name}", content=_content(dice, entity, number))
         if uploads and dice.random() < 0.12:
@@ -227,7 +230,8 @@ def _trade_tables(dice: _Dice) -> dict[str, pa.Table]:
 def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
     dice = _Dice(seed)
     tables = {
-        f"bronze_{entity.name}": bronze_table(entity, _rows(dice, entity, range(size))) for entity, size in _SIZES.items()
+        f"bronze_{entity.name}": bronze_table(entity, _rows(dice, entity, range(size)))
+        for entity, size in _SIZES.items()
     }
     uploads = _uploads(dice)
     tables["landing_files"] = pa.Table.from_pylist(uploads, UPLOAD_TYPES)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, PORTFOLIO, PRODUCT, TRANSACTION, Entity
 
 TIME = pa.timestamp("us", "UTC")
-UPLOAD_TYPES = pa.schema({"upload_id": pa.int64(), "object_key": pa.string(), "landed_at": TIME, "content": pa.binary()})
+UPLOAD_TYPES = pa.schema(
+    {"upload_id": pa.int64(), "object_key": pa.string(), "landed_at": TIME, "content": pa.binary()}
+)
 MESSAGE_TYPES = pa.schema({"message_id": pa.int64(), "sent_at": TIME, "payload": pa.string()})
 
 _VALID_LINES = {
@@ -108,4 +110,5 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def evaluate(spark: SparkSession, expression, inputs: Sequence) -> list:
     """The result of a column function for each input, in order."""
-    return spark.createDataFrame(pa.table({"value": inputs})).select(expression(F.col("value"))).toArrow()[0].to_pylist()
+    rows = spark.createDataFrame(pa.table({"value": inputs}))
+    return rows.select(expression(F.col("value"))).toArrow()[0].to_pylist()

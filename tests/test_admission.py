@@ -128,7 +128,8 @@ def test_the_newest_valid_upload_of_a_name_stays(spark, lake, root):
         landing_to_bronze(lake, Run.start("test"), uploads(spark, files, day))
         assert files_under(root, "bronze") == {"bronze/account/a.csv": versions[2]}
     landing_to_bronze(lake, Run.start("test"), uploads(spark, {"landing/account/a.csv": versions[3]}, day=7))
-    assert files_under(root, "bronze", "rejected") == {"bronze/account/a.csv": versions[3], "rejected/account/a.csv": b""}
+    assert files_under(root, "bronze") == {"bronze/account/a.csv": versions[3]}
+    assert files_under(root, "rejected") == {"rejected/account/a.csv": b""}
 
 
 def test_a_hostile_key_stays_inside_rejected(spark, lake, root, run):

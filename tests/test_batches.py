@@ -53,7 +53,10 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
 
 @pytest.mark.parametrize(
     "name, own, expected",
-    [("spark.sql.session.timeZone", "Asia/Kolkata", "UTC"), ("spark.sql.parquet.outputTimestampType", "INT96", "INT96")],
+    [
+        ("spark.sql.session.timeZone", "Asia/Kolkata", "UTC"),
+        ("spark.sql.parquet.outputTimestampType", "INT96", "INT96"),
+    ],
 )
 def test_only_required_settings_override_the_sessions_own(spark, name, own, expected):
     session = spark.newSession()

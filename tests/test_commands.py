@@ -54,6 +54,8 @@ def test_stage_by_stage_from_landed_files_to_reports(cli, lake, root):
 
     statement = "SELECT city, count(*) AS n FROM fact_transaction JOIN dim_customer USING (customer_id) GROUP BY city"
     assert cli("sql", "--statement", statement) == [{"city": "Pune", "n": 2}]
+    assert len(cli("catalog", "--database", "finance")) == 7
+    assert lake.spark.table("finance.fact_transaction").count() == 2
     assert sorted(line["running_net"] for line in cli("query", "account_statement")) == [-201, -100.5]
     cli("tabulate")
     scorecard = {(file["entity"], file["source_file"]): file for file in cli("query", "source_file_scorecard")}

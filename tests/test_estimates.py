@@ -18,7 +18,8 @@ def folder(request) -> str:
 
 def completed_facts(folder: str):
     with connect(folder) as duckdb:
-        return duckdb.sql(f"FROM ({definition('fact_transaction')}) WHERE status = 'COMPLETED'").to_arrow_table().to_pandas()
+        completed = duckdb.sql(f"FROM ({definition('fact_transaction')}) WHERE status = 'COMPLETED'")
+        return completed.to_arrow_table().to_pandas()
 
 
 def test_active_customers_are_within_five_percent(spark, folder):

@@ -6,7 +6,7 @@ import csv
 import io
 import math
 from datetime import date, datetime, timezone
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 from urllib.parse import unquote_plus
 
@@ -66,6 +66,13 @@ def test_money_rounds_the_shortest_decimal_form_half_away_from_zero(spark):
     assert_cases(spark, lambda _: money("value"), cases | dict.fromkeys([math.nan, math.inf, 1e16]))
 
 
+def test_money_is_exact_at_every_magnitude(spark):
+    dice = Random(1)
+    amounts = [round(dice.uniform(-1, 1) * 10**size, dice.choice((2, 3))) for size in range(17) for _ in range(200)]
+    expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
+    assert evaluate(spark, lambda _: money("value"), amounts) == expected
+
+
 def test_only_spaces_are_trimmed(spark):
     assert_cases(spark, is_blank, {None: True, "": True, "  ": True, "\t": False, " ": False})
     assert_cases(spark, trimmed_lower, {" ÉMILE@X.IN ": "émile@x.in", "\tA": "\ta"})
@@ -124,7 +131,9 @@ def test_rows_are_counted_without_splitting(spark, csv_texts):
 
 def test_a_huge_quoted_field_needs_no_stack(spark):
     text = 'a,b\n"' + 'x""\n' * 500_000 + '",y\n'
-    figures = evaluate(spark, lambda value: F.array(csv_text.count_records(value), F.size(csv_text.header_names(value))), [text])
+    figures = evaluate(
+        spark, lambda value: F.array(csv_text.count_records(value), F.size(csv_text.header_names(value))), [text]
+    )
     assert figures == [[1, 2]]
 
 

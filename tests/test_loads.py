@@ -42,7 +42,7 @@ def stop_at(monkeypatch, method: str, path_part: str) -> None:
 
 
 @pytest.mark.parametrize("method, path_part", [("mark", "journal"), ("replace_months", "silver"), ("mark", "loaded")])
-def test_a_stopped_incremental_load_still_ends_like_a_full_rebuild(spark, lake, awkward, monkeypatch, method, path_part):
+def test_a_stopped_load_still_ends_like_a_full_rebuild(spark, lake, awkward, monkeypatch, method, path_part):
     layers, silver = Layers(spark, str(awkward)), IncrementalSilver(lake)
     raw = layers.bronze(TRANSACTION)
     silver.load(raw, before=at(90))
@@ -115,7 +115,8 @@ def test_merging_a_delivery_again_changes_no_account(spark, lake):
     for actions in (["updated", "stale", "untouched", "inserted"], ["stale", "stale", "untouched", "stale"]):
         merged = merge_delivery(lake, Run.start("test"), ACCOUNT, files)
         assert [action for _, action in values(merged, "account_id", "action")] == actions
-        assert [balance for _, balance in values(read_silver(lake, ACCOUNT), "account_id", "balance")] == [1, 1000.5, 1000.5, 4]
+        balances = dict(values(read_silver(lake, ACCOUNT), "account_id", "balance"))
+        assert balances == {"A1": 1, "A2": 1000.5, "A3": 1000.5, "A4": 4}
     assert set(values(read_quarantine(lake, ACCOUNT), "account_id", REASON)) == {("A3", "business_rule")}
 
 

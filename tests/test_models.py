@@ -70,7 +70,8 @@ def test_segments_are_settled_and_no_worse_than_the_obvious_grouping(request, la
         return ((shares - shares.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
     counts = shares.mul(found.transactions, axis=0).round()
-    obvious = np.argmax([counts[[f"{kind.lower()}_share" for kind in group]].sum(axis=1) for group in segments.STARTING_GROUPS], 0)
+    groups = [[f"{kind.lower()}_share" for kind in group] for group in segments.STARTING_GROUPS]
+    obvious = np.argmax([counts[group].sum(axis=1) for group in groups], 0)
     assert cost(found.segment) <= cost(obvious)
     centres = lake.read(segments.CENTRES).toPandas().set_index("segment").sort_index()
     assert centres.to_numpy() == pytest.approx(shares.groupby(found.segment).mean().to_numpy())
@@ -81,10 +82,12 @@ def test_segments_are_settled_and_no_worse_than_the_obvious_grouping(request, la
 @pytest.mark.parametrize("start", [queries.FORECAST_START, date(2025, 3, 10)])
 def test_the_forecast_beats_the_recent_mean(facts, start):
     forecast = forecast_counts(facts, start).toPandas()
-    recent = facts.where(F.datediff(F.lit(start), "transaction_date").between(1, 28)).groupBy("transaction_type").count()
+    is_recent = F.datediff(F.lit(start), "transaction_date").between(1, 28)
+    recent = facts.where(is_recent).groupBy("transaction_type").count()
     baseline = forecast.transaction_type.map(dict(recent.collect())) / 28
     assert len(forecast) == 28 * len(TRANSACTION_TYPES)
-    assert (forecast.forecast_count - forecast.actual_count).abs().mean() < (baseline - forecast.actual_count).abs().mean()
+    actual = forecast.actual_count
+    assert (forecast.forecast_count - actual).abs().mean() < (baseline - actual).abs().mean()
 
 
 def test_the_forecast_uses_only_the_past(awkward_facts):
@@ -96,9 +99,11 @@ def test_the_forecast_uses_only_the_past(awkward_facts):
 
 
 def test_recommendations_hit_more_often_than_the_most_popular_products(spark, large_sample, facts):
-    products, is_history = Layers(spark, str(large_sample)).gold(PRODUCT), F.col("transaction_date") < queries.TRAIN_BEFORE
+    products = Layers(spark, str(large_sample)).gold(PRODUCT)
+    is_history = F.col("transaction_date") < queries.TRAIN_BEFORE
     history = product_uses(facts.where(is_history), products)
-    uses, later_uses = history.toPandas(), set(values(product_uses(facts.where(~is_history), products), "customer_id", "product_id"))
+    uses = history.toPandas()
+    later_uses = set(values(product_uses(facts.where(~is_history), products), "customer_id", "product_id"))
     popular = uses.product_id.value_counts().index
     baseline = [
         (customer, product)
@@ -140,7 +145,8 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     planted["hour"] = usual(3, 99, updated_at="2024-01-01 04:00:00")
     rows = [usual(account, number) for account in range(1, 5) for number in range(60)] + list(planted.values())
     top = anomaly_scores(typed_rows(bronze(spark, TRANSACTION, rows), TRANSACTION)).where("rank <= 3")
-    assert dict(values(top, "main_reason", "transaction_id")) == {name: raw["transaction_id"] for name, raw in planted.items()}
+    expected = {name: raw["transaction_id"] for name, raw in planted.items()}
+    assert dict(values(top, "main_reason", "transaction_id")) == expected
 
 
 def test_every_fact_gets_a_finite_score_and_its_own_rank(awkward_facts):

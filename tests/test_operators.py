@@ -93,10 +93,11 @@ def test_as_of_finds_the_last_change_on_or_before_each_day(spark):
         frame(spark, key=[key for key, _ in changes], day=[day for _, day in changes], value=list(changes.values())),
         *("key", "day", "value"),
     )
-    expected = [
-        (key, day, changes.get(max((change for change in changes if change[0] == key and change[1] <= day), default=None)))
-        for key, day in asked
-    ]
+
+    def last_change(key: str, day: date) -> tuple | None:
+        return max((change for change in changes if change[0] == key and change[1] <= day), default=None)
+
+    expected = [(key, day, changes.get(last_change(key, day))) for key, day in asked]
     assert values(found, "key", "day", "value") == sorted(expected, key=repr)
 
 
@@ -154,7 +155,8 @@ def test_near_texts_equal_comparing_all_pairs(spark):
 def test_estimated_counts_stay_within_their_bound(spark):
     dice = Random(5)
     ids = [str(int(dice.paretovariate(0.4))) for _ in range(60_000)] + [None] * 5000
-    estimates = dict(values(estimated_counts(frame(spark, id=ids).repartition(2), ["id"], 0.01), "value", "estimated_rows"))
+    counted = estimated_counts(frame(spark, id=ids).repartition(2), ["id"], 0.01)
+    estimates = dict(values(counted, "value", "estimated_rows"))
     exact = Counter(filter(None, ids))
     assert len(estimates) <= 200 < len(exact)
     assert all(0 <= count - estimates.get(value, 0) <= 0.01 * len(ids) for value, count in exact.items())

@@ -111,7 +111,8 @@ def test_announced_objects_are_routed_and_each_notice_counts_once(spark, lake, r
 def test_a_lake_refreshed_batch_by_batch_equals_one_built_at_once(lake, awkward, replay):
     replay(["landing_files"], lambda streams: ArrivalRefresh(lake).writers(streams.uploads()), parts=2)
     with connect_to_landed(awkward) as duckdb:
-        assert_same_table(read_gold(lake, TRANSACTION).toArrow(), duckdb.sql(definition("fact_transaction")).to_arrow_table())
+        facts = duckdb.sql(definition("fact_transaction"))
+        assert_same_table(read_gold(lake, TRANSACTION).toArrow(), facts.to_arrow_table())
         status = duckdb.sql(
             f"""SELECT entity, bronze_files, audit.* EXCLUDE (entity),
                        CASE WHEN entity IN ('customer', 'transaction') THEN silver_count END AS gold_count

@@ -83,7 +83,9 @@ def test_columns_must_match_in_name_but_not_in_order(spark):
 
 def test_a_declaration_is_all_that_a_feed_needs(spark):
     rates = Entity(
-        "rate", key=("pair", "day"), fields=(Field("pair"), Field("day", "date"), Field("rate", "double", rule=positive))
+        "rate",
+        key=("pair", "day"),
+        fields=(Field("pair"), Field("day", "date"), Field("rate", "double", rule=positive)),
     )
     raw = spark.sql(
         """VALUES ('EURINR', '2024-01-01', '90.1'), ('EURINR', '2024-01-02', '0'), ('EURINR', 'today', '1'),
@@ -106,7 +108,8 @@ def test_a_faulty_declaration_is_refused(key, names):
 
 def test_trimming_merges_dimension_rows_but_no_facts(spark):
     ids = {"  A1": "far", "A1 ": "after", " A1": "before"}
-    accounts = typed_rows(bronze(spark, ACCOUNT, [row(ACCOUNT, key, currency=tag) for key, tag in ids.items()]), ACCOUNT)
+    tagged = [row(ACCOUNT, key, currency=tag) for key, tag in ids.items()]
+    accounts = typed_rows(bronze(spark, ACCOUNT, tagged), ACCOUNT)
     facts = typed_rows(bronze(spark, TRANSACTION, [row(TRANSACTION, key) for key in ids]), TRANSACTION)
     assert values(dimension(accounts, ACCOUNT), "account_id", "currency") == [("A1", "BEFORE")]
     assert values(cleaned(facts, TRANSACTION), "transaction_id") == ["A1"] * 3
