@@ -64,7 +64,7 @@ def dormant(accounts: DataFrame, facts: DataFrame, days: int = 180) -> DataFrame
             F.max(F.when(F.col("status") == "COMPLETED", day)).alias("last_activity"), F.max(day).alias("last_seen")
         )
     )
-    report_date = F.lit(activity.agg(F.max("last_seen")).first()[0]).cast("date")
+    report_date = activity.agg(F.max("last_seen")).scalar()
     active = accounts.where((F.col("account_status") == "ACTIVE") & report_date.isNotNull())
     idle = active.join(activity, "account_id", "left").withColumn(
         "idle_days", F.datediff(report_date, F.coalesce("last_activity", "opening_date"))

@@ -41,24 +41,35 @@ def performance(sound: DataFrame) -> DataFrame:
 def assets_by_month(sound: DataFrame) -> DataFrame:
     """Assets at each month's end per portfolio type and currency, carrying each last valuation forward.
 
-    A valuation stands from its month until the month of the next one. Valuations with the same span are
-    totalled before the span is spread over its months, so portfolios are never multiplied by months.
+    A valuation enters the totals in its own month and leaves them in the month of the next one. The totals are
+    running sums of those steps, so portfolios are never multiplied by months.
     """
-    kind = ["portfolio_type", "currency"]
+    kind, step = ["portfolio_type", "currency"], F.col("step")
     valued = sound.where(money("total_value").isNotNull())
-    valuations = _daily_valuations(valued).withColumn("month", month_of("valuation_date"))
-    next_month = F.lead("month").over(Window.partitionBy("portfolio_id").orderBy("valuation_date"))
-    spans = materialize(
+    valuations = _daily_valuations(valued).withColumn("since", month_of("valuation_date"))
+    next_month = F.lead("since").over(Window.partitionBy("portfolio_id").orderBy("valuation_date"))
+    changes = materialize(
         valuations.withColumn("until", next_month)
-        .where("until IS NULL OR until > month")
-        .groupBy(*kind, "month", "until")
-        .agg(F.count("*").alias("portfolios"), money_sum("value").alias("value"))
+        .where("until IS NULL OR until > since")
+        .selectExpr(*kind, "value", "stack(2, since, 1, until, -1) AS (month, step)")
+        .where(F.isnotnull("month"))
+        .groupBy(*kind, "month")
+        .agg(
+            F.sum(step).alias("portfolios"),
+            money_sum(step * F.col("value")).alias("total_value"),
+            F.count_if(step > 0).alias("newly_valued"),
+        )
     )
-    last_month = F.lit(spans.agg(F.max("month")).first()[0]).cast("date")
-    oldest_age = months_apart("month", F.coalesce(F.add_months("until", -1), last_month))
-    standing = spans.withColumn("age", F.explode(F.sequence(F.lit(0), oldest_age)))
-    return standing.groupBy(F.last_day(F.add_months("month", "age")).alias("month_end"), *kind).agg(
-        F.sum("portfolios").alias("portfolios"),
-        money_sum("value").alias("total_value"),
-        F.sum(F.when(F.col("age") > 0, F.col("portfolios")).otherwise(0)).alias("carried_forward"),
+    in_order, last_month = Window.partitionBy(*kind).orderBy("month"), changes.agg(F.max("month")).scalar()
+    levels = changes.withColumns(
+        {
+            "portfolios": F.sum("portfolios").over(in_order),
+            "total_value": F.sum("total_value").over(in_order),
+            "through": F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last_month),
+        }
     )
+    ages = F.sequence(F.lit(0), months_apart("month", "through"))
+    standing = levels.where("portfolios > 0").withColumn("age", F.explode(ages))
+    carried = F.col("portfolios") - F.when(F.col("age") == 0, F.col("newly_valued")).otherwise(0)
+    month_end = F.last_day(F.add_months("month", "age")).alias("month_end")
+    return standing.select(month_end, *kind, "portfolios", "total_value", carried.alias("carried_forward"))

@@ -32,6 +32,8 @@ def _moment(text: str) -> datetime:
 # How each parameter of a command is given. One without a default in the command's signature is required.
 _OPTIONS = {
     "batch": dict(type=int, help="the delivery's number, counting upwards; repeating one changes nothing"),
+    "batch_files": dict(type=int, help="take at most this many input files into one batch"),
+    "database": dict(help="the database, which is created if need be"),
     "entities": dict(type=_entity, nargs="+", help="only these entities, in this order"),
     "entity": dict(type=_entity, help="another entity than transaction"),
     "every": dict(help="keep looking at this interval, such as '1 minute', instead of stopping when done"),

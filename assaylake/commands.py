@@ -157,9 +157,11 @@ def backfill(lake: Lake, run: Run, tables: str, since: datetime | None = None) -
     return monthly_fact.backfill(lake, bronze, since) if since else monthly_fact.publish_by_month(lake, bronze)
 
 
-def stream(lake: Lake, run: Run, tables: str, jobs: Sequence[str], every: str | None = None) -> None:
+def stream(
+    lake: Lake, run: Run, tables: str, jobs: Sequence[str], every: str | None = None, batch_files: int | None = None
+) -> None:
     """Keep live tables current as files are added to the input tables, resuming where each job stopped."""
-    inputs = InputStreams(lake.spark, tables)
+    inputs = InputStreams(lake.spark, tables, batch_files)
     run_streams([writer for name in jobs for writer in STREAMS[name](lake, inputs)], every)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,9 +17,18 @@ def months_apart(earlier_month: Column | str, later_month: Column | str) -> Colu
     return F.months_between(later_month, earlier_month).cast("int")
 
 
-def preceding_days(keys: list[str], date: str, days: int) -> WindowSpec:
+def is_among(name: str, days: Iterable[date | str]) -> Column:
+    """Whether a date column holds one of these days, as a filter that reaches the scan.
+
+    The days are passed as text, because PySpark cannot hand over a date before the year 1000.
+    """
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)
+
+
+def preceding_days(keys: list[str], day: str, days: int) -> WindowSpec:
     """The rows of a key dated 1 to ``days`` days before the current one.
 
     Use it on rows that are already totalled per day, so that the calendar bounds each partition.
     """
-    return Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(-days, -1)
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-days, -1)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import TRANSACTION
-from assaylake.functions.dates import month_of
+from assaylake.functions.dates import is_among, month_of
 from assaylake.operators.gold import cleaned
 from assaylake.operators.joins import lookup, stack
-from assaylake.operators.validation import silver_rows, typed_rows
+from assaylake.operators.validation import complete_rows, silver_rows, typed_rows
 from assaylake.session import materialize
 from assaylake.sources.lake import Lake
 from assaylake.sources.literal import literal_rows
@@ -44,27 +44,32 @@ def backfill(lake: Lake, bronze: DataFrame, landed_since: datetime) -> DataFrame
     after, added and withdrawn, and whether it was rewritten. Repeating a backfill rewrites nothing.
     """
     stored = lake.read(MONTHLY_FACT, _SCHEMA)
-    late_ids = bronze.where(F.col("landed_at") >= landed_since).select("transaction_id").distinct()
-    changes = materialize(_changes(stored, bronze, late_ids))
+    changes = materialize(_changes(stored, bronze, bronze.where(F.col("landed_at") >= landed_since)))
+    # The calendar bounds this list.
     months = _month_totals(stored, changes).collect()
 
     rewritten = [month for month in months if month.rewritten]
     if rewritten:
-        affected = stored.where(F.col("month").isin([month.month for month in rewritten]))
+        affected = stored.where(is_among("month", (month.month for month in rewritten)))
         staying = affected.join(changes.where("NOT added"), _SILVER_ID, "left_anti")
         rows = stack([staying, changes.where("added")]).select(stored.columns)
         lake.replace_months(MONTHLY_FACT, rows, emptied=[month.month for month in rewritten if not month.rows_after])
     return literal_rows(lake.spark, months, _REPORT_SCHEMA)
 
 
-def _changes(stored: DataFrame, bronze: DataFrame, ids: DataFrame) -> DataFrame:
-    """For these ids, the facts that are due but not stored (``added``) and those stored but no longer due."""
-    due = _monthly_facts(lookup(bronze, ids, ["transaction_id"], "left_semi"))
-    held = lookup(stored, ids.toDF(_SILVER_ID), [_SILVER_ID], "left_semi")
-    row = F.struct(*stored.columns)
-    both = due.select(_SILVER_ID, row.alias("due")).join(held.select(_SILVER_ID, row.alias("held")), _SILVER_ID, "full")
-    differing = both.where("due IS NULL OR held IS NULL").withColumn("row", F.coalesce("due", "held"))
-    return differing.select("row.*", F.isnull("held").alias("added"))
+def _changes(stored: DataFrame, bronze: DataFrame, late: DataFrame) -> DataFrame:
+    """The late facts that are still to be ``added``, and the id and month of each stored fact to be withdrawn.
+
+    Of all the earlier rows, only the ids are joined.
+    """
+    silver_id = F.col("transaction_id").alias(_SILVER_ID)
+    late_ids = late.select(silver_id).distinct()
+    delivered = complete_rows(typed_rows(bronze, TRANSACTION), TRANSACTION).select(silver_id)
+    repeated = lookup(delivered, late_ids, [_SILVER_ID], "left_semi").groupBy(_SILVER_ID).count().where("count > 1")
+    held = lookup(stored.select(_SILVER_ID, "month"), late_ids, [_SILVER_ID], "left_semi")
+    added = _monthly_facts(late).join(repeated, _SILVER_ID, "left_anti").join(held, _SILVER_ID, "left_anti")
+    withdrawn = held.join(repeated, _SILVER_ID, "left_semi")
+    return stack([added.withColumn("added", F.lit(True)), withdrawn.withColumn("added", F.lit(False))])
 
 
 def _month_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:

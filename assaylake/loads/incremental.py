@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import TRANSACTION, Entity
-from assaylake.functions.dates import month_of
+from assaylake.functions.dates import is_among, month_of
 from assaylake.operators.joins import lookup, stack
-from assaylake.operators.validation import NULL, REASON, classify, complete_rows, typed_rows
+from assaylake.operators.validation import DUPLICATE, NULL, REASON, classify, complete_rows, typed_rows
 from assaylake.plans.quarantine import classified_schema, quarantine
 from assaylake.plans.silver import silver_dataset
 from assaylake.session import cached, in_parallel
@@ -28,11 +28,14 @@ class IncrementalSilver:
     """An entity's silver, stored by the month of ``date_column`` and extended run by run."""
 
     def __init__(self, lake: Lake, entity: Entity = TRANSACTION, date_column: str = "transaction_date") -> None:
+        if date_column not in [field.name for field in entity.required]:
+            raise ValueError(f"{entity.name}: {date_column} must be a required column, so that every row has a month")
         self.lake = lake
         self.entity = entity
         self.date_column = date_column
         state = f"state/incremental/{entity.name}"
-        self._journal = BatchLog(lake, f"{state}/journal", f"{classified_schema(entity)}, withdrawn boolean")
+        decision_schema = f"{classified_schema(entity)}, month date, withdrawn boolean"
+        self._journal = BatchLog(lake, f"{state}/journal", decision_schema)
         self._planned = Bookmarks(lake, f"{state}/planned")
         self._loaded = Bookmarks(lake, f"{state}/loaded")
 
@@ -55,7 +58,7 @@ class IncrementalSilver:
         """The rows that each ``run`` put into silver or took out, with the ``action`` 'added' or 'withdrawn'."""
         action = F.when(F.col("withdrawn"), "withdrawn").otherwise("added").alias("action")
         changed = self._journal.read().where(F.col("withdrawn") | F.isnull(REASON))
-        return changed.select(F.col("batch").cast("int").alias("run"), action, *self.entity.columns)
+        return changed.select(F.col("batch").cast("int").alias("run"), action, *self.entity.columns, "month")
 
     def _past_bookmark(self, bronze: DataFrame) -> DataFrame:
         bookmark = self.bookmark
@@ -63,10 +66,7 @@ class IncrementalSilver:
 
     def _run(self, run: int, bronze: DataFrame, end: datetime) -> None:
         arrived = typed_rows(self._past_bookmark(bronze).where(F.col("landed_at") < end), self.entity)
-        with cached(self._earlier_holders(arrived, run)) as earlier:
-            judged = classify(stack([arrived.withColumn("is_new", F.lit(True)), earlier]), self.entity)
-            decisions = judged.where("is_new OR in_silver").withColumn("withdrawn", F.isnull("is_new"))
-            recorded = self._journal.commit(run, decisions)
+        recorded = self._record_decisions(run, arrived.withColumn("month", month_of(self.date_column)))
         stamp = Run.start("incremental_silver_load", f"LOAD-{run:06d}")
         writes = [
             partial(quarantine, self.lake, stamp, self.entity, recorded.where(F.isnotnull(REASON))),
@@ -75,21 +75,27 @@ class IncrementalSilver:
         in_parallel(self.lake.spark, writes)
         self._loaded.record(run, end)
 
-    def _earlier_holders(self, arrived: DataFrame, run: int) -> DataFrame:
-        """One earlier row for each key that arrives again, and whether that row is still ``in_silver``."""
-        key = self.entity.key
-        complete = self._journal.read(before=run).where(~F.col(REASON).eqNullSafe(NULL))
-        met_again = lookup(complete, complete_rows(arrived, self.entity).select(*key).distinct(), key, "left_semi")
-        holders = met_again.groupBy(*key).agg(
-            F.first(F.struct(*self.entity.columns)).alias("row"),
-            F.every(F.isnull(REASON)).alias("in_silver"),
-        )
-        return holders.select("row.*", "in_silver")
+    def _record_decisions(self, run: int, arrived: DataFrame) -> DataFrame:
+        """Journal each arrived row with its outcome, and each silver row that one of them withdraws.
+
+        Only the keys of the earlier rows are joined. Whole rows are fetched from just the months that lose one.
+        """
+        key = list(self.entity.key)
+        earlier = self._journal.read(before=run).where(~F.col(REASON).eqNullSafe(NULL))
+        met_again = lookup(earlier, complete_rows(arrived, self.entity).select(key).distinct(), key, "left_semi")
+        silver_month = F.when(F.every(F.isnull(REASON)), F.max("month")).alias("silver_month")
+        with cached(met_again.groupBy(key).agg(silver_month)) as taken:
+            # The calendar bounds this list.
+            months = taken.agg(F.collect_set("silver_month")).first()[0]
+            ousted = earlier.where(is_among("month", months)).join(taken.dropna(), key, "left_semi")
+            judged = classify(arrived, self.entity, taken).withColumn("withdrawn", F.lit(False))
+            withdrawn = ousted.withColumns({REASON: F.lit(DUPLICATE), "withdrawn": F.lit(True)})
+            return self._journal.commit(run, stack([judged, withdrawn]))
 
     def _rewrite_changed_months(self, run: int) -> None:
         """Bring silver up to the journal. One that a full validation has replaced since is rewritten whole."""
         dataset, added = silver_dataset(self.entity), F.col("action") == "added"
-        changes = self.changes().withColumn("month", month_of(self.date_column))
+        changes = self.changes()
 
         def standing(rows: DataFrame) -> DataFrame:
             return rows.where(added).join(rows.where(~added), list(self.entity.key), "left_anti").drop("run", "action")
@@ -101,7 +107,7 @@ class IncrementalSilver:
         sizes = changes.groupBy("month").agg(F.sum(growth).alias("rows"), F.max("run").alias("run"))
         months = dict(sizes.where(F.col("run") == run).select("month", "rows").collect())
         emptied = [month for month, size in months.items() if size == 0]
-        self.lake.replace_months(dataset, standing(changes.where(F.col("month").isin(list(months)))), emptied)
+        self.lake.replace_months(dataset, standing(changes.where(is_among("month", months))), emptied)
 
 
 def _just_after_last_landing(bronze: DataFrame) -> datetime | None:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.entities import Entity
@@ -26,11 +26,11 @@ def _stamped(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"load_date": F.to_date("landed_at"), "stamp": stamp})
 
 
-def _daily_marks(stamped: DataFrame, first_mark: datetime | None) -> DataFrame:
+def _daily_marks(stamped: DataFrame, first_mark: Column) -> DataFrame:
     """One row per landing day, with the mark that the earlier days left and the mark that it leaves."""
     days = stamped.groupBy("load_date").agg(F.max("stamp").alias("newest"), F.max("landed_at").alias("landed_through"))
     earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    high_mark = F.greatest(F.max("newest").over(earlier_days), F.lit(first_mark).cast("timestamp"))
+    high_mark = F.greatest(F.max("newest").over(earlier_days), first_mark)
     marked = days.withColumn("high_mark", high_mark)
     return marked.withColumn("next_mark", F.greatest("high_mark", "newest"))
 
@@ -52,8 +52,9 @@ def load_by_watermark(lake: Lake, entity: Entity, raw: DataFrame, allowed_lag: t
     folder = f"loads/{entity.name}"
     stored_marks = BatchLog(lake, f"{folder}/mark", "high_mark timestamp, landed_through timestamp")
     call = len(stored_marks.batches())
-    mark, landed_through = stored_marks.read().agg(F.max("high_mark"), F.max("landed_through")).first()
-    stamped = _stamped(raw.where(F.col("landed_at") > landed_through) if landed_through else raw)
+    last = stored_marks.read().agg(F.unix_micros(F.max("high_mark")), F.unix_micros(F.max("landed_through"))).first()
+    mark, landed_through = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in last)
+    stamped = _stamped(raw.where(landed_through.isNull() | (F.col("landed_at") > landed_through)))
     with cached(_daily_marks(stamped, mark)) as marks:
         rows = _sorted_by_lag(stamped, marks, allowed_lag)
         writes = [

@@ -129,14 +129,17 @@ def repeated_keys(typed: DataFrame, entity: Entity) -> DataFrame:
     return counts.where("key_rows > 1")
 
 
-def classify(typed: DataFrame, entity: Entity) -> DataFrame:
+def classify(typed: DataFrame, entity: Entity, taken: DataFrame | None = None) -> DataFrame:
     """Add ``validation_reason`` to every typed row; it is null for silver rows.
 
     Keys are counted before they are shuffled and then joined back. A window over the key would instead send
-    all rows of a placeholder id to one task.
+    all rows of a placeholder id to one task. ``taken`` lists the keys that complete rows of earlier loads hold.
     """
-    counted = lookup(typed, repeated_keys(typed, entity), entity.key)
-    return counted.withColumn(REASON, first_fault(entity, F.isnotnull("key_rows"))).drop("key_rows")
+    repeated = repeated_keys(typed, entity).select(*entity.key)
+    if taken is not None:
+        repeated = repeated.union(taken.select(*entity.key)).distinct()
+    marked = lookup(typed, repeated.withColumn("_repeats", F.lit(True)), entity.key)
+    return marked.withColumn(REASON, first_fault(entity, F.col("_repeats"))).drop("_repeats")
 
 
 def only_row_of_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

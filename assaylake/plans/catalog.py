@@ -12,15 +12,22 @@ from assaylake.plans.gold import GOLD
 from assaylake.sources.lake import Lake
 
 # Left joins, because entities are validated on their own: a fact may name a quarantined customer or account.
+# The facts are totalled before they meet the two large dimensions, so a busy account brings few rows to those joins.
 STAR_QUERY = """
-SELECT d.year, c.state, a.account_type, p.product_type, f.currency,
-       count(*) AS transactions,
-       sum(CAST(try_cast(f.amount AS DECIMAL(18, 2)) AS DECIMAL(38, 2))) AS amount
-FROM fact_transaction f
-LEFT JOIN dim_date d ON d.calendar_date = f.transaction_date
-LEFT JOIN dim_product p ON p.product_id = f.product_id
-LEFT JOIN dim_account a ON a.account_id = f.account_id
-LEFT JOIN dim_customer c ON c.customer_id = f.customer_id
+WITH totals AS (
+    SELECT d.year, f.customer_id, f.account_id, p.product_type, f.currency,
+           count(*) AS transactions,
+           sum(CAST(try_cast(f.amount AS DECIMAL(18, 2)) AS DECIMAL(38, 2))) AS amount
+    FROM fact_transaction f
+    LEFT JOIN dim_date d ON d.calendar_date = f.transaction_date
+    LEFT JOIN dim_product p ON p.product_id = f.product_id
+    GROUP BY ALL
+)
+SELECT t.year, c.state, a.account_type, t.product_type, t.currency,
+       sum(t.transactions) AS transactions, sum(t.amount) AS amount
+FROM totals t
+LEFT JOIN dim_account a ON a.account_id = t.account_id
+LEFT JOIN dim_customer c ON c.customer_id = t.customer_id
 GROUP BY ALL
 """
 

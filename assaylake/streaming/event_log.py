@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.dates import is_among
 from assaylake.operators.joins import lookup
 from assaylake.session import cached
 from assaylake.sources.batches import BatchLog
@@ -33,5 +34,4 @@ class EventLog:
         days_wanted = events.select("day").distinct().select(nearby)
         # The calendar bounds this list.
         wanted = days_wanted.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
-        literals = ", ".join(f"DATE '{day}'" for day in wanted)
-        return self._log.read().where(f"day IN ({literals or 'NULL'})")
+        return self._log.read().where(is_among("day", wanted))

@@ -146,6 +146,17 @@ def test_a_backfill_rewrites_only_the_months_that_change(spark, lake, root):
     assert files_under(root, backfill.MONTHLY_FACT) == stored
 
 
+def test_a_mistyped_year_gets_a_month_of_its_own(spark, lake):
+    rows = [row(TRANSACTION, key, transaction_date="0924-01-05", landed_at=at(day)) for day, key in enumerate("aab")]
+    raw, silver = bronze(spark, TRANSACTION, rows), IncrementalSilver(lake)
+    silver.load(raw, before=at(1))
+    silver.load(raw)
+    backfill.publish_by_month(lake, bronze(spark, TRANSACTION, rows[:1]))
+    backfill.backfill(lake, raw, landed_since=at(1))
+    for dataset in ("silver/transaction", backfill.MONTHLY_FACT):
+        assert values(lake.read(dataset), "transaction_id", "month") == [("b", date(924, 1, 1))]
+
+
 def test_compaction_keeps_every_row_and_publishes_only_what_it_counted(lake, root, monkeypatch):
     keys = [[f"P{file}-{line}" for line in range(20)] for file in range(6)]
     sources = {f"bronze/product/{n}.csv": csv_file(PRODUCT, [row(PRODUCT, key) for key in keys[n]]) for n in range(6)}
