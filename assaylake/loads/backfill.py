@@ -11,7 +11,7 @@ from assaylake.entities import TRANSACTION
 from assaylake.functions.dates import is_among, month_of
 from assaylake.operators.gold import cleaned
 from assaylake.operators.joins import lookup, stack
-from assaylake.operators.validation import complete_rows, silver_rows, typed_rows
+from assaylake.operators.validation import repeated_keys, silver_rows, typed_rows
 from assaylake.session import materialize
 from assaylake.sources.lake import Lake
 from assaylake.sources.literal import literal_rows
@@ -64,9 +64,9 @@ def _changes(stored: DataFrame, bronze: DataFrame, late: DataFrame) -> DataFrame
     """
     silver_id = F.col("transaction_id").alias(_SILVER_ID)
     late_ids = late.select(silver_id).distinct()
-    delivered = complete_rows(typed_rows(bronze, TRANSACTION), TRANSACTION).select(silver_id)
-    repeated = lookup(delivered, late_ids, [_SILVER_ID], "left_semi").groupBy(_SILVER_ID).count().where("count > 1")
-    held = lookup(stored.select(_SILVER_ID, "month"), late_ids, [_SILVER_ID], "left_semi")
+    all_repeated = repeated_keys(typed_rows(bronze, TRANSACTION), TRANSACTION).select(silver_id)
+    repeated = all_repeated.join(late_ids, _SILVER_ID, "left_semi")
+    held = stored.select(_SILVER_ID, "month").join(late_ids, _SILVER_ID, "left_semi")
     added = _monthly_facts(late).join(repeated, _SILVER_ID, "left_anti").join(held, _SILVER_ID, "left_anti")
     withdrawn = held.join(repeated, _SILVER_ID, "left_semi")
     return stack([added.withColumn("added", F.lit(True)), withdrawn.withColumn("added", F.lit(False))])

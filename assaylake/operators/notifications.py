@@ -22,9 +22,13 @@ WHOLE_MESSAGE = -1
 
 
 def _is_json_object(payload: Column) -> Column:
-    """Spark's parser stops after the first value, so an end mark is put behind it to expose trailing text."""
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
-    ends_there = F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("end")))
+    """Spark's parser stops after the first value, so an end mark is put behind it to expose trailing text.
+
+    The mark is the payload's own digest, which the payload cannot contain.
+    """
+    mark = F.sha2(payload, 256)
+    values = F.from_json(F.format_string('[%s,"%s"]', payload, mark), "array<string>", _STRICT_JSON)
+    ends_there = F.slice(values, 2, 2).eqNullSafe(F.array(mark))
     return payload.rlike(r"\A\s*\{") & ends_there
 
 

@@ -14,33 +14,38 @@ from assaylake.quality.rejections import record_key
 _NUMBER_TYPES = ("int", "bigint", "double")
 
 
-def _format_of(field: Field) -> Column:
-    """``A`` for each run of letters and ``9`` for each digit. In a number, ``9`` stands for a run of digits."""
-    digits = "[0-9]+" if field.type in _NUMBER_TYPES else "[0-9]"
-    return F.regexp_replace(F.regexp_replace(field.name, digits, "9"), r"\p{L}+", "A")
+def _mask_digits(field: Field) -> Column:
+    return F.regexp_replace(field.name, "[0-9]+" if field.type in _NUMBER_TYPES else "[0-9]", "9")
 
 
 def value_formats(raw: DataFrame, entity: Entity) -> DataFrame:
     """The formats, such as ``99/99/9999``, in which keys, dates, times and numbers are delivered.
 
-    Each comes with its non-blank values, how many of those are unreadable, and when it was first and last seen.
-    Values are reduced to their format in the scan, so few rows are shuffled.
+    ``A`` stands for a run of letters, and ``9`` for a digit or, in a number, a run of digits. Each format comes
+    with its count of non-blank values, how many of those are unreadable, and when it was first and last seen.
     """
     cells = [
         F.struct(
             F.lit(field.name).alias("column_name"),
-            _format_of(field).alias("format"),
+            _mask_digits(field).alias("masked"),
             is_unreadable(F.col(field.name), field.type).alias("unreadable"),
         )
         for field in entity.fields
         if field.type != "string" or field.name in entity.key
     ]
-    filled = raw.select("landed_at", F.inline(F.array(*cells))).where(~is_blank("format"))
-    return filled.groupBy("column_name", "format").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("unreadable").alias("unreadable_count"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
+    filled = raw.select("landed_at", F.inline(F.array(*cells))).where(~is_blank("masked"))
+    # Masking the digits leaves few distinct values, so the letters are masked only after counting.
+    counted = filled.groupBy("column_name", "masked").agg(
+        F.count("*").alias("values"),
+        F.count_if("unreadable").alias("unreadable"),
+        F.min("landed_at").alias("first"),
+        F.max("landed_at").alias("last"),
+    )
+    return counted.groupBy("column_name", F.regexp_replace("masked", r"\p{L}+", "A").alias("format")).agg(
+        F.sum("values").alias("row_count"),
+        F.sum("unreadable").alias("unreadable_count"),
+        F.min("first").alias("first_landed"),
+        F.max("last").alias("last_landed"),
     )
 
 

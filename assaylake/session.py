@@ -25,6 +25,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, the last join before a cache would be exempt from that.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Otherwise one notification record that repeats a field would spoil its whole message.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # These apply unless the session has a value of its own.

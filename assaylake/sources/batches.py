@@ -93,12 +93,14 @@ class KeyedTable:
         """The current rows."""
         return self._newest(self._changes.read(), len(self._changes.batches()))
 
-    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
+    def matching(self, wanted: DataFrame, before: int, recent: Column | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted``, as they stood before a batch.
 
-        ``wanted`` holds some or all of the key columns. Only the matching rows are resolved.
+        ``wanted`` holds some or all of the key columns. Only the matching rows are resolved. ``recent`` is a
+        further condition, by which the scan can skip old files; no update or deletion may turn it false.
         """
-        changes = lookup(self._changes.read(before), wanted.distinct(), wanted.columns, "left_semi")
+        stored = self._changes.read(before).where(F.lit(True) if recent is None else recent)
+        changes = lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
         return self._newest(changes, len(self._changes.batches(before)))
 
     def _newest(self, changes: DataFrame, batches: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -90,7 +92,8 @@ class AccountSessions:
             F.count("*").alias("row_count"),
             F.count_if(F.col("status") == "FAILED").alias("failed_count"),
         )
-        stored = self._sessions.matching(rows.select("account_id"), before=batch)
+        reach = rows.agg(F.min("updated_at") - timedelta(seconds=SESSION_GAP_SECONDS)).scalar()
+        stored = self._sessions.matching(rows.select("account_id"), batch, recent=F.col("session_end") >= reach)
         pieces = stack([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         self._sessions.upsert(batch, _changed_sessions(pieces), deleted=~F.col("opens"))
 

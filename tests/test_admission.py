@@ -66,7 +66,7 @@ def test_a_quoted_line_break_adds_no_record(spark):
 @pytest.mark.parametrize("block_bytes", [len(HEADER) + 4, 200, 10_000])
 def test_a_file_judged_in_blocks_gets_the_verdict_of_the_whole(spark, lake, root, block_bytes):
     # Deliberately garbled text, in which quoted fields often run across the borders of blocks.
-    dice, pieces = Random(1), ['"', '""', ",", "\n", "\r\n", "é", "﻿", "text", "long " * 60]
+    dice, pieces = Random(1), ['"', '""', ",", "\n", "\r\n", "é", "\ufeff", "text", "long " * 60]
     bodies = ["".join(dice.choices(pieces, [9] * 8 + [1], k=400)).encode() for _ in range(40)]
     contents = [*(HEADER + body for body in bodies), HEADER + bodies[0] + b"\xe9", b" \n" * 300, b" \n" * 300 + b"x"]
     files = FILES | {f"landing/customer/{number}.csv": content for number, content in enumerate(contents)}
