@@ -15,6 +15,7 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # All repetitions are possessive, so that matching takes linear time and no stack.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 
 
 def _without_mark(content: Column) -> Column:
@@ -39,7 +40,9 @@ def is_white_space(text: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """All lines, without their line ends. A line break counts even inside quotes."""
-    return F.split(text, r"\r\n?|\n")
+    # Splitting at one plain character needs no regular expression, which makes it several times faster.
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.split(unified, "\n")
 
 
 def first_line(text: Column) -> Column:
@@ -58,26 +61,32 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
 
 
+def _starts_empty(text: Column) -> Column:
+    return F.substring(text, 1, 1).isin("", "\r", "\n")
+
+
 def header_names(text: Column) -> Column:
     """The fields of the first record, which may span lines. An empty first line has no names."""
-    record = F.regexp_extract(text, rf"\A{_FIELD}(?:,{_FIELD})*+", 0)
-    starts_empty = F.substring(text, 1, 1).isin("", "\r", "\n")
-    return F.when(starts_empty, F.array().cast("array<string>")).otherwise(split_fields(record))
+    record = F.regexp_extract(text, _RECORD, 0)
+    return F.when(_starts_empty(text), F.array().cast("array<string>")).otherwise(split_fields(record))
 
 
-def _mask_quoted(text: Column) -> Column:
-    """The text with a placeholder for each quoted field, which leaves only the line breaks between records."""
-    masked = F.regexp_replace(text, rf"(?<![^,\r\n]){_QUOTED}", "_")
-    return F.when(text.contains('"'), masked).otherwise(text)
+def _tally(text: Column) -> Column:
+    """The ``records`` that begin after the first line, and whether the last line break lies ``in_quotes``."""
+    first_records = F.when(_starts_empty(text), 0).otherwise(1)
 
+    def figures(ends: Column) -> Column:
+        records = (F.array_size(ends) - first_records).cast("bigint")
+        return F.struct(records.alias("records"), F.try_element_at(ends, F.lit(-1)).eqNullSafe("\n").alias("in_quotes"))
 
-def _record_starts(masked: Column) -> Column:
-    return F.regexp_count(masked, F.lit(r"[\r\n][^\r\n]")).cast("bigint")
+    last_characters = F.regexp_extract_all(text, F.lit(rf"(?s){_RECORD}(?<=(.))"), 2)
+    # As the argument of a lambda, the matches are computed once for both figures.
+    return F.transform(F.array(last_characters), figures)[0]
 
 
 def count_records(text: Column) -> Column:
     """The number of records after the header. Quoted line breaks and empty lines add none."""
-    return _record_starts(_mask_quoted(text))
+    return _tally(text)["records"]
 
 
 def tally_block(lines: Column) -> Column:
@@ -86,12 +95,7 @@ def tally_block(lines: Column) -> Column:
     Whether a block begins within a quoted field depends on all the blocks before it. So it is counted for both
     cases, ``outside`` and ``inside``, each with whether it then ends ``in_quotes``.
     """
-
-    def tally(text: Column) -> Column:
-        masked = _mask_quoted(text)
-        return F.struct(_record_starts(masked).alias("records"), (~masked.endswith("\n")).alias("in_quotes"))
-
-    return F.struct(tally(lines).alias("outside"), tally(F.concat(F.lit('"'), lines)).alias("inside"))
+    return F.struct(_tally(lines).alias("outside"), _tally(F.concat(F.lit('"'), lines)).alias("inside"))
 
 
 def total_records(tallies: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from assaylake.operators.versions import latest_versions
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.quarantine import quarantine
 from assaylake.plans.silver import read_silver, write_silver
-from assaylake.session import cached, in_parallel, materialize
+from assaylake.session import cached, materialize
 from assaylake.sources.lake import Lake, Run
 
 
@@ -45,11 +43,8 @@ def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) ->
     verdicts = check_headers(landing_to_bronze(lake, run, own_uploads, [entity]), [entity])
     files = own_uploads.join(verdicts.where("valid AND kept AND passes"), ["upload_id", "object_key"], "left_semi")
     with cached(typed_rows(csv_rows(files, entity.columns, keep=["landed_at"]), entity)) as typed:
+        quarantine(lake, run, entity, unsound_rows(typed, entity))
         # Silver is both input and output, so the merged rows are stored elsewhere before it is replaced.
-        steps = [
-            partial(materialize, merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity)),
-            partial(quarantine, lake, run, entity, unsound_rows(typed, entity)),
-        ]
-        merged, _ = in_parallel(lake.spark, steps)
+        merged = materialize(merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity))
     write_silver(lake, entity, merged)
     return merged

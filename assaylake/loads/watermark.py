@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assaylake.entities import Entity
 from assaylake.functions.casts import parse_timestamp
 from assaylake.operators.joins import stack
-from assaylake.session import cached, in_parallel
+from assaylake.session import in_parallel, materialize
 from assaylake.sources.batches import BatchLog
 from assaylake.sources.lake import Lake
 
@@ -55,15 +55,15 @@ def load_by_watermark(lake: Lake, entity: Entity, raw: DataFrame, allowed_lag: t
     last = stored_marks.read().agg(F.unix_micros(F.max("high_mark")), F.unix_micros(F.max("landed_through"))).first()
     mark, landed_through = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in last)
     stamped = _stamped(raw.where(landed_through.isNull() | (F.col("landed_at") > landed_through)))
-    with cached(_daily_marks(stamped, mark)) as marks:
-        rows = _sorted_by_lag(stamped, marks, allowed_lag)
-        writes = [
-            partial(lake.replace, f"{folder}/loaded/batch={call}", rows.where(F.col("kind") == LOADED)),
-            partial(lake.replace, f"{folder}/held_back/batch={call}", rows.where(F.col("kind") != LOADED)),
-        ]
-        written = stack(in_parallel(lake.spark, writes))
-        final = marks.agg(F.max("next_mark").alias("high_mark"), F.max("landed_through").alias("landed_through"))
-        stored_marks.commit(call, final)
+    marks = materialize(_daily_marks(stamped, mark))
+    rows = _sorted_by_lag(stamped, marks, allowed_lag)
+    writes = [
+        partial(lake.replace, f"{folder}/loaded/batch={call}", rows.where(F.col("kind") == LOADED)),
+        partial(lake.replace, f"{folder}/held_back/batch={call}", rows.where(F.col("kind") != LOADED)),
+    ]
+    written = stack(in_parallel(lake.spark, writes))
+    final = marks.agg(F.max("next_mark").alias("high_mark"), F.max("landed_through").alias("landed_through"))
+    stored_marks.commit(call, final)
     return written.groupBy("load_date", "high_mark").agg(
         F.count("*").alias("source_rows"),
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in KINDS),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
@@ -70,13 +70,11 @@ def _admit_listed(lake: Lake, run: Run, files: DataFrame, entities: Sequence[Ent
 
 
 def _record_verdicts(lake: Lake, run: Run, verdicts: DataFrame) -> DataFrame:
-    counts, valid = Observation(), F.col("valid")
+    valid = F.col("valid")
     with cached(verdicts):
-        counted = mark_kept(verdicts, _other_runs(lake, run)).observe(
-            counts, F.count(F.when(valid, 1)).alias("accepted"), F.count(F.when(~valid, 1)).alias("rejected")
-        )
-        logged = lake.append_for_run(ADMISSION_LOG, counted, run)
-    log.info("%s %s: %s; the reasons are in %s", run.job_name, run.id, counts.get, lake.path(ADMISSION_LOG))
+        accepted, rejected = verdicts.agg(F.count_if(valid), F.count_if(~valid)).first()
+        logged = lake.append_for_run(ADMISSION_LOG, mark_kept(verdicts, _other_runs(lake, run)), run)
+    log.info("%s %s: %d files accepted, %d rejected; see %s", run.job_name, run.id, accepted, rejected, ADMISSION_LOG)
     return logged
 
 

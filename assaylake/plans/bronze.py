@@ -17,6 +17,7 @@ from assaylake.operators.validation import LINEAGE_COLUMNS, check_columns
 from assaylake.session import in_parallel
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
+from assaylake.sources.literal import literal_rows
 from assaylake.sources.tables import bronze_table
 
 BRONZE = "bronze"
@@ -87,7 +88,7 @@ class BronzeFolder:
         offender = self.by_entity[entity.name].offender
         if offender:
             check_columns(offender.header, entity, source=offender.object_key)
-        return self._parsed.where(F.col("entity") == entity.name).select(entity.columns)
+        return self._parsed[entity]
 
     def required_rows(self, entity: Entity) -> DataFrame:
         """The entity's rows as text. Raises ``NoBronzeFiles`` rather than let a run publish an empty table."""
@@ -96,11 +97,15 @@ class BronzeFolder:
         return self.rows(entity)
 
     @cached_property
-    def _parsed(self) -> DataFrame:
+    def _parsed(self) -> dict[Entity, DataFrame]:
         """Validation reads its input twice, so the files of all entities are fetched and split once, up front."""
-        columns = list(dict.fromkeys(name for entity in self.entities for name in entity.columns))
-        rows = csv_rows(self.blocks(), columns, keep=["entity"])
-        return self._workspace.replace("rows", rows, partition_by=["entity"])
+        tables = in_parallel(self.lake.spark, (partial(self._parse, entity) for entity in self.entities))
+        return dict(zip(self.entities, tables))
+
+    def _parse(self, entity: Entity) -> DataFrame:
+        if not self.by_entity[entity.name].count:
+            return literal_rows(self.lake.spark, [], entity.text_schema)
+        return self._workspace.replace(f"rows/{entity.name}", csv_rows(self.blocks([entity]), entity.columns))
 
 
 def write_bronze_tables(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,13 +24,6 @@ CORE_ENTITIES = (CUSTOMER, TRANSACTION)
 log = logging.getLogger(__name__)
 
 
-class Published(NamedTuple):
-    """The silver rows that went into a gold table, and how many of them cleaning changed."""
-
-    rows: int
-    changed_rows: int
-
-
 def table_name(entity: Entity) -> str:
     return f"{'fact' if entity == TRANSACTION else 'dim'}_{entity.name}"
 
@@ -49,20 +41,12 @@ def read_gold(lake: Lake, entity: Entity) -> DataFrame:
     return lake.read(gold_dataset(entity), entity.schema)
 
 
-def _write_table(lake: Lake, entity: Entity, silver: DataFrame) -> DataFrame:
+def publish_table(lake: Lake, entity: Entity, silver: DataFrame | None = None) -> DataFrame:
+    """Replace an entity's gold table from ``silver``, or else from stored silver, and return it as stored."""
+    silver = read_silver(lake, entity) if silver is None else silver
     return lake.replace(gold_dataset(entity), gold_rows(silver, entity))
 
 
-def publish_table(lake: Lake, entity: Entity) -> Published:
-    """Replace an entity's gold table from stored silver. The counts are taken during the write."""
-    counts = Observation()
-    silver = read_silver(lake, entity).observe(
-        counts, F.count("*").alias("rows"), F.count(F.when(gold.needs_cleaning(entity), 1)).alias("changed_rows")
-    )
-    _write_table(lake, entity, silver)
-    return Published(**counts.get)
-
-
 def publish_calendar(lake: Lake, facts: DataFrame) -> DataFrame:
     return lake.replace(f"{GOLD}/dim_date", gold.calendar(facts))
 
@@ -78,14 +62,17 @@ def silver_to_gold(lake: Lake, run: Run) -> DataFrame:
     """
     descriptions = []
     for entity in CORE_ENTITIES:
-        published = publish_table(lake, entity)
-        log.info("%s %s: %s %s", run.job_name, run.id, table_name(entity), published)
+        cleaning = Observation()
+        silver = read_silver(lake, entity).observe(cleaning, F.count(F.when(gold.needs_cleaning(entity), 1)))
+        stored = publish_table(lake, entity, silver)
+        (changed_rows,) = cleaning.get.values()
+        log.info("%s %s: published %s", run.job_name, run.id, gold_dataset(entity))
         descriptions.append(
-            read_gold(lake, entity).select(
+            stored.select(
                 F.lit(table_name(entity)).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct(*entity.key).alias("distinct_keys"),
-                F.lit(published.changed_rows).cast("bigint").alias("changed_rows"),
+                F.lit(changed_rows).cast("bigint").alias("changed_rows"),
             )
         )
     return stack(descriptions)
@@ -99,7 +86,7 @@ def publish_star_schema(
     derived = {TRANSACTION: publish_calendar, PORTFOLIO: publish_portfolio_summary}
 
     def publish(entity: Entity) -> None:
-        stored = _write_table(lake, entity, silver(entity))
+        stored = publish_table(lake, entity, silver(entity))
         if entity in derived:
             derived[entity](lake, stored)
 

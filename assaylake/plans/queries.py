@@ -112,9 +112,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    lake = Layers(spark, data_dir).lake_with_silver([entity])
-    gold.publish_table(lake, entity)
-    return gold.read_gold(lake, entity)
+    return gold.publish_table(Layers(spark, data_dir).lake_with_silver([entity]), entity)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

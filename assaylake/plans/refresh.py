@@ -65,7 +65,7 @@ def refresh(lake: Lake, run: Run, source: BronzeSource) -> Refresh:
     try:
         for _, audit in publish_in_order(lake, run, source, ENTITIES):
             rows_written.append(audit.silver_count)
-        rows_written.append(sum(publish_table(lake, entity).rows for entity in CORE_ENTITIES))
+        rows_written.append(stack(publish_table(lake, entity) for entity in CORE_ENTITIES).count())
     except Exception as raised:
         error = raised
     outcome = Refresh(rows_written, error)

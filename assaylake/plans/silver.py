@@ -12,15 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.validation import (
-    LINEAGE_COLUMNS,
-    REASON,
-    REASONS,
-    checked_columns,
-    classify,
-    outcome_counts,
-    typed_rows,
-)
+from assaylake.operators.validation import LINEAGE_COLUMNS, REASON, REASONS, checked_columns, classify, typed_rows
 from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.quarantine import write_reasons
 from assaylake.session import cached, in_parallel, started
@@ -47,10 +39,13 @@ class Audit(NamedTuple):
     business_rule_count: int
     silver_count: int
 
-    @property
-    def reasons(self) -> list[str]:
-        """The reasons for which at least one row was rejected."""
-        return [reason for reason in REASONS if getattr(self, f"{reason}_count")]
+
+class _Judged(NamedTuple):
+    """An entity's cached silver and rejected rows, and the number of rejected rows for each reason that occurs."""
+
+    passed: DataFrame
+    rejected: DataFrame
+    rejections: dict[str, int]
 
 
 def silver_dataset(entity: Entity) -> str:
@@ -99,13 +94,11 @@ def publish_in_order(
     bronze, failure = _load_until_failure(source, entities)
     with ExitStack() as cleanup:
         cleanup.callback(_append_audit, lake, run, published)
-        judging = [partial(_classify_and_count, raw, entity, cleanup) for entity, raw in bronze.items()]
+        judging = [partial(_judge, raw, entity, cleanup) for entity, raw in bronze.items()]
         with started(lake.spark, judging) as outcomes:
-            for entity, outcome in zip(bronze, outcomes):
-                classified, audit = outcome.result()
-                _write_rows(lake, run, entity, classified, audit)
-                published[entity] = audit
-                yield entity, audit
+            for entity, judged in zip(bronze, outcomes):
+                published[entity] = _write_rows(lake, run, entity, judged.result())
+                yield entity, published[entity]
     if failure:
         raise failure
 
@@ -123,17 +116,22 @@ def _load_until_failure(
     return loaded, None
 
 
-def _classify_and_count(raw: DataFrame, entity: Entity, caches: ExitStack) -> tuple[DataFrame, Audit]:
+def _judge(raw: DataFrame, entity: Entity, caches: ExitStack) -> _Judged:
     classified = caches.enter_context(cached(classify(typed_rows(raw.drop(*LINEAGE_COLUMNS), entity), entity)))
-    return classified, Audit(*classified.agg(*outcome_counts()).first())
+    # The few rejected rows are read once per reason, so they get a cache of their own.
+    rejected = caches.enter_context(cached(classified.where(F.isnotnull(REASON))))
+    return _Judged(classified.where(F.isnull(REASON)), rejected, dict(rejected.groupBy(REASON).count().collect()))
 
 
-def _write_rows(lake: Lake, run: Run, entity: Entity, classified: DataFrame, audit: Audit) -> None:
-    writes = [
-        partial(write_silver, lake, entity, classified.where(F.isnull(REASON))),
-        partial(write_reasons, lake, run, entity, classified, audit.reasons),
+def _write_rows(lake: Lake, run: Run, entity: Entity, judged: _Judged) -> Audit:
+    actions = [
+        judged.passed.count,
+        partial(write_silver, lake, entity, judged.passed),
+        partial(write_reasons, lake, run, entity, judged.rejected, judged.rejections),
     ]
-    in_parallel(lake.spark, writes)
+    silver_count, *_ = in_parallel(lake.spark, actions)
+    by_reason = [judged.rejections.get(reason, 0) for reason in REASONS]
+    return Audit(sum(by_reason) + silver_count, *by_reason, silver_count)
 
 
 def _append_audit(lake: Lake, run: Run, audits: Mapping[Entity, Audit]) -> None:

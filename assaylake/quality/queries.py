@@ -11,7 +11,7 @@ from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, TRANSACTION, Entity
 from assaylake.operators.admission import bronze_files, judge_uploads
 from assaylake.operators.joins import stack
 from assaylake.operators.notifications import dead_letters
-from assaylake.plans.gold import publish_table, read_gold
+from assaylake.plans.gold import publish_table
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.silver import bronze_to_silver
@@ -135,8 +135,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transactions, then account for bronze with what was written to quarantine and gold."""
     layers, lake = Layers(spark, data_dir), Lake.scratch(spark)
     bronze_to_silver(lake, Run.start("layer_reconciliation"), layers.bronze, [TRANSACTION])
-    publish_table(lake, TRANSACTION)
-    written = read_quarantine(lake, TRANSACTION), read_gold(lake, TRANSACTION)
+    written = read_quarantine(lake, TRANSACTION), publish_table(lake, TRANSACTION)
     return integrity.reconcile(layers.typed(TRANSACTION), *written)
 
 

@@ -81,16 +81,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
-    This cuts the lineage in a way that outlives any executor, and later reads still prune columns.
+    This cuts the lineage in a way that outlives any executor, and later reads still prune columns. The folder
+    that this call creates is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder, mode="errorifexists")
+    created = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    created.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(created)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while several actions read them. Lost partitions are recomputed."""
+    """Keep rows cached while several actions read them. Lost partitions are recomputed.
+
+    Let a single read come first: reads that start together would each compute the rows.
+    """
     rows.persist()
     try:
         yield rows
