@@ -13,8 +13,8 @@ from assaylake.operators.validation import sound_rows, typed_rows, unsound_rows
 from assaylake.operators.versions import latest_versions
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.quarantine import quarantine
-from assaylake.plans.silver import read_silver, write_silver
-from assaylake.session import cached, materialize
+from assaylake.plans.silver import read_silver, silver_dataset, write_silver
+from assaylake.session import cached
 from assaylake.sources.lake import Lake, Run
 
 
@@ -38,13 +38,19 @@ def merged_rows(published: DataFrame, delivered: DataFrame, entity: Entity) -> D
 
 
 def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) -> DataFrame:
-    """Admit the entity's uploads, merge their sound rows into stored silver and return the merged rows."""
+    """Admit the entity's uploads, merge their sound rows into stored silver and return the merged rows.
+
+    Silver is both input and output, so the merged rows are first stored under ``state``. If a merge is stopped
+    while it replaces silver, the next one restores silver from there.
+    """
+    last_merge = f"state/merged/{entity.name}"
+    if lake.is_written(last_merge) and not lake.is_written(silver_dataset(entity)):
+        write_silver(lake, entity, lake.read(last_merge))
     own_uploads = uploads.where(entity_of(F.col("object_key")) == entity.name)
     verdicts = check_headers(landing_to_bronze(lake, run, own_uploads, [entity]), [entity])
     files = own_uploads.join(verdicts.where("valid AND kept AND passes"), ["upload_id", "object_key"], "left_semi")
     with cached(typed_rows(csv_rows(files, entity.columns, keep=["landed_at"]), entity)) as typed:
         quarantine(lake, run, entity, unsound_rows(typed, entity))
-        # Silver is both input and output, so the merged rows are stored elsewhere before it is replaced.
-        merged = materialize(merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity))
+        merged = lake.replace(last_merge, merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity))
     write_silver(lake, entity, merged)
     return merged

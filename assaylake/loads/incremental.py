@@ -19,7 +19,7 @@ from assaylake.operators.joins import stack
 from assaylake.operators.validation import DUPLICATE, NULL, REASON, classify, complete_rows, typed_rows
 from assaylake.plans.quarantine import classified_schema, quarantine
 from assaylake.plans.silver import silver_dataset
-from assaylake.session import cached, in_parallel
+from assaylake.session import cached, in_parallel, materialize
 from assaylake.sources.batches import MICROSECOND, BatchLog, Bookmarks
 from assaylake.sources.lake import Lake, Run
 
@@ -98,7 +98,9 @@ class IncrementalSilver:
         changes = self.changes()
 
         def standing(rows: DataFrame) -> DataFrame:
-            return rows.where(added).join(rows.where(~added), list(self.entity.key), "left_anti").drop("run", "action")
+            # Once the withdrawn keys are stored, Spark can see when they are few enough to spare a shuffle.
+            withdrawn = materialize(rows.where(~added).select(*self.entity.key))
+            return rows.where(added).join(withdrawn, withdrawn.columns, "left_anti").drop("run", "action")
 
         if run == 1 or not self.lake.folders(dataset):
             self.lake.replace(dataset, standing(changes).hint("rebalance", "month"), partition_by=["month"])

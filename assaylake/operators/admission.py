@@ -123,12 +123,10 @@ def judge_blocks(blocks: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
     return _with_verdicts(landed(files), entities)
 
 
-def mark_kept(verdicts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def mark_kept(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``kept``: whether the upload is the newest for its destination, ``earlier`` verdicts included."""
-    rivals = verdicts.select("destination", "landed_at", "upload_id")
-    if earlier is not None:
-        contested = lookup(earlier, rivals.select("destination").distinct(), ["destination"], "left_semi")
-        rivals = rivals.unionByName(contested.select(rivals.columns))
+    own = verdicts.select("destination", "landed_at", "upload_id")
+    rivals = own.union(earlier.select(own.columns))
     newest = rivals.groupBy("destination").agg(F.max(upload_order()).alias("newest"))
     ranked = lookup(verdicts, newest, ["destination"])
     return ranked.withColumn("kept", upload_order() == F.col("newest")).drop("newest")

@@ -14,6 +14,7 @@ from assaylake.session import cached
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.landing import landed_files
+from assaylake.sources.literal import literal_rows
 
 ADMISSION_LOG = "audit/admissions"
 RUN_LOG = "audit/admission_runs"
@@ -43,15 +44,18 @@ def landing_to_bronze(
 
 def new_files(lake: Lake, run: Run) -> DataFrame:
     """The listing of the landing folder without the uploads that another run has judged and copied."""
-    logged = _other_runs(lake, run)
-    if logged is None:
-        return landed_files(lake)
     routed = {marker.split("/")[-2] for marker in lake.glob(f"{ADMISSION_LOG}/*/{_ROUTED}")}
     stopped = [folder.removeprefix("run_id=") for folder in lake.folders(ADMISSION_LOG) if folder not in routed]
-    finished = logged.where(~F.col("run_id").isin(stopped))
+    finished = _logged_uploads(lake).where(~F.col("run_id").isin(run.id, *stopped))
     return landed_files(lake).join(finished, ["upload_id", "object_key"], "left_anti")
 
 
+def landing_times(lake: Lake) -> DataFrame:
+    """The ``object_key`` of each copy that admission has made, and when its upload had ``landed_at``."""
+    copies = _logged_uploads(lake).groupBy(F.col("destination").alias("object_key"))
+    return copies.agg(F.max("landed_at").alias("landed_at"))
+
+
 def _admit_contents(lake: Lake, run: Run, uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     verdicts = _record_verdicts(lake, run, judge_uploads(uploads, entities).drop("content"))
     objects.write_files(lake, uploads.join(_routes(verdicts), ["upload_id", "object_key"]))
@@ -70,10 +74,10 @@ def _admit_listed(lake: Lake, run: Run, files: DataFrame, entities: Sequence[Ent
 
 
 def _record_verdicts(lake: Lake, run: Run, verdicts: DataFrame) -> DataFrame:
-    valid = F.col("valid")
+    valid, earlier = F.col("valid"), _logged_uploads(lake).where(F.col("run_id") != run.id)
     with cached(verdicts):
         accepted, rejected = verdicts.agg(F.count_if(valid), F.count_if(~valid)).first()
-        logged = lake.append_for_run(ADMISSION_LOG, mark_kept(verdicts, _other_runs(lake, run)), run)
+        logged = lake.append_for_run(ADMISSION_LOG, mark_kept(verdicts, earlier), run)
     log.info("%s %s: %d files accepted, %d rejected; see %s", run.job_name, run.id, accepted, rejected, ADMISSION_LOG)
     return logged
 
@@ -83,10 +87,10 @@ def _routes(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("kept AND file_name != ''").select("upload_id", "object_key", "destination")
 
 
-def _other_runs(lake: Lake, run: Run) -> DataFrame | None:
+def _logged_uploads(lake: Lake) -> DataFrame:
     if not lake.exists(ADMISSION_LOG):
-        return None
-    return lake.read(ADMISSION_LOG, _LOGGED_UPLOAD_SCHEMA).where(F.col("run_id") != run.id)
+        return literal_rows(lake.spark, [], _LOGGED_UPLOAD_SCHEMA)
+    return lake.read(ADMISSION_LOG, _LOGGED_UPLOAD_SCHEMA)
 
 
 def daily_runs(verdicts: DataFrame) -> DataFrame:

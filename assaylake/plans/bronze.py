@@ -14,6 +14,7 @@ from assaylake.entities import ENTITIES, Entity
 from assaylake.operators.admission import check_headers, has_csv_extension
 from assaylake.operators.bronze_csv import csv_rows, with_header
 from assaylake.operators.validation import LINEAGE_COLUMNS, check_columns
+from assaylake.plans.admission import landing_times
 from assaylake.session import in_parallel
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
@@ -70,12 +71,16 @@ class BronzeFolder:
     def blocks(self, entities: Sequence[Entity] | None = None) -> DataFrame:
         """The files that fit their schema, as blocks of lines with their ``entity`` and ``file_name``.
 
-        ``landed_at`` is the time at which a file reached bronze.
+        ``landed_at`` comes from the admission log, so that admitting an upload again does not make it look new.
+        For a file that got into bronze another way, it is the time at which it did.
         """
-        chosen = {entity.name: self.by_entity[entity.name] for entity in entities or self.entities}
-        fitting = self._files.where(F.col("passes") & F.col("entity").isin(*chosen)).select(
-            "entity", "file_name", "object_key", "file_size", F.col("modified_at").alias("landed_at")
-        )
+        files = self._files.join(landing_times(self.lake), "object_key", "left")
+        landed_at = F.coalesce("landed_at", "modified_at").alias("landed_at")
+        return self._read_blocks(files, entities or self.entities, keep=["entity", "file_name", landed_at])
+
+    def _read_blocks(self, listed: DataFrame, entities: Sequence[Entity], keep: Sequence[Column | str]) -> DataFrame:
+        chosen = {entity.name: self.by_entity[entity.name] for entity in entities}
+        fitting = listed.where(F.col("passes") & F.col("entity").isin(*chosen)).select("object_key", "file_size", *keep)
         count = sum(files.count for files in chosen.values())
         total_bytes = sum(files.total_bytes for files in chosen.values())
         return objects.read_csv_blocks(self.lake, fitting, objects.reading_tasks(self.lake, count, total_bytes))
@@ -105,7 +110,8 @@ class BronzeFolder:
     def _parse(self, entity: Entity) -> DataFrame:
         if not self.by_entity[entity.name].count:
             return literal_rows(self.lake.spark, [], entity.text_schema)
-        return self._workspace.replace(f"rows/{entity.name}", csv_rows(self.blocks([entity]), entity.columns))
+        blocks = self._read_blocks(self._files, [entity], keep=[])
+        return self._workspace.replace(f"rows/{entity.name}", csv_rows(blocks, entity.columns))
 
 
 def write_bronze_tables(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> None:

@@ -45,7 +45,7 @@ def register_gold(lake: Lake, database: str | None = None) -> list[str]:
     kind, prefix = ("VIEW", f"{_quoted(database)}.") if database else ("TEMPORARY VIEW", "")
     if database:
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    names = [name for name in lake.folders(GOLD) if lake.glob(f"{GOLD}/{name}/[!_.]*")]
+    names = [name for name in lake.folders(GOLD) if lake.is_written(f"{GOLD}/{name}")]
     for name in names:
         folder = _quoted(lake.path(f"{GOLD}/{name}"))
         lake.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{_quoted(name)} AS SELECT * FROM parquet.{folder}")

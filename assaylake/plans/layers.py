@@ -37,7 +37,7 @@ class Layers(InputTables):
     def gold(self, entity: Entity) -> DataFrame:
         """The published table if the folder is a lake that has one, and else what the bronze table gives."""
         lake = Lake(self.spark, self.folder)
-        if lake.exists(gold_dataset(entity)):
+        if lake.is_written(gold_dataset(entity)):
             return read_gold(lake, entity)
         return gold_rows(self.silver(entity), entity)
 

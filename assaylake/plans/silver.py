@@ -53,8 +53,11 @@ def silver_dataset(entity: Entity) -> str:
 
 
 def read_silver(lake: Lake, entity: Entity) -> DataFrame:
-    """An entity's stored silver rows; fails if the dataset is absent."""
-    return lake.read(silver_dataset(entity), entity.schema).select(entity.columns)
+    """An entity's stored silver rows; fails if the dataset is absent, or if its last write was stopped."""
+    stored = lake.read(silver_dataset(entity), entity.schema)
+    if not lake.is_written(silver_dataset(entity)):
+        raise FileNotFoundError(f"{lake.path(silver_dataset(entity))} was not written to the end; repeat that run")
+    return stored.select(entity.columns)
 
 
 def write_silver(lake: Lake, entity: Entity, rows: DataFrame) -> DataFrame:

@@ -63,6 +63,10 @@ class Lake:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path(name)))
 
+    def is_written(self, dataset: str) -> bool:
+        """Whether a dataset has files. A write that was stopped leaves its folder without any."""
+        return self.exists(f"{dataset}/_SUCCESS") or bool(self.glob(f"{dataset}/[!_.]*"))
+
     def glob(self, pattern: str) -> list[str]:
         """The names under the root that match a Hadoop glob, sorted. Meant for folders and markers."""
         matches = self._files.globStatus(self._hadoop_path(self.path(pattern))) or []

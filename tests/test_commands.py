@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import date
 from itertools import count
@@ -74,6 +75,14 @@ def test_a_watch_resumes_with_the_files_that_it_has_not_seen(cli, lake, root):
     assert {entity["entity"]: entity["gold_count"] for entity in cli("status")}["transaction"] == 2
 
 
+def test_admitting_a_file_again_does_not_make_its_rows_look_new(cli, lake, root):
+    put_files(root, {"landing/transaction/a.csv": csv_file(TRANSACTION, [row(TRANSACTION)])})
+    os.utime(root / "landing/transaction/a.csv", (at(3).timestamp(),) * 2)
+    for command in ("admit", "admit", "tabulate"):
+        cli(command)
+    assert lake.read("bronze_transaction.parquet").toArrow()["landed_at"].to_pylist() == [at(3)]
+
+
 def test_a_strict_refresh_ends_in_its_error(cli):
     with pytest.raises(NoBronzeFiles, match="customer"):
         cli("refresh", "--strict")

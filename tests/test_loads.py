@@ -120,6 +120,19 @@ def test_merging_a_delivery_again_changes_no_account(spark, lake):
     assert set(values(read_quarantine(lake, ACCOUNT), "account_id", REASON)) == {("A3", "business_rule")}
 
 
+def test_a_merge_stopped_while_replacing_silver_loses_no_account(spark, lake, run, monkeypatch):
+    def failing_write(lake, entity, rows):
+        write_silver(lake, entity, rows.where("raise_error('stopped ' || account_id) IS NULL"))
+
+    write_silver(lake, ACCOUNT, typed_rows(bronze(spark, ACCOUNT, [row(ACCOUNT, "A1")]), ACCOUNT))
+    files = uploads(spark, {"landing/account/a.csv": csv_file(ACCOUNT, [row(ACCOUNT, "A2")])})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr("assaylake.loads.delivery.write_silver", failing_write)
+        merge_delivery(lake, run, ACCOUNT, files)
+    merge_delivery(lake, run, ACCOUNT, files)
+    assert values(read_silver(lake, ACCOUNT), "account_id") == ["A1", "A2"]
+
+
 def test_history_takes_in_late_deliveries_and_ignores_replays(spark, lake, awkward):
     sound = Layers(spark, str(awkward)).sound(CUSTOMER)
     part = F.pmod(F.xxhash64("updated_at", "landed_at"), F.lit(3))

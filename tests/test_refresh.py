@@ -106,6 +106,17 @@ def test_gold_needs_stored_silver(lake, run):
         gold.silver_to_gold(lake, run)
 
 
+def test_gold_is_not_emptied_by_a_stopped_write_of_silver(spark, lake):
+    customers = materialize(typed_rows(bronze(spark, CUSTOMER, [row(CUSTOMER)]), CUSTOMER))
+    write_silver(lake, CUSTOMER, customers)
+    gold.publish_table(lake, CUSTOMER)
+    with pytest.raises(Exception, match="stopped"):
+        write_silver(lake, CUSTOMER, customers.where("raise_error('stopped ' || city) IS NULL"))
+    with pytest.raises(FileNotFoundError, match="not written to the end"):
+        gold.publish_table(lake, CUSTOMER)
+    assert gold.read_gold(lake, CUSTOMER).count() == 1
+
+
 def test_the_whole_lake_matches_validation_of_the_landed_rows(spark, awkward):
     with connect_to_landed(awkward) as duckdb:
         expected = duckdb.sql(definition("fact_transaction")).to_arrow_table()
