@@ -7,6 +7,8 @@ general. Each departure is a surprise in nats, and the score is their sum.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ PRIOR_TRANSACTIONS = 5
 
 HOURS_PER_BAND = 4
 _UNKNOWN_BAND = 24 // HOURS_PER_BAND
-# Larger amounts and NaN are scored as this one, and teach nothing about habits.
-_LARGEST_AMOUNT = 1e16
 # Keeps an account that always moves the same amount from being alarmed by a small change.
 _SMALLEST_VARIANCE = 0.05
 
@@ -29,20 +29,21 @@ _SUMS = ("facts", "amounts", "size_sum", "size_squares")
 
 
 def _traits(facts: DataFrame) -> DataFrame:
+    is_finite = F.coalesce(F.abs("amount") < math.inf, F.lit(False))
     return facts.select(
         *("transaction_id", *_ACCOUNT, "product_id", "transaction_date", "amount"),
-        F.log1p(F.least("amount", F.lit(_LARGEST_AMOUNT))).alias("size"),
-        (F.col("amount") < _LARGEST_AMOUNT).cast("int").alias("credible"),
+        is_finite.alias("finite_amount"),
+        F.when(is_finite, F.log1p("amount")).alias("size"),
         F.coalesce(F.floor(F.hour("updated_at") / HOURS_PER_BAND).cast("int"), F.lit(_UNKNOWN_BAND)).alias("band"),
     )
 
 
 def _account_habits(traits: DataFrame) -> DataFrame:
     """Per account and currency, its ``own`` sums and those of ``everyone`` in that currency."""
-    bands, size = range(_UNKNOWN_BAND + 1), F.col("size") * F.col("credible")
+    bands, size = range(_UNKNOWN_BAND + 1), F.col("size")
     own = F.struct(
         F.count("*").alias("facts"),
-        F.sum("credible").alias("amounts"),
+        F.count(size).alias("amounts"),
         F.sum(size).alias("size_sum"),
         F.sum(size * size).alias("size_squares"),
         F.array(*(F.count_if(F.col("band") == band) for band in bands)).alias("bands"),
@@ -67,13 +68,13 @@ def _category_surprise(own_count: Column, general_count: Column) -> Column:
 
 
 def _amount_surprise() -> Column:
-    """Half the squared z-score of the amount's logarithm."""
-    size, credible = F.col("size"), F.col("credible")
+    """Half the squared z-score of the amount's logarithm, or 0 if it has none."""
+    size = F.col("size")
 
     def moment(name: str, own_part: Column) -> Column:
         general = F.try_divide(F.col(f"everyone.{name}"), F.col("everyone.amounts"))
-        others = F.col(f"own.{name}") - own_part * credible
-        return (others + PRIOR_TRANSACTIONS * general) / (F.col("own.amounts") - credible + PRIOR_TRANSACTIONS)
+        others = F.col(f"own.{name}") - own_part
+        return (others + PRIOR_TRANSACTIONS * general) / (F.col("own.amounts") - 1 + PRIOR_TRANSACTIONS)
 
     mean = moment("size_sum", size)
     variance = F.greatest(moment("size_squares", size * size) - mean * mean, F.lit(_SMALLEST_VARIANCE))
@@ -81,7 +82,11 @@ def _amount_surprise() -> Column:
 
 
 def anomaly_scores(facts: DataFrame) -> DataFrame:
-    """Every fact with its three surprises, their sum as ``score``, the ``main_reason`` and its overall ``rank``."""
+    """Every fact with its three surprises, their sum as ``score``, the ``main_reason`` and its overall ``rank``.
+
+    An amount that is NaN or infinite has no size to judge. Such a row is flagged by ``finite_amount`` and scored on its
+    hour and its product alone.
+    """
     traits = materialize(_traits(facts))
     with_products = lookup(traits, _product_habits(traits), [*_ACCOUNT, "product_id"])
     with_habits = lookup(with_products, _account_habits(traits), _ACCOUNT)
@@ -91,7 +96,7 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
         "product": _category_surprise(F.col("own_uses"), F.col("all_uses")),
     }
     scored = with_habits.select(
-        *("transaction_id", *_ACCOUNT, "product_id", "transaction_date", "amount"),
+        *("transaction_id", *_ACCOUNT, "product_id", "transaction_date", "amount", "finite_amount"),
         *(F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
     parts = {name: F.col(f"{name}_surprise") for name in surprises}

@@ -1,37 +1,44 @@
 """Forecasting daily transaction counts, so that a short or swollen delivery stands out.
 
 A day's forecast is its type's recent level, times a factor for its weekday, times a factor for the busy first
-days of a month. The factors are learned from all types together, which keeps them steady for rare types.
+days of a month. The factors are learned from all types together, which keeps them steady for rare types, and
+from every earlier day, the older ones weighing less.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.entities import TRANSACTION_TYPES
+from assaylake.session import materialize
 
-SEASON_DAYS = 364
+HALF_LIFE_DAYS = 364
 LEVEL_DAYS = 28
 MONTH_START_DAYS = 3
 
 
 def _daily_counts(facts: DataFrame, start: date, days: int) -> DataFrame:
-    """One row per type and day from ``SEASON_DAYS`` before ``start`` on, which bounds every window below."""
-    day = F.date_add(F.lit(start), F.col("id").cast("int")).alias("forecast_date")
-    kind = F.explode(F.lit(list(TRANSACTION_TYPES))).alias("transaction_type")
-    calendar = facts.sparkSession.range(-SEASON_DAYS, days, numPartitions=1).select(kind, day)
+    """One row per type and day from the first fact on, so that the calendar bounds every window below."""
     per_day = facts.groupBy("transaction_type", F.col("transaction_date").alias("forecast_date"))
-    counts = per_day.agg(F.count("*").alias("actual_count"))
-    return calendar.join(counts, ["transaction_type", "forecast_date"], "left").fillna(0)
+    regular = F.col("transaction_type").isin(*TRANSACTION_TYPES)
+    counts = materialize(per_day.agg(F.count("*").alias("actual_count")).where(regular))
+    span = F.sequence(F.least(F.min("forecast_date"), F.lit(start)), F.lit(start + timedelta(days - 1)))
+    calendar = counts.agg(span.alias("days")).select(F.explode("days").alias("forecast_date"))
+    typed_days = calendar.withColumn("transaction_type", F.explode(F.lit(list(TRANSACTION_TYPES))))
+    return typed_days.join(counts, ["transaction_type", "forecast_date"], "left").fillna(0)
 
 
 def _seasonal_factor(value: Column, season: Column) -> Column:
-    """The mean of a value within each season, relative to its overall mean; 1 if there is nothing to go by."""
-    factor = F.try_divide(F.avg(value).over(Window.partitionBy(season)), F.avg(value).over(Window.partitionBy()))
-    return F.coalesce(factor, F.lit(1.0))
+    """The weighted mean of a value within each season, relative to that of all; 1 if there is nothing to go by."""
+
+    def mean(days: WindowSpec) -> Column:
+        weight = F.when(value.isNotNull(), F.col("weight"))
+        return F.try_divide(F.sum(value * weight).over(days), F.sum(weight).over(days))
+
+    return F.coalesce(F.try_divide(mean(Window.partitionBy(season)), mean(Window.partitionBy())), F.lit(1.0))
 
 
 def forecast_counts(facts: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -40,6 +47,7 @@ def forecast_counts(facts: DataFrame, start: date, days: int = 28) -> DataFrame:
     seasonal = (
         _daily_counts(facts, start, days)
         .withColumn("known", F.when(day < start, F.col("actual_count")))
+        .withColumn("weight", F.pow(0.5, F.datediff(F.lit(start), day) / HALF_LIFE_DAYS))
         .withColumn("weekly", _seasonal_factor(known, F.weekday(day)))
         .withColumn("monthly", _seasonal_factor(F.try_divide(known, "weekly"), F.dayofmonth(day) <= MONTH_START_DAYS))
         .withColumn("season", F.col("weekly") * F.col("monthly"))

@@ -1,35 +1,40 @@
-"""Suggesting products from what other customers use, with the linear item model EASE (Steck, WWW 2019).
+"""Suggesting products from what other customers use, by implicit ALS (Hu, Koren and Volinsky, ICDM 2008).
 
-The model needs only how many customers each two products have in common. Tasks add that matrix up over their
-own customers, so its size depends on the catalogue and not on the number of customers. It covers the most
-used products, which bounds it; any further products follow those in order of popularity.
+Every use takes part, and both tables of factors stay distributed. A product's score for a customer is their
+affinity plus a multiple of its share of all customers, so popularity fills the places that the model has no opinion
+on. Blocks of customers meet shards of the catalogue in a grid of tasks, and each task keeps only the best few.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.operators.gold import completed
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import in_grid, lookup
 from assaylake.operators.ordered import OrderedGroups, row_number
-from assaylake.session import materialize
+from assaylake.session import in_parallel, materialize
+from assaylake.sources.literal import literal_rows
 
-# The task functions below travel with the job, so executors need not have this package installed.
+# The task function below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The weights of this many products take 8 MiB, which is all that is collected and broadcast.
-MODELLED_PRODUCTS = 1024
-RIDGE_PENALTY = 500.0
+# This much confidence is shared out among each product's uses, so that few factors still fit a rare product.
+CONFIDENCE_PER_PRODUCT = 100
+POPULARITY_WEIGHT = 3
+# A task scores about this many customers against as many products.
+ROWS_PER_TASK = 2048
 
-Batches = Iterator[pa.RecordBatch]
+_MODEL = dict(rank=8, regParam=0.3, maxIter=5, implicitPrefs=True, seed=0, checkpointInterval=-1)
+_SCHEMA = "customer_id string, place int, product_id string, score double"
 
 
 def product_uses(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,84 +43,55 @@ def product_uses(facts: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(pairs, products.where("status = 'ACTIVE'").select("product_id"), ["product_id"], "left_semi")
 
 
-def recommend(uses: DataFrame, places: int = 5, modelled: int = MODELLED_PRODUCTS) -> DataFrame:
+def recommend(uses: DataFrame, places: int = 5, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each customer, the best ``places`` products that others use and they do not, or all there are."""
-    uses = materialize(uses)
-    catalogue = materialize(_by_popularity(uses))
-    indexed = lookup(uses, catalogue, ["product_id"]).select("customer_id", "index")
-    products = catalogue.count()
-    size = min(products, modelled)
-    in_model = F.when(F.col("index") < size, F.col("index"))
-    baskets = materialize(
-        indexed.groupBy("customer_id").agg(F.collect_list(in_model).alias("basket"), F.count("*").alias("used"))
+    spark, uses = uses.sparkSession, materialize(uses)
+    customers, products = in_parallel(
+        spark, [lambda: _numbered(uses, "customer_id", "user"), lambda: _numbered(uses, "product_id", "item")]
+    )
+    if not (n_customers := customers.count()):
+        return literal_rows(spark, [], _SCHEMA)
+    numbered = lookup(lookup(uses, customers.drop("uses"), ["customer_id"]), products, ["product_id"])
+    ratings = materialize(numbered.select("user", "item", (2 + CONFIDENCE_PER_PRODUCT / F.col("uses")).alias("rating")))
+    cores = spark.sparkContext.defaultParallelism
+    model = ALS(numUserBlocks=cores, numItemBlocks=cores, **_MODEL).fit(ratings)
+
+    tastes = customers.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+    offers = products.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+    offers = offers.withColumn("bonus", POPULARITY_WEIGHT * F.col("uses") / n_customers)
+    grid = {"user": math.ceil(n_customers / rows_per_task), "item": math.ceil(products.count() / rows_per_task)}
+    # A use names both a customer and a product, so it goes only to the one task in which they meet.
+    asked = in_grid(tastes, grid).unionByName(in_grid(ratings.drop("rating"), grid), allowMissingColumns=True)
+    cells = asked.groupBy("cell").cogroup(in_grid(offers, grid).groupBy("cell"))
+    best = cells.applyInArrow(
+        lambda left, right: _best_unused(left, right, places), "customer_id string, product_id string, score double"
+    )
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return best.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
+
+
+def _numbered(uses: DataFrame, key: str, number: str) -> DataFrame:
+    """Each value of ``key`` with its ``uses`` and a ``number`` from 1."""
+    counts = uses.groupBy(key).agg(F.count("*").alias("uses"))
+    return materialize(OrderedGroups.of(counts, [], [key]).with_columns(**{number: row_number()}).rows)
+
+
+def _best_unused(asked: pa.Table, offers: pa.Table, places: int) -> pa.Table:
+    def factors(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["features"]).to_numpy().astype(float).reshape(-1, _MODEL["rank"])
+
+    tastes, used = asked.filter(pc.field("item").is_null()), asked.filter(pc.field("item").is_valid())
+    offers = offers.sort_by("product_id")
+    scores = factors(tastes) @ factors(offers).T + offers["bonus"].to_numpy()
+    rows, columns = pc.index_in(used["user"], tastes["user"]), pc.index_in(used["item"], offers["item"])
+    scores[rows.to_numpy(), columns.to_numpy()] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+    customers, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+    chosen = best[customers, ranks]
+    return pa.table(
+        {
+            "customer_id": tastes["customer_id"].take(customers),
+            "product_id": offers["product_id"].take(chosen),
+            "score": scores[customers, chosen],
+        }
     )
-
-    weights = uses.sparkSession.sparkContext.broadcast(_fit(baskets, size))
-    schema = "customer_id string, place int, index bigint, score double"
-    suggestions = baskets.mapInArrow(partial(_best_unused, weights, places), schema)
-    if products > size:
-        suggestions = suggestions.unionByName(_beyond_the_model(baskets, indexed, size, places))
-    return lookup(suggestions, catalogue, ["index"], "inner").select("customer_id", "place", "product_id", "score")
-
-
-def _by_popularity(uses: DataFrame) -> DataFrame:
-    """Each used product with an ``index`` from 0, the most used first."""
-    users = uses.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
-    ranked = OrderedGroups.of(users, [], ["rarity", "product_id"]).with_columns(rank=row_number())
-    return ranked.rows.select("product_id", (F.col("rank") - 1).alias("index"))
-
-
-def _fit(baskets: DataFrame, size: int) -> np.ndarray:
-    """The ridge-regression weights that predict the use of each product from the use of all others."""
-    cells = baskets.select("basket").mapInArrow(partial(_shared_customers, size), "cell bigint, customers bigint")
-    totals = cells.groupBy("cell").agg(F.sum("customers").alias("customers")).toArrow()
-    shared = np.zeros(size * size)
-    shared[totals["cell"].to_numpy()] = totals["customers"].to_numpy()
-    precision = np.linalg.inv(shared.reshape(size, size) + RIDGE_PENALTY * np.eye(size))
-    return np.eye(size) - precision / np.diag(precision)
-
-
-def _beyond_the_model(baskets: DataFrame, indexed: DataFrame, size: int, places: int) -> DataFrame:
-    """Fill the places of customers who use nearly all modelled products with the most popular of the rest."""
-    short = baskets.withColumn("filled", size - F.size("basket")).where(F.col("filled") < places)
-    # However a customer's products lie, this many candidates include enough that they do not use.
-    indexes = F.sequence(F.lit(size), F.col("used") + places - 1)
-    candidates = short.select("customer_id", "filled", F.explode(indexes).alias("index"))
-    unused = candidates.join(indexed, ["customer_id", "index"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("index"))
-    ranked = unused.withColumn("rank", rank).where(F.col("rank") <= places)
-    best = ranked.withColumn("place", F.col("filled") + F.col("rank")).where(F.col("place") <= places)
-    return best.select("customer_id", "place", "index", F.lit(0.0).alias("score"))
-
-
-def _usage_matrix(batch: pa.RecordBatch, size: int) -> np.ndarray:
-    usage = np.zeros((len(batch), size))
-    usage[batch["basket"].value_parent_indices().to_numpy(), batch["basket"].flatten().to_numpy()] = 1
-    return usage
-
-
-def _shared_customers(size: int, batches: Batches) -> Batches:
-    shared = np.zeros((size, size))
-    for batch in batches:
-        usage = _usage_matrix(batch, size)
-        shared += usage.T @ usage
-    cells = np.flatnonzero(shared)
-    yield pa.record_batch({"cell": cells, "customers": shared.ravel()[cells].astype(np.int64)})
-
-
-def _best_unused(weights: Broadcast, places: int, batches: Batches) -> Batches:
-    for batch in batches:
-        usage = _usage_matrix(batch, len(weights.value))
-        scores = np.where(usage > 0, -np.inf, np.maximum(usage @ weights.value, 0))
-        # A stable sort lets the more popular product win a tie.
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        customers, ranks = np.nonzero(np.isfinite(best_scores))
-        yield pa.record_batch(
-            {
-                "customer_id": batch["customer_id"].take(customers),
-                "place": (ranks + 1).astype(np.int32),
-                "index": best[customers, ranks],
-                "score": best_scores[customers, ranks],
-            }
-        )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PUSHED_RANGES = 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -36,6 +39,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def near_values(rows: DataFrame, wanted: DataFrame, name: str, cluster: Column) -> DataFrame:
+    """The rows whose integer column ``name`` lies in a few ranges that cover all its ``wanted`` values.
+
+    Unlike a join, this filter reaches the scan, which can then skip most of a table that is stored in that order.
+    One range is collected per value of ``cluster``, so there must be few of those, such as calendar days.
+    """
+    ranges = sorted(wanted.groupBy(cluster.alias("cluster")).agg(F.min(name), F.max(name)).drop("cluster").collect())
+    step = len(ranges) // _PUSHED_RANGES + 1
+    groups = (ranges[start : start + step] for start in range(0, len(ranges), step))
+    within = (F.col(name).between(group[0][0], max(high for _, high in group)) for group in groups)
+    return rows.where(reduce(or_, within, F.lit(False)))
+
+
+def in_grid(rows: DataFrame, axes: Mapping[str, int]) -> DataFrame:
+    """Add the ``cell`` of a grid of tasks, whose axes are named after columns and have so many places each.
+
+    A row lies at one place of each axis whose column it has, and is repeated along the others. So each row of one
+    table meets each row of another in exactly one cell, and no cell holds a whole table.
+    """
+    rows = rows.withColumn("cell", F.lit(0).cast("bigint"))
+    for name, size in axes.items():
+        places = F.expr(f"array(pmod(hash({name}), {size}))" if name in rows.columns else f"sequence(0, {size - 1})")
+        rows = rows.withColumn("cell", F.explode(F.transform(places, lambda place: F.col("cell") * size + place)))
+    return rows
+
+
 def as_of_day(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each row the ``value`` of its key's last change on or before its ``day``, or null.
 

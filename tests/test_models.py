@@ -17,6 +17,7 @@ from assaylake.models.recommendations import product_uses, recommend
 from assaylake.operators.validation import typed_rows
 from assaylake.plans.layers import Layers
 from assaylake.session import materialize
+from assaylake.sources.literal import literal_rows
 from tests.builders import bronze, row, values
 from tests.comparison import assert_same_rows
 
@@ -98,6 +99,13 @@ def test_the_forecast_uses_only_the_past(awkward_facts):
     assert forecast.where("forecast_count IS NULL OR NOT forecast_count BETWEEN 0 AND 1e9").isEmpty()
 
 
+def test_the_forecast_learns_from_the_oldest_days_too(facts):
+    start = queries.FORECAST_START
+    recent = facts.where(F.col("transaction_date") >= date(2024, 2, 1))
+    whole, shortened = (values(forecast_counts(rows, start), "forecast_count") for rows in (facts, recent))
+    assert whole != pytest.approx(shortened)
+
+
 def test_recommendations_hit_more_often_than_the_most_popular_products(spark, large_sample, facts):
     products = Layers(spark, str(large_sample)).gold(PRODUCT)
     is_history = F.col("transaction_date") < queries.TRAIN_BEFORE
@@ -117,12 +125,12 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, la
     assert hits(values(recommend(history), "customer_id", "product_id")) > hits(baseline)
 
 
-@pytest.mark.parametrize("modelled", [3, 1024])
-def test_recommendations_fill_all_places_with_unused_products(spark, awkward, awkward_facts, modelled):
+@pytest.mark.parametrize("rows_per_task", [7, 2048])
+def test_recommendations_fill_all_places_with_unused_products(spark, awkward, awkward_facts, rows_per_task):
     uses = product_uses(awkward_facts, Layers(spark, str(awkward)).gold(PRODUCT))
     used = uses.toPandas().groupby("customer_id").product_id.agg(set)
     catalogue = set().union(*used)
-    suggested = dict(list(recommend(uses, modelled=modelled).toPandas().sort_values("place").groupby("customer_id")))
+    suggested = dict(list(recommend(uses, 5, rows_per_task).toPandas().sort_values("place").groupby("customer_id")))
     assert set(suggested) == {customer for customer, own in used.items() if own != catalogue}
     for customer, rows in suggested.items():
         assert list(rows.place) == list(range(1, min(5, len(catalogue - used[customer])) + 1))
@@ -130,6 +138,14 @@ def test_recommendations_fill_all_places_with_unused_products(spark, awkward, aw
         assert np.isfinite(rows.score).all() and rows.score.is_monotonic_decreasing
 
 
+def test_a_rare_pair_in_a_large_catalogue_is_recommended(spark):
+    dice = np.random.default_rng(1)
+    uses = {(f"C{customer}", f"P{product}") for product in range(1100) for customer in dice.choice(2000, 6)}
+    uses |= {(f"both{number}", product) for number in range(3) for product in ("TA", "TB")} | {("one", "TA")}
+    suggestions = recommend(literal_rows(spark, sorted(uses), "customer_id string, product_id string"))
+    assert values(suggestions.where("customer_id = 'one' AND place = 1"), "product_id") == ["TB"]
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     def usual(account: int, number: int, **changes) -> dict:
         habits = dict(
@@ -144,7 +160,10 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     planted = {"amount": usual(1, 97, amount="10000"), "product": usual(2, 98, product_id="P1")}
     planted["hour"] = usual(3, 99, updated_at="2024-01-01 04:00:00")
     rows = [usual(account, number) for account in range(1, 5) for number in range(60)] + list(planted.values())
-    top = anomaly_scores(typed_rows(bronze(spark, TRANSACTION, rows), TRANSACTION)).where("rank <= 3")
+    rows += [usual(4, 95, amount="NaN"), usual(4, 96, amount="Infinity")]
+    scores = anomaly_scores(typed_rows(bronze(spark, TRANSACTION, rows), TRANSACTION))
+    assert values(scores.where("NOT finite_amount"), "amount_surprise") == [0, 0]
+    top = scores.where("rank <= 3")
     expected = {name: raw["transaction_id"] for name, raw in planted.items()}
     assert dict(values(top, "main_reason", "transaction_id")) == expected
 
