@@ -6,6 +6,8 @@ rarely do. Texts are joined on equal signatures, and the candidates are verified
 * A short text signs with every way of deleting up to two of its characters.
 * A long text would have too many of those. It is cut into segments instead: two edits spoil at most two
   segments, so it signs with what remains when any two are left out.
+* Long texts that are mostly alike crowd on such a signature. They are not paired there, but sign again with just
+  the *part* in which they can still differ, until that is short.
 """
 
 from __future__ import annotations
@@ -15,41 +17,48 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.joins import lookup, stack
 from assaylake.session import materialize
 
 MAX_EDITS = 2
 LONGEST_SHORT_TEXT = 32
 _SEGMENTS = 8
+_CROWD = 16
 _SIGNATURES_PER_TASK = 250_000
 
 
 def _between(start: Column, end: Column) -> Column:
-    """The characters of ``text`` from offset ``start`` up to, but not including, offset ``end``."""
-    return F.substring("text", start + 1, end - start)
+    """The characters of ``part`` from offset ``start`` up to, but not including, offset ``end``."""
+    return F.substring("part", start + 1, end - start)
 
 
-def _deletion_signatures(texts: DataFrame) -> DataFrame:
+def _deletion_signatures(parts: DataFrame) -> DataFrame:
     """Delete the characters at positions ``first < second``, counted from 1, where 0 deletes nothing."""
     first, second, length = F.col("first"), F.col("second"), F.col("length")
     variants = (
-        texts.where(length <= LONGEST_SHORT_TEXT + MAX_EDITS)
+        parts.where(length <= LONGEST_SHORT_TEXT + MAX_EDITS)
         .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
     )
     rest = F.concat(_between(F.lit(0), first - 1), _between(first, second - 1), _between(second, length))
-    return variants.select("block", "text", F.xxhash64("block", rest).alias("signature"))
+    return variants.select("block", "text", F.xxhash64("scope", rest).alias("signature"))
 
 
-def _segment_signatures(texts: DataFrame) -> DataFrame:
+def _segment_signatures(parts: DataFrame) -> DataFrame:
     """Leave out two segments, as they would lie in a partner that is up to two characters shorter.
 
     ``first_growth`` and ``second_growth`` are the characters by which this text's two segments are longer
-    than the partner's. With no growth, the text takes the part of the shorter partner itself.
+    than the partner's. With no growth, the text takes the part of the shorter partner itself. For neighbouring
+    segments only the total growth matters. What is left out becomes the new ``part``.
     """
-    growths = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1)]
-    cases = [(*left_out, *growth) for left_out in combinations(range(_SEGMENTS), 2) for growth in growths]
+    growths = [(0, 0), (0, 1), (1, 1), (1, 0), (1, -1), (-1, 1)]
+    cases = [
+        (first, second, *growth)
+        for first, second in combinations(range(_SEGMENTS), 2)
+        for growth in (growths if second > first + 1 else growths[:3])
+    ]
     table = F.expr(f"array({', '.join(f'struct{case}' for case in cases)})")
-    variants = texts.where(F.col("length") > LONGEST_SHORT_TEXT).select(
+    variants = parts.where(F.col("length") > LONGEST_SHORT_TEXT).select(
         "*", F.inline(table).alias("first", "second", "first_growth", "second_growth")
     )
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
@@ -59,13 +68,50 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
     def start_of(segment: Column) -> Column:
         return F.floor(partner_length.cast("bigint") * segment / _SEGMENTS).cast("int")
 
-    rest = F.concat(
-        _between(F.lit(0), start_of(first)),
-        _between(start_of(first + 1) + shift, start_of(second) + shift),
-        _between(start_of(second + 1) + growth, F.col("length")),
+    cuts = [start_of(first), start_of(first + 1) + shift, start_of(second) + shift, start_of(second + 1) + growth]
+    stretches = [_between(start, end) for start, end in zip([F.lit(0), *cuts], [*cuts, F.col("length")])]
+    signature = F.xxhash64("scope", partner_length, first, second, F.concat(*stretches[::2]))
+    return variants.select("block", "text", signature.alias("signature"), F.concat(*stretches[1::2]).alias("part"))
+
+
+def _shared_start(part: Column) -> Column:
+    """An aggregate: how many leading characters all values share, which are those of the least and the greatest."""
+    agreements = F.zip_with(F.split(F.min(part), ""), F.split(F.max(part), ""), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agreements, False), False).cast("int") - 1
+
+
+def _differing_parts(crowded: DataFrame) -> DataFrame:
+    """Strip the start and the end that all parts of a signature share, which changes no distance between them."""
+    part = F.col("part")
+    shared = crowded.groupBy("signature").agg(
+        _shared_start(part).alias("start"),
+        F.least(_shared_start(F.reverse(part)), F.min(F.length(part)) - _shared_start(part)).alias("end"),
     )
-    signature = F.xxhash64("block", partner_length, first, second, rest)
-    return variants.select("block", "text", signature.alias("signature"))
+    middle = _between(F.col("start"), F.length(part) - F.col("end")).alias("part")
+    return lookup(crowded, shared, ["signature"]).select("block", "text", F.col("signature").alias("scope"), middle)
+
+
+def _signatures(parts: DataFrame) -> list[DataFrame]:
+    """For stored rows of ``block``, ``text``, a ``part`` of the text and the ``scope`` in which that is compared."""
+    count, longest = parts.agg(F.count("*"), F.max(F.length("part"))).first()
+    # A part has a few hundred signatures at most, which the size of its row does not reveal to Spark.
+    tasks = count * 200 // _SIGNATURES_PER_TASK + 1
+    spread = parts.repartition(tasks, "scope", "text").withColumn("length", F.length("part"))
+    if not count or longest <= LONGEST_SHORT_TEXT:
+        return [_deletion_signatures(spread)]
+    cut = _segment_signatures(spread)
+    crowds = materialize(cut.groupBy("signature").count().where(F.col("count") > _CROWD).drop("count"))
+    crowded = materialize(lookup(cut, crowds, ["signature"], "left_semi"))
+    deeper = _signatures(materialize(_differing_parts(crowded).distinct()))
+    return [_deletion_signatures(spread), lookup(cut.drop("part"), crowds, ["signature"], "left_anti"), *deeper]
+
+
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """``block``, ``text`` and a greater ``other_text``, once for each signature that they share."""
+    whole = texts.select("block", "text").distinct().withColumns({"scope": F.xxhash64("block"), "part": F.col("text")})
+    signed = stack(_signatures(materialize(whole)))
+    matches = signed.join(signed.withColumnRenamed("text", "other_text").hint("merge"), ["signature", "block"])
+    return matches.where("text < other_text").select("block", "text", "other_text")
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
@@ -73,12 +119,5 @@ def near_texts(texts: DataFrame) -> DataFrame:
 
     Returns ``block``, ``text``, ``other_text`` and ``edits``, each pair once, with the smaller text first.
     """
-    distinct = materialize(texts.select("block", "text", F.length("text").alias("length")).distinct())
-    # A text has a few hundred signatures at most, which the size of its row does not reveal to Spark.
-    tasks = distinct.count() * 200 // _SIGNATURES_PER_TASK + 1
-    spread = distinct.repartition(tasks, "block", "text")
-    signed = _deletion_signatures(spread).unionByName(_segment_signatures(spread))
-    candidates = signed.join(signed.withColumnRenamed("text", "other_text").hint("merge"), ["signature", "block"])
     edits = F.levenshtein("text", "other_text", MAX_EDITS)
-    pairs = candidates.where("text < other_text").select("block", "text", "other_text").distinct()
-    return pairs.withColumn("edits", edits).where("edits > 0")
+    return candidate_pairs(texts).distinct().withColumn("edits", edits).where("edits > 0")

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -17,7 +18,7 @@ from assaylake.operators.components import linked_groups
 from assaylake.operators.frequent import estimated_counts
 from assaylake.operators.joins import as_of_day, lookup
 from assaylake.operators.ordered import BEFORE, WHOLE_GROUP, OrderedGroups
-from assaylake.operators.similarity import LONGEST_SHORT_TEXT, near_texts
+from assaylake.operators.similarity import LONGEST_SHORT_TEXT, candidate_pairs, near_texts
 from assaylake.session import configure
 from tests.builders import values
 from tests.comparison import assert_same_rows
@@ -152,6 +153,25 @@ def test_near_texts_equal_comparing_all_pairs(spark):
     assert values(found, "block", "text", "other_text", "edits") == sorted(expected, key=repr)
 
 
+def test_crowds_of_mostly_equal_long_texts_lose_no_pair(spark):
+    dice = Random(6)
+
+    def letters() -> str:
+        return "".join(dice.choices("abc", k=dice.randrange(5)))
+
+    shapes = ["the trustees of the family trust of {}{}", "{}" + "and sons " * 20 + "{}", "a" * 33 + "{}a{}"]
+    texts = frame(spark, text=[shape.format(letters(), letters()) for shape in shapes for _ in range(70)]).distinct()
+    pairs = texts.join(texts.toDF("other_text"), F.col("text") < F.col("other_text"))
+    expected = pairs.withColumn("edits", F.levenshtein("text", "other_text")).where("edits <= 2")
+    assert_same_rows(near_texts(texts.withColumn("block", F.lit(0))).drop("block"), expected)
+
+
+def test_long_texts_with_one_prefix_are_not_all_paired(spark):
+    dice = Random(7)
+    names = ["the trustees of the family trust of " + "".join(dice.choices(ascii_lowercase, k=8)) for _ in range(1500)]
+    assert candidate_pairs(frame(spark, text=names, block=[0] * len(names))).count() < 200 * len(names)
+
+
 def test_estimated_counts_stay_within_their_bound(spark):
     dice = Random(5)
     ids = [str(int(dice.paretovariate(0.4))) for _ in range(60_000)] + [None] * 5000
