@@ -21,9 +21,11 @@ from assaylake.operators.validation import (
 )
 from assaylake.plans.quarantine import quarantine_dataset, read_quarantine
 from assaylake.plans.silver import read_audit, read_silver, silver_dataset
-from assaylake.session import in_parallel, materialize
+from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake
 
+_PLANNED, _FINISHED = "_PLANNED", "_FINISHED"
+
 
 def _repairs() -> dict[str, Column]:
     return {
@@ -53,23 +55,34 @@ def _still_rejected(quarantined: DataFrame, released: DataFrame) -> DataFrame:
 def replay_quarantine(lake: Lake) -> DataFrame:
     """Move the repairable transactions of the latest validation run from quarantine to silver; return them.
 
-    Silver is extended before the quarantine shrinks, so a stop in between loses no row. A second replay finds
-    nothing more to release.
+    The released and the remaining rows are stored under ``state`` before anything is changed. So a replay may be
+    stopped within any write, and the next call finishes it from there. After that, nothing more is released.
     """
     if lake.folders(silver_dataset(TRANSACTION)):
         raise ValueError("Silver transactions are loaded incrementally, and the next load would undo a replay.")
     audits = read_audit(lake).where(F.col("entity") == TRANSACTION.name)
-    run_id = audits.agg(F.max_by("run_id", "audit_timestamp")).first()[0]
-    quarantined = read_quarantine(lake, TRANSACTION).where(F.col("run_id") == run_id).drop("run_id")
-    released = materialize(releasable_rows(quarantined, read_silver(lake, TRANSACTION)))
-    remaining = materialize(_still_rejected(quarantined, released))
-    lake.append(silver_dataset(TRANSACTION), released.drop("copies"))
+    run_id, stamp = audits.agg(F.max_by("run_id", "audit_timestamp"), F.unix_micros(F.max("audit_timestamp"))).first()
+    plan = f"state/replays/{run_id}/{stamp}"
+    if not lake.exists(f"{plan}/{_PLANNED}"):
+        quarantined = read_quarantine(lake, TRANSACTION).where(F.col("run_id") == run_id).drop("run_id")
+        released = lake.replace(f"{plan}/released", releasable_rows(quarantined, read_silver(lake, TRANSACTION)))
+        lake.replace(f"{plan}/remaining", _still_rejected(quarantined, released))
+        lake.mark(f"{plan}/{_PLANNED}")
+    released = lake.read(f"{plan}/released")
+    if lake.exists(f"{plan}/{_FINISHED}"):
+        return released.limit(0)
+    _carry_out(lake, run_id, released, lake.read(f"{plan}/remaining"))
+    lake.mark(f"{plan}/{_FINISHED}")
+    return released
 
+
+def _carry_out(lake: Lake, run_id: str, released: DataFrame, remaining: DataFrame) -> None:
+    absent = released.join(read_silver(lake, TRANSACTION), "transaction_id", "left_anti")
+    lake.append(silver_dataset(TRANSACTION), absent.drop("copies"))
     folders = {reason: f"{quarantine_dataset(TRANSACTION, reason)}/run_id={run_id}" for reason in REASONS}
     rewrites = [
         partial(lake.replace, folder, remaining.where(F.col(REASON) == reason))
         for reason, folder in folders.items()
-        if lake.exists(folder)
+        if lake.exists(folder) or not remaining.where(F.col(REASON) == reason).isEmpty()
     ]
     in_parallel(lake.spark, rewrites)
-    return released

@@ -41,8 +41,9 @@ class CurrentTable:
     def merge(self, batch: int, raw: DataFrame) -> None:
         """Merge raw rows: insert new ids, update known ones and quarantine the unsound.
 
-        Batches must be numbered upwards. One that was merged already changes nothing.
+        A batch that was merged already changes nothing. A new one below the last number is refused.
         """
+        self.table.check_order(batch)
         typed, run = typed_rows(raw, self.entity), Run.start("upsert", f"UPSERT-{batch:06d}")
         arrived = sound_rows(typed, self.entity).withColumn("versions", F.lit(1))
         known = self.table.matching(raw.select(self._id()), before=batch)

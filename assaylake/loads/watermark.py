@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.entities import Entity
 from assaylake.functions.casts import parse_timestamp
-from assaylake.operators.joins import stack
+from assaylake.operators.joins import lookup, stack
+from assaylake.operators.validation import LINEAGE_COLUMNS
 from assaylake.session import in_parallel, materialize
 from assaylake.sources.batches import BatchLog
 from assaylake.sources.lake import Lake
+from assaylake.sources.tables import LINEAGE_SCHEMA
 
 ALLOWED_LAG = timedelta(hours=72)
 LOADED, LATE, UNSTAMPED = KINDS = ("loaded", "late", "unstamped")
@@ -26,18 +28,26 @@ def _stamped(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"load_date": F.to_date("landed_at"), "stamp": stamp})
 
 
-def _daily_marks(stamped: DataFrame, first_mark: Column) -> DataFrame:
-    """One row per landing day, with the mark that the earlier days left and the mark that it leaves."""
-    days = stamped.groupBy("load_date").agg(F.max("stamp").alias("newest"), F.max("landed_at").alias("landed_through"))
+def _daily_marks(files: DataFrame) -> DataFrame:
+    """One row per landing day of the files, with the mark that the earlier days left."""
+    days = files.groupBy(F.to_date("landed_at").alias("load_date")).agg(F.max("newest").alias("newest"))
     earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    high_mark = F.greatest(F.max("newest").over(earlier_days), first_mark)
-    marked = days.withColumn("high_mark", high_mark)
-    return marked.withColumn("next_mark", F.greatest("high_mark", "newest"))
+    return days.select("load_date", F.max("newest").over(earlier_days).alias("high_mark"))
+
+
+def _not_loaded(raw: DataFrame, loaded_files: DataFrame) -> DataFrame:
+    """The rows that landed after the last loaded file, or at the same moment but in another file."""
+    micros = loaded_files.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+    if micros is None:
+        return raw
+    last = F.timestamp_micros(F.lit(micros))
+    last_files = materialize(loaded_files.where(F.col("landed_at") == last).select(*LINEAGE_COLUMNS))
+    return lookup(raw.where(F.col("landed_at") >= last), last_files, LINEAGE_COLUMNS, "left_anti")
 
 
 def _sorted_by_lag(stamped: DataFrame, marks: DataFrame, allowed_lag: timedelta) -> DataFrame:
     # The marks hold one short row per calendar day.
-    rows = stamped.join(F.broadcast(marks.select("load_date", "high_mark")), "load_date")
+    rows = stamped.join(F.broadcast(marks), "load_date")
     kind = F.when(F.isnull("stamp"), UNSTAMPED).when(F.col("lag_seconds") > allowed_lag.total_seconds(), LATE)
     lagged = rows.withColumn("lag_seconds", F.unix_seconds("high_mark") - F.unix_seconds("stamp"))
     return lagged.withColumn("kind", kind.otherwise(LOADED)).drop("stamp")
@@ -47,24 +57,22 @@ def load_by_watermark(lake: Lake, entity: Entity, raw: DataFrame, allowed_lag: t
     """Load the rows landed since the last call as one load per landing day, and return one row per such load.
 
     Rows go to ``loads/<entity>/loaded``, except that those lagging the mark by more than ``allowed_lag`` or
-    lacking a believable stamp go to ``loads/<entity>/held_back``. The final mark is stored last.
+    lacking a believable stamp go to ``loads/<entity>/held_back``. Each file's newest stamp is stored last, and the
+    marks follow from those. A day that is split over several calls is judged, and reported, as if it came at once.
     """
     folder = f"loads/{entity.name}"
-    stored_marks = BatchLog(lake, f"{folder}/mark", "high_mark timestamp, landed_through timestamp")
-    call = len(stored_marks.batches())
-    last = stored_marks.read().agg(F.unix_micros(F.max("high_mark")), F.unix_micros(F.max("landed_through"))).first()
-    mark, landed_through = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in last)
-    stamped = _stamped(raw.where(landed_through.isNull() | (F.col("landed_at") > landed_through)))
-    marks = materialize(_daily_marks(stamped, mark))
-    rows = _sorted_by_lag(stamped, marks, allowed_lag)
-    writes = [
-        partial(lake.replace, f"{folder}/loaded/batch={call}", rows.where(F.col("kind") == LOADED)),
-        partial(lake.replace, f"{folder}/held_back/batch={call}", rows.where(F.col("kind") != LOADED)),
-    ]
-    written = stack(in_parallel(lake.spark, writes))
-    final = marks.agg(F.max("next_mark").alias("high_mark"), F.max("landed_through").alias("landed_through"))
-    stored_marks.commit(call, final)
-    return written.groupBy("load_date", "high_mark").agg(
+    file_log = BatchLog(lake, f"{folder}/marks", f"{LINEAGE_SCHEMA}, newest timestamp")
+    call, loaded_files = len(file_log.batches()), file_log.read()
+    stamped = _stamped(_not_loaded(raw, loaded_files))
+    files = materialize(stamped.groupBy(*LINEAGE_COLUMNS).agg(F.max("stamp").alias("newest")))
+    rows = _sorted_by_lag(stamped, materialize(_daily_marks(stack([loaded_files, files]))), allowed_lag)
+    outputs = {f"{folder}/loaded": F.col("kind") == LOADED, f"{folder}/held_back": F.col("kind") != LOADED}
+    writes = (partial(lake.replace, f"{dataset}/batch={call}", rows.where(kind)) for dataset, kind in outputs.items())
+    in_parallel(lake.spark, writes)
+    first_day = file_log.commit(call, files).agg(F.to_date(F.min("landed_at")).cast("string")).first()[0]
+
+    written = stack(lake.read(dataset, rows.schema) for dataset in outputs)
+    return written.where(F.col("load_date") >= F.lit(first_day).cast("date")).groupBy("load_date", "high_mark").agg(
         F.count("*").alias("source_rows"),
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in KINDS),
         F.max(F.when(F.col("kind") == LATE, F.col("lag_seconds"))).alias("worst_lag_seconds"),

@@ -30,13 +30,17 @@ def _stored_columns(entity: Entity) -> list[str]:
 
 
 def write_reasons(lake: Lake, run: Run, entity: Entity, rows: DataFrame, reasons: Iterable[str]) -> None:
-    """Store the run's rows of each given reason. ``rows`` is read once per reason."""
+    """Store the run's rows of each given reason. ``rows`` is read once per reason.
+
+    If the run is a repeat, what it stored before for any other reason is emptied.
+    """
     stamped = rows.select(*_stored_columns(entity), F.lit(run.started_at).alias("quarantine_timestamp"))
 
     def write(reason: str) -> None:
         lake.append_for_run(quarantine_dataset(entity, reason), stamped.where(F.col(REASON) == reason), run)
 
-    in_parallel(lake.spark, (partial(write, reason) for reason in reasons))
+    stored = (reason for reason in REASONS if lake.exists(f"{quarantine_dataset(entity, reason)}/run_id={run.id}"))
+    in_parallel(lake.spark, (partial(write, reason) for reason in {*reasons, *stored}))
 
 
 def quarantine(lake: Lake, run: Run, entity: Entity, rejected: DataFrame) -> None:

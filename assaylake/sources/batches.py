@@ -79,8 +79,15 @@ class KeyedTable:
     def has(self, batch: int) -> bool:
         return self._changes.has(batch)
 
+    def check_order(self, batch: int) -> None:
+        """Refuse a new batch below the last one, since its rows would lose to those that they are to replace."""
+        last = max(self._changes.batches(), default=batch)
+        if batch < last and not self.has(batch):
+            raise ValueError(f"{self._changes.dataset} has batch {last}, so a new batch needs a number above that.")
+
     def upsert(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace rows by key, and delete those for which ``deleted`` is true."""
+        self.check_order(batch)
         changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
         if len(self._changes.batches(batch)) < self.most_batches:
             self._changes.commit(batch, changes)
