@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assaylake.entities import TRANSACTION
 from assaylake.functions.dates import is_among, month_of
 from assaylake.operators.gold import cleaned
-from assaylake.operators.joins import stack
+from assaylake.operators.joins import lookup, stack
 from assaylake.operators.validation import repeated_keys, silver_rows, typed_rows
 from assaylake.session import materialize
 from assaylake.sources.lake import Lake
@@ -60,12 +60,12 @@ def backfill(lake: Lake, bronze: DataFrame, landed_since: datetime) -> DataFrame
 def _changes(stored: DataFrame, bronze: DataFrame, late: DataFrame) -> DataFrame:
     """The late facts that are still to be ``added``, and the id and month of each stored fact to be withdrawn.
 
-    Of all the earlier rows, only the ids are joined.
+    Of the earlier rows, only those with a late id are typed and counted. The late ids are stored, so that Spark can
+    see when they are few enough to pick those rows without a shuffle.
     """
-    silver_id = F.col("transaction_id").alias(_SILVER_ID)
-    late_ids = late.select(silver_id).distinct()
-    all_repeated = repeated_keys(typed_rows(bronze, TRANSACTION), TRANSACTION).select(silver_id)
-    repeated = all_repeated.join(late_ids, _SILVER_ID, "left_semi")
+    late_ids = materialize(late.select(F.col("transaction_id").alias(_SILVER_ID)).distinct())
+    namesakes = lookup(bronze, late_ids.toDF("transaction_id"), TRANSACTION.key, "left_semi")
+    repeated = repeated_keys(typed_rows(namesakes, TRANSACTION), TRANSACTION).select("transaction_id").toDF(_SILVER_ID)
     held = stored.select(_SILVER_ID, "month").join(late_ids, _SILVER_ID, "left_semi")
     added = _monthly_facts(late).join(repeated, _SILVER_ID, "left_anti").join(held, _SILVER_ID, "left_anti")
     withdrawn = held.join(repeated, _SILVER_ID, "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.entities import TRANSACTION, Entity
 from assaylake.functions.dates import is_among, month_of
-from assaylake.operators.joins import stack
+from assaylake.operators.joins import lookup, stack
 from assaylake.operators.validation import DUPLICATE, NULL, REASON, classify, complete_rows, typed_rows
 from assaylake.plans.quarantine import classified_schema, quarantine
 from assaylake.plans.silver import silver_dataset
@@ -78,13 +78,14 @@ class IncrementalSilver:
     def _record_decisions(self, run: int, arrived: DataFrame) -> DataFrame:
         """Journal each arrived row with its outcome, and each silver row that one of them withdraws.
 
-        Only the keys of the earlier rows are joined. Whole rows are fetched from just the months that lose one.
+        The arrived keys are stored, so that Spark can see when they are few enough to pick their history out of the
+        journal without a shuffle. Whole rows are fetched from just the months that lose one.
         """
         key = list(self.entity.key)
         earlier = self._journal.read(before=run).where(~F.col(REASON).eqNullSafe(NULL))
-        arrived_keys = complete_rows(arrived, self.entity).select(key).distinct()
+        arrived_keys = materialize(complete_rows(arrived, self.entity).select(key).distinct())
         silver_month = F.when(F.every(F.isnull(REASON)), F.max("month")).alias("silver_month")
-        with cached(earlier.groupBy(key).agg(silver_month).join(arrived_keys, key, "left_semi")) as taken:
+        with cached(lookup(earlier, arrived_keys, key, "left_semi").groupBy(key).agg(silver_month)) as taken:
             # The calendar bounds this list.
             months = taken.agg(F.collect_set("silver_month")).first()[0]
             ousted = earlier.where(is_among("month", months)).join(taken.dropna(), key, "left_semi")

@@ -13,20 +13,30 @@ from assaylake.sources.lake import Lake
 
 
 class EventLog:
-    """Every distinct event once. Events are stored in order of their day, so that reads skip the other days."""
+    """Every distinct event once, stored so that a read skips the days that it does not want.
 
-    def __init__(self, lake: Lake, name: str, schema: str, time_column: str) -> None:
+    The latest batches lie in a log. Once there are ``most_batches``, they are folded into one folder per day, which
+    rewrites only the days that they touch, and the log starts anew.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: str, time_column: str, most_batches: int = 20) -> None:
+        self.lake = lake
         self.time_column = time_column
+        self.most_batches = most_batches
         self._log = BatchLog(lake, f"state/events/{name}", f"{schema}, day date")
+        self._days = f"state/event_days/{name}"
 
     def add(self, batch: int, events: DataFrame) -> DataFrame:
         """Store the events that no earlier batch brought, and return them. A replay returns the same ones."""
-        arrived = events.distinct().withColumn("day", F.to_date(self.time_column))
-        if self._log.has(batch) or not self._log.batches():
+        arrived, logged = events.distinct().withColumn("day", F.to_date(self.time_column)), self._log.batches()
+        if self._log.has(batch) or not logged:
             return self._log.commit(batch, arrived.sortWithinPartitions("day"))
+        if is_full := len(logged) >= self.most_batches:
+            touched_days = self.around(self._log.read(), days=0)
+            self.lake.replace_partitions(self._days, touched_days.hint("rebalance", "day"), ["day"])
         with cached(arrived):
             unseen = lookup(arrived, self.around(arrived, days=0), events.columns, "left_anti")
-            return self._log.commit(batch, unseen.sortWithinPartitions("day"))
+            return self._log.commit(batch, unseen.sortWithinPartitions("day"), snapshot=is_full)
 
     def around(self, events: DataFrame, days: int) -> DataFrame:
         """The stored events dated within ``days`` of any of the given ones, each with its ``batch``."""
@@ -34,4 +44,12 @@ class EventLog:
         days_wanted = events.select("day").distinct().select(nearby)
         # The calendar bounds this list.
         wanted = days_wanted.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
-        return self._log.read().where(is_among("day", wanted))
+        return self._read().where(is_among("day", wanted))
+
+    def _read(self) -> DataFrame:
+        recent = self._log.read()
+        if not self.lake.exists(self._days):
+            return recent
+        # After a stop between a fold and the new start of the log, both hold the folded batches.
+        folded = self.lake.read(self._days, recent.schema).where(F.col("batch") < self._log.batches()[0])
+        return recent.unionByName(folded)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from assaylake.session import CHECKPOINT_DIR, configure, scratch_folder
 from assaylake.sources.batches import BatchLog, Bookmarks, KeyedTable
 from assaylake.sources.literal import literal_rows
+from assaylake.streaming.event_log import EventLog
 from tests.builders import at, values
+from tests.stops import Stopped, stop_at
 
 SCHEMA = "key string, value int"
 
@@ -38,6 +40,24 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, lake):
     assert BatchLog(lake, "table", SCHEMA).batches() == [6, 7]
 
 
+def test_folded_events_are_still_known_after_a_stop(spark, lake, monkeypatch):
+    schema = "name string, moment timestamp"
+    log = EventLog(lake, "test", schema, "moment", most_batches=2)
+
+    def add(batch: int) -> list[str]:
+        events = literal_rows(spark, [(str(number), at(number % 2)) for number in range(batch + 1)], schema)
+        return values(log.add(batch, events), "name")
+
+    assert [add(0), add(1)] == [["0"], ["1"]]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, "mark", "batch=2")
+        add(2)
+    assert [add(2), add(3), add(4), add(4)] == [["2"], ["3"], ["4"], ["4"]]
+    first_day = log.around(literal_rows(spark, [(at(0).date(),)], "day date"), days=0)
+    assert values(first_day, "name", "batch") == [("0", 0), ("2", 2), ("4", 4)]
+    assert lake.folders("state/event_days/test") == ["day=2024-01-01", "day=2024-01-02"]
+
+
 def test_bookmarks_keep_their_exact_time(lake):
     marks = {1: at(-20_000), 2: at(1 / 7)}
     for batch, moment in marks.items():
