@@ -17,6 +17,8 @@ from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake, Run
 
 GOLD = "gold"
+CALENDAR = f"{GOLD}/dim_date"
+PORTFOLIO_SUMMARY = f"{GOLD}/daily_portfolio_summary"
 
 # The tables that every refresh publishes, in order.
 CORE_ENTITIES = (CUSTOMER, TRANSACTION)
@@ -48,17 +50,18 @@ def publish_table(lake: Lake, entity: Entity, silver: DataFrame | None = None) -
 
 
 def publish_calendar(lake: Lake, facts: DataFrame) -> DataFrame:
-    return lake.replace(f"{GOLD}/dim_date", gold.calendar(facts))
+    return lake.replace(CALENDAR, gold.calendar(facts))
 
 
 def publish_portfolio_summary(lake: Lake, portfolios: DataFrame) -> DataFrame:
-    return lake.replace(f"{GOLD}/daily_portfolio_summary", gold.portfolio_summary(portfolios))
+    return lake.replace(PORTFOLIO_SUMMARY, gold.portfolio_summary(portfolios))
 
 
 def silver_to_gold(lake: Lake, run: Run) -> DataFrame:
     """Publish the customer dimension, then the transaction fact, and describe both as stored.
 
-    ``distinct_keys`` is below ``row_count`` where trimming made ids equal.
+    ``distinct_keys`` is below ``row_count`` where trimming made ids equal. The other tables of the star schema
+    are brought up to date too, if the lake has them.
     """
     descriptions = []
     for entity in CORE_ENTITIES:
@@ -75,9 +78,25 @@ def silver_to_gold(lake: Lake, run: Run) -> DataFrame:
                 F.lit(changed_rows).cast("bigint").alias("changed_rows"),
             )
         )
+    publish_further_tables(lake)
     return stack(descriptions)
 
 
+def publish_further_tables(lake: Lake, create: bool = False) -> None:
+    """Let the rest of the star schema follow the core tables: those that exist or, with ``create``, all of them."""
+
+    def is_wanted(dataset: str) -> bool:
+        return create or lake.exists(dataset)
+
+    others = [entity for entity in ENTITIES if entity not in CORE_ENTITIES and is_wanted(gold_dataset(entity))]
+    actions = [partial(publish_table, lake, entity) for entity in others]
+    if is_wanted(CALENDAR):
+        actions.append(lambda: publish_calendar(lake, read_gold(lake, TRANSACTION)))
+    if is_wanted(PORTFOLIO_SUMMARY):
+        actions.append(lambda: publish_portfolio_summary(lake, gold_rows(read_silver(lake, PORTFOLIO), PORTFOLIO)))
+    in_parallel(lake.spark, actions)
+
+
 def publish_star_schema(
     lake: Lake, silver: Callable[[Entity], DataFrame] | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from assaylake.operators.joins import stack
 from assaylake.operators.validation import SchemaError
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.bronze import BronzeFolder, NoBronzeFiles
-from assaylake.plans.gold import CORE_ENTITIES, GOLD, publish_table, read_gold
+from assaylake.plans.gold import CORE_ENTITIES, GOLD, publish_further_tables, publish_table, read_gold
 from assaylake.plans.quarantine import quarantine_sizes
 from assaylake.plans.silver import COUNT_COLUMNS, BronzeSource, publish_in_order, read_audit
+from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.literal import literal_rows
 
@@ -56,16 +58,21 @@ class Refresh:
         return [*finished, *failed, *(Stage(name, SKIPPED) for name in STAGES[len(finished) + 1 :])]
 
 
-def refresh(lake: Lake, run: Run, source: BronzeSource) -> Refresh:
+def refresh(lake: Lake, run: Run, source: BronzeSource, star_schema: bool = False) -> Refresh:
     """Rebuild silver and, only if all of it succeeded, gold. Every stage is logged to ``audit/refreshes``.
 
+    Gold is the two core tables, whose rows its stage counts, and any other table of the star schema that the lake
+    has. With ``star_schema`` it gets them all.
+
     Absent or misshapen input ends the refresh as failed. Any other error is logged the same way and raised.
     """
     rows_written, error = [], None
     try:
         for _, audit in publish_in_order(lake, run, source, ENTITIES):
             rows_written.append(audit.silver_count)
-        rows_written.append(stack(publish_table(lake, entity) for entity in CORE_ENTITIES).count())
+        core = in_parallel(lake.spark, (partial(publish_table, lake, entity) for entity in CORE_ENTITIES))
+        publish_further_tables(lake, create=star_schema)
+        rows_written.append(stack(core).count())
     except Exception as raised:
         error = raised
     outcome = Refresh(rows_written, error)
@@ -81,7 +88,9 @@ def read_refreshes(lake: Lake) -> DataFrame:
     return lake.read(REFRESH_LOG, f"{_LOG_SCHEMA}, run_id string")
 
 
-def landing_to_gold(lake: Lake, run: Run, uploads: DataFrame | None = None, strict: bool = False) -> Refresh:
+def landing_to_gold(
+    lake: Lake, run: Run, uploads: DataFrame | None = None, strict: bool = False, star_schema: bool = False
+) -> Refresh:
     """Admit ``uploads``, or else the landing folder, and rebuild silver and gold from all bronze files.
 
     Files with unexpected columns are set aside, and an entity without files has no rows. With ``strict``,
@@ -91,7 +100,7 @@ def landing_to_gold(lake: Lake, run: Run, uploads: DataFrame | None = None, stri
     with BronzeFolder.scan(lake) as bronze:
         if not strict:
             bronze.set_aside_offenders()
-        outcome = refresh(lake, run, bronze.required_rows if strict else bronze.rows)
+        outcome = refresh(lake, run, bronze.required_rows if strict else bronze.rows, star_schema)
     if outcome.error:
         raise outcome.error
     return outcome
