@@ -38,7 +38,8 @@ def outsized_transactions(facts: DataFrame, days: int = 90, factor: int = 10, sh
     The history is summed over daily totals, so the calendar bounds the window of even the busiest account.
     """
     account_day = ["account_id", "currency", "transaction_date"]
-    rows = valued(completed(facts)).where(F.isnotnull("currency")).select("transaction_id", *account_day, "amount")
+    priced = valued(completed(facts)).where(F.isnotnull("currency"))
+    rows = materialize(priced.select("transaction_id", *account_day, "amount"))
     daily = rows.groupBy(*account_day).agg(
         F.count("*").alias("facts"), money_sum("amount").alias("total"), F.max("amount").alias("largest")
     )

@@ -9,6 +9,7 @@ from assaylake.functions.dates import month_of
 from assaylake.functions.money import money, money_sum, ratio
 from assaylake.operators.gold import completed, valued
 from assaylake.operators.joins import lookup
+from assaylake.session import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
@@ -61,7 +62,8 @@ def top_customers(facts: DataFrame, customers: DataFrame, places: int = 10) -> D
         .groupBy("customer_id", "currency", F.year("transaction_date").alias("year"))
         .agg(money_sum("amount").alias("amount"))
     )
-    known = lookup(yearly, customers.select("customer_id", "customer_name", "state"), ["customer_id"], "inner")
+    names = customers.select("customer_id", "customer_name", "state")
+    known = materialize(lookup(yearly, names, ["customer_id"], "inner"))
     group = ["state", "currency", "year"]
     # Spark applies the limit on the rank in each task before the shuffle; the total needs its own aggregate.
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("amount"), "customer_id"))

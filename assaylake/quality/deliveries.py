@@ -95,7 +95,8 @@ def monthly_delays(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per feed and landing month, within how many whole hours of their last change the rows landed.
 
     The percentiles are exact. They are read off a count of rows per hour of delay, so the calendar bounds the
-    window. Rows without a readable ``updated_at``, or changed after they landed, are left out.
+    window. Rows without a readable ``updated_at``, or changed after they landed, have no delay. They are not in
+    ``row_count`` but in ``unstamped_rows``.
     """
     delay = F.unix_micros("landed_at") - F.unix_micros(parse_timestamp(F.col("updated_at")))
     rows = stack(
@@ -103,16 +104,17 @@ def monthly_delays(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
         for entity, raw in bronze.items()
     )
     hours = F.when(F.col("delay") >= 0, F.ceil(F.col("delay") / 3_600_000_000)).alias("hours")
-    counts = rows.groupBy("entity", "month", hours).count().where(F.isnotnull("hours"))
-    same_month = Window.partitionBy("entity", "month")
-    ranked = counts.withColumns(
-        {"so_far": F.sum("count").over(same_month.orderBy("hours")), "row_count": F.sum("count").over(same_month)}
-    )
+    counts = rows.groupBy("entity", "month", hours).count()
+    timed, same_month = F.sum(F.nvl2("hours", "count", F.lit(0))), Window.partitionBy("entity", "month")
+    so_far = timed.over(same_month.orderBy("hours"))
+    ranked = counts.withColumns({"so_far": so_far, "row_count": timed.over(same_month)})
     percentiles = (
         F.min(F.when(F.col("so_far") * 100 >= F.col("row_count") * percent, F.col("hours"))).alias(f"p{percent}_hours")
         for percent in DELAY_PERCENTILES
     )
-    return ranked.groupBy("entity", "month", "row_count").agg(*percentiles, F.max("hours").alias("max_hours"))
+    return ranked.groupBy("entity", "month", "row_count").agg(
+        *percentiles, F.max("hours").alias("max_hours"), (F.sum("count") - timed).alias("unstamped_rows")
+    )
 
 
 def repeated_files(verdicts: DataFrame) -> DataFrame:
