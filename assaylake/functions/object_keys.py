@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LANDING = "landing"
-_LONGEST_NAME_BYTES = 255
 
 
 def in_landing(key: Column) -> Column:
@@ -28,14 +27,14 @@ def decode_key(encoded: Column) -> Column:
     return F.url_decode(F.regexp_replace(encoded, r"%(?![0-9A-Fa-f]{2})", "%25"))
 
 
-def storable_key(key: Column) -> Column:
-    """The key with a digest in place of any segment that a file system would refuse or climb out by.
+def storable_key(key: Column, longest_name_bytes: int) -> Column:
+    """The key with a digest in place of any segment that the storage would refuse or climb out by.
 
     Senders choose the keys, so ``..`` must not be able to steer a copy into another folder.
     """
 
     def storable(segment: Column) -> Column:
-        unsafe = segment.rlike(r"\A\.{0,2}\z|\x00") | (F.octet_length(segment) > _LONGEST_NAME_BYTES)
+        unsafe = segment.rlike(r"\A\.{0,2}\z|\x00") | (F.octet_length(segment) > longest_name_bytes)
         extension = F.regexp_extract(segment, r"\.\w{1,8}\z", 0)
         return F.when(unsafe, F.concat(F.sha2(segment, 256), extension)).otherwise(segment)
 

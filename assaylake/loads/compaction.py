@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
 from assaylake.functions.dates import month_of
-from assaylake.operators.bronze_csv import count_rows, csv_rows
+from assaylake.operators.bronze_csv import bound_rows
 from assaylake.operators.joins import stack
-from assaylake.session import cached, in_parallel, materialize
+from assaylake.session import in_parallel, materialize
 from assaylake.sources.batches import BatchLog
 from assaylake.sources.lake import Lake
 
@@ -48,23 +48,21 @@ def read_compacted(lake: Lake, entity: Entity) -> DataFrame:
 
 
 def compact(
-    lake: Lake, files: DataFrame, entities: Sequence[Entity] = ENTITIES, bytes_per_file: int = CSV_BYTES_PER_FILE
+    lake: Lake, lines: DataFrame, entities: Sequence[Entity] = ENTITIES, bytes_per_file: int = CSV_BYTES_PER_FILE
 ) -> DataFrame:
     """Rewrite the files' rows by entity and landing month, and return one report row for each of those.
 
-    ``files`` has ``entity``, ``file_name``, ``file_size``, ``landed_at`` and ``content``, in one row per file
-    or per block of a file. A month gets at most one output file per started ``bytes_per_file`` of input.
+    ``lines`` has the files' lines as ``BronzeFolder.lines`` gives them. They are counted in one reading and shuffled,
+    once, in another. A month gets at most one output file per started ``bytes_per_file`` of input.
     """
     reports = _reports(lake)
     compaction = len(reports.batches())
-    dated = files.select("entity", month_of("landed_at").alias("month"), "file_name", "file_size", "content")
-    with cached(dated) as sources:
-        inputs = materialize(_input_totals(sources))
-        planned = inputs.select("entity", "month", F.ceil(F.col("input_bytes") / bytes_per_file).alias("parts"))
-        # The plan holds one short row per entity and calendar month.
-        assigned = sources.join(F.broadcast(planned), ["entity", "month"])
-        rewrites = [partial(_rewrite, lake, compaction, assigned, entity) for entity in entities]
-        outputs = in_parallel(lake.spark, rewrites)
+    sources = lines.withColumn("month", month_of("landed_at"))
+    inputs = materialize(_input_totals(sources))
+    planned = inputs.select("entity", "month", F.ceil(F.col("input_bytes") / bytes_per_file).alias("parts"))
+    # The plan holds one short row per entity and calendar month.
+    assigned = sources.join(F.broadcast(planned), ["entity", "month"])
+    outputs = in_parallel(lake.spark, (partial(_rewrite, lake, compaction, assigned, entity) for entity in entities))
     report = materialize(inputs.join(stack(outputs), ["entity", "month"], "left").fillna(0))
     short = report.where("row_count != source_rows").first()
     if short:
@@ -73,7 +71,7 @@ def compact(
 
 
 def _input_totals(sources: DataFrame) -> DataFrame:
-    rows = F.sum(count_rows(F.col("content"))).alias("rows")
+    rows = F.count_if("is_data").alias("rows")
     per_file = sources.groupBy("entity", "month", "file_name", "file_size").agg(rows)
     return per_file.groupBy("entity", "month").agg(
         F.count("*").alias("input_files"), F.sum("file_size").alias("input_bytes"), F.sum("rows").alias("source_rows")
@@ -82,8 +80,8 @@ def _input_totals(sources: DataFrame) -> DataFrame:
 
 def _rewrite(lake: Lake, compaction: int, assigned: DataFrame, entity: Entity) -> DataFrame:
     """Write one entity, and return per month the rows and files that are read back."""
-    files = assigned.where(F.col("entity") == entity.name)
-    rows = csv_rows(files, entity.columns, keep=["file_name", "month", "parts"])
+    lines = assigned.where(F.col("entity") == entity.name)
+    rows = bound_rows(lines, entity.columns, keep=["file_name", "month", "parts"])
     part = F.pmod(F.xxhash64("file_name", *entity.columns), F.col("parts"))
     stored = lake.replace(_dataset(compaction, entity), rows.repartition("month", part).drop("parts"), ["month"])
     per_file = stored.groupBy("month", F.col("_metadata.file_path")).count()

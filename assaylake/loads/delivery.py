@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from assaylake.entities import Entity
 from assaylake.functions.object_keys import entity_of
-from assaylake.operators.admission import check_headers
+from assaylake.operators.admission import UPLOAD_KEY, check_headers, landed
 from assaylake.operators.bronze_csv import csv_rows
 from assaylake.operators.validation import sound_rows, typed_rows, unsound_rows
 from assaylake.operators.versions import latest_versions
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.quarantine import quarantine
 from assaylake.plans.silver import read_silver, silver_dataset, write_silver
-from assaylake.session import cached
+from assaylake.session import cached, materialize
+from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
 
 
@@ -37,9 +38,20 @@ def merged_rows(published: DataFrame, delivered: DataFrame, entity: Entity) -> D
     return both.select(winner.alias("row"), action.alias("action")).select("row.*", "action")
 
 
+def _usable_files(lake: Lake, uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    is_usable = F.expr("valid AND kept AND passes")
+    if "content" in uploads.columns:
+        # The others are few, so Spark can usually broadcast them and leave the bytes where they are.
+        return landed(uploads).join(materialize(verdicts.where(~is_usable).select(UPLOAD_KEY)), UPLOAD_KEY, "left_anti")
+    copies = verdicts.where(is_usable).select(F.col("stored_key").alias("object_key"), "file_size", "landed_at")
+    return objects.read_csv_blocks(lake, copies, lake.spark.sparkContext.defaultParallelism)
+
+
 def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) -> DataFrame:
     """Admit the entity's uploads, merge their sound rows into stored silver and return the merged rows.
 
+    The uploads carry their bytes, or are a listing of the landing folder.
+
     Silver is both input and output, so the merged rows are first stored under ``state``. If a merge is stopped
     while it replaces silver, the next one restores silver from there.
     """
@@ -48,7 +60,7 @@ def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) ->
         write_silver(lake, entity, lake.read(last_merge))
     own_uploads = uploads.where(entity_of(F.col("object_key")) == entity.name)
     verdicts = check_headers(landing_to_bronze(lake, run, own_uploads, [entity]), [entity])
-    files = own_uploads.join(verdicts.where("valid AND kept AND passes"), ["upload_id", "object_key"], "left_semi")
+    files = _usable_files(lake, own_uploads, verdicts)
     with cached(typed_rows(csv_rows(files, entity.columns, keep=["landed_at"]), entity)) as typed:
         quarantine(lake, run, entity, unsound_rows(typed, entity))
         merged = lake.replace(last_merge, merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity))

@@ -16,6 +16,7 @@ from assaylake.entities import ENTITIES, Entity
 from assaylake.functions import csv_text
 from assaylake.functions.object_keys import entity_of, file_name_of, in_landing
 from assaylake.operators.joins import lookup, with_costly_columns
+from assaylake.session import materialize
 
 # What senders are told, in the order in which the checks run.
 WRONG_EXTENSION = "Invalid file extension. Only CSV files are supported."
@@ -31,6 +32,8 @@ NO_RECORDS = "CSV contains header but no data records."
 # The folder under rejected/ for files whose key names no entity.
 NO_ENTITY_FOLDER = "None"
 
+UPLOAD_KEY = ["upload_id", "object_key"]
+
 
 def declared_columns(entities: Sequence[Entity] = ENTITIES) -> Column:
     """The schema columns of each row's ``entity``; null for an entity that is not declared."""
@@ -53,6 +56,11 @@ def has_csv_extension() -> Column:
     return F.lower("file_name").endswith(".csv")
 
 
+def names_entity(entities: Sequence[Entity]) -> Column:
+    """Whether a key has the form and the entity that make its file worth reading."""
+    return F.coalesce(entity_of(F.col("object_key")).isin([entity.name for entity in entities]), F.lit(False))
+
+
 def _unreadable_because(declared: Column) -> Column:
     """The first error that makes it pointless to look at the header, or null."""
     return (
@@ -93,9 +101,9 @@ def judge_uploads(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     The new columns are ``entity``, ``file_name``, ``errors``, ``valid`` and ``destination``, and for readable
     files ``file_size``, ``header`` and ``record_count``.
     """
-    text = F.col("text")
+    text, decoded = F.col("text"), F.when(names_entity(entities), csv_text.decode_utf8(F.col("content")))
     files = with_costly_columns(
-        with_costly_columns(landed(uploads), text=csv_text.decode_utf8(F.col("content"))),
+        with_costly_columns(landed(uploads), text=decoded),
         file_size=F.length("content").cast("bigint"),
         is_utf8=text.isNotNull(),
         is_blank=csv_text.is_white_space(text),
@@ -108,28 +116,29 @@ def judge_uploads(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 def judge_blocks(blocks: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The same verdicts for files of any size, given as blocks of whole lines with ``file_size`` and ``offset``.
 
-    Each block is examined where it is read, and only its figures are shuffled. The header must lie in the first.
+    Each block is examined where it is read, and only its figures are shuffled. The header is taken from the
+    ``first_record`` that accompanies the first block.
     """
     is_first, text = F.col("offset") == 0, F.col("text")
     lines = F.when(is_first, F.col("content")).otherwise(F.concat(F.lit(b"\n"), "content"))
     tallies = F.sort_array(F.collect_list(F.struct("offset", csv_text.tally_block(text).alias("tally"))))["tally"]
-    decoded = with_costly_columns(blocks, text=csv_text.decode_utf8(lines))
+    record = csv_text.decode_utf8(F.col("first_record"))
+    decoded = with_costly_columns(blocks, text=csv_text.decode_utf8(lines), record=record)
     files = decoded.groupBy("upload_id", "object_key", "landed_at", "file_size").agg(
         F.every(text.isNotNull()).alias("is_utf8"),
         F.every(csv_text.is_white_space(text)).alias("is_blank"),
-        F.max(F.when(is_first, csv_text.header_names(text))).alias("header"),
+        F.max(F.when(is_first, csv_text.header_names(F.col("record")))).alias("header"),
         csv_text.total_records(tallies).alias("record_count"),
     )
     return _with_verdicts(landed(files), entities)
 
 
-def mark_kept(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``kept``: whether the upload is the newest for its destination, ``earlier`` verdicts included."""
-    own = verdicts.select("destination", "landed_at", "upload_id")
+def mark_kept(verdicts: DataFrame, earlier: DataFrame, order: Column) -> DataFrame:
+    """Add ``kept``: whether the upload is the last in ``order`` for its destination, ``earlier`` verdicts included."""
+    own = verdicts.select("destination", "landed_at", *UPLOAD_KEY)
     rivals = own.union(earlier.select(own.columns))
-    newest = rivals.groupBy("destination").agg(F.max(upload_order()).alias("newest"))
-    ranked = lookup(verdicts, newest, ["destination"])
-    return ranked.withColumn("kept", upload_order() == F.col("newest")).drop("newest")
+    newest = rivals.groupBy("destination").agg(F.max(order).alias("newest"))
+    return lookup(verdicts, newest, ["destination"]).withColumn("kept", order == F.col("newest")).drop("newest")
 
 
 def newest_uploads(uploads: DataFrame, per: str) -> DataFrame:
@@ -138,10 +147,18 @@ def newest_uploads(uploads: DataFrame, per: str) -> DataFrame:
     return uploads.withColumn("age", age).where("age = 1").drop("age")
 
 
+def bronze_verdicts(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The verdicts, without content, of the files that admission leaves in bronze: valid, and not replaced since."""
+    valid = judge_uploads(uploads.where(names_entity(entities)), entities).where("valid")
+    return newest_uploads(valid.drop("content"), per="destination")
+
+
 def bronze_files(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The files that admission leaves in bronze for these entities: valid, and not replaced by a newer one."""
-    wanted = uploads.where(entity_of(F.col("object_key")).isin([entity.name for entity in entities]))
-    return newest_uploads(judge_uploads(wanted, entities).where("valid"), per="destination")
+    """The same files with their content, which is not shuffled while Spark can broadcast the replaced ones' ids."""
+    valid = judge_uploads(uploads.where(names_entity(entities)), entities).where("valid")
+    narrow = materialize(valid.select("destination", "landed_at", *UPLOAD_KEY))
+    replaced = materialize(mark_kept(narrow, narrow.limit(0), upload_order()).where("NOT kept").select(UPLOAD_KEY))
+    return valid.join(replaced, UPLOAD_KEY, "left_anti")
 
 
 def check_headers(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:

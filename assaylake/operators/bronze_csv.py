@@ -1,6 +1,6 @@
-"""Turning CSV files, held one per row in a ``content`` column, into rows.
+"""Turning the lines of CSV files into rows. Files may also be held one per row, in a ``content`` column.
 
-Every line break ends a row here, even inside quotes. That is what allows a large file to be read in blocks.
+Every line break ends a row here, even inside quotes. That is what allows many tasks to share a large file.
 """
 
 from __future__ import annotations
@@ -21,34 +21,41 @@ def with_header(files: DataFrame) -> DataFrame:
     return with_costly_columns(decoded, header=csv_text.split_fields(csv_text.first_line(F.col("text"))))
 
 
-def _data_lines(files: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-    """One row per non-blank ``line`` after the header, with its ``line_number``. ``keep`` is per file."""
+def is_data(is_first_line: Column) -> Column:
+    return ~is_first_line & ~is_blank("line")
+
+
+def file_lines(files: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+    """One row per ``line``, with its ``line_number`` and whether it ``is_data``. ``keep`` is computed per file."""
     per_file = with_header(files).select(*keep, "text")
     lines = per_file.select("*", F.posexplode(csv_text.split_lines(F.col("text"))).alias("index", "line"))
-    data = lines.where((F.col("index") > 0) & ~is_blank("line"))
-    return data.withColumn("line_number", F.col("index").cast("bigint") + 1).drop("text", "index")
+    numbered = lines.withColumn("line_number", F.col("index").cast("bigint") + 1)
+    return numbered.withColumn("is_data", is_data(F.col("index") == 0)).drop("text", "index")
 
 
-def count_rows(content: Column) -> Column:
-    """The number of rows that ``csv_rows`` finds in a file, counted without splitting it."""
-    return F.regexp_count(content.cast("string"), F.lit(r"[\r\n] *+[^\r\n]")).cast("bigint")
+def places_in_header(columns: Column) -> Column:
+    """Where each of the columns stands in the ``header``, from 0, as ``places``."""
+    return F.transform(columns, lambda name: (F.array_position("header", name) - 1).cast("int")).alias("places")
 
 
-def csv_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``columns`` as text, bound by each file's own header, after the file's ``keep`` columns.
+def bound_rows(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The data lines of files that have exactly these ``columns``, as text bound by ``places``, after ``keep``.
 
-    Short rows are filled with nulls and long rows are cut. An empty field, or one that the file lacks, is null.
+    Short rows are filled with nulls and long rows are cut. An empty field is null.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    lines = _data_lines(files, [*keep, places.alias("places")])
-    split = with_costly_columns(lines, fields=csv_text.split_fields(F.col("line")))
+    split = with_costly_columns(lines.where("is_data"), fields=csv_text.leading_fields(F.col("line"), len(columns)))
     values = [f"nullif(get(fields, places[{number}]), '') AS `{name}`" for number, name in enumerate(columns)]
     return split.selectExpr(*keep, *values)
 
 
+def csv_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``bound_rows`` of whole files, each bound by its own header."""
+    return bound_rows(file_lines(files, [*keep, places_in_header(F.lit(list(columns)))]), columns, keep)
+
+
 def ragged_lines(files: DataFrame) -> DataFrame:
     """The raw lines that have more or fewer fields than their file's header."""
-    lines = _data_lines(files, ["entity", "file_name", F.size("header").alias("expected_fields")])
+    lines = file_lines(files, ["entity", "file_name", F.size("header").alias("expected_fields")]).where("is_data")
     counted = lines.withColumn("found_fields", F.size(csv_text.split_fields(F.col("line"))))
     return counted.where("found_fields != expected_fields").select(
         "entity", "file_name", "line_number", "expected_fields", "found_fields", F.col("line").alias("raw_line")

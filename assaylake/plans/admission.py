@@ -9,8 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.admission import check_headers, judge_blocks, judge_uploads, mark_kept
-from assaylake.session import cached
+from assaylake.functions.dates import is_among, month_of
+from assaylake.functions.object_keys import storable_key
+from assaylake.operators.admission import (
+    UPLOAD_KEY,
+    check_headers,
+    judge_blocks,
+    judge_uploads,
+    landed,
+    mark_kept,
+    names_entity,
+    upload_order,
+)
+from assaylake.operators.joins import stack
+from assaylake.session import cached, materialize
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.landing import landed_files
@@ -18,8 +30,12 @@ from assaylake.sources.literal import literal_rows
 
 ADMISSION_LOG = "audit/admissions"
 RUN_LOG = "audit/admission_runs"
+_COUNTED_UPLOADS = "state/counted_uploads"
 
-_LOGGED_UPLOAD_SCHEMA = "upload_id bigint, object_key string, landed_at timestamp, destination string, run_id string"
+_LOGGED_UPLOAD_SCHEMA = (
+    "upload_id bigint, object_key string, landed_at timestamp, entity string, valid boolean, destination string, "
+    "stored_key string, run_id string"
+)
 # Put beside a run's verdicts once all its files are copied.
 _ROUTED = "_ROUTED"
 
@@ -33,7 +49,8 @@ def landing_to_bronze(
 
     Uploads either carry their bytes as ``content``, or are a listing of files in the landing folder, which stay
     where they are. The verdicts, with the reasons for each rejection, are appended to ``audit/admissions``.
-    That log also keeps an upload from replacing a newer one that an earlier run admitted.
+    That log also keeps an upload from replacing a newer one that an earlier run admitted. Its ``stored_key`` is the
+    ``destination`` as it is really written, which differs only where the storage would refuse the name.
     """
     uploads = landed_files(lake) if uploads is None else uploads
     admit = _admit_contents if "content" in uploads.columns else _admit_listed
@@ -46,19 +63,23 @@ def new_files(lake: Lake, run: Run) -> DataFrame:
     """The listing of the landing folder without the uploads that another run has judged and copied."""
     routed = {marker.split("/")[-2] for marker in lake.glob(f"{ADMISSION_LOG}/*/{_ROUTED}")}
     stopped = [folder.removeprefix("run_id=") for folder in lake.folders(ADMISSION_LOG) if folder not in routed]
-    finished = _logged_uploads(lake).where(~F.col("run_id").isin(run.id, *stopped))
-    return landed_files(lake).join(finished, ["upload_id", "object_key"], "left_anti")
+    finished = logged_uploads(lake).where(~F.col("run_id").isin(run.id, *stopped))
+    return landed_files(lake).join(finished, UPLOAD_KEY, "left_anti")
 
 
 def landing_times(lake: Lake) -> DataFrame:
     """The ``object_key`` of each copy that admission has made, and when its upload had ``landed_at``."""
-    copies = _logged_uploads(lake).groupBy(F.col("destination").alias("object_key"))
+    copies = logged_uploads(lake).groupBy(F.coalesce("stored_key", "destination").alias("object_key"))
     return copies.agg(F.max("landed_at").alias("landed_at"))
 
 
 def _admit_contents(lake: Lake, run: Run, uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    verdicts = _record_verdicts(lake, run, judge_uploads(uploads, entities).drop("content"))
-    objects.write_files(lake, uploads.join(_routes(verdicts), ["upload_id", "object_key"]))
+    verdicts = _record_verdicts(lake, run, judge_uploads(uploads, entities).drop("content"), upload_order())
+    # Most uploads go to bronze. Only the others are joined to the bytes, so that Spark can usually broadcast them.
+    others = materialize(verdicts.where("NOT (valid AND kept)").select(*UPLOAD_KEY, "destination", "kept"))
+    routed = landed(uploads).join(others, UPLOAD_KEY, "left").fillna({"kept": True})
+    destination = F.coalesce("destination", F.concat_ws("/", F.lit("bronze"), "entity", "file_name"))
+    objects.write_files(lake, _to_copy(routed.withColumn("destination", destination)))
     return verdicts
 
 
@@ -66,34 +87,41 @@ def _admit_listed(lake: Lake, run: Run, files: DataFrame, entities: Sequence[Ent
     with Lake.temporary(lake.spark) as workspace:
         # The listing is stored, so that a retried task finds the same files as its first attempt.
         listed = workspace.replace("listing", files)
-        count, total_bytes = listed.agg(F.count("*"), F.sum("file_size")).first()
-        blocks = objects.read_line_blocks(lake, listed, objects.reading_tasks(lake, count, total_bytes or 0))
-        verdicts = _record_verdicts(lake, run, judge_blocks(blocks, entities))
-    objects.copy_files(lake, _routes(verdicts))
+        readable = listed.where(names_entity(entities))
+        count, total_bytes = readable.agg(F.count("*"), F.sum("file_size")).first()
+        blocks = objects.read_line_blocks(lake, readable, objects.reading_tasks(lake, count, total_bytes or 0))
+        unopened = listed.where(~names_entity(entities)).withColumn("offset", F.lit(0))
+        # The ids of listed files are hashes, so their keys break a tie in time.
+        order = F.struct("landed_at", "object_key")
+        verdicts = _record_verdicts(lake, run, judge_blocks(stack([blocks, unopened]), entities), order)
+    objects.copy_files(lake, _to_copy(verdicts))
     return verdicts
 
 
-def _record_verdicts(lake: Lake, run: Run, verdicts: DataFrame) -> DataFrame:
-    valid, earlier = F.col("valid"), _logged_uploads(lake).where(F.col("run_id") != run.id)
+def _record_verdicts(lake: Lake, run: Run, verdicts: DataFrame, order: Column) -> DataFrame:
+    valid, earlier = F.col("valid"), logged_uploads(lake).where(F.col("run_id") != run.id)
+    stored_key = storable_key(F.col("destination"), lake.longest_name_bytes)
     with cached(verdicts):
         accepted, rejected = verdicts.agg(F.count_if(valid), F.count_if(~valid)).first()
-        logged = lake.append_for_run(ADMISSION_LOG, mark_kept(verdicts, earlier), run)
+        entries = mark_kept(verdicts, earlier, order).withColumn("stored_key", stored_key)
+        logged = lake.append_for_run(ADMISSION_LOG, entries, run)
     log.info("%s %s: %d files accepted, %d rejected; see %s", run.job_name, run.id, accepted, rejected, ADMISSION_LOG)
     return logged
 
 
-def _routes(verdicts: DataFrame) -> DataFrame:
+def _to_copy(verdicts: DataFrame) -> DataFrame:
     """The uploads to copy. A key that ends in a slash names a folder, so there is nothing to copy for it."""
-    return verdicts.where("kept AND file_name != ''").select("upload_id", "object_key", "destination")
+    return verdicts.where("kept AND file_name != ''")
 
 
-def _logged_uploads(lake: Lake) -> DataFrame:
+def logged_uploads(lake: Lake) -> DataFrame:
+    """The main columns of the verdicts of all runs."""
     if not lake.exists(ADMISSION_LOG):
         return literal_rows(lake.spark, [], _LOGGED_UPLOAD_SCHEMA)
     return lake.read(ADMISSION_LOG, _LOGGED_UPLOAD_SCHEMA)
 
 
-def daily_runs(verdicts: DataFrame) -> DataFrame:
+def daily_runs(checked: DataFrame) -> DataFrame:
     """Sum up each landing day as one run, which fails if it admits a file that would stop the silver job."""
     valid = F.col("valid")
 
@@ -101,8 +129,7 @@ def daily_runs(verdicts: DataFrame) -> DataFrame:
         return F.sum(F.when(valid, F.col(column)).otherwise(0))
 
     return (
-        check_headers(verdicts)
-        .groupBy(F.to_date("landed_at").alias("run_date"))
+        checked.groupBy("month", F.to_date("landed_at").alias("run_date"))
         .agg(
             F.date_format(F.max("landed_at"), "'RUN-'yyyyMMdd-HHmmss-SSSSSS").alias("run_id"),
             F.when(F.bool_or(valid & ~F.col("passes")), "FAILED").otherwise("SUCCEEDED").alias("status"),
@@ -115,7 +142,15 @@ def daily_runs(verdicts: DataFrame) -> DataFrame:
 
 
 def record_daily_runs(lake: Lake, verdicts: DataFrame) -> DataFrame:
-    """Add the daily runs that ``audit/admission_runs`` does not hold yet, and return that whole log."""
-    runs = daily_runs(verdicts)
-    lake.append_new(RUN_LOG, runs, key=["run_id"])
-    return lake.read(RUN_LOG, runs.schema)
+    """Count the uploads into ``audit/admission_runs``, which has one row per day, and return that whole log.
+
+    Each upload counts once however often it is recorded, so a day may be recorded again or in parts.
+    """
+    figures = check_headers(verdicts).select(*UPLOAD_KEY, "landed_at", "valid", "passes", "file_size", "record_count")
+    arrived = materialize(figures.withColumn("month", month_of("landed_at")))
+    lake.append_new(_COUNTED_UPLOADS, arrived, UPLOAD_KEY)
+    # The calendar bounds this list.
+    months = arrived.agg(F.collect_set(F.col("month").cast("string"))).first()[0]
+    runs = daily_runs(lake.read(_COUNTED_UPLOADS, arrived.schema).where(is_among("month", months)))
+    lake.replace_months(RUN_LOG, runs)
+    return (lake.read(RUN_LOG, runs.schema) if lake.exists(RUN_LOG) else runs).drop("month")

@@ -11,18 +11,22 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.admission import check_headers, has_csv_extension
-from assaylake.operators.bronze_csv import csv_rows, with_header
+from assaylake.functions.csv_text import split_fields
+from assaylake.operators.admission import check_headers, declared_columns
+from assaylake.operators.bronze_csv import bound_rows, is_data, places_in_header
+from assaylake.operators.joins import lookup
 from assaylake.operators.validation import LINEAGE_COLUMNS, check_columns
 from assaylake.plans.admission import landing_times
 from assaylake.session import in_parallel
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
+from assaylake.sources.lines import key_of_path, read_lines
 from assaylake.sources.literal import literal_rows
 from assaylake.sources.tables import bronze_table
 
 BRONZE = "bronze"
 SET_ASIDE = "quarantine/schema/files"
+RECALLS = "audit/recalls"
 
 
 class NoBronzeFiles(FileNotFoundError):
@@ -31,10 +35,9 @@ class NoBronzeFiles(FileNotFoundError):
 
 @dataclass
 class EntityFiles:
-    """One entity's files: how many fit the schema, their bytes, and one that neither fits nor is set aside."""
+    """One entity's files: how many fit the schema, and one that neither fits nor is set aside."""
 
     count: int = 0
-    total_bytes: int = 0
     offender: Row | None = None
 
 
@@ -45,14 +48,16 @@ class BronzeFolder:
         self.lake = lake
         self.entities = entities
         self._workspace = workspace
-        headers = with_header(objects.read_first_lines(lake, _listing(lake, entities)))
-        self._files = workspace.replace("files", check_headers(headers, entities).drop("content", "text"))
+        folders = [f"{layer}/{entity.name}" for layer in (BRONZE, SET_ASIDE) for entity in entities]
+        self._lines = workspace.replace("lines", read_lines(lake, folders))
+        files = _not_recalled(lake, _bronze_files(lake, self._lines))
+        self._files = workspace.replace("files", check_headers(files, entities))
         self.by_entity = {entity.name: EntityFiles() for entity in entities} | _totals(self._files)
 
     @classmethod
     @contextmanager
     def scan(cls, lake: Lake, entities: Sequence[Entity] = ENTITIES) -> Iterator[BronzeFolder]:
-        """List the files and check the first line of each. Their rows can be read until the block is left."""
+        """Read each file once and check its first line. Their rows can be read until the block is left."""
         with Lake.temporary(lake.spark) as workspace:
             yield cls(lake, workspace, entities)
 
@@ -68,22 +73,22 @@ class BronzeFolder:
         for files in self.by_entity.values():
             files.offender = None
 
-    def blocks(self, entities: Sequence[Entity] | None = None) -> DataFrame:
-        """The files that fit their schema, as blocks of lines with their ``entity`` and ``file_name``.
+    def lines(self, extra_columns: bool = False) -> DataFrame:
+        """Every ``line`` of the files that fit their schema, or would but for ``extra_columns``.
 
-        ``landed_at`` comes from the admission log, so that admitting an upload again does not make it look new.
-        For a file that got into bronze another way, it is the time at which it did.
+        Each has whether it ``is_data``, and its file's ``entity``, ``file_name``, ``file_size``, ``landed_at``,
+        ``header`` and the ``places`` of the declared columns in that.
         """
-        files = self._files.join(landing_times(self.lake), "object_key", "left")
-        landed_at = F.coalesce("landed_at", "modified_at").alias("landed_at")
-        return self._read_blocks(files, entities or self.entities, keep=["entity", "file_name", landed_at])
+        has_all = F.size(F.array_except(declared_columns(self.entities), "header")) == 0
+        fits = has_all & (F.array_distinct("header") == F.col("header")) if extra_columns else F.col("passes")
+        files = _with_landing_time(self.lake, self._files.where(fits))
+        return self._lines_of(files, "entity", "file_name", "file_size", "landed_at", "header")
 
-    def _read_blocks(self, listed: DataFrame, entities: Sequence[Entity], keep: Sequence[Column | str]) -> DataFrame:
-        chosen = {entity.name: self.by_entity[entity.name] for entity in entities}
-        fitting = listed.where(F.col("passes") & F.col("entity").isin(*chosen)).select("object_key", "file_size", *keep)
-        count = sum(files.count for files in chosen.values())
-        total_bytes = sum(files.total_bytes for files in chosen.values())
-        return objects.read_csv_blocks(self.lake, fitting, objects.reading_tasks(self.lake, count, total_bytes))
+    def _lines_of(self, files: DataFrame, *keep: Column | str) -> DataFrame:
+        layouts = files.select("path", "first_number", places_in_header(declared_columns(self.entities)), *keep)
+        lines = lookup(self._lines.select("path", "block", "number", "line"), layouts, ["path"], "inner")
+        is_first_line = (F.col("block") == 0) & (F.col("number") == F.col("first_number"))
+        return lines.withColumn("is_data", is_data(is_first_line)).drop("path", "block", "number", "first_number")
 
     def rows(self, entity: Entity) -> DataFrame:
         """The entity's rows as text; none if it has no files.
@@ -103,29 +108,46 @@ class BronzeFolder:
 
     @cached_property
     def _parsed(self) -> dict[Entity, DataFrame]:
-        """Validation reads its input twice, so the files of all entities are fetched and split once, up front."""
+        """Validation reads its input twice, so the lines of all entities are split once, up front."""
         tables = in_parallel(self.lake.spark, (partial(self._parse, entity) for entity in self.entities))
         return dict(zip(self.entities, tables))
 
     def _parse(self, entity: Entity) -> DataFrame:
         if not self.by_entity[entity.name].count:
             return literal_rows(self.lake.spark, [], entity.text_schema)
-        blocks = self._read_blocks(self._files, [entity], keep=[])
-        return self._workspace.replace(f"rows/{entity.name}", csv_rows(blocks, entity.columns))
+        lines = self._lines_of(self._files.where(F.col("passes") & (F.col("entity") == entity.name)))
+        return self._workspace.replace(f"rows/{entity.name}", bound_rows(lines, entity.columns))
 
 
 def write_bronze_tables(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> None:
     """Replace the input table of each entity, at the lake's root, with the text rows of its fitting files."""
 
     def write(bronze: BronzeFolder, entity: Entity) -> None:
-        blocks = bronze.blocks([entity]).withColumnRenamed("file_name", "source_file")
-        rows = csv_rows(blocks, entity.columns, keep=LINEAGE_COLUMNS).select(*entity.columns, *LINEAGE_COLUMNS)
+        lines = bronze.lines().where(F.col("entity") == entity.name).withColumnRenamed("file_name", "source_file")
+        rows = bound_rows(lines, entity.columns, keep=LINEAGE_COLUMNS).select(*entity.columns, *LINEAGE_COLUMNS)
         lake.replace(f"{bronze_table(entity)}.parquet", rows)
 
     with BronzeFolder.scan(lake, entities) as folder:
         in_parallel(lake.spark, (partial(write, folder, entity) for entity in entities))
 
 
+def _with_landing_time(lake: Lake, files: DataFrame) -> DataFrame:
+    """Add ``landed_at`` from the admission log, so that admitting an upload again does not make it look new.
+
+    For a file that got into bronze another way, it is the time at which it did.
+    """
+    logged = files.join(landing_times(lake), "object_key", "left")
+    return logged.withColumn("landed_at", F.coalesce("landed_at", "modified_at"))
+
+
+def _not_recalled(lake: Lake, files: DataFrame) -> DataFrame:
+    if not lake.exists(RECALLS):
+        return files
+    dated = _with_landing_time(lake, files).withColumn("landing_date", F.to_date("landed_at"))
+    recalls = lake.read(RECALLS, "entity string, landing_date date")
+    return dated.join(recalls, recalls.columns, "left_anti").select(files.columns)
+
+
 def _offends() -> Column:
     return ~F.col("passes") & ~F.col("set_aside")
 
@@ -133,22 +155,22 @@ def _offends() -> Column:
 def _totals(files: DataFrame) -> dict[str, EntityFiles]:
     totals = files.groupBy("entity").agg(
         F.count_if("passes"),
-        F.sum(F.when(F.col("passes"), F.col("file_size")).otherwise(0)),
         F.min(F.when(_offends(), F.struct("object_key", "header"))),
     )
     return {name: EntityFiles(*figures) for name, *figures in totals.collect()}
 
 
-def _listing(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
-    """The non-empty CSV files in bronze, each with whether it was ``set_aside`` since it was last written."""
-    folders = [f"{layer}/{entity.name}" for layer in (BRONZE, SET_ASIDE) for entity in entities]
+def _bronze_files(lake: Lake, lines: DataFrame) -> DataFrame:
+    """One row per file in bronze, with its ``header`` and whether it was ``set_aside`` since it was last written."""
+    first = F.min(F.struct("number", "line")).alias("first")
+    files = lines.where("block = 0").groupBy("path", "file_size", "modified_at").agg(first).where("file_size > 0")
     layout = f"(?s)^({BRONZE}|{SET_ASIDE})/([^/]+)/(.+)"
     parts = enumerate(("layer", "entity", "file_name"), start=1)
-    both = objects.list_files(lake, folders).withColumns(
+    both = files.withColumn("object_key", key_of_path(lake, "path")).withColumns(
         {name: F.regexp_extract("object_key", layout, group) for group, name in parts}
+        | {"first_number": F.col("first.number"), "header": split_fields(F.col("first.line"))}
     )
-    spread = both.repartition(lake.spark.sparkContext.defaultParallelism, "entity", "file_name")
     copied_at = F.when(F.col("layer") == SET_ASIDE, F.col("modified_at"))
     set_aside = F.max(copied_at).over(Window.partitionBy("entity", "file_name")) >= F.col("modified_at")
-    marked = spread.withColumn("set_aside", F.coalesce(set_aside, F.lit(False)))
-    return marked.where((F.col("layer") == BRONZE) & has_csv_extension() & (F.col("file_size") > 0)).drop("layer")
+    marked = both.withColumn("set_aside", F.coalesce(set_aside, F.lit(False)))
+    return marked.where(F.col("layer") == BRONZE).drop("layer", "first")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, PORTFOLIO, PRODUCT, TRANSACTION, Entity
 from assaylake.operators import notifications
-from assaylake.operators.admission import bronze_files, check_headers, judge_uploads
+from assaylake.operators.admission import bronze_files, bronze_verdicts, check_headers, judge_uploads
 from assaylake.operators.bronze_csv import csv_rows
 from assaylake.operators.joins import stack
 from assaylake.operators.validation import REASON
@@ -45,7 +45,7 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bronze file, whether its header would stop the silver job and whether its order has drifted."""
-    checked = check_headers(bronze_files(InputTables(spark, data_dir).uploads()))
+    checked = check_headers(bronze_verdicts(InputTables(spark, data_dir).uploads()))
     return checked.select("entity", "file_name", "unexpected_columns", "passes", "reordered")
 
 

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from assaylake.session import configure, scratch_folder
 
+# Object stores allow keys of 1,024 bytes. The landing folder has a longer name than bronze, so an upload's name fits.
+_LONGEST_OBJECT_NAME_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class Run:
@@ -41,6 +44,8 @@ class Lake:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._hadoop_path(root)).toString().rstrip("/")
+        # File systems limit each name, and object stores only the whole key.
+        self.longest_name_bytes = 255 if self.root.startswith(("file:", "hdfs:")) else _LONGEST_OBJECT_NAME_BYTES
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -72,6 +77,12 @@ class Lake:
         matches = self._files.globStatus(self._hadoop_path(self.path(pattern))) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.root}/") for match in matches)
 
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The entries directly under a folder whose own names, hidden or not, match a Hadoop glob."""
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._hadoop_path(self.path(folder)), matching)
+        return [f"{folder}/{entry.getPath().getName()}" for entry in entries]
+
     def folders(self, parent: str) -> list[str]:
         """The names of the visible folders directly under ``parent``, sorted."""
         entries = self._files.listStatus(self._hadoop_path(self.path(parent))) if self.exists(parent) else []

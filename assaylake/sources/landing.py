@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.object_keys import LANDING
+from assaylake.functions.object_keys import LANDING, in_landing
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
 
@@ -24,11 +24,17 @@ def landed_files(lake: Lake) -> DataFrame:
     return _as_uploads(objects.list_files(lake, [LANDING]))
 
 
+def announced_files(lake: Lake, notices: DataFrame) -> DataFrame:
+    """What the folder now holds under each announced ``object_key``. Other keys give no row, and nothing is listed."""
+    keys = notices.where(in_landing(F.col("object_key"))).select("object_key").distinct()
+    return _as_uploads(objects.describe_files(lake, keys))
+
+
 def landing_stream(lake: Lake) -> DataFrame:
     """The files as a stream, each when it first appears. None of them is opened for this.
 
     Spark's file source passes over empty files, names that start with ``_`` or ``.``, and further uploads
-    under a name that it has seen. ``landed_files`` finds those too.
+    under a name that it has seen. ``landed_files`` and ``announced_files`` find those too.
     """
     reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.option("recursiveFileLookup", True).load(lake.path(LANDING))

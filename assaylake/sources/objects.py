@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import posixpath
+import re
 import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.csv_text import BYTE_ORDER_MARK
 from assaylake.functions.object_keys import storable_key
 from assaylake.sources.lake import Lake
 from assaylake.sources.literal import literal_rows
@@ -37,6 +41,7 @@ _LARGEST_TASK_BYTES = 128 * 2**20
 _SMALLEST_TASK_BYTES = 16 * 2**20
 _OPEN_COST_BYTES = 32 * 2**10
 _REQUESTS_PER_TASK = 16
+_PAGE_ENTRIES = 10_000
 # Object stores refuse to copy more than this in one request.
 _LARGEST_DIRECT_COPY = 5 * 10**9
 
@@ -50,13 +55,18 @@ _ENTRY_TYPES = pa.schema(
     }
 )
 
+# A line that ends within a quoted field.
+_OPEN_QUOTE = re.compile(rb'(?:(?:"[^"]*(?:""[^"]*)*"(?!")|(?!"))[^,]*,)*"[^"]*(?:""[^"]*)*')
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def list_files(lake: Lake, folders: Sequence[str]) -> DataFrame:
     """``object_key``, ``file_size`` and ``modified_at`` of every file under the folders, at any depth.
 
-    The folders are listed side by side, and then all their sub-folders are. A missing folder is empty.
+    The folders are listed side by side, and then all their sub-folders are. A missing folder is empty. A mounted
+    file system is listed page by page. Arrow hands over a remote folder only whole, so let notifications announce
+    the files of a very large one.
     """
     entries = literal_rows(lake.spark, [(folder, True, None, None) for folder in folders], _ENTRY_SCHEMA)
     children = entries.mapInArrow(partial(_expand_folders, lake.root, False), _ENTRY_SCHEMA)
@@ -65,6 +75,14 @@ def list_files(lake: Lake, folders: Sequence[str]) -> DataFrame:
     return everything.where(~F.col("is_folder")).drop("is_folder")
 
 
+def describe_files(lake: Lake, keys: DataFrame) -> DataFrame:
+    """What ``list_files`` would give for each ``object_key`` that names a file, without listing any folder."""
+    key = F.col("object_key")
+    possible = keys.select(key).where(key == storable_key(key, lake.longest_name_bytes))
+    spread = possible.repartition(lake.spark.sparkContext.defaultParallelism, key)
+    return spread.mapInArrow(partial(_describe_files, lake.root), _ENTRY_SCHEMA).drop("is_folder")
+
+
 def reading_tasks(lake: Lake, files: int, total_bytes: int) -> int:
     """How many tasks should share the reading, counting a fixed cost for opening each file."""
     work = total_bytes + files * _OPEN_COST_BYTES
@@ -72,23 +90,19 @@ def reading_tasks(lake: Lake, files: int, total_bytes: int) -> int:
     return max(math.ceil(work / min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)), 1)
 
 
-def read_first_lines(lake: Lake, files: DataFrame) -> DataFrame:
-    """Add each listed file's first line as ``content``, without fetching the rest."""
-    return _with_content(lake, files.withColumn("length", F.lit(0)), _read_first_line)
-
-
 def read_line_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut the listed files into blocks, so that many tasks share a large one.
 
     There is one row per block, even for an empty file. Its ``content`` holds the lines that begin within
-    ``block_bytes`` from its ``offset``.
+    ``block_bytes`` from its ``offset``. A file's first block also has its whole ``first_record``, however long.
     """
-    return _with_content(lake, _block_requests(files, tasks, block_bytes), _read_lines)
+    requests = _block_requests(files, tasks, block_bytes)
+    return _with_bytes(lake, requests, content=_read_lines, first_record=_read_first_record)
 
 
 def read_csv_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The same blocks, except that each starts with its file's header line and is thus a CSV of its own."""
-    return _with_content(lake, _block_requests(files, tasks, block_bytes), _read_lines_with_header).drop("offset")
+    return _with_bytes(lake, _block_requests(files, tasks, block_bytes), content=_read_lines_with_header).drop("offset")
 
 
 def write_files(lake: Lake, files: DataFrame) -> None:
@@ -102,7 +116,8 @@ def copy_files(lake: Lake, files: DataFrame) -> None:
 
 
 def _store(lake: Lake, files: DataFrame, source: str, put: Callable) -> None:
-    requests = files.select(storable_key(F.col("destination")).alias("destination"), F.col(source).alias("source"))
+    destination = storable_key(F.col("destination"), lake.longest_name_bytes).alias("destination")
+    requests = files.select(destination, F.col(source).alias("source"))
     stored = requests.mapInArrow(partial(_store_files, lake.root, put), "files bigint")
     stored.write.format("noop").mode("append").save()
 
@@ -113,9 +128,9 @@ def _block_requests(files: DataFrame, tasks: int, block_bytes: int) -> DataFrame
     return blocks.withColumn("length", F.least(F.col("file_size") - F.col("offset"), F.lit(block_bytes)))
 
 
-def _with_content(lake: Lake, requests: DataFrame, read: Callable) -> DataFrame:
-    schema = f"{requests.schema.toDDL()}, content binary"
-    return requests.mapInArrow(partial(_read_files, lake.root, read), schema).drop("length")
+def _with_bytes(lake: Lake, requests: DataFrame, **readers: Callable) -> DataFrame:
+    schema = ", ".join([requests.schema.toDDL(), *(f"{name} binary" for name in readers)])
+    return requests.mapInArrow(partial(_read_files, lake.root, readers), schema).drop("length")
 
 
 def _open_storage(root: str) -> tuple[fs.FileSystem, str]:
@@ -131,23 +146,56 @@ def _request_pool(storage: fs.FileSystem) -> ThreadPoolExecutor:
     return ThreadPoolExecutor(1 if storage.type_name == "local" else _REQUESTS_PER_TASK)
 
 
+def _entries(base: str, found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+    columns = [
+        [entry.path.removeprefix(f"{base}/") for entry in found],
+        [not entry.is_file for entry in found],
+        [entry.size for entry in found],
+        [entry.mtime for entry in found],
+    ]
+    return pa.record_batch(columns, schema=_ENTRY_TYPES)
+
+
+def _pages(storage: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """The entries directly under a folder."""
+    if storage.type_name != "local":
+        found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from (found[start : start + _PAGE_ENTRIES] for start in range(0, len(found), _PAGE_ENTRIES))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            while paths := [entry.path for entry in islice(entries, _PAGE_ENTRIES)]:
+                yield storage.get_file_info(paths)
+
+
 def _expand_folders(root: str, recursive: bool, batches: Batches) -> Batches:
     storage, base = _open_storage(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY_TYPES)
-        for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
-            found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}", True, recursive))
-            columns = [
-                [entry.path.removeprefix(f"{base}/") for entry in found],
-                [not entry.is_file for entry in found],
-                [entry.size for entry in found],
-                [entry.mtime for entry in found],
-            ]
-            yield from pa.table(columns, schema=_ENTRY_TYPES).to_batches(max_chunksize=10_000)
+        waiting = [f"{base}/{folder}" for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist()]
+        while waiting:
+            for page in _pages(storage, waiting.pop()):
+                waiting += [entry.path for entry in page if recursive and entry.type == fs.FileType.Directory]
+                yield _entries(base, page)
 
 
-def _read_first_line(file: BinaryIO, request: dict) -> bytes:
-    return file.readline()
+def _describe_files(root: str, batches: Batches) -> Batches:
+    storage, base = _open_storage(root)
+    with _request_pool(storage) as pool:
+        for batch in batches:
+            found = pool.map(storage.get_file_info, (f"{base}/{key}" for key in batch["object_key"].to_pylist()))
+            yield _entries(base, [entry for entry in found if entry.is_file])
+
+
+def _read_first_record(file: BinaryIO, request: dict) -> bytes | None:
+    if request["offset"]:
+        return None
+    file.seek(0)
+    lines = [file.readline()]
+    unfinished = lines[0].removeprefix(BYTE_ORDER_MARK)
+    while _OPEN_QUOTE.fullmatch(unfinished) and (line := file.readline()):
+        lines.append(line)
+        unfinished = b'"' + line
+    return b"".join(lines)
 
 
 def _read_lines(file: BinaryIO, request: dict) -> bytes:
@@ -164,18 +212,18 @@ def _read_lines_with_header(file: BinaryIO, request: dict) -> bytes:
     return header + _read_lines(file, request)
 
 
-def _read_files(root: str, read: Callable, batches: Batches) -> Batches:
+def _read_files(root: str, readers: dict[str, Callable], batches: Batches) -> Batches:
     storage, base = _open_storage(root)
 
-    def fetch(request: dict) -> bytes:
-        with storage.open_input_file(f"{base}/{request['object_key']}") as file:
-            return read(io.BufferedReader(file), request)
+    def fetch(request: dict) -> list[bytes | None]:
+        with io.BufferedReader(storage.open_input_file(f"{base}/{request['object_key']}")) as file:
+            return [read(file, request) for read in readers.values()]
 
     with _request_pool(storage) as pool:
         for batch in batches:
             for requests in _portions(batch):
-                contents = list(pool.map(fetch, requests.to_pylist()))
-                yield requests.append_column("content", pa.array(contents, pa.binary()))
+                columns = [pa.array(values, pa.binary()) for values in zip(*pool.map(fetch, requests.to_pylist()))]
+                yield pa.record_batch([*requests.columns, *columns], names=[*requests.column_names, *readers])
 
 
 def _portions(requests: pa.RecordBatch) -> Batches:

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from assaylake.entities import ENTITIES
 from assaylake.functions.object_keys import in_landing
-from assaylake.operators.admission import newest_uploads
-from assaylake.operators.joins import lookup, stack
+from assaylake.operators.admission import UPLOAD_KEY, newest_uploads
+from assaylake.operators.joins import lookup, near_values, stack
 from assaylake.operators.notifications import usable_records
-from assaylake.plans.admission import landing_to_bronze
+from assaylake.plans.admission import landing_to_bronze, logged_uploads
+from assaylake.plans.catalog import register_gold
+from assaylake.plans.gold import gold_dataset
 from assaylake.plans.refresh import landing_to_gold
-from assaylake.session import cached
+from assaylake.plans.silver import silver_dataset
 from assaylake.sources.batches import KeyedTable
 from assaylake.sources.lake import Lake
+from assaylake.sources.landing import announced_files
+from assaylake.sources.literal import literal_rows
 from assaylake.streaming.event_log import EventLog
 from assaylake.streaming.runner import batch_run, batch_writer
 
@@ -39,6 +44,41 @@ class ArrivalRefresh:
         landing_to_gold(self.lake, batch_run(self.NAME, batch), uploads)
 
 
+class NotifiedRefresh:
+    """Fetches each announced file from the landing folder, and then brings silver and all of gold up to date.
+
+    Unlike a watch on the folder, this sees empty files, hidden names and every new upload under an old name. The
+    gold tables are registered after each batch, in ``database`` or else as views of the lake's session.
+    """
+
+    NAME = "notified_refresh"
+
+    def __init__(self, lake: Lake, database: str | None = None) -> None:
+        self.lake = lake
+        self.database = database
+
+    def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
+        return [batch_writer(self.lake, self.NAME, usable_records(messages).select("object_key"), self.apply)]
+
+    def apply(self, notices: DataFrame, batch: int) -> None:
+        landing_to_gold(self.lake, batch_run(self.NAME, batch), announced_files(self.lake, notices), star_schema=True)
+        register_gold(self.lake, self.database)
+
+    def status(self) -> DataFrame:
+        """Per entity: its keys that are ``accepted`` and ``rejected`` by their last verdict, and its stored rows."""
+        fetched = logged_uploads(self.lake).where(F.col("run_id").startswith(self.NAME))
+        verdicts = fetched.groupBy("entity", "object_key").agg(F.max_by("valid", "run_id").alias("valid"))
+        found = [verdicts.select("entity", F.when(F.col("valid"), "accepted").otherwise("rejected").alias("kind"))]
+        for entity in ENTITIES:
+            for kind, dataset in [("silver_count", silver_dataset(entity)), ("gold_count", gold_dataset(entity))]:
+                if self.lake.exists(dataset):
+                    labels = F.lit(entity.name).alias("entity"), F.lit(kind).alias("kind")
+                    found.append(self.lake.read(dataset, entity.schema).select(*labels))
+        counts = stack(found).groupBy("entity").pivot("kind", ["accepted", "rejected", "silver_count", "gold_count"])
+        known = literal_rows(self.lake.spark, [(entity.name,) for entity in ENTITIES], "entity string")
+        return known.join(counts.count(), "entity", "left").fillna(0)
+
+
 class NotifiedAdmission:
     """Looks up each announced object, admits its current upload and keeps one outcome per announced key."""
 
@@ -60,9 +100,8 @@ class NotifiedAdmission:
     def apply(self, notices: DataFrame, batch: int) -> None:
         announced = self._notices.add(batch, notices).groupBy("object_key").agg(F.count("*").alias("notices"))
         keys = announced.select("object_key")
-        uploads = lookup(self.read_store(), keys, ["object_key"], "left_semi")
-        with cached(newest_uploads(uploads, per="object_key")) as current:
-            verdicts = landing_to_bronze(self.lake, batch_run(self.NAME, batch), current)
+        with Lake.temporary(self.lake.spark) as workspace:
+            verdicts = landing_to_bronze(self.lake, batch_run(self.NAME, batch), self._current_uploads(keys, workspace))
         counted = stack([announced, self._outcomes.matching(keys, before=batch)])
         totals = counted.groupBy("object_key").agg(F.sum("notices").alias("notices"))
         outcome = (
@@ -73,5 +112,13 @@ class NotifiedAdmission:
         )
         self._outcomes.upsert(batch, totals.join(verdicts, "object_key", "left").withColumn("outcome", outcome))
 
+    def _current_uploads(self, keys: DataFrame, workspace: Lake) -> DataFrame:
+        """They are found without their content, so that only the parts of the store that hold them are fetched."""
+        store = self.read_store()
+        versions = lookup(store.drop("content"), keys, ["object_key"], "left_semi")
+        current = workspace.replace("current", newest_uploads(versions, per="object_key"))
+        nearby = near_values(store, current, "upload_id", cluster=F.to_date("landed_at"))
+        return nearby.join(current, UPLOAD_KEY, "left_semi")
+
     def read(self) -> DataFrame:
         return self._outcomes.read()

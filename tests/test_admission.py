@@ -10,7 +10,7 @@ import pytest
 from assaylake.entities import ACCOUNT, CUSTOMER
 from assaylake.operators import admission as errors
 from assaylake.operators.admission import judge_blocks, judge_uploads
-from assaylake.plans.admission import ADMISSION_LOG, landing_to_bronze, new_files, record_daily_runs
+from assaylake.plans.admission import ADMISSION_LOG, landing_times, landing_to_bronze, new_files, record_daily_runs
 from assaylake.sources import objects
 from assaylake.sources.lake import Run
 from assaylake.sources.landing import landed_files
@@ -63,12 +63,14 @@ def test_a_quoted_line_break_adds_no_record(spark):
     assert values(verdicts, "record_count", "file_size") == [(2, len(content))]
 
 
-@pytest.mark.parametrize("block_bytes", [len(HEADER) + 4, 200, 10_000])
+@pytest.mark.parametrize("block_bytes", [40, len(HEADER) + 4, 200, 10_000])
 def test_a_file_judged_in_blocks_gets_the_verdict_of_the_whole(spark, lake, root, block_bytes):
     # Deliberately garbled text, in which quoted fields often run across the borders of blocks.
     dice, pieces = Random(1), ['"', '""', ",", "\n", "\r\n", "é", "\ufeff", "text", "long " * 60]
     bodies = ["".join(dice.choices(pieces, [9] * 8 + [1], k=400)).encode() for _ in range(40)]
     contents = [*(HEADER + body for body in bodies), HEADER + bodies[0] + b"\xe9", b" \n" * 300, b" \n" * 300 + b"x"]
+    contents += [HEADER.replace(b"\n", b',"') + body for body in bodies]
+    contents.append(b'\xef\xbb\xbf"' + b"a\n" * 150 + b'",' + GOOD)
     files = FILES | {f"landing/customer/{number}.csv": content for number, content in enumerate(contents)}
     put_files(root, files)
     in_blocks = judge_blocks(objects.read_line_blocks(lake, landed_files(lake), tasks=3, block_bytes=block_bytes))
@@ -147,3 +149,35 @@ def test_recording_a_daily_run_again_adds_no_row(spark, lake):
         ("RUN-20240101-000001-000000", "SUCCEEDED", 1, 1),
         ("RUN-20240102-000000-000000", "FAILED", 1, 0),
     ]
+
+
+@pytest.mark.parametrize("repeats_the_morning", [True, False])
+def test_a_day_recorded_in_two_calls_has_one_row(spark, lake, repeats_the_morning):
+    morning, evening = (uploads(spark, {f"landing/customer/{day}.csv": GOOD}, day) for day in (0.25, 0.75))
+    record_daily_runs(lake, judge_uploads(morning))
+    log = record_daily_runs(lake, judge_uploads(morning.union(evening) if repeats_the_morning else evening))
+    assert values(log, "run_id", "files_accepted") == [("RUN-20240101-180000-000000", 2)]
+
+
+def test_the_log_names_the_file_that_was_written_for_an_overlong_name(spark, lake, root, run):
+    verdicts = landing_to_bronze(lake, run, uploads(spark, {f"landing/customer/{'n' * 300}.csv": GOOD}))
+    assert values(verdicts, "destination") == [f"bronze/customer/{'n' * 300}.csv"]
+    assert values(verdicts, "stored_key") == values(landing_times(lake), "object_key") == [*files_under(root, "bronze")]
+
+
+def test_a_file_that_its_key_condemns_is_copied_unread(lake, root, run, monkeypatch):
+    def refuse(file, request):
+        raise AssertionError(request)
+
+    monkeypatch.setattr(objects, "_read_lines", refuse)
+    put_files(root, {"landing/loose.csv": GOOD, "landing/branch/a.csv": GOOD})
+    assert values(landing_to_bronze(lake, run), "errors") == [[errors.WRONG_PATH], ["Unsupported entity: branch"]]
+    assert files_under(root, "rejected") == {"rejected/None/loose.csv": GOOD, "rejected/branch/a.csv": GOOD}
+
+
+def test_a_folder_is_listed_page_by_page(lake, root, monkeypatch):
+    monkeypatch.setattr(objects, "_PAGE_ENTRIES", 3)
+    files = {f"landing/customer/{'deep/' * (number % 3)}{number}.csv": b"" for number in range(20)}
+    put_files(root, files)
+    assert values(landed_files(lake), "object_key") == sorted(files)
+    assert max(map(len, objects._pages(*objects._open_storage(lake.path("landing/customer"))))) == 3

@@ -18,7 +18,6 @@ from assaylake.functions.casts import parse_as, parse_loose_date
 from assaylake.functions.money import money
 from assaylake.functions.object_keys import decode_key, entity_of, storable_key
 from assaylake.functions.text import is_blank, trimmed_lower
-from assaylake.operators.bronze_csv import count_rows
 from tests.builders import evaluate
 
 TYPED_TEXT = {
@@ -92,10 +91,11 @@ def test_keys_are_decoded_like_python_does(spark):
 
 def test_a_key_cannot_climb_out_of_its_folder(spark):
     keys = ["rejected/../gold/x.csv", "rejected//x", f"bronze/account/{'n' * 300}.csv", "bronze/account/a b%é.csv"]
-    climbing, doubled, long, ordinary = evaluate(spark, storable_key, keys)
+    climbing, doubled, long, ordinary = evaluate(spark, lambda key: storable_key(key, 255), keys)
     assert ".." not in climbing and "//" not in doubled
     assert long.endswith(".csv") and len(long) < 100
     assert ordinary == keys[-1]
+    assert evaluate(spark, lambda key: storable_key(key, 1024), keys)[2:] == keys[2:]
 
 
 @pytest.fixture(scope="module")
@@ -124,9 +124,15 @@ def test_fields_agree_with_pythons_csv_reader(spark, csv_texts):
     assert evaluate(spark, csv_text.split_fields, lines) == [python_records(line)[0] for line in lines]
 
 
-def test_rows_are_counted_without_splitting(spark, csv_texts):
-    expected = [sum(bool(line.strip(" ")) for line in text.splitlines()[1:]) for text in csv_texts]
-    assert evaluate(spark, count_rows, csv_texts) == expected
+def test_sparks_parser_is_used_only_where_it_agrees_with_pythons_csv_reader(spark, csv_texts):
+    lines = [line for text in csv_texts for line in text.splitlines() if line]
+    lines += ["#a,b", "\t", "\ufeffa,b", "a\0b,\0", '\\,"\\","\\"""', '"""a",""""," "', "a,b,c,d,e,f", "null,NULL,\\N"]
+    found = evaluate(spark, lambda line: csv_text.leading_fields(line, 3), lines)
+
+    def leading(fields: list) -> list[str]:
+        return [field or "" for field in [*fields, "", ""][:3]]
+
+    assert list(map(leading, found)) == [leading(python_records(line)[0]) for line in lines]
 
 
 def test_a_huge_quoted_field_needs_no_stack(spark):

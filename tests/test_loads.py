@@ -19,26 +19,11 @@ from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.silver import bronze_to_silver, read_silver, write_silver
-from assaylake.sources.lake import Lake, Run
+from assaylake.sources.lake import Run
 from assaylake.sql_definitions import definition
 from tests.builders import at, bronze, csv_file, files_under, put_files, row, uploads, values
 from tests.comparison import assert_matches_sql, assert_same_rows
-
-
-class Stopped(Exception):
-    """Stands for the application being killed."""
-
-
-def stop_at(monkeypatch, method: str, path_part: str) -> None:
-    """Make the lake's ``method`` stop the job when it is called for a path with this part."""
-    original = getattr(Lake, method)
-
-    def stopping(lake, path, *arguments, **options):
-        if path_part in path:
-            raise Stopped
-        return original(lake, path, *arguments, **options)
-
-    monkeypatch.setattr(Lake, method, stopping)
+from tests.stops import Stopped, stop_at, stop_within
 
 
 @pytest.mark.parametrize("method, path_part", [("mark", "journal"), ("replace_months", "silver"), ("mark", "loaded")])
@@ -88,6 +73,24 @@ def test_a_watermark_load_continues_from_its_stored_mark(spark, lake, awkward):
     assert_same_rows(loaded.union(held_back).select(raw.columns), raw)
 
 
+def test_a_day_split_over_calls_is_loaded_as_if_it_came_at_once(spark, lake):
+    def change(name: str, landed: float, changed: str) -> dict:
+        return row(TRANSACTION, source_file=name, landed_at=at(landed), updated_at=f"2024-01-{changed} 00:00:00")
+
+    rows = [change("a", 1, "02"), change("b", 20, "21"), change("c", 20, "03"), change("d", 21, "03")]
+    load_by_watermark(lake, TRANSACTION, bronze(spark, TRANSACTION, rows[:2]))
+    days = load_by_watermark(lake, TRANSACTION, bronze(spark, TRANSACTION, rows))
+    assert values(days, "load_date", "loaded_rows", "late_rows") == [(at(20).date(), 2, 0), (at(21).date(), 0, 1)]
+
+
+def test_a_new_upsert_batch_below_the_last_is_refused(spark, lake):
+    current, raw = CurrentTable(lake, ACCOUNT), bronze(spark, ACCOUNT, [row(ACCOUNT), row(ACCOUNT, None)])
+    current.merge(2, raw)
+    with pytest.raises(ValueError, match="has batch 2"):
+        current.merge(1, raw)
+    assert read_quarantine(lake, ACCOUNT).count() == 1
+
+
 def test_an_upsert_survives_other_batches_a_stop_and_a_replay(spark, lake, awkward, monkeypatch):
     raw, current = Layers(spark, str(awkward)).bronze(TRANSACTION), CurrentTable(lake, TRANSACTION)
     late, early = raw.where(F.col("landed_at") >= at(100)), raw.where(F.col("landed_at") < at(100))
@@ -175,18 +178,18 @@ def test_compaction_keeps_every_row_and_publishes_only_what_it_counted(lake, roo
     sources = {f"bronze/product/{n}.csv": csv_file(PRODUCT, [row(PRODUCT, key) for key in keys[n]]) for n in range(6)}
     put_files(root, sources)
     with BronzeFolder.scan(lake, [PRODUCT]) as folder:
-        files = folder.blocks()
+        files, bound_rows = folder.lines(), compaction.bound_rows
         for bytes_per_file, most_files in [(3000, 3), (compaction.CSV_BYTES_PER_FILE, 1)]:
             (report,) = compaction.compact(lake, files, [PRODUCT], bytes_per_file).collect()
             assert (report.input_files, report.row_count) == (6, 120) and 1 <= report.output_files <= most_files
-        monkeypatch.setattr(compaction, "count_rows", lambda content: F.lit(21))
+        monkeypatch.setattr(compaction, "bound_rows", lambda *given, keep: bound_rows(*given, keep).limit(119))
         with pytest.raises(compaction.RowCountMismatch):
-            compaction.compact(lake, files.limit(1), [PRODUCT])
+            compaction.compact(lake, files, [PRODUCT])
     assert values(compaction.read_compacted(lake, PRODUCT), "product_id") == sorted(sum(keys, []), key=repr)
     assert files_under(root, "bronze") == sources
 
 
-def test_a_replay_moves_repaired_rows_to_silver_once(spark, lake, run):
+def test_a_replay_stopped_within_each_write_moves_repaired_rows_to_silver_once(spark, lake, run, monkeypatch):
     rows = [
         row(TRANSACTION, "fine"),
         row(TRANSACTION, "fine", transaction_date="02/01/2024"),
@@ -198,6 +201,10 @@ def test_a_replay_moves_repaired_rows_to_silver_once(spark, lake, run):
         *(row(TRANSACTION, "conflict", amount=amount) for amount in "12"),
     ]
     bronze_to_silver(lake, run, lambda _: bronze(spark, TRANSACTION, rows), [TRANSACTION])
+    for method, path_start in [("replace", "state"), ("append", "silver"), ("replace", "quarantine")]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            stop_within(patch, method, path_start)
+            replay_quarantine(lake)
     assert values(replay_quarantine(lake), "transaction_id", "copies") == [("cased", 1), ("resent", 3)]
     assert replay_quarantine(lake).isEmpty()
     assert values(read_silver(lake, TRANSACTION), "transaction_id") == ["cased", "fine", "resent"]

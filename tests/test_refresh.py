@@ -17,7 +17,7 @@ from assaylake.plans.refresh import landing_to_gold, read_refreshes
 from assaylake.plans.silver import bronze_to_silver, read_audit, read_silver, write_silver
 from assaylake.session import materialize
 from assaylake.sources import objects
-from assaylake.sources.lake import Run
+from assaylake.sources.lake import Lake, Run
 from assaylake.sql_definitions import definition
 from tests.builders import bronze, csv_file, files_under, put_files, row, uploads, valid_files, values
 from tests.comparison import assert_matches_sql, assert_same_table, connect_to_landed
@@ -49,6 +49,13 @@ def test_a_rerun_replaces_silver_and_adds_to_quarantine_and_audit(spark, lake, r
     assert values(read_audit(lake), "job_name", "source_count", "silver_count") == [("first", 4, 1), ("second", 3, 0)]
 
 
+def test_a_repeated_run_quarantines_only_what_its_audit_counts(spark, lake, run):
+    for rows in (ACCOUNTS, ACCOUNTS[2:]):
+        (audit,) = bronze_to_silver(lake, run, lambda _: bronze(spark, ACCOUNT, rows), [ACCOUNT]).collect()
+    assert (audit.null_count, audit.duplicate_count) == (1, 0)
+    assert values(read_quarantine(lake, ACCOUNT), REASON) == ["null"]
+
+
 @pytest.mark.parametrize("when", ["checking", "planning", "reading"])
 def test_the_first_failing_entity_stops_the_run(spark, lake, run, when):
     faults = {
@@ -80,6 +87,19 @@ def test_bronze_files_are_bound_by_their_own_headers(lake, root, run):
         bronze_to_silver(lake, run, entities=[CUSTOMER])
 
 
+def test_any_name_and_any_split_give_every_line_but_the_first(spark, root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    names = ["a.csv", "b é+%20.CSV", "c 09:00.csv", "_d=1+%.csv", ".e.csv", ".csv", "f[1]*?{x}.csv"]
+    for name in names:
+        content = csv_file(PRODUCT, [row(PRODUCT, f"{name}{number}") for number in range(4)])
+        put_files(root, {f"bronze/product/{name}": b"\xef\xbb\xbf" + content + b"\t\n" + csv_file(PRODUCT, [])})
+    with BronzeFolder.scan(Lake(session, str(root)), [PRODUCT]) as folder:
+        assert set(values(folder.lines(), "file_name")) == set(names)
+        expected = [key for name in names for key in (*(f"{name}{n}" for n in range(4)), "\t", "product_id")]
+        assert values(folder.rows(PRODUCT), "product_id") == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("block_bytes", [1, 7, 100, 10_000])
 def test_a_file_read_in_blocks_gives_every_line_once(lake, root, block_bytes):
     keys = [f"P{'é' * (number % 5)}{number}" for number in range(12)]
@@ -136,6 +156,20 @@ def test_an_upload_replaces_its_file_while_a_copy_withdraws_its_keys(spark, lake
     assert lake.folders("silver") == sorted(entity.name for entity in ENTITIES)
 
 
+def test_a_refresh_keeps_a_published_star_schema_whole(spark, lake):
+    gold.publish_star_schema(lake, lambda entity: typed_rows(bronze(spark, entity, [row(entity)]), entity))
+    files = {
+        "landing/account/a.csv": csv_file(ACCOUNT, [row(ACCOUNT, "A9", account_type="SALARY")]),
+        "landing/transaction/a.csv": csv_file(
+            TRANSACTION, [row(TRANSACTION, account_id="A9", transaction_date="2025-03-01")]
+        ),
+    }
+    assert landing_to_gold(lake, Run.start("test"), uploads(spark, files)).rows_written[-1] == 1
+    catalog.register_gold(lake)
+    assert values(catalog.star_totals(spark), "year", "account_type") == [(2025, "SALARY")]
+    assert spark.table("daily_portfolio_summary").isEmpty()
+
+
 def test_a_strict_refresh_leaves_gold_untouched_until_the_offender_is_set_aside(lake, root):
     put_files(root, valid_files() | {"landing/product/noted.csv": WITH_NOTE})
     failed = Run.start("test")

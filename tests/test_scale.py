@@ -7,15 +7,18 @@ import re
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.entities import TRANSACTION
+from assaylake.operators.joins import near_values
 from assaylake.plans.admission import landing_to_bronze
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.silver import bronze_to_silver, read_silver
 from assaylake.registry import all_queries
 from assaylake.sources.landing import landing_stream
-from tests.builders import files_under, uploads, valid_files
+from assaylake.sources.lines import read_lines
+from tests.builders import files_under, put_files, uploads, valid_files
 from tests.comparison import assert_same_rows
 
 
@@ -50,13 +53,33 @@ def test_facts_take_one_scan_of_the_needed_columns_and_one_shuffle(spark, awkwar
     assert not re.search("ReadSchema:.*(updated_at|currency|source_file)", text)
 
 
-@pytest.mark.parametrize("name, shuffles", [("file_verdicts", 0), ("bronze_csv_scan", 1), ("arrival_run_requests", 1)])
+@pytest.mark.parametrize("name, shuffles", [("file_verdicts", 0), ("arrival_run_requests", 1)])
 def test_files_and_messages_are_parsed_in_the_jvm_from_one_scan(spark, awkward, plan, name, shuffles):
     text = plan(all_queries()[name](spark, str(awkward)))
     assert (steps(text, "Scan"), steps(text, "Exchange")) == (1, shuffles)
     assert not re.search("Python|InArrow", text)
 
 
+def test_the_bytes_of_bronze_files_are_parsed_where_they_are_read(spark, awkward, plan):
+    text = plan(all_queries()["bronze_csv_scan"](spark, str(awkward)))
+    assert steps(text, "Exchange") == 0 and len(re.findall("ReadSchema:.*content", text)) == 1
+    assert "from_csv" in text and not re.search("Python|InArrow", text)
+
+
+def test_ordinary_bronze_files_are_read_by_spark_alone(lake, root, plan):
+    put_files(root, {"bronze/product/a.csv": b"a\nb"})
+    text = plan(read_lines(lake, ["bronze/product"]))
+    assert steps(text, "Scan text") == 1 and not re.search("Python|InArrow|Exchange", text)
+
+
+def test_wanted_uploads_narrow_the_scan_of_the_store(spark, awkward, plan):
+    store = Layers(spark, str(awkward)).uploads()
+    wanted = store.where("upload_id % 3 = 0")
+    nearby = near_values(store, wanted, "upload_id", cluster=F.col("upload_id"))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(upload_id", plan(nearby))
+    assert wanted.exceptAll(nearby).isEmpty() and nearby.count() < store.count()
+
+
 @pytest.mark.parametrize("name", ["top_customers_by_state", "schema_contract_check"])
 def test_the_best_of_a_group_are_picked_before_the_shuffle(spark, awkward, plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(all_queries()[name](spark, str(awkward))))
