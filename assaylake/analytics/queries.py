@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.analytics import accounts, customers, investments, portfolios, settlement, turnover
+from assaylake.analytics import accounts, customers, deposits, investments, portfolios, settlement, turnover
 from assaylake.entities import ACCOUNT, CUSTOMER, PORTFOLIO, PRODUCT, TRANSACTION
 from assaylake.plans.layers import Layers
 
@@ -101,3 +101,9 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets under management at each month's end."""
     return portfolios.assets_by_month(Layers(spark, data_dir).sound(PORTFOLIO))
+
+
+def deposit_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's closing balance, mean balance and accrued interest of every deposit holding."""
+    layers = Layers(spark, data_dir)
+    return deposits.monthly_interest(layers.facts(), layers.gold(PRODUCT))

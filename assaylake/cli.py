@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +33,9 @@ def _moment(text: str) -> datetime:
 _OPTIONS = {
     "batch": dict(type=int, help="the delivery's number, counting upwards; repeating one changes nothing"),
     "batch_files": dict(type=int, help="take at most this many input files into one batch"),
+    "customers": dict(nargs="+", help="their ids"),
     "database": dict(help="the database, which is created if need be"),
+    "days": dict(type=date.fromisoformat, nargs="+", help="the landing days, as ISO dates in UTC"),
     "entities": dict(type=_entity, nargs="+", help="only these entities, in this order"),
     "entity": dict(type=_entity, help="another entity than transaction"),
     "every": dict(help="keep looking at this interval, such as '1 minute', instead of stopping when done"),

@@ -6,7 +6,7 @@ A command takes the lake, the run and then its own options, and returns the rows
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +17,30 @@ from assaylake.loads import backfill as monthly_fact
 from assaylake.loads import compaction
 from assaylake.loads.change_feed import publish_account_changes
 from assaylake.loads.delivery import merge_delivery
+from assaylake.loads.erasure import erase_customers
+from assaylake.loads.evolution import load_with_extras
 from assaylake.loads.history import merge_into_history
 from assaylake.loads.incremental import IncrementalSilver
+from assaylake.loads.recall import recall_deliveries
 from assaylake.loads.replay import replay_quarantine
 from assaylake.loads.upsert import CurrentTable
+from assaylake.loads.warehouse import Warehouse
 from assaylake.loads.watermark import load_by_watermark
 from assaylake.plans.admission import landing_to_bronze, new_files
 from assaylake.plans.bronze import BronzeFolder, write_bronze_tables
 from assaylake.plans.catalog import describe_tables, register_gold
-from assaylake.plans.gold import publish_star_schema, silver_to_gold
+from assaylake.plans.gold import gold_rows, publish_star_schema, silver_to_gold
 from assaylake.plans.layers import Layers
 from assaylake.plans.refresh import lake_status, landing_to_gold, read_refreshes
-from assaylake.plans.silver import bronze_to_silver
+from assaylake.plans.silver import bronze_to_silver, read_silver
 from assaylake.quality.deliveries import DAILY_FEEDS, publish_batch_manifest, raise_alerts
 from assaylake.quality.raw_values import quarantine_unreadable_values
 from assaylake.sources.lake import Lake, Run
-from assaylake.sources.landing import landing_stream
+from assaylake.sources.landing import landed_files, landing_stream
 from assaylake.sources.literal import literal_rows
 from assaylake.sources.tables import InputStreams, InputTables
 from assaylake.streaming.activity import AccountSessions, HourlyTotals, VelocityAlerts
-from assaylake.streaming.arrivals import ArrivalRefresh, NotifiedAdmission
+from assaylake.streaming.arrivals import ArrivalRefresh, NotifiedAdmission, NotifiedRefresh
 from assaylake.streaming.notification_match import NotificationMatch
 from assaylake.streaming.runner import run_streams
 from assaylake.streaming.validation import QualityMonitor, StreamingUpsert
@@ -85,6 +89,13 @@ def watch(lake: Lake, run: Run, every: str | None = None) -> None:
     run_streams(ArrivalRefresh(lake).writers(landing_stream(lake)), every)
 
 
+def follow(lake: Lake, run: Run, tables: str, every: str | None = None, database: str | None = None) -> DataFrame:
+    """Fetch the files that storage notifications announce in landing/, and keep silver and all of gold current."""
+    job = NotifiedRefresh(lake, database)
+    run_streams(job.writers(InputStreams(lake.spark, tables).messages()), every)
+    return job.status()
+
+
 def status(lake: Lake, run: Run) -> DataFrame:
     """Show each entity's bronze files, latest audit counts and gold rows."""
     return lake_status(lake)
@@ -106,10 +117,33 @@ def replay(lake: Lake, run: Run) -> DataFrame:
     return replay_quarantine(lake)
 
 
+def evolve(lake: Lake, run: Run) -> DataFrame:
+    """Validate the bronze files into silver/, keeping undeclared columns instead of refusing them; shows the audit."""
+    with BronzeFolder.scan(lake) as bronze:
+        return load_with_extras(lake, run, bronze.lines(extra_columns=True))
+
+
+def recall(lake: Lake, run: Run, days: Sequence[date], entity: Entity = TRANSACTION) -> DataFrame:
+    """Move what landed on these days from the lake's bronze table to archive/; shows the keys that change in silver."""
+    return recall_deliveries(lake, run, [(entity.name, day) for day in days])
+
+
+def erase(lake: Lake, run: Run, customers: Sequence[str]) -> DataFrame:
+    """Erase these customers' names and contact details from every layer; shows how many rows changed where."""
+    return erase_customers(lake, literal_rows(lake.spark, zip(customers), "customer_id string"))
+
+
+def warehouse(lake: Lake, run: Run, batch: int) -> DataFrame:
+    """Load silver/ into warehouse/ on stable integer keys; shows the members and placeholders per dimension."""
+    keyed = Warehouse(lake)
+    keyed.load(batch, lambda entity: gold_rows(read_silver(lake, entity), entity))
+    return keyed.members().groupBy("dimension", "placeholder").count()
+
+
 def compact(lake: Lake, run: Run) -> DataFrame:
     """Rewrite the bronze files as few large Parquet files under compacted/; shows the counts per month."""
     with BronzeFolder.scan(lake) as bronze:
-        return compaction.compact(lake, bronze.blocks())
+        return compaction.compact(lake, bronze.lines())
 
 
 def tabulate(lake: Lake, run: Run) -> None:
@@ -129,9 +163,10 @@ def watermark(lake: Lake, run: Run, tables: str, entity: Entity = TRANSACTION) -
     return load_by_watermark(lake, entity, InputTables(lake.spark, tables).bronze(entity))
 
 
-def merge(lake: Lake, run: Run, tables: str) -> DataFrame:
-    """Admit the uploaded account files and merge them into silver/, refusing stale rows; shows the actions."""
-    return merge_delivery(lake, run, ACCOUNT, InputTables(lake.spark, tables).uploads()).groupBy("action").count()
+def merge(lake: Lake, run: Run, tables: str | None = None) -> DataFrame:
+    """Merge the account files of landing/, or else of the given tables, into silver/; shows the actions."""
+    uploads = InputTables(lake.spark, tables).uploads() if tables else landed_files(lake)
+    return merge_delivery(lake, run, ACCOUNT, uploads).groupBy("action").count()
 
 
 def upsert(lake: Lake, run: Run, tables: str, batch: int, entity: Entity = TRANSACTION) -> DataFrame:

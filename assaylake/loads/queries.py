@@ -5,26 +5,37 @@ Where a load takes several batches, the bronze table's history is replayed in th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.entities import ACCOUNT, CUSTOMER, TRANSACTION
-from assaylake.loads import backfill, history
+from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, TRANSACTION, Entity
+from assaylake.loads import backfill, erasure, history
 from assaylake.loads.change_feed import publish_account_changes
 from assaylake.loads.compaction import compact
 from assaylake.loads.delivery import merge_delivery
+from assaylake.loads.evolution import load_with_extras, stored_extras
 from assaylake.loads.incremental import IncrementalSilver
+from assaylake.loads.recall import recall_deliveries
 from assaylake.loads.replay import replay_quarantine
 from assaylake.loads.upsert import CurrentTable
+from assaylake.loads.warehouse import Warehouse
 from assaylake.loads.watermark import load_by_watermark
-from assaylake.operators.admission import bronze_files, check_headers
+from assaylake.operators.admission import bronze_files, check_headers, declared_columns
+from assaylake.operators.bronze_csv import file_lines, places_in_header
+from assaylake.operators.gold import cleaned
+from assaylake.operators.validation import silver_rows
+from assaylake.operators.versions import latest_versions
+from assaylake.plans.gold import gold_rows, publish_table, silver_to_gold
 from assaylake.plans.layers import Layers
 from assaylake.plans.silver import bronze_to_silver
+from assaylake.quality.deliveries import daily_fault_levels
+from assaylake.session import in_parallel
 from assaylake.sources.lake import Lake, Run
-from assaylake.sources.tables import InputTables
+from assaylake.sources.tables import InputTables, bronze_table
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 MID_YEAR = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -96,7 +107,8 @@ def partitioned_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the bronze files; per entity and month, the files and bytes in and the rows and files out."""
     files = check_headers(bronze_files(InputTables(spark, data_dir).uploads())).where("passes")
-    return compact(Lake.scratch(spark), files)
+    per_file = ["entity", "file_name", "file_size", "landed_at", places_in_header(declared_columns())]
+    return compact(Lake.scratch(spark), file_lines(files, per_file))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +116,51 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze_to_silver(lake, Run.start("quarantine_replay"), InputTables(spark, data_dir).bronze, [TRANSACTION])
     return replay_quarantine(lake)
+
+
+def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all bronze files, wide ones included; every silver row with the extra values that it brought."""
+    lake, files = Lake.scratch(spark), bronze_files(InputTables(spark, data_dir).uploads())
+    load_with_extras(lake, Run.start("schema_evolution_load"), file_lines(files, ["entity", "file_name", "header"]))
+    return stored_extras(lake)
+
+
+def _lake_with_bronze(tables: InputTables, run: Run, entities: Sequence[Entity]) -> Lake:
+    """A scratch lake that holds these entities' bronze tables and has validated them."""
+    lake = Lake.scratch(tables.spark)
+    copies = (partial(lake.replace, f"{bronze_table(entity)}.parquet", tables.bronze(entity)) for entity in entities)
+    bronze_to_silver(lake, run, dict(zip(entities, in_parallel(lake.spark, copies))).get, entities)
+    return lake
+
+
+def delivery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lake, then recall every delivery that raises a quality alert; the keys that leave or enter silver."""
+    layers, run = Layers(spark, data_dir), Run.start("delivery_recall")
+    lake = _lake_with_bronze(layers, run, ENTITIES)
+    silver_to_gold(lake, run)
+    # The calendar bounds this list.
+    alerts = daily_fault_levels(layers.all_bronze()).where("alert").select("entity", "landing_date").collect()
+    return recall_deliveries(lake, Run.start("delivery_recall"), alerts)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the customers, then erase those whose accounts are all closed; every customer row of every layer."""
+    layers = Layers(spark, data_dir)
+    lake = _lake_with_bronze(layers, Run.start("customer_erasure"), [CUSTOMER])
+    publish_table(lake, CUSTOMER)
+    accounts = cleaned(latest_versions(layers.sound(ACCOUNT), ACCOUNT, by=[F.trim("account_id")]), ACCOUNT)
+    erasure.erase_customers(lake, erasure.departed_customers(accounts))
+    return erasure.stored_details(lake).drop("dataset")
+
+
+def surrogate_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema on integer keys in three runs; every member of each dimension with its key and its facts."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(Lake.scratch(spark))
+
+    def gold_before(cut: datetime | None, entity: Entity) -> DataFrame:
+        seen = layers.typed(entity).where(F.col("landed_at") < cut if cut else F.lit(True))
+        return gold_rows(silver_rows(seen, entity), entity)
+
+    for run, cut in enumerate((NEW_YEAR, MID_YEAR, None), start=1):
+        warehouse.load(run, partial(gold_before, cut))
+    return warehouse.members()

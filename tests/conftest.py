@@ -42,15 +42,22 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample() -> Path:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> Path:
     """The sample tables with about 26,000 transactions."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return samples / "sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> Path:
+def large_sample(samples) -> Path:
     """The sample tables with about 260,000 transactions."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return samples / "sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -8,17 +8,31 @@ from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from assaylake import commands
 from assaylake.cli import main
-from assaylake.entities import CUSTOMER, TRANSACTION, Entity
+from assaylake.entities import ACCOUNT, CUSTOMER, TRANSACTION, Entity
 from assaylake.plans.bronze import NoBronzeFiles
 from assaylake.plans.silver import read_audit
 from assaylake.registry import all_queries
 from assaylake.streaming.activity import HourlyTotals
-from tests.builders import at, bronze_table, csv_file, files_under, put_files, row, valid_files, values, write_tables
+from tests.builders import (
+    MESSAGE_TYPES,
+    at,
+    bronze_table,
+    csv_file,
+    files_under,
+    payload,
+    put_files,
+    record,
+    row,
+    valid_files,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -75,6 +89,30 @@ def test_a_watch_resumes_with_the_files_that_it_has_not_seen(cli, lake, root):
     assert {entity["entity"]: entity["gold_count"] for entity in cli("status")}["transaction"] == 2
 
 
+def test_notices_fetch_new_uploads_and_empty_files_and_gold_follows(cli, lake, root, tmp_path):
+    queue = tmp_path / "arrival_events.parquet"
+    queue.mkdir()
+
+    def announce(number: int, *keys: str) -> tuple:
+        payloads = [payload(*map(record, keys)), '{"Records": [']
+        messages = [dict(message_id=number, sent_at=at(number), payload=text) for text in payloads]
+        pq.write_table(pa.Table.from_pylist(messages, MESSAGE_TYPES), queue / f"{number}.parquet")
+        (state,) = (state for state in cli("follow", "--tables", tmp_path) if state["entity"] == "transaction")
+        return state["accepted"], state["rejected"], values(lake.spark.table("fact_transaction"), "transaction_id")
+
+    def land(name: str, key: str | None) -> None:
+        put_files(root, {f"landing/transaction/{name}": csv_file(TRANSACTION, [row(TRANSACTION, key)]) if key else b""})
+
+    land("a b.csv", "T1")
+    land("unannounced.csv", "T9")
+    hostile = ["landing/account/absent.csv", "landing/transaction", "landing/../landing/transaction/unannounced.csv"]
+    assert announce(1, "landing/transaction/a+b.csv", *hostile) == (1, 0, ["T1"])
+    land("a b.csv", "T2")
+    land("empty.csv", None)
+    assert announce(2, "landing/transaction/a+b.csv", "landing/transaction/empty.csv") == (1, 1, ["T2"])
+    assert len(lake.folders("gold")) == 7
+
+
 def test_admitting_a_file_again_does_not_make_its_rows_look_new(cli, lake, root):
     put_files(root, {"landing/transaction/a.csv": csv_file(TRANSACTION, [row(TRANSACTION)])})
     os.utime(root / "landing/transaction/a.csv", (at(3).timestamp(),) * 2)
@@ -108,10 +146,12 @@ def test_a_delivery_goes_into_the_current_table_and_the_history(cli, delivery):
     assert {period["city"]: period["is_current"] for period in periods} == {"Pune": False, "Kochi": True}
 
 
-def test_accounts_are_merged_and_followed(cli, lake, awkward):
+def test_accounts_are_merged_and_followed(cli, lake, root, awkward):
     (audit,) = cli("silver", "--tables", awkward, "--entities", "account")
     actions = {merged["action"]: merged["count"] for merged in cli("merge", "--tables", awkward)}
     assert lake.read("silver/account").count() == audit["silver_count"] + actions["inserted"]
+    put_files(root, {"landing/account/new.csv": csv_file(ACCOUNT, [row(ACCOUNT, "landed")])})
+    assert {merged["action"]: merged["count"] for merged in cli("merge")}["inserted"] == 1
     assert {change["operation"] for change in cli("changes", "--tables", awkward)} == {"insert", "update", "close"}
 
 

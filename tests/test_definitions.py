@@ -29,6 +29,17 @@ ROWS_WITHOUT_INPUT = {
     "daily_volume_forecast": 168,
 }
 
+# The keys of the queries whose values other tests check through the functions beneath them.
+KEYS = {
+    "customer_segments": ["customer_id"],
+    "daily_volume_forecast": ["transaction_type", "forecast_date"],
+    "file_arrival_refresh": ["entity"],
+    "lost_field_diagnosis": ["entity", "record_key", "source_file"],
+    "product_recommendations": ["customer_id", "place"],
+    "transaction_anomaly_scores": ["rank"],
+    "transaction_failure_model": ["transaction_id"],
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> dict[tuple[str, str], Future]:
@@ -62,3 +73,10 @@ def test_query_matches_its_definition(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 def test_query_without_definition_copes_with_no_input(results, name, tables):
     assert results[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", KEYS)
+@pytest.mark.parametrize("tables", ["sample"])
+def test_query_without_definition_gives_one_row_per_key(results, name, tables):
+    rows = results[name, tables].result()
+    assert 0 < rows.num_rows == rows.group_by(KEYS[name]).aggregate([]).num_rows
