@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEAST_SHARE_OF_CORE = 0.3
+# As a page's share of links nears 0, the formula stops telling long blocks from short ones.
+_LEAST_LINK_SHARE = 0.1
 
 
 @dataclass(slots=True, eq=False)
@@ -125,7 +127,8 @@ def _mark_furniture(nodes: list[_Node]) -> None:
 
 
 def _measure_densities(nodes: list[_Node]) -> None:
-    body_link_share = max(sum(node.own_chars for node in nodes if node.is_link), 1) / max(nodes[0].chars, 1)
+    link_chars = sum(node.own_chars for node in nodes if node.is_link)
+    body_link_share = max(link_chars / max(nodes[0].chars, 1), _LEAST_LINK_SHARE)
     for node in reversed(nodes):
         own_links = node.own_chars * node.is_link
         node.link_chars += own_links

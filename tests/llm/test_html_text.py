@@ -23,6 +23,7 @@ STORY = f"<h1>The headline</h1>{paragraphs(PARAGRAPHS)}"
 COMMENTS = f"<h2>Readers say</h2>{paragraphs(prose(seed, 90) for seed in range(10, 22))}"
 LAYOUTS = {
     "nothing but div": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>Small print, all rights kept</div>",
+    "no links": f"<div>{'<div>Mon 9 to 5</div>' * 30}</div><div>{STORY}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>Small print</table>",
     "semantic": f"<header><h1>Site</h1></header><main><article>{STORY}<footer>Tags</footer></article></main><aside>Ad",
     "longer comments": f"<div class='post'>{STORY}</div><div id='readerComments'>{COMMENTS}</div>",
