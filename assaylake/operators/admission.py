@@ -154,11 +154,11 @@ def bronze_verdicts(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -
 
 
 def bronze_files(uploads: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The same files with their content, which is not shuffled while Spark can broadcast the replaced ones' ids."""
+    """The same files with their content, which is not shuffled while Spark can broadcast the contested names."""
     valid = judge_uploads(uploads.where(names_entity(entities)), entities).where("valid")
-    narrow = materialize(valid.select("destination", "landed_at", *UPLOAD_KEY))
-    replaced = materialize(mark_kept(narrow, narrow.limit(0), upload_order()).where("NOT kept").select(UPLOAD_KEY))
-    return valid.join(replaced, UPLOAD_KEY, "left_anti")
+    names = valid.groupBy("destination").agg(F.max(upload_order()).alias("newest"), F.count("*").alias("uploads"))
+    marked = lookup(valid, materialize(names.where("uploads > 1").drop("uploads")), ["destination"])
+    return marked.where(F.isnull("newest") | (upload_order() == F.col("newest"))).drop("newest")
 
 
 def check_headers(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
