@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import with_costly_columns
-from assaylake.session import configure
+from assaylake.operators.joins import lookup, with_costly_columns
+from assaylake.operators.ordered import OrderedGroups, row_number
+from assaylake.session import configure, materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -56,33 +57,31 @@ CHAT_ML = ChatTemplate()
 
 
 def format_preferences(turns: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: int = 1024) -> DataFrame:
-    """Format rows of ``conv_id``, ``side`` (``chosen`` or ``rejected``), ``turn`` (its position), ``role``, ``text``.
+    """Format rows of ``conv_id``, ``side`` (``chosen`` or ``rejected``), ``turn`` (their order), ``role``, ``text``.
 
     Returns ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
-    ``rejected_mask`` and ``trainable`` (both masks have a span). A pair is one row, part 0, unless it runs past
+    ``rejected_mask`` and ``trainable`` (both masks have a span). A pair is one row, part 0, unless a side has over
     ``part_turns`` turns. It then goes on in further parts, whose texts joined in order are the whole prompt and the
     whole completions, so no task ever holds an endless conversation. A mask counts from the start of its own part.
 
     Turns are equal if their roles and texts are. A null text is empty, a null role is ``unknown``, a null ``turn``
-    comes first in part 0, and null ``conv_id`` is one conversation. Repeated rows count once, and other ties in
-    ``turn`` are ordered by role and text. Rows of any other ``side`` are ignored, as are other columns. Identical
-    sides are all prompt, and a missing side is empty; neither is ``trainable``. No rows give no rows.
+    comes first, and null ``conv_id`` is one conversation. Repeated rows count once, and other ties in ``turn`` are
+    ordered by role and text. Rows of any other ``side`` are ignored, as are other columns. Identical sides are all
+    prompt, and a missing side is empty; neither is ``trainable``. No rows give no rows.
     """
     configure(turns.sparkSession)
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    keyed = turns.where(F.col("side").isin(*SIDES)).select(
-        F.struct("conv_id", part.alias("part")).alias("key"),
-        "side",
-        F.struct("turn", F.struct(role.alias("role"), text.alias("text")).alias("said")).alias("numbered"),
-    )
-    parts = keyed.groupBy("key").agg(*(_turns_of(side).alias(side) for side in SIDES))
-
-    marked = parts.join(_parts_after_a_difference(parts), "key", "left")
-    divided = with_costly_columns(marked, shared=F.when(F.isnull("late"), _common_prefix()).otherwise(0))
+    said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.where(F.col("side").isin(*SIDES)).select("conv_id", "side", "turn", said.alias("said"))
+    long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
+
+    parts = _gathered(lookup(rows, long, ["conv_id"], "left_anti"), part=F.lit(0)).withColumn("parted", F.lit(False))
+    if not long.isEmpty():
+        parts = parts.unionByName(_in_parts(lookup(rows, long, ["conv_id"], "left_semi"), part_turns))
+    divided = with_costly_columns(parts, shared=F.when(F.col("parted"), 0).otherwise(_common_prefix()))
     own = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
     formatted = divided.select(
-        "key.*",
+        "conv_id",
+        "part",
         F.col("shared").alias("prompt_turns"),
         template.render(F.slice("chosen", 1, F.col("shared"))).alias("prompt"),
         *(template.render(own[side]).alias(side) for side in SIDES),
@@ -91,18 +90,26 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = CHAT_ML, part_
     return formatted.withColumn("trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
 
 
-def _turns_of(side: str) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("numbered"))))["said"]
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    """One row per conversation and part, with each side's distinct turns in order."""
+
+    def turns_of(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "said"))))["said"].alias(side)
+
+    return rows.groupBy("conv_id", part.cast("long").alias("part")).agg(*map(turns_of, SIDES))
+
+
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Gather conversations that many tasks must share, and say whether the sides ``parted`` in an earlier part."""
+    placed = OrderedGroups.of(rows.distinct(), ["conv_id", "side"], ["turn", "said"]).with_columns(place=row_number())
+    parts = materialize(_gathered(placed.rows, part=F.floor((F.col("place") - 1) / part_turns)))
+    # This window sees one flag per part, and no text.
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    flags = parts.select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("parted"))
+    return lookup(parts, flags.withColumn("parted", F.bool_or("parted").over(earlier)), ["conv_id", "part"])
 
 
 def _common_prefix() -> Column:
     """How many leading turns the sides share. The shorter side is padded with nulls, which equal no turn."""
     agreements = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
-
-
-def _parts_after_a_difference(parts: DataFrame) -> DataFrame:
-    """The keys of the parts that cannot add to the prompt. The window sees one flag per part, and no text."""
-    flags = parts.select("key", (F.col("chosen") != F.col("rejected")).alias("differs"))
-    earlier = Window.partitionBy("key.conv_id").orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
-    return flags.select("key", F.bool_or("differs").over(earlier).alias("late")).where("late")

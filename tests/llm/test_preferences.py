@@ -52,6 +52,13 @@ def test_parts_add_up_to_the_whole_pair(scattered):
     assert found == expected
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(scattered):
+    tied = [(None, side, 7, "user", f"{number:03}") for side in SIDES for number in range(100)]
+    sparse = [(1, side, number * 10**9 + len(side), "user", "same") for side in SIDES for number in range(3)]
+    parts = format_preferences(turns(scattered, tied * 2 + sparse), PLAIN, part_turns=40).orderBy("conv_id", "part")
+    assert parts.select("conv_id", "prompt_turns").collect() == [(None, 40), (None, 40), (None, 20), (1, 3)]
+
+
 def test_odd_turns_have_defined_results(spark):
     long = "word " * 200_000
     rows = [
