@@ -88,10 +88,11 @@ def _account(dice: _Dice, number: int, moment: datetime) -> dict:
 
 
 def _product(dice: _Dice, number: int, moment: datetime) -> dict:
+    kind = "INVESTMENT" if number % 3 else "DEPOSIT"
     return dict(
         product_id=dice.key("P", number, 0.15) if number != 7 else "P7",
         product_name=dice.code("Index Fund", "Home Loan") if number != 7 else "Busy Fund",
-        product_type=dice.code("INVESTMENT", "INVESTMENT", "LOAN") if number != 7 else "investment",
+        product_type=dice.code(kind, kind, "LOAN") if number != 7 else "investment",
         risk_category=dice.code("LOW", "HIGH"),
         interest_rate=dice.double(0, 7.5) if number != 7 else None,
         status=dice.code("ACTIVE", "ACTIVE", "INACTIVE") if number != 7 else "ACTIVE",

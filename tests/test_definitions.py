@@ -37,7 +37,6 @@ KEYS = {
     "lost_field_diagnosis": ["entity", "record_key", "source_file"],
     "product_recommendations": ["customer_id", "place"],
     "transaction_anomaly_scores": ["rank"],
-    "transaction_failure_model": ["transaction_id"],
 }
 
 
@@ -80,3 +79,12 @@ def test_query_without_definition_copes_with_no_input(results, name, tables):
 def test_query_without_definition_gives_one_row_per_key(results, name, tables):
     rows = results[name, tables].result()
     assert 0 < rows.num_rows == rows.group_by(KEYS[name]).aggregate([]).num_rows
+
+
+@pytest.mark.parametrize("name, tables", [("transaction_failure_model", "sample")])
+def test_every_later_settled_fact_gets_a_failure_probability(sample, results, name, tables):
+    with connect(sample) as duckdb:
+        facts = duckdb.sql(definition("fact_transaction"))
+        settled = facts.filter("status IN ('COMPLETED', 'FAILED') AND transaction_date >= '2025-07-01'")
+        expected = settled.select("transaction_id, transaction_date, status = 'FAILED' AS failed").to_arrow_table()
+    assert_same_table(results[name, tables].result().drop_null().select(expected.column_names), expected)
