@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.operators.gold import completed
-from assaylake.operators.joins import in_grid, lookup
+from assaylake.operators.joins import by_cell, in_grid, lookup
 from assaylake.operators.ordered import OrderedGroups, row_number
 from assaylake.session import in_parallel, materialize
 from assaylake.sources.literal import literal_rows
@@ -62,7 +62,7 @@ def recommend(uses: DataFrame, places: int = 5, rows_per_task: int = ROWS_PER_TA
     grid = {"user": math.ceil(n_customers / rows_per_task), "item": math.ceil(products.count() / rows_per_task)}
     # A use names both a customer and a product, so it goes only to the one task in which they meet.
     asked = in_grid(tastes, grid).unionByName(in_grid(ratings.drop("rating"), grid), allowMissingColumns=True)
-    cells = asked.groupBy("cell").cogroup(in_grid(offers, grid).groupBy("cell"))
+    cells = by_cell(asked).cogroup(by_cell(in_grid(offers, grid)))
     best = cells.applyInArrow(
         lambda left, right: _best_unused(left, right, places), "customer_id string, product_id string, score double"
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _PUSHED_RANGES = 16
@@ -65,6 +65,12 @@ def in_grid(rows: DataFrame, axes: Mapping[str, int]) -> DataFrame:
     return rows
 
 
+def by_cell(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group the rows of a grid. A cell is much work in few bytes, so Spark must not merge its partitions by size."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "cell", *keys).groupBy("cell", *keys)
+
+
 def as_of_day(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each row the ``value`` of its key's last change on or before its ``day``, or null.
 
