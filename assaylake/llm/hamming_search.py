@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.multi_index import MultiIndex
 from assaylake.llm.workers import prepare
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import by_cell, in_grid, lookup
 from assaylake.session import materialize
 
 # Shards are made smaller than they may be to occupy the cluster, but not smaller than this.
@@ -28,9 +28,12 @@ def sign_code(vector: str | Column) -> Column:
 
     Null and NaN components give 0. A null or empty vector has a null code.
     """
-    bits = F.array_join(F.transform(vector, lambda x: F.when((x > 0) & ~F.isnan(x), "1").otherwise("0")), "")
-    octets = F.regexp_extract_all(bits, F.lit(".{1,8}"), 0)
-    digits = F.transform(octets, lambda octet: F.lpad(F.conv(F.rpad(octet, 8, "0"), 2, 16), 2, "0"))
+
+    def octet(first: Column) -> Column:
+        bits = (F.when(F.nanvl(F.get(vector, first + place), F.lit(0.0)) > 0, 128 >> place) for place in range(8))
+        return F.lpad(F.hex(sum(bit.otherwise(0) for bit in bits)), 2, "0")
+
+    digits = F.transform(F.sequence(F.lit(0), F.size(vector) - 1, F.lit(8)), octet)
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
 
 
@@ -49,8 +52,10 @@ def nearest_codes(
     if min(k, shard_codes, block_queries) < 1:
         raise ValueError("k, shard_codes and block_queries must be positive.")
     spark = prepare(corpus.sparkSession)
-    asked = materialize(_coded(queries, "query_id"))
-    indexed = materialize(_first_per_code(_coded(corpus, "neighbour_id"), k).drop("rank"))
+    # Filtering before storing would make Spark compute each code twice.
+    has_code = F.octet_length("code") > 0
+    asked = materialize(_coded(queries, "query_id")).where(has_code)
+    indexed = materialize(_first_per_code(_coded(corpus, "neighbour_id"), k).drop("rank")).where(has_code)
 
     size, cores = indexed.count(), spark.sparkContext.defaultParallelism
     shards = max(1, math.ceil(size / shard_codes), min(cores, size // _LEAST_SHARD_CODES))
@@ -59,9 +64,9 @@ def nearest_codes(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("neighbour_id"), k)
 
-    cell = ("width", "shard", "block")
-    in_blocks = _dealt(asked.select("code").distinct(), ("block", blocks), ("shard", shards)).groupBy(*cell)
-    in_shards = _dealt(indexed, ("shard", shards), ("block", blocks)).groupBy(*cell)
+    grid, width = {"query": blocks, "code": shards}, F.octet_length("code").alias("width")
+    in_blocks = by_cell(in_grid(asked.select(F.col("code").alias("query"), width).distinct(), grid), "width")
+    in_shards = by_cell(in_grid(indexed.select("*", width), grid), "width")
     found = in_blocks.cogroup(in_shards).applyInArrow(search, "code binary, neighbour_id long, distance int")
 
     # One row per code, so that Spark can split the join if many queries share it.
@@ -71,7 +76,7 @@ def nearest_codes(
 
 
 def _coded(rows: DataFrame, id_name: str) -> DataFrame:
-    return rows.select(F.col("id").cast("long").alias(id_name), "code").where(F.octet_length("code") > 0)
+    return rows.select(F.col("id").cast("long").alias(id_name), "code")
 
 
 def _first_per_code(rows: DataFrame, k: int, *order: str) -> DataFrame:
@@ -80,26 +85,16 @@ def _first_per_code(rows: DataFrame, k: int, *order: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, one_of: tuple[str, int], each_of: tuple[str, int]) -> DataFrame:
-    """Give each row one place along its own axis of the grid of tasks, and every place along the other."""
-    return rows.select(
-        "*",
-        F.octet_length("code").alias("width"),
-        F.pmod(F.hash("code"), F.lit(one_of[1])).alias(one_of[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(each_of[1] - 1))).alias(each_of[0]),
-    )
-
-
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    def matrix(codes: pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
 
     rows = distances = np.empty((0, 0), np.int64)
     if len(block) and len(shard):
-        rows, distances = MultiIndex(matrix(shard)).search(matrix(block), k)
+        rows, distances = MultiIndex(matrix(shard["code"])).search(matrix(block["query"]), k)
     return pa.table(
         {
-            "code": block["code"].take(np.arange(len(rows)).repeat(rows.shape[1])),
+            "code": block["query"].take(np.arange(len(rows)).repeat(rows.shape[1])),
             "neighbour_id": shard["neighbour_id"].take(rows.ravel()),
             "distance": distances.ravel().astype(np.int32),
         }
