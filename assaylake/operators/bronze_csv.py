@@ -44,7 +44,7 @@ def bound_rows(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     Short rows are filled with nulls and long rows are cut. An empty field is null.
     """
     split = with_costly_columns(lines.where("is_data"), fields=csv_text.leading_fields(F.col("line"), len(columns)))
-    values = [f"nullif(get(fields, places[{number}]), '') AS `{name}`" for number, name in enumerate(columns)]
+    values = [f"nullif(get(fields, get(places, {number})), '') AS `{name}`" for number, name in enumerate(columns)]
     return split.selectExpr(*keep, *values)
 
 

@@ -35,9 +35,10 @@ class NoBronzeFiles(FileNotFoundError):
 
 @dataclass
 class EntityFiles:
-    """One entity's files: how many fit the schema, and one that neither fits nor is set aside."""
+    """One entity's files: how many fit the schema, their bytes, and one that neither fits nor is set aside."""
 
     count: int = 0
+    total_bytes: int = 0
     offender: Row | None = None
 
 
@@ -95,10 +96,15 @@ class BronzeFolder:
 
         Raises ``SchemaError`` while a file that does not fit is not set aside.
         """
-        offender = self.by_entity[entity.name].offender
-        if offender:
-            check_columns(offender.header, entity, source=offender.object_key)
-        return self._parsed[entity]
+        files = self.by_entity[entity.name]
+        if files.offender:
+            check_columns(files.offender.header, entity, source=files.offender.object_key)
+        if not files.count:
+            return literal_rows(self.lake.spark, [], entity.text_schema)
+        own = self._parsed.where(F.col("entity") == entity.name)
+        named = own.select(*(F.col(f"column_{place}").alias(name) for place, name in enumerate(entity.columns)))
+        # Otherwise even a small entity would leave one file per task in silver and in each quarantine.
+        return named.coalesce(objects.reading_tasks(self.lake, 0, files.total_bytes))
 
     def required_rows(self, entity: Entity) -> DataFrame:
         """The entity's rows as text. Raises ``NoBronzeFiles`` rather than let a run publish an empty table."""
@@ -107,16 +113,11 @@ class BronzeFolder:
         return self.rows(entity)
 
     @cached_property
-    def _parsed(self) -> dict[Entity, DataFrame]:
-        """Validation reads its input twice, so the lines of all entities are split once, up front."""
-        tables = in_parallel(self.lake.spark, (partial(self._parse, entity) for entity in self.entities))
-        return dict(zip(self.entities, tables))
-
-    def _parse(self, entity: Entity) -> DataFrame:
-        if not self.by_entity[entity.name].count:
-            return literal_rows(self.lake.spark, [], entity.text_schema)
-        lines = self._lines_of(self._files.where(F.col("passes") & (F.col("entity") == entity.name)))
-        return self._workspace.replace(f"rows/{entity.name}", bound_rows(lines, entity.columns))
+    def _parsed(self) -> DataFrame:
+        """Validation reads its input twice, so all lines are split once, up front, into their entity's order."""
+        columns = [f"column_{place}" for place in range(max(len(entity.columns) for entity in self.entities))]
+        rows = bound_rows(self._lines_of(self._files.where("passes"), "entity"), columns, keep=["entity"])
+        return self._workspace.replace("rows", rows, partition_by=["entity"])
 
 
 def write_bronze_tables(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> None:
@@ -155,6 +156,7 @@ def _offends() -> Column:
 def _totals(files: DataFrame) -> dict[str, EntityFiles]:
     totals = files.groupBy("entity").agg(
         F.count_if("passes"),
+        F.sum(F.when(F.col("passes"), F.col("file_size")).otherwise(0)),
         F.min(F.when(_offends(), F.struct("object_key", "header"))),
     )
     return {name: EntityFiles(*figures) for name, *figures in totals.collect()}
