@@ -34,11 +34,15 @@ class BatchLog:
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the batches that make up the dataset as it stood ``before`` a batch, ascending."""
-        paths = (path.split("/")[-2:] for path in self.lake.glob(f"{self.dataset}/batch=*/{_MARKER}*"))
-        markers = {int(folder.removeprefix("batch=")): marker for folder, marker in paths}
-        committed = sorted(batch for batch in markers if batch < before)
-        snapshot = max((batch for batch in committed if markers[batch] == _SNAPSHOT_MARKER), default=-math.inf)
-        return [batch for batch in committed if batch >= snapshot]
+        numbers = (int(folder.removeprefix("batch=")) for folder in self.lake.folders(self.dataset))
+        committed = []
+        # Going backwards spares a look into any folder before the last snapshot.
+        for batch in sorted((number for number in numbers if number < before), reverse=True):
+            if self.lake.exists(f"{self.dataset}/batch={batch}/{_SNAPSHOT_MARKER}"):
+                return [batch, *reversed(committed)]
+            if self.lake.exists(f"{self.dataset}/batch={batch}/{_MARKER}"):
+                committed.append(batch)
+        return committed[::-1]
 
     def has(self, batch: int) -> bool:
         return bool(self.lake.glob(f"{self.dataset}/batch={batch}/{_MARKER}*"))

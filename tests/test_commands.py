@@ -14,7 +14,7 @@ import pytest
 
 from assaylake import commands
 from assaylake.cli import main
-from assaylake.entities import ACCOUNT, CUSTOMER, TRANSACTION, Entity
+from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, TRANSACTION, Entity
 from assaylake.plans.bronze import NoBronzeFiles
 from assaylake.plans.silver import read_audit
 from assaylake.registry import all_queries
@@ -22,6 +22,7 @@ from assaylake.streaming.activity import HourlyTotals
 from tests.builders import (
     MESSAGE_TYPES,
     at,
+    bronze,
     bronze_table,
     csv_file,
     files_under,
@@ -155,6 +156,17 @@ def test_accounts_are_merged_and_followed(cli, lake, root, awkward):
     assert {change["operation"] for change in cli("changes", "--tables", awkward)} == {"insert", "update", "close"}
 
 
+def test_a_published_lake_is_recalled_erased_and_keyed(cli, lake):
+    for entity in ENTITIES:
+        rows = [row(entity), row(entity, "later", landed_at=at(2))]
+        lake.replace(f"bronze_{entity.name}.parquet", bronze(lake.spark, entity, rows).coalesce(1))
+    cli("silver", "--tables", lake.root)
+    assert {key["record_key"]: key["action"] for key in cli("recall", "--days", "2024-01-03")} == {"later": "removed"}
+    assert {change["layer"] for change in cli("erase", "--customers", "C1")} == {"bronze", "silver", "gold"}
+    assert [members["count"] for members in cli("warehouse", "--batch", 1)] == [2] * 3
+    assert values(lake.read("warehouse/customer"), "customer_name") == ["Asha Rao", "erased"]
+
+
 def test_monitoring_again_stores_no_alert_twice(cli, lake, sample):
     for _ in range(2):
         alerts = cli("monitor", "--tables", sample)
