@@ -36,11 +36,12 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     Spark drops a row's repeats before the shuffle, and the join reuses that shuffle.
     """
     key, rank = (f"{'_' * max(map(len, docs.columns))}{name}" for name in ("key", "rank"))
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    doc_id = F.col("doc_id").cast("long")
     tie_break = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    keyed = docs.select("*", F.struct(doc_id, text_hash()).alias(key), tie_break.alias(rank))
+    # Two structs would differ in nullability, and the cast between them would cost the rows a second shuffle.
+    keyed = docs.select("*", F.concat_ws(" ", doc_id, text_hash()).alias(key), tie_break.alias(rank))
     single = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    wanted = kept.select(F.struct(doc_id, "text_hash").alias(key))
+    wanted = kept.select(F.concat_ws(" ", doc_id, "text_hash").alias(key))
     return single.where(F.col(rank) == 1).join(wanted, key, "left_semi").drop(key, rank)
 
 

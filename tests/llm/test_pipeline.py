@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from assaylake.llm import queries
+from assaylake.llm.documents import keep_rows, text_hash
 from assaylake.session import materialize
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, odd_documents, plan_of, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -49,6 +50,12 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, row
     assert STAGES["packing"](spark, docs, str(tmp_path)).where("start = 0").count() == len(rows)
 
 
+def test_kept_rows_are_shuffled_once(scattered, sample):
+    docs = scattered.read.parquet(str(sample / "documents.parquet"))
+    kept = keep_rows(docs, materialize(docs.select("doc_id", text_hash())))
+    assert plan_of(kept).count("Exchange") == 2, "one for the rows and one for the verdicts"
+
+
 def test_one_document_of_a_group_of_near_copies_stays(spark, tmp_path):
     rows = [(3, prose(1, 4000)), (2, prose(1, 4000) + " and more"), (1, prose(2, 4000))]
     kept = STAGES["simhash_dedup"](spark, documents(spark, rows), str(tmp_path))
