@@ -63,18 +63,18 @@ def split_fields(record: Column) -> Column:
 
 
 def leading_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a line at least, by Spark's CSV parser. An empty one may be null.
+    """The first ``width`` fields of a line at least. An empty one may be null.
 
-    That parser has rules of its own for stray or open quotes, for NUL and for a byte order mark, so the rare
-    lines with those are given to ``split_fields``.
+    Spark's CSV parser takes the lines with quotes; the others need only the cheaper split at commas. That parser has
+    rules of its own for stray or open quotes, NUL and a byte order mark, so such rare lines go to ``split_fields``.
     """
     names = [f"field_{number}" for number in range(width)]
     parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    has_stray_quotes = line.contains('"') & ~line.rlike(rf"\A{_QUOTED_PROPERLY}(?:,{_QUOTED_PROPERLY})*+\z")
+    has_stray_quotes = ~line.rlike(rf"\A{_QUOTED_PROPERLY}(?:,{_QUOTED_PROPERLY})*+\z")
     is_garbled = has_stray_quotes | line.contains("\0") | line.startswith(BYTE_ORDER_MARK.decode())
     # As the argument of a lambda, the line is parsed once for all its fields.
     fields = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
-    return F.when(is_garbled, split_fields(line)).otherwise(fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_garbled, split_fields(line)).otherwise(fields)
 
 
 def _starts_empty(text: Column) -> Column:

@@ -70,7 +70,9 @@ class BronzeFolder:
         """
         if any(files.offender for files in self.by_entity.values()):
             copy_key = F.concat_ws("/", F.lit(SET_ASIDE), "entity", "file_name")
-            objects.copy_files(self.lake, self._files.where(_offends()).withColumn("destination", copy_key))
+            offenders = self._files.where(_offends()).withColumn("destination", copy_key)
+            # The other files' rows are wanted next, so they are split meanwhile.
+            in_parallel(self.lake.spark, [partial(objects.copy_files, self.lake, offenders), lambda: self._parsed])
         for files in self.by_entity.values():
             files.offender = None
 

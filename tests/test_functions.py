@@ -127,6 +127,7 @@ def test_fields_agree_with_pythons_csv_reader(spark, csv_texts):
 def test_sparks_parser_is_used_only_where_it_agrees_with_pythons_csv_reader(spark, csv_texts):
     lines = [line for text in csv_texts for line in text.splitlines() if line]
     lines += ["#a,b", "\t", "\ufeffa,b", "a\0b,\0", '\\,"\\","\\"""', '"""a",""""," "', "a,b,c,d,e,f", "null,NULL,\\N"]
+    lines += [f'{line},"quoted"' for line in lines]
     found = evaluate(spark, lambda line: csv_text.leading_fields(line, 3), lines)
 
     def leading(fields: list) -> list[str]:
