@@ -10,6 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About 128 MB of web text.
+_ROWS_PER_TASK = 1 << 16
+
 
 def text_of(column: str | Column = "text") -> Column:
     """The column as text that Python can decode: empty for null, with U+FFFD for broken UTF-8."""
@@ -30,6 +33,18 @@ def hash_bucket(rows: int, rows_per_bucket: int, *columns: str | Column) -> Colu
     return F.pmod(F.xxhash64(*columns), F.lit(max(1, math.ceil(rows / rows_per_bucket))))
 
 
+def in_buckets(rows: DataFrame, n_rows: int, rows_per_bucket: int, *columns: str | Column) -> DataFrame:
+    """Number each row's ``bucket`` by a hash of its ``columns``, and bring the rows of a bucket into one task.
+
+    Buckets are dealt to the tasks in turn, since hashing so few would give some tasks several times their share.
+    A corpus that is too large for the session's shuffle partitions gets more tasks.
+    """
+    buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / _ROWS_PER_TASK))
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    return rows.withColumn("bucket", bucket).repartitionById(min(buckets, tasks), "bucket")
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``kept`` lists.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylake.llm.arrays import runs, to_batches
-from assaylake.llm.documents import hash_bucket, id_and_text
+from assaylake.llm.documents import id_and_text, in_buckets
 from assaylake.llm.tokens import ID_TYPE, DocumentEncoder
 from assaylake.llm.workers import prepare
 
@@ -105,13 +105,12 @@ def pack(docs: DataFrame, encoder: DocumentEncoder, window: int = WINDOW, pool_d
     prepare(docs.sparkSession)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool, rows in runs(batches, "pool"):
+        for pool, rows in runs(batches, "bucket"):
             pieces = _pack_pool(pool, encoder.documents(rows), window, 2 * pool_documents)
             yield from to_batches(pieces, _PIECES, "ids")
 
-    pooled = id_and_text(docs).withColumn("pool", hash_bucket(docs.count(), pool_documents, "doc_id", "text"))
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
-    return ordered.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
+    pooled = in_buckets(id_and_text(docs), docs.count(), pool_documents, "doc_id", "text")
+    return pooled.sortWithinPartitions("bucket", "doc_id", "text").mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
