@@ -28,11 +28,6 @@ def text_hash() -> Column:
     return F.xxhash64(text_of()).alias("text_hash")
 
 
-def hash_bucket(rows: int, rows_per_bucket: int, *columns: str | Column) -> Column:
-    """Deal ``rows`` rows by their ``columns`` into as many numbered buckets as keep to the mean size."""
-    return F.pmod(F.xxhash64(*columns), F.lit(max(1, math.ceil(rows / rows_per_bucket))))
-
-
 def in_buckets(rows: DataFrame, n_rows: int, rows_per_bucket: int, *columns: str | Column) -> DataFrame:
     """Number each row's ``bucket`` by a hash of its ``columns``, and bring the rows of a bucket into one task.
 

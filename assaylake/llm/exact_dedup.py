@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylake.llm.arrays import runs, to_batches, to_rows
-from assaylake.llm.documents import hash_bucket, id_and_text, keep_rows, text_hash
+from assaylake.llm.documents import id_and_text, in_buckets, keep_rows, text_hash
 from assaylake.llm.patricia import Entry, OwnerTrie
 from assaylake.llm.workers import prepare
 from assaylake.operators.joins import lookup, stack
@@ -93,9 +93,8 @@ def _judge(rows: DataFrame, n_rows: int, seed: int, bucket_texts: int, trie_byte
 
     # Followers need not meet anyone, so their tickets spread them.
     spread = F.when(F.isnull("body"), F.xxhash64("ticket", "doc_id"))
-    bucket = hash_bucket(n_rows, bucket_texts, F.lit(seed), F.octet_length("body"), F.xxhash64("body"), spread)
-    dealt = rows.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(judge_buckets, from_arrow_schema(_JUDGED))
+    dealt = in_buckets(rows, n_rows, bucket_texts, F.lit(seed), F.octet_length("body"), F.xxhash64("body"), spread)
+    return dealt.sortWithinPartitions("bucket").mapInArrow(judge_buckets, from_arrow_schema(_JUDGED))
 
 
 def _judge_bucket(rows: Iterable[tuple], trie_bytes: int) -> Iterator[tuple]:
