@@ -6,16 +6,18 @@ path from that core to the body is the threshold; subtrees that reach it add the
 
 Some things are added to the published method. *Furniture*, which markup itself declares to be a menu, an advert or
 the like, counts as link text and is never returned, nor is a list of bare links. A further core must reach a share of
-the main one's sum, since a line of small print is dense too. A core inside an ``article`` element stands for that
-whole article, and any other gets the headline above it, which is too short to be dense.
+the main one's sum, since a line of small print is dense too; in the block that joins the main core to its headline,
+a share of one paragraph is enough. If the headline or the core lies in an ``article`` element, it stands for that
+whole article. Otherwise the headline is added, as it is too short to be dense.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +31,17 @@ from assaylake.llm.workers import prepare
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# The words that make a header the article's own, and those after which a name only describes, as in "has-comments".
+_STORY_WORDS = frozenset("article entry post story".split())
+_QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEAST_SHARE_OF_CORE = 0.3
+_LEAST_SHARE_OF_PARAGRAPH = 0.5
 # As a page's share of links nears 0, the formula stops telling long blocks from short ones.
 _LEAST_LINK_SHARE = 0.1
 
@@ -49,11 +55,13 @@ class _Node:
     article: _Node | None = None
     core: _Node | None = None
     has_headline: bool = False
+    in_main: bool = False
     is_furniture: bool = False
     is_link: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
+    children: int = 0
     tags: int = 0
     link_tags: int = 0
     density: float = 0.0
@@ -107,23 +115,33 @@ def _counted_nodes(page: Page) -> list[_Node]:
         node.chars += node.own_chars
         if parent := node.parent:
             parent.chars += node.chars
+            parent.children += 1
             parent.tags += node.tags + 1
             parent.has_headline |= node.has_headline
     return nodes
 
 
+def _naming_words(element: Element) -> set[str]:
+    """The tag, and the words by which the classes and the id say what the element is."""
+    words = {element.tag}
+    for name in f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split():
+        words.update(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORDS.findall(name))))
+    return words
+
+
 def _mark_furniture(nodes: list[_Node]) -> None:
     for node in nodes[1:]:
         (tag, attributes, _), parent = node.element, node.parent
         node.article = node if tag == "article" else parent.article
-        names = _NAME_WORDS.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-        words = {tag, *map(str.lower, names)}
+        node.in_main = tag == "main" or parent.in_main
+        words = _naming_words(node.element)
         is_declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-        is_hinted = tag == "form" or ("header" in words and not node.article) or not words.isdisjoint(_FURNITURE_WORDS)
-        # A form around the whole page, or a layout called "with-sidebar", is no furniture.
-        wraps_page = node.has_headline and 2 * node.chars > nodes[0].chars
-        node.is_furniture = parent.is_furniture or is_declared or (is_hinted and not wraps_page)
-        node.is_link = parent.is_link or tag == "a" or node.is_furniture
+        heads_site = "header" in words and not node.article and not node.in_main and words.isdisjoint(_STORY_WORDS)
+        is_hinted = tag == "form" or heads_site or not words.isdisjoint(_FURNITURE_WORDS)
+        # A form around the whole page, or a layout called "sidebar-left", is no furniture.
+        wraps_story = node.has_headline and (tag == "main" or 2 * node.chars > nodes[0].chars)
+        node.is_furniture = parent.is_furniture or is_declared or (is_hinted and not wraps_story)
+        node.is_link = parent.is_link or (tag == "a" and "href" in attributes) or node.is_furniture
 
 
 def _measure_densities(nodes: list[_Node]) -> None:
@@ -148,23 +166,43 @@ def _larger_sum(preferred: _Node | None, other: _Node | None) -> _Node | None:
     return other if other and (not preferred or other.density_sum > preferred.density_sum) else preferred
 
 
-def _content(nodes: list[_Node]) -> set[_Node]:
-    main = nodes[0].core
-    threshold, ancestor = main.density, main
-    while ancestor := ancestor.parent:
-        threshold = min(threshold, ancestor.density)
+def _path_to_body(node: _Node | None) -> Iterator[_Node]:
+    while node:
+        yield node
+        node = node.parent
+
+
+def _headline(nodes: list[_Node], main: _Node) -> _Node | None:
+    """The last headline up to the end of the main core, or else the first later one that heads an ``article``."""
+    end = nodes.index(main) + main.tags + 1
+    candidates = [*reversed(nodes[:end]), *(node for node in nodes[end:] if node.article and not main.article)]
+    return next((node for node in candidates if node.element.tag == "h1" and node.link_chars < node.chars), None)
 
-    dense, cores = {None}, set()
+
+def _cores(nodes: list[_Node], main: _Node, headline: _Node | None) -> set[_Node]:
+    """The main core, and those of the other subtrees that are as dense as its path to the body."""
+    path = set(_path_to_body(main))
+    threshold = min(node.density for node in path)
+    story = next((node for node in _path_to_body(headline) if node in path and node.parent), None)
+    least_elsewhere = _LEAST_SHARE_OF_CORE * main.density_sum
+    least_in_story = min(least_elsewhere, _LEAST_SHARE_OF_PARAGRAPH * main.density_sum / max(main.children, 1))
+
+    least_sums, cores = {None: least_elsewhere}, set()
     for node in nodes:
-        if node.parent in dense and node.density >= threshold and node.core:
-            dense.add(node)
-            if node.core.density_sum >= _LEAST_SHARE_OF_CORE * main.density_sum:
+        if node.parent in least_sums and node.density >= threshold and node.core:
+            least_sums[node] = least_in_story if node is story else least_sums[node.parent]
+            if node.core.density_sum >= least_sums[node]:
                 cores.add(node.core)
+    return cores
+
 
-    content = {main.article} if main.article else cores
-    if not any(core.has_headline for core in content):
-        above = nodes[: nodes.index(main)]
-        content.update([node for node in above if node.element.tag == "h1" and node.link_chars < node.chars][-1:])
+def _content(nodes: list[_Node]) -> set[_Node]:
+    main = nodes[0].core
+    headline = _headline(nodes, main)
+    article = (headline and headline.article) or main.article
+    content = {article} if article else _cores(nodes, main, headline)
+    if headline and not any(core.has_headline for core in content):
+        content.add(headline)
     for node in nodes:
         is_link_list = node.element.tag in BLOCKS and node.link_tags > 2 and node.link_chars > 0.9 * node.chars
         if node.parent in content and not node.is_furniture and not is_link_list:

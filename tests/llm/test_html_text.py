@@ -35,6 +35,17 @@ LAYOUTS = {
     "headline apart": f"<div>{MENU}</div><div><h1>The headline</h1><div>{paragraphs(PARAGRAPHS)}</div></div>",
     "two sections": f"""<div>{MENU * 3}</div><div><h1>The headline</h1>{paragraphs(PARAGRAPHS[:3])}</div>
         <div>{MENU}</div><div>{paragraphs(PARAGRAPHS[3:])}</div>""",
+    "unnamed comments": f"{MENU}<article>{STORY}</article><section>{COMMENTS}</section>",
+    "comments as articles": f"{MENU}<article>{STORY}</article><section><article>{COMMENTS}</article></section>",
+    "long notice first": f"<div>{COMMENTS}</div>{MENU}<article>{STORY}</article>",
+    "described by classes": f"<div class='has-comments tag-cookies'>{STORY}</div><div id='comments'>{COMMENTS}</div>",
+    "layout without h1": f"{MENU}<div class='with-sidebar'><h2>The headline</h2>{paragraphs(PARAGRAPHS)}</div>",
+    "own header": f"{MENU}<div class='entry-header'><h1>The headline</h1></div><div>{paragraphs(PARAGRAPHS)}</div>",
+    "header in main": f"""<header><h1>Site</h1>{MENU}</header>
+        <main><header><h1>The headline</h1></header>{paragraphs(PARAGRAPHS)}</main>""",
+    "lead and short section": f"""{MENU}<div><h1>The headline</h1><p>{PARAGRAPHS[0]}</p><div>Buy now</div>
+        <div>{paragraphs(PARAGRAPHS[1:5])}</div><div>{paragraphs(PARAGRAPHS[5:])}</div></div>""",
+    "unclosed anchor": f"{MENU}<div><a name='top'>{STORY}</div><div>Small print, all rights kept</div>",
 }
 
 
