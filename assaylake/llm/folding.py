@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import partial
 
 # Cyrillic, Greek and phonetic letters, and the Latin letters that they look like.
 _HOMOGLYPHS = {
@@ -17,8 +18,8 @@ _HOMOGLYPHS = {
     **dict(zip("ɑɡıɩ", "agii")),
 }
 
-# Digits and symbols, and the letters that they are written for.
-_SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
+# Digits and symbols, and the letters that they are written for. "1" and "!" may stand for either stroke.
+_SUBSTITUTES = {stroke: str.maketrans("0123456789@$!", f"o{stroke}zeasgtbgas{stroke}") for stroke in "il"}
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 
 
@@ -41,7 +42,7 @@ def _fold_character(character: str) -> str:
 _FOLDS = _CharacterFolds()
 
 
-def _substituted(run: re.Match) -> str:
+def _substituted(stroke: str, run: re.Match) -> str:
     """Read a run as letters if it touches a letter. Numbers stay, and marks around a word are punctuation."""
     before, after = run.string[run.start() - 1], run.string[run.end()]
     inner = run[0]
@@ -49,10 +50,13 @@ def _substituted(run: re.Match) -> str:
         inner = inner.lstrip("!")
     if not after.isalpha():
         inner = inner.rstrip("@$!")
-    return inner.translate(_SUBSTITUTES) if before.isalpha() or after.isalpha() else inner
+    return inner.translate(_SUBSTITUTES[stroke]) if before.isalpha() or after.isalpha() else inner
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in plain lower-case letters: ``"Ｈ3LL0!"`` gives ``["hello"]``."""
+def folded_words(text: str, stroke: str = "i") -> list[str]:
+    """The words of a text in plain lower-case letters: ``"Ｈ3LL0!"`` gives ``["hello"]``.
+
+    ``stroke`` says whether a "1" or a "!" within a word is read as "i" or as "l".
+    """
     letters = unicodedata.normalize("NFKC", text).translate(_FOLDS)
-    return _SUBSTITUTE_RUN.sub(_substituted, f" {letters} ").split()
+    return _SUBSTITUTE_RUN.sub(partial(_substituted, stroke), f" {letters} ").split()

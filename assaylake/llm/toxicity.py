@@ -56,25 +56,38 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each pattern to its length and its term, which is None for an exception."""
+        """Finds patterns without telling "l" from "i". Maps each to its term, which is None for an exception."""
         automaton = ahocorasick.Automaton()
         for phrase, term in [*zip(self.weights, self.weights), *((phrase, None) for phrase in self.exceptions)]:
             if words := folded_words(phrase):
                 pattern = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-                automaton.add_word(pattern, (len(pattern), term))
+                outline = pattern.replace("l", "i")
+                automaton.add_word(outline, automaton.get(outline, {}) | {pattern: term})
         automaton.make_automaton()
         return automaton
 
+    def _matches(self, text: str, line: str) -> Iterator[tuple[slice, str | None]]:
+        """Where the patterns lie in the folded ``line``. Only a disguised letter may be either "i" or "l"."""
+        other_reading = ""
+        for end, terms in self._automaton.iter(line.replace("l", "i")) if len(self._automaton) else ():
+            for pattern, term in terms.items():
+                span = slice(end + 1 - len(pattern), end + 1)
+                if line[span] != pattern:
+                    other_reading = other_reading or _line_of(folded_words(text, stroke="l"))
+                    if any(letter not in read for letter, *read in zip(pattern, line[span], other_reading[span])):
+                        continue
+                yield span, term
+
     def densities(self, text: str) -> dict[str, float]:
         """How often each term occurs outside the exceptions, per hundred words."""
         words = folded_words(text)
-        line = f" {' '.join(words)} "
-        matches = list(self._automaton.iter(line)) if len(self._automaton) else []
+        line = _line_of(words)
+        matches = list(self._matches(text, line))
         excused = bytearray(len(line))
-        for end, (length, term) in matches:
+        for span, term in matches:
             if term is None:
-                excused[end + 1 - length : end + 1] = b"\x01" * length
-        found = Counter(term for end, (length, term) in matches if not all(excused[end + 1 - length : end + 1]))
+                excused[span] = b"\x01" * (span.stop - span.start)
+        found = Counter(term for span, term in matches if not all(excused[span]))
         return {term: 100 * times / (len(words) + _ADDED_WORDS) for term, times in found.items()}
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -82,6 +95,10 @@ class Lexicon:
         return pa.array(logistic(self.bias + np.array(sums, float)))
 
 
+def _line_of(words: Sequence[str]) -> str:
+    return f" {' '.join(words)} "
+
+
 def toxicity(docs: DataFrame, lexicon: Lexicon) -> Column:
     """A column for ``docs`` that scores each whole ``text`` from 0 to 1, and reads nothing else.
 

@@ -20,6 +20,22 @@ def test_disguised_words_match(disguise):
     assert list(LEXICON.densities(f"you {disguise}, you")) == ["noodle"]
 
 
+@pytest.mark.parametrize(
+    "text, terms",
+    [
+        ("b1ix", {"blix"}),
+        ("bl1x b11x b!!x", {"blix"}),
+        ("biix bllx b1lx", set()),
+        ("9r1m2", {"grimz", "grlmz"}),
+        ("grimz", {"grimz"}),
+        ("b1ix o1l", set()),
+    ],
+)
+def test_a_disguised_stroke_is_either_letter_but_a_written_one_is_itself(text, terms):
+    lexicon = Lexicon(dict.fromkeys(["blix", "grimz", "grlmz"], 1.0), exceptions=["blix oil"])
+    assert set(lexicon.densities(text)) == terms
+
+
 def test_numbers_and_real_accents_are_left_alone():
     assert folded_words("Pay $455 in 2031, señor! $n0rk h!t") == ["pay", "$455", "in", "2031", "señor", "snork", "hit"]
 
