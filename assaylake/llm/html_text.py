@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
 # The words that make a header the article's own, and those after which a name only describes, as in "has-comments".
 _STORY_WORDS = frozenset("article entry post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEAST_SHARE_OF_CORE = 0.3
@@ -56,6 +57,7 @@ class _Node:
     core: _Node | None = None
     has_headline: bool = False
     in_main: bool = False
+    in_code: bool = False
     is_furniture: bool = False
     is_link: bool = False
     own_chars: int = 0
@@ -124,7 +126,9 @@ def _counted_nodes(page: Page) -> list[_Node]:
 def _naming_words(element: Element) -> set[str]:
     """The tag, and the words by which the classes and the id say what the element is."""
     words = {element.tag}
-    for name in f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split():
+    # A heading's id, such as "related-work", only repeats its text.
+    naming = ("class",) if element.tag in _HEADINGS else ("class", "id")
+    for name in " ".join(element.attributes.get(attribute) or "" for attribute in naming).split():
         words.update(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORDS.findall(name))))
     return words
 
@@ -134,7 +138,9 @@ def _mark_furniture(nodes: list[_Node]) -> None:
         (tag, attributes, _), parent = node.element, node.parent
         node.article = node if tag == "article" else parent.article
         node.in_main = tag == "main" or parent.in_main
-        words = _naming_words(node.element)
+        node.in_code = tag in ("code", "pre") or parent.in_code
+        # In a listing, a class such as "comment" marks syntax.
+        words = {tag} if node.in_code else _naming_words(node.element)
         is_declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
         heads_site = "header" in words and not node.article and not node.in_main and words.isdisjoint(_STORY_WORDS)
         is_hinted = tag == "form" or heads_site or not words.isdisjoint(_FURNITURE_WORDS)

@@ -63,10 +63,12 @@ def test_only_the_article_is_extracted(layout):
         ("<p><b>un<i>clo</i>sed<br>line<p>next <a href=x>link</a>, word", "unclosed\nline\nnext link, word"),
         ("<p>one<!-- no --> two<span hidden>no</span><![if x]><svg><text>no</text></svg></p></div></b>", "one two"),
         ("<nav>only a menu</nav>", ""),
+        ("<article><h2 id='related-work'>Related work</h2><h2 class='share'>Share</h2></article>", "Related work"),
+        ("<pre>x = 1 <span class='token comment'># why</span></pre>", "x = 1 # why"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_becomes_blocks_of_text(markup, text):
     assert extract(markup) == text
