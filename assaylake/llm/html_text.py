@@ -7,8 +7,9 @@ path from that core to the body is the threshold; subtrees that reach it add the
 Some things are added to the published method. *Furniture*, which markup itself declares to be a menu, an advert or
 the like, counts as link text and is never returned, nor is a list of bare links. A further core must reach a share of
 the main one's sum, since a line of small print is dense too; in the block that joins the main core to its headline,
-a share of one paragraph is enough. If the headline or the core lies in an ``article`` element, it stands for that
-whole article. Otherwise the headline is added, as it is too short to be dense.
+a share of one paragraph is enough. The headline is added, as it is too short to be dense. A core or a headline that
+lies in an ``article`` element is widened to the outermost one. If the headline's article has a dense body of its own,
+sections outside it that open with their own subheading, such as readers' comments, are left out.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
 _STORY_WORDS = frozenset("article entry post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEAST_SHARE_OF_CORE = 0.3
@@ -56,6 +58,7 @@ class _Node:
     article: _Node | None = None
     core: _Node | None = None
     has_headline: bool = False
+    opens_with_subheading: bool = False
     in_main: bool = False
     in_code: bool = False
     is_furniture: bool = False
@@ -115,11 +118,15 @@ def _counted_nodes(page: Page) -> list[_Node]:
         nodes[text.element].own_chars += len(" ".join(text.content.split()))
     for node in reversed(nodes):
         node.chars += node.own_chars
+        if node.own_chars or node.element.tag in _SUBHEADINGS:
+            node.opens_with_subheading = node.element.tag in _SUBHEADINGS
         if parent := node.parent:
             parent.chars += node.chars
             parent.children += 1
             parent.tags += node.tags + 1
             parent.has_headline |= node.has_headline
+            if node.chars:
+                parent.opens_with_subheading = node.opens_with_subheading
     return nodes
 
 
@@ -136,7 +143,7 @@ def _naming_words(element: Element) -> set[str]:
 def _mark_furniture(nodes: list[_Node]) -> None:
     for node in nodes[1:]:
         (tag, attributes, _), parent = node.element, node.parent
-        node.article = node if tag == "article" else parent.article
+        node.article = parent.article or (node if tag == "article" else None)
         node.in_main = tag == "main" or parent.in_main
         node.in_code = tag in ("code", "pre") or parent.in_code
         # In a listing, a class such as "comment" marks syntax.
@@ -202,11 +209,27 @@ def _cores(nodes: list[_Node], main: _Node, headline: _Node | None) -> set[_Node
     return cores
 
 
+def _side_sections(nodes: list[_Node], main: _Node, cores: set[_Node], article: _Node) -> set[_Node]:
+    """The cores outside an article that stand under their own subheading; none if it may be just a title and lead."""
+    inside = {core for core in cores if core.article is article}
+    is_dense = any(core.density_sum >= _LEAST_SHARE_OF_CORE * main.density_sum for core in inside)
+    longest_paragraph = max(node.own_chars for node in nodes if node.article is article)
+    if not is_dense or 2 * longest_paragraph > article.chars - article.link_chars:
+        return set()
+    around, apart = set(_path_to_body(article)), set()
+    for node in nodes:
+        if node.parent in apart or (node.opens_with_subheading and node.parent in around and node not in around):
+            apart.add(node)
+    return (cores - inside) & apart
+
+
 def _content(nodes: list[_Node]) -> set[_Node]:
     main = nodes[0].core
     headline = _headline(nodes, main)
-    article = (headline and headline.article) or main.article
-    content = {article} if article else _cores(nodes, main, headline)
+    cores = _cores(nodes, main, headline)
+    if headline and headline.article:
+        cores = {headline} | (cores - _side_sections(nodes, main, cores, headline.article))
+    content = {core.article or core for core in cores}
     if headline and not any(core.has_headline for core in content):
         content.add(headline)
     for node in nodes:

@@ -55,6 +55,29 @@ def test_only_the_article_is_extracted(layout):
     assert extract(head + LAYOUTS[layout]).split("\n") == ["The headline", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("card", [["A teaser"], PARAGRAPHS * 3], ids=["short", "long"])
+def test_a_nested_card_does_not_replace_its_story(card):
+    page = f"{MENU}<article>{STORY}<article><h1>Card</h1>{paragraphs(card)}</article></article>"
+    assert extract(page).split("\n") == ["The headline", *PARAGRAPHS, "Card", *card]
+
+
+@pytest.mark.parametrize("frame", ["{}", MENU + "<div>{}</div><div>Small print</div>"], ids=["bare", "framed"])
+@pytest.mark.parametrize("lead", [[], ["A short lead"], PARAGRAPHS[:1]], ids=["no lead", "short lead", "long lead"])
+@pytest.mark.parametrize("subheading", ["", "Part one"])
+def test_an_article_of_title_and_lead_keeps_the_body_beside_it(frame, lead, subheading):
+    opening = f"<article><h1>Title</h1>{paragraphs(lead)}</article>"
+    page = frame.format(f"{opening}<div><h2>{subheading}</h2>{paragraphs(PARAGRAPHS[1:4])}</div>")
+    assert extract(page).split("\n") == list(filter(None, ["Title", *lead, subheading, *PARAGRAPHS[1:4]]))
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("cut", [2, 3, 4])
+def test_a_story_may_go_on_after_its_article(tag, cut):
+    opening = f"<article><h1>Title</h1>{paragraphs(PARAGRAPHS[:cut])}</article>"
+    page = f"{MENU}{opening}<{tag}>{paragraphs(PARAGRAPHS[cut:])}</{tag}><div>Small print</div>"
+    assert extract(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
