@@ -113,19 +113,18 @@ def learn_lexicon(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
     penalty: float = 0.05,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn terms and weights from a sample of at most ``max_examples`` labelled documents.
 
-    Spark finds the ``max_terms`` words and stems that lean most clearly towards label 1. A logistic regression on
+    Spark finds all the words and stems of the sample that lean clearly towards label 1. A logistic regression on
     their densities then weighs them, and ``penalty`` removes those that only keep toxic words company. Copies and near
     copies of a text count about once. Without examples of both labels the lexicon is empty and flags nothing.
     """
     prepare(docs.sparkSession)
     examples = materialize(_one_per_family(labelled_texts(docs, labels, label, max_examples)))
-    terms = _candidate_terms(examples, max_terms)
+    terms = _candidate_terms(examples)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
     candidates = Lexicon(dict.fromkeys(terms, 1.0), exceptions=exceptions)
@@ -166,8 +165,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["term", "clean", "toxic"])
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """Terms of two toxic texts or more, by the G-test of their toxic share against that of all the text."""
+def _candidate_terms(examples: DataFrame) -> list[str]:
+    """Every term of two toxic texts or more with over four times the usual odds of being toxic, in G-test order."""
     length = F.octet_length("text")
     expected = examples.agg(F.try_divide(F.sum(length * F.col("label")), F.sum(length))).first()[0]
     if expected in (None, 0, 1):
@@ -178,16 +177,22 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     share = (toxic + expected) / (toxic + clean + 1)
     evidence = toxic * F.log(share / expected) + clean * F.log((1 - share) / (1 - expected))
     leaning = counts.where((toxic >= 2) & (toxic * (1 - expected) > 4 * expected * clean))
-    return _most_specific(dict(leaning.orderBy(evidence.desc(), "term").select("term", "toxic").take(max_terms)))
+    terms = _most_specific(leaning.select("term", "toxic", evidence.alias("evidence"))).collect()
+    return [row.term for row in sorted(terms, key=lambda row: (-row.evidence, row.term))]
 
 
-def _most_specific(toxic_texts: Mapping[str, int]) -> list[str]:
+def _most_specific(terms: DataFrame) -> DataFrame:
     """Drop a stem if one longer term has nine in ten of its toxic texts: "worthless" must not condemn "worth"."""
-    explained = Counter()
-    for term, texts in toxic_texts.items():
-        for stem in {term.rstrip("*")[:length] + "*" for length in _STEM_LENGTHS} - {term}:
-            explained[stem] = max(explained[stem], texts)
-    return [term for term, texts in toxic_texts.items() if explained[term] < 0.9 * texts]
+    term, letters = F.col("term"), F.rtrim("term", F.lit("*"))
+    stems = (F.concat(F.substring(letters, 1, length), F.lit("*")) for length in _STEM_LENGTHS)
+    filed = terms.withColumn("under", F.explode(F.array_distinct(F.array(term, *stems))))
+    is_itself = F.col("under") == term
+    compared = filed.groupBy("under").agg(
+        F.max(F.when(is_itself, F.col("evidence"))).alias("evidence"),
+        F.max(F.when(is_itself, F.col("toxic"))).alias("texts"),
+        F.max(F.when(is_itself, 0).otherwise(F.col("toxic"))).alias("explained"),
+    )
+    return compared.where("10 * explained < 9 * texts").select(F.col("under").alias("term"), "evidence")
 
 
 def _fit_weights(terms: Sequence[str], rows: Sequence[tuple], penalty: float) -> tuple[dict[str, float], float]:

@@ -1,6 +1,7 @@
 """Folding, matching and learning a lexicon. The insults and their disguises are made up for the tests."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -68,6 +69,20 @@ def test_a_lexicon_is_learned_despite_odd_rows_and_many_near_copies(scattered):
     assert sorted(doc_id for doc_id, score in scores if score >= recipe.THRESHOLD) == list(range(100, 240))
 
 
+def test_a_rare_term_is_learned_beside_thousands_of_commoner_ones(spark):
+    common = ["".join(letters) for letters in product("bcdfghjkmnpqrv", repeat=3)]
+    toxic = [" ".join([*common[number % 30 :: 30], str(number)]) for number in range(180)]
+    rare = [f"{prose(seed)} zorgle zorgle" for seed in range(3)]
+    texts = [(text, 1) for text in toxic + rare] + [(prose(seed), 0) for seed in range(100, 700)]
+    docs = documents(spark, [(place, text) for place, (text, _) in enumerate(texts)])
+    marks = [(place, label) for place, (_, label) in enumerate(texts)]
+    lexicon = learn_lexicon(docs, literal_rows(spark, marks, "doc_id long, toxic int"))
+
+    assert [term for term in lexicon.weights if term.startswith("zor")] == ["zorgle"]
+    insulting, harmless = lexicon.scores(pa.array([f"{prose(900)} zorgle zorgle", prose(900)])).to_pylist()
+    assert insulting >= recipe.THRESHOLD > harmless
+
+
 @pytest.mark.parametrize("rows, marks", [([], [(1, 1)]), ([(1, "a")], []), ([(1, "a"), (2, "a c")], [(1, 1), (2, 1)])])
 def test_without_both_labels_nothing_is_flagged(spark, rows, marks):
     docs = documents(spark, rows)
