@@ -23,8 +23,14 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _LOWER_AND_SPACED = bytes.maketrans(
     (string.ascii_uppercase + string.whitespace).encode(), (string.ascii_lowercase + " " * 6).encode()
 )
-# Every character that the shortcuts treat specially, before, inside and after a word.
-_PROBE = "".join(f"{c}It's a{c}b, {c}{c} Probe{c}.\n12{c}," for c in string.printable + _LETTERS)
+# All marks that compose with an ASCII letter lie in U+0300 to U+036F, whose UTF-8 starts with one of these bytes.
+_MARK_LEADS = (b"\xcc", b"\xcd")
+# Every character that the shortcuts treat specially, before, inside and after a word. Capitals with marks that compose
+# only in lower case get a text of their own, so that the first one is still simplified.
+_PROBE = [
+    "".join(f"{c}It's a{c}b, {c}{c} Probe{c}.\n12{c}," for c in characters)
+    for characters in (string.printable + _LETTERS, ("J̌", "H̱", "T̈", "W̊", "Y̊"))
+]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -70,7 +76,7 @@ def _text_encoder(path: str) -> Callable[[pa.StringArray], pa.ListArray]:
 
     if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
         return by_texts
-    by_words, probe = _WordEncoder(tokenizer).encode, pa.array([_PROBE])
+    by_words, probe = _WordEncoder(tokenizer).encode, pa.array(_PROBE)
     return by_words if by_words(probe).equals(by_texts(probe)) else by_texts
 
 
@@ -80,7 +86,8 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._tokenize = tokenizer.model.tokenize
-        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._case_sensitive = [*_MARK_LEADS, *added]
         normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
         cuts = np.zeros((256, 256), bool)
@@ -92,9 +99,9 @@ class _WordEncoder:
         return self._cache.encode(list(map(self._simplified, texts.cast(pa.binary()).to_pylist())))
 
     def _simplified(self, text: bytes) -> bytes:
-        """Fewer distinct words with the same ids. Added tokens do depend on case, so their texts stay as they are."""
+        """Fewer distinct words with the same ids. Added tokens and combining marks depend on case: their texts stay."""
         simple = text.translate(_LOWER_AND_SPACED)
-        return text if any(token in simple for token in self._added) else simple
+        return text if any(part in simple for part in self._case_sensitive) else simple
 
     def _encode_word(self, word: str) -> list[int]:
         letters = word.lstrip(" ")

@@ -2,13 +2,14 @@
 
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from assaylake.llm.tokens import DocumentEncoder, vocabulary_file
+from assaylake.llm.tokens import DocumentEncoder, _text_encoder, _WordEncoder, vocabulary_file
 from assaylake.llm.word_cache import WordCache
 from tests.llm.corpus import odd_documents, prose
 
@@ -26,6 +27,17 @@ def test_ids_are_the_librarys(name):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_capitals_with_combining_marks_get_the_librarys_ids_word_by_word():
+    path = vocabulary_file("word_bpe_49k.json")
+    # Made-up words. A mark also composes across a mark of a lower class, such as U+05B0.
+    marks = [between + chr(mark) for mark in range(0x300, 0x370) for between in ("", "ְ")]
+    texts = [f"The {capital}{mark}ab." for capital in string.ascii_uppercase for mark in marks]
+    tokenizer, encode = Tokenizer.from_file(path), _text_encoder(path)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(pa.array(texts)).to_pylist() == expected
+    assert encode.__func__ is _WordEncoder.encode
+
+
 def test_a_full_cache_and_words_with_one_hash_stay_exact():
     cuts = np.zeros((256, 256), bool)
     cuts[:, ord(" ")] = True
