@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import Entity
+from assaylake.functions.csv_text import split_fields
 from assaylake.functions.object_keys import entity_of
 from assaylake.operators.admission import UPLOAD_KEY, check_headers, landed
-from assaylake.operators.bronze_csv import csv_rows
+from assaylake.operators.bronze_csv import bound_rows, csv_rows, is_data, places_in_header
+from assaylake.operators.joins import lookup
 from assaylake.operators.validation import sound_rows, typed_rows, unsound_rows
 from assaylake.operators.versions import latest_versions
 from assaylake.plans.admission import landing_to_bronze
+from assaylake.plans.bronze import BRONZE
 from assaylake.plans.quarantine import quarantine
 from assaylake.plans.silver import read_silver, silver_dataset, write_silver
 from assaylake.session import cached, materialize
-from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
+from assaylake.sources.lines import key_of_path, read_lines
 
 
 def merged_rows(published: DataFrame, delivered: DataFrame, entity: Entity) -> DataFrame:
@@ -38,13 +41,28 @@ def merged_rows(published: DataFrame, delivered: DataFrame, entity: Entity) -> D
     return both.select(winner.alias("row"), action.alias("action")).select("row.*", "action")
 
 
-def _usable_files(lake: Lake, uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+def stored_rows(lake: Lake, entity: Entity, copies: DataFrame) -> DataFrame:
+    """The text rows of the bronze files that ``copies`` names by ``stored_key``, each with its copy's ``landed_at``."""
+    folder = read_lines(lake, [f"{BRONZE}/{entity.name}"])
+    keyed = folder.select(key_of_path(lake, "path").alias("stored_key"), "block", "number", "line")
+    # Line numbers hold only within one reading.
+    lines = materialize(lookup(keyed, copies.select("stored_key", "landed_at"), ["stored_key"], "inner"))
+    files = lines.where("block = 0").groupBy("stored_key").agg(F.min(F.struct("number", "line")).alias("first"))
+    layouts = files.withColumn("header", split_fields(F.col("first.line"))).select(
+        "stored_key", F.col("first.number").alias("first_number"), places_in_header(F.lit(list(entity.columns)))
+    )
+    is_first_line = (F.col("block") == 0) & (F.col("number") == F.col("first_number"))
+    marked = lookup(lines, layouts, ["stored_key"], "inner").withColumn("is_data", is_data(is_first_line))
+    return bound_rows(marked, entity.columns, keep=["landed_at"])
+
+
+def _usable_rows(lake: Lake, entity: Entity, uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
     is_usable = F.expr("valid AND kept AND passes")
     if "content" in uploads.columns:
         # The others are few, so Spark can usually broadcast them and leave the bytes where they are.
-        return landed(uploads).join(materialize(verdicts.where(~is_usable).select(UPLOAD_KEY)), UPLOAD_KEY, "left_anti")
-    copies = verdicts.where(is_usable).select(F.col("stored_key").alias("object_key"), "file_size", "landed_at")
-    return objects.read_csv_blocks(lake, copies, lake.spark.sparkContext.defaultParallelism)
+        others = materialize(verdicts.where(~is_usable).select(UPLOAD_KEY))
+        return csv_rows(landed(uploads).join(others, UPLOAD_KEY, "left_anti"), entity.columns, keep=["landed_at"])
+    return stored_rows(lake, entity, verdicts.where(is_usable))
 
 
 def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) -> DataFrame:
@@ -60,8 +78,7 @@ def merge_delivery(lake: Lake, run: Run, entity: Entity, uploads: DataFrame) ->
         write_silver(lake, entity, lake.read(last_merge))
     own_uploads = uploads.where(entity_of(F.col("object_key")) == entity.name)
     verdicts = check_headers(landing_to_bronze(lake, run, own_uploads, [entity]), [entity])
-    files = _usable_files(lake, own_uploads, verdicts)
-    with cached(typed_rows(csv_rows(files, entity.columns, keep=["landed_at"]), entity)) as typed:
+    with cached(typed_rows(_usable_rows(lake, entity, own_uploads, verdicts), entity)) as typed:
         quarantine(lake, run, entity, unsound_rows(typed, entity))
         merged = lake.replace(last_merge, merged_rows(read_silver(lake, entity), sound_rows(typed, entity), entity))
     write_silver(lake, entity, merged)

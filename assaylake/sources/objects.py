@@ -100,11 +100,6 @@ def read_line_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int
     return _with_bytes(lake, requests, content=_read_lines, first_record=_read_first_record)
 
 
-def read_csv_blocks(lake: Lake, files: DataFrame, tasks: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The same blocks, except that each starts with its file's header line and is thus a CSV of its own."""
-    return _with_bytes(lake, _block_requests(files, tasks, block_bytes), content=_read_lines_with_header).drop("offset")
-
-
 def write_files(lake: Lake, files: DataFrame) -> None:
     """Store each row's ``content`` under its ``destination``. A retried task writes the same bytes again."""
     _store(lake, files, "content", _write_bytes)
@@ -207,11 +202,6 @@ def _read_lines(file: BinaryIO, request: dict) -> bytes:
     return lines + rest_of_line
 
 
-def _read_lines_with_header(file: BinaryIO, request: dict) -> bytes:
-    header = file.readline() if request["offset"] else b""
-    return header + _read_lines(file, request)
-
-
 def _read_files(root: str, readers: dict[str, Callable], batches: Batches) -> Batches:
     storage, base = _open_storage(root)
 

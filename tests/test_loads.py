@@ -19,7 +19,9 @@ from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.layers import Layers
 from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.silver import bronze_to_silver, read_silver, write_silver
+from assaylake.sources import objects
 from assaylake.sources.lake import Run
+from assaylake.sources.landing import landed_files
 from assaylake.sql_definitions import definition
 from tests.builders import at, bronze, csv_file, files_under, put_files, row, uploads, values
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -123,6 +125,34 @@ def test_merging_a_delivery_again_changes_no_account(spark, lake):
     assert set(values(read_quarantine(lake, ACCOUNT), "account_id", REASON)) == {("A3", "business_rule")}
 
 
+def test_a_listed_delivery_is_merged_through_sparks_text_source(spark, lake, root, run, monkeypatch):
+    fetched, with_bytes = set(), objects._with_bytes
+
+    def recording(lake, requests, **readers):
+        fetched.update(values(requests, "object_key"))
+        return with_bytes(lake, requests, **readers)
+
+    write_silver(lake, ACCOUNT, typed_rows(bronze(spark, ACCOUNT, [row(ACCOUNT, "A1")]), ACCOUNT))
+    assert values(merge_delivery(lake, Run.start("test"), ACCOUNT, landed_files(lake)), "action") == ["untouched"]
+
+    ordinary, beyond_spark = ["a.csv", "b é+%20.CSV", "c[1]*?{x}\\\n.csv"], ["d 09:00.csv", "_e.csv", ".f.csv"]
+    for turn, name in enumerate(ordinary + beyond_spark):
+        columns = [*ACCOUNT.columns[turn:], *ACCOUNT.columns[:turn]]
+        content = csv_file(ACCOUNT, [row(ACCOUNT, f"new {turn}")], columns, end="\r\n")
+        put_files(root, {f"landing/account/{name}": b"\xef\xbb\xbf" + content})
+    unusable = {
+        "bronze/account/earlier.csv": csv_file(ACCOUNT, [row(ACCOUNT, "earlier")]),
+        "landing/account/extra.csv": csv_file(ACCOUNT, [row(ACCOUNT, "extra")], [*ACCOUNT.columns, "note"]),
+    }
+    put_files(root, unusable)
+    monkeypatch.setattr(objects, "_with_bytes", recording)
+    merged = merge_delivery(lake, run, ACCOUNT, landed_files(lake))
+
+    inserted = [(f"new {turn}", 1000.5, "inserted") for turn in range(6)]
+    assert values(merged, "account_id", "balance", "action") == [("A1", 1000.5, "untouched"), *inserted]
+    assert {key for key in fetched if key.startswith("bronze/")} == {f"bronze/account/{name}" for name in beyond_spark}
+
+
 def test_a_merge_stopped_while_replacing_silver_loses_no_account(spark, lake, run, monkeypatch):
     def failing_write(lake, entity, rows):
         write_silver(lake, entity, rows.where("raise_error('stopped ' || account_id) IS NULL"))

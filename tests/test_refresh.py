@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from assaylake.entities import ACCOUNT, CUSTOMER, ENTITIES, PRODUCT, TRANSACTION
-from assaylake.operators.bronze_csv import csv_rows
+from assaylake.loads.delivery import stored_rows
 from assaylake.operators.validation import REASON, SchemaError, typed_rows
 from assaylake.plans import catalog, gold, queries
 from assaylake.plans.bronze import BronzeFolder, NoBronzeFiles
@@ -16,7 +16,6 @@ from assaylake.plans.quarantine import read_quarantine
 from assaylake.plans.refresh import landing_to_gold, read_refreshes
 from assaylake.plans.silver import bronze_to_silver, read_audit, read_silver, write_silver
 from assaylake.session import materialize
-from assaylake.sources import objects
 from assaylake.sources.lake import Lake, Run
 from assaylake.sql_definitions import definition
 from tests.builders import bronze, csv_file, files_under, put_files, row, uploads, valid_files, values
@@ -101,11 +100,13 @@ def test_any_name_and_any_split_give_every_line_but_the_first(spark, root):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 100, 10_000])
-def test_a_file_read_in_blocks_gives_every_line_once(lake, root, block_bytes):
+def test_a_file_read_in_blocks_gives_every_line_once(spark, root, block_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
     keys = [f"P{'é' * (number % 5)}{number}" for number in range(12)]
     put_files(root, {"bronze/product/a.csv": csv_file(PRODUCT, [row(PRODUCT, key) for key in keys], end="\r\n")[:-2]})
-    blocks = objects.read_csv_blocks(lake, objects.list_files(lake, ["bronze"]), tasks=3, block_bytes=block_bytes)
-    assert values(csv_rows(blocks, PRODUCT.columns), "product_id", "created_date") == sorted(
+    copies = session.sql("SELECT 'bronze/product/a.csv' AS stored_key, now() AS landed_at")
+    assert values(stored_rows(Lake(session, str(root)), PRODUCT, copies), "product_id", "created_date") == sorted(
         ((key, "2023-01-01") for key in keys), key=repr
     )
 
