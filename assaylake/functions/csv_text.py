@@ -105,13 +105,14 @@ def count_records(text: Column) -> Column:
     return _tally(text)["records"]
 
 
-def tally_block(lines: Column) -> Column:
+def tally_block(lines: Column, is_first: Column) -> Column:
     """What a block of whole lines, with the line break before it, adds to its file's count of records.
 
     Whether a block begins within a quoted field depends on all the blocks before it. So it is counted for both
-    cases, ``outside`` and ``inside``, each with whether it then ends ``in_quotes``.
+    cases, ``outside`` and ``inside``, each with whether it then ends ``in_quotes``. A first block begins outside.
     """
-    return F.struct(_tally(lines).alias("outside"), _tally(F.concat(F.lit('"'), lines)).alias("inside"))
+    inside = F.when(~is_first, _tally(F.concat(F.lit('"'), lines)))
+    return F.struct(_tally(lines).alias("outside"), inside.alias("inside"))
 
 
 def total_records(tallies: Column) -> Column:

@@ -121,7 +121,8 @@ def judge_blocks(blocks: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
     """
     is_first, text = F.col("offset") == 0, F.col("text")
     lines = F.when(is_first, F.col("content")).otherwise(F.concat(F.lit(b"\n"), "content"))
-    tallies = F.sort_array(F.collect_list(F.struct("offset", csv_text.tally_block(text).alias("tally"))))["tally"]
+    tally = csv_text.tally_block(text, is_first).alias("tally")
+    tallies = F.sort_array(F.collect_list(F.struct("offset", tally)))["tally"]
     record = csv_text.decode_utf8(F.col("first_record"))
     decoded = with_costly_columns(blocks, text=csv_text.decode_utf8(lines), record=record)
     files = decoded.groupBy("upload_id", "object_key", "landed_at", "file_size").agg(

@@ -167,7 +167,7 @@ def _totals(files: DataFrame) -> dict[str, EntityFiles]:
 def _bronze_files(lake: Lake, lines: DataFrame) -> DataFrame:
     """One row per file in bronze, with its ``header`` and whether it was ``set_aside`` since it was last written."""
     first = F.min(F.struct("number", "line")).alias("first")
-    files = lines.where("block = 0").groupBy("path", "file_size", "modified_at").agg(first).where("file_size > 0")
+    files = lines.where("may_be_first").groupBy("path", "file_size", "modified_at").agg(first).where("file_size > 0")
     layout = f"(?s)^({BRONZE}|{SET_ASIDE})/([^/]+)/(.+)"
     parts = enumerate(("layer", "entity", "file_name"), start=1)
     both = files.withColumn("object_key", key_of_path(lake, "path")).withColumns(

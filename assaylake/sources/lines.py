@@ -1,4 +1,4 @@
-"""The lines of the CSV files under some folders, through Spark's text source."""
+"""The lines of the CSV files under some folders, through Spark's text source wherever that suits them."""
 
 from __future__ import annotations
 
@@ -9,27 +9,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
+from assaylake.operators.joins import stack
+from assaylake.session import materialize
 from assaylake.sources import objects
 from assaylake.sources.lake import Lake
 from assaylake.sources.literal import literal_rows
 
-_SCHEMA = "path string, file_size bigint, modified_at timestamp, block bigint, number bigint, line string"
+_SCHEMA = (
+    "path string, file_size bigint, modified_at timestamp, block bigint, number bigint, line string, "
+    "may_be_first boolean"
+)
 _CSV_NAMES = "[!_]*.[cC][sS][vV]"
 # Spark passes over names that start with one of these marks, and Hadoop cannot open a name with a colon.
 _BEYOND_SPARK = "{[_.],*:}*.[cC][sS][vV]"
 _NAMELESS = ".[cC][sS][vV]"
+# The same choice among keys below a folder: what Spark reads at any depth, and every CSV file directly in the folder.
+_SPARK_KEY = r"(?:(?:[^_./]|_[^/=]*=)[^/]*/)*[^_./:][^/:]*\.(?i:csv)\z"
+_DIRECT_KEY = r"[^/]*\.(?i:csv)\z"
+
+CROWDED_ENTRIES = 1000
 
 
 def read_lines(lake: Lake, folders: Sequence[str]) -> DataFrame:
     """Every ``line`` with its file's URL-encoded ``path``, ``file_size`` and ``modified_at``.
 
     ``block`` and then ``number`` order the lines of a file, but only within one reading, so store the result.
-    Absent folders are empty. The few files that Spark cannot read are fetched through Arrow, if there are any.
+    Each file's first line is among those that ``may_be_first``. Absent folders are empty.
+
+    Arrow fetches the few files that Spark cannot read, and the small files of crowded mounted folders: Spark would
+    list those in one thread, and take longer to open each than to read it.
     """
     present = [folder for folder in folders if lake.exists(folder)]
     if not present:
         return literal_rows(lake.spark, [], _SCHEMA)
-    text = lake.spark.read.text(list(map(lake.path, present)), pathGlobFilter=_CSV_NAMES, recursiveFileLookup=True)
+    if objects.is_crowded_mount(lake, present, CROWDED_ENTRIES):
+        scanned, fetched = _large_and_small_files(lake, present)
+    else:
+        scanned, fetched = present, _files_beyond_spark(lake, present)
+    parts = [_scanned_lines(lake, scanned)] if scanned else []
+    return stack(parts if fetched is None else [*parts, _fetched_lines(lake, fetched)])
+
+
+def key_of_path(lake: Lake, path: str) -> Column:
+    """The object key for which a ``path`` column of ``read_lines`` stands."""
+    scheme = r"^\w+:/+"
+    decoded = F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), scheme, "")
+    return F.substr(decoded, F.lit(len(re.sub(scheme, "", lake.path(""))) + 1))
+
+
+def _files_beyond_spark(lake: Lake, folders: Sequence[str]) -> DataFrame | None:
+    keys = [key for folder in folders for key in lake.names(folder, f"{{{_BEYOND_SPARK},{_NAMELESS}}}")]
+    return objects.describe_files(lake, literal_rows(lake.spark, zip(keys), "object_key string")) if keys else None
+
+
+def _large_and_small_files(lake: Lake, folders: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The keys of the files that Spark is to split, at most one per block of bytes, and the listing of the others."""
+    key, below = F.col("object_key"), rf"\A(?:{'|'.join(map(re.escape, folders))})/"
+    found = objects.list_files(lake, folders).where(key.rlike(f"{below}(?:{_DIRECT_KEY}|{_SPARK_KEY})"))
+    files = materialize(found.withColumn("modified_at", F.date_trunc("millisecond", "modified_at")))
+    is_large = (F.col("file_size") > objects.BLOCK_BYTES) & key.rlike(below + _SPARK_KEY)
+    return [file.object_key for file in files.where(is_large).select(key).collect()], files.where(~is_large)
+
+
+def _scanned_lines(lake: Lake, keys: Sequence[str]) -> DataFrame:
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", lake.path(key)) for key in keys]
+    text = lake.spark.read.text(paths, pathGlobFilter=_CSV_NAMES, recursiveFileLookup=True)
     lines = text.where(~F.col("_metadata.file_name").contains(":")).select(
         F.col("_metadata.file_path").alias("path"),
         "_metadata.file_size",
@@ -37,25 +81,21 @@ def read_lines(lake: Lake, folders: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"),
         F.make_valid_utf8("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("may_be_first"),
     )
     # Spark would start a task for every few dozen small files.
     tasks = max(lake.spark.sparkContext.defaultParallelism, int(lake.spark.conf.get("spark.sql.shuffle.partitions")))
-    others = [key for folder in present for key in lake.names(folder, f"{{{_BEYOND_SPARK},{_NAMELESS}}}")]
-    return lines.coalesce(tasks).union(_fetched_lines(lake, others)) if others else lines.coalesce(tasks)
-
-
-def key_of_path(lake: Lake, path: str) -> Column:
-    """The object key for which a ``path`` column of ``read_lines`` stands."""
-    scheme = r"^\w+:/+"
-    decoded = F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), scheme, "")
-    return F.substr(decoded, F.lit(len(re.sub(scheme, "", lake.path(""))) + 1))
+    return lines.coalesce(tasks)
 
 
-def _fetched_lines(lake: Lake, keys: Sequence[str]) -> DataFrame:
-    files = objects.describe_files(lake, literal_rows(lake.spark, zip(keys), "object_key string"))
-    blocks = objects.read_line_blocks(lake, files, lake.spark.sparkContext.defaultParallelism)
+def _fetched_lines(lake: Lake, files: DataFrame) -> DataFrame:
+    count, total_bytes = files.agg(F.count("*"), F.sum("file_size")).first()
+    blocks = objects.read_line_blocks(lake, files, objects.reading_tasks(lake, count, total_bytes or 0))
     # A line feed before a later block keeps its first character from being taken for a byte order mark.
     content = F.when(F.col("offset") == 0, F.col("content")).otherwise(F.concat(F.lit(b"\n"), "content"))
     path = F.replace(F.concat(F.lit(lake.path("")), "object_key"), F.lit("%"), F.lit("%25"))
-    lines = F.posexplode(csv_text.split_lines(csv_text.decode_leniently(content)))
-    return blocks.select(path, "file_size", "modified_at", "offset", lines)
+    # As for the text source, a file with nothing but that mark has no line.
+    texts = blocks.where(content != F.lit(csv_text.BYTE_ORDER_MARK)).withColumn("path", path)
+    lines = F.posexplode(csv_text.split_lines(csv_text.decode_leniently(content))).alias("number", "line")
+    numbered = texts.select("path", "file_size", "modified_at", F.col("offset").alias("block"), lines)
+    return numbered.withColumn("may_be_first", F.expr("block = 0 AND number = 0"))

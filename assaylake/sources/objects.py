@@ -17,6 +17,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 from typing import BinaryIO
@@ -75,6 +76,18 @@ def list_files(lake: Lake, folders: Sequence[str]) -> DataFrame:
     return everything.where(~F.col("is_folder")).drop("is_folder")
 
 
+def is_crowded_mount(lake: Lake, folders: Sequence[str], entries: int) -> bool:
+    """Whether the folders are mounted and hold more than so many entries in all. No more names than that are read."""
+    if not lake.root.startswith("file:"):
+        return False
+    for folder in filter(os.path.isdir, (lake.path(folder).removeprefix("file:") for folder in folders)):
+        with os.scandir(folder) as found:
+            entries -= len(list(islice(found, entries + 1)))
+        if entries < 0:
+            return True
+    return False
+
+
 def describe_files(lake: Lake, keys: DataFrame) -> DataFrame:
     """What ``list_files`` would give for each ``object_key`` that names a file, without listing any folder."""
     key = F.col("object_key")
@@ -136,9 +149,14 @@ def _open_storage(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
 
 
-def _request_pool(storage: fs.FileSystem) -> ThreadPoolExecutor:
-    """Remote storage answers slowly, so a task keeps several requests in flight."""
-    return ThreadPoolExecutor(1 if storage.type_name == "local" else _REQUESTS_PER_TASK)
+@contextmanager
+def _requesting(storage: fs.FileSystem) -> Iterator[Callable]:
+    """A ``map`` that keeps several requests to remote storage in flight. A local one is quicker than a hand-over."""
+    if storage.type_name == "local":
+        yield map
+    else:
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            yield pool.map
 
 
 def _entries(base: str, found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
@@ -175,9 +193,9 @@ def _expand_folders(root: str, recursive: bool, batches: Batches) -> Batches:
 
 def _describe_files(root: str, batches: Batches) -> Batches:
     storage, base = _open_storage(root)
-    with _request_pool(storage) as pool:
+    with _requesting(storage) as request_all:
         for batch in batches:
-            found = pool.map(storage.get_file_info, (f"{base}/{key}" for key in batch["object_key"].to_pylist()))
+            found = request_all(storage.get_file_info, (f"{base}/{key}" for key in batch["object_key"].to_pylist()))
             yield _entries(base, [entry for entry in found if entry.is_file])
 
 
@@ -209,10 +227,11 @@ def _read_files(root: str, readers: dict[str, Callable], batches: Batches) -> Ba
         with io.BufferedReader(storage.open_input_file(f"{base}/{request['object_key']}")) as file:
             return [read(file, request) for read in readers.values()]
 
-    with _request_pool(storage) as pool:
+    with _requesting(storage) as request_all:
         for batch in batches:
             for requests in _portions(batch):
-                columns = [pa.array(values, pa.binary()) for values in zip(*pool.map(fetch, requests.to_pylist()))]
+                wanted = requests.select(["object_key", "offset", "length"]).to_pylist()
+                columns = [pa.array(values, pa.binary()) for values in zip(*request_all(fetch, wanted))]
                 yield pa.record_batch([*requests.columns, *columns], names=[*requests.column_names, *readers])
 
 
@@ -253,10 +272,10 @@ def _store_files(root: str, put: Callable, batches: Batches) -> Batches:
         if has_folders:
             storage.move(draft, target)
 
-    with _request_pool(storage) as pool:
+    with _requesting(storage) as request_all:
         for batch in batches:
             keys = batch["destination"].to_pylist()
             for folder in set(map(posixpath.dirname, keys)) if has_folders else ():
                 storage.create_dir(f"{base}/{folder}")
-            stored = list(pool.map(store, keys, batch["source"].to_pylist()))
+            stored = list(request_all(store, keys, batch["source"].to_pylist()))
             yield pa.record_batch({"files": [len(stored)]})
