@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.dates import month_of
 from assaylake.functions.money import money_sum, or_zero
 from assaylake.operators.gold import completed, valued
-from assaylake.operators.joins import lookup, stack
+from assaylake.operators.joins import lookup
 from assaylake.session import materialize
 
 DAYS_PER_YEAR = 365
 
-_HOLDING = ["account_id", "product_id", "currency", "interest_rate"]
+_HOLDING = ["account_id", "product_id", "currency"]
 
 
 def _daily_movements(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -24,31 +24,57 @@ def _daily_movements(facts: DataFrame, products: DataFrame) -> DataFrame:
     rate = F.when(F.abs("interest_rate") < math.inf, F.col("interest_rate")).alias("interest_rate")
     deposits = products.where("product_type = 'DEPOSIT'").select("product_id", rate)
     days = lookup(moved, deposits, ["product_id"], "inner").groupBy(*_HOLDING, F.col("transaction_date").alias("day"))
-    return days.agg(money_sum(F.when(kind == "DEPOSIT", amount).otherwise(-amount)).alias("net"))
+    net = money_sum(F.when(kind == "DEPOSIT", amount).otherwise(-amount))
+    return days.agg(net.alias("net"), F.max("interest_rate").alias("interest_rate"))
+
+
+def _balance_days(balance: str, days: Column) -> Column:
+    return F.col(balance).cast("decimal(32,2)") * days.cast("decimal(2,0)")
+
+
+def _months_with_movements(daily: DataFrame) -> DataFrame:
+    """Their ``closing_balance``, the ``total`` of their daily balances, its ``earning`` part and the ``next`` month."""
+    # The calendar bounds this window.
+    timeline = Window.partitionBy(*_HOLDING).orderBy("day")
+    balances = daily.withColumn("balance", or_zero(F.sum("net").over(timeline)))
+    stretches = balances.withColumns(
+        {"opening": or_zero(F.lag("balance").over(timeline)), "until": F.lead("day").over(timeline)}
+    )
+    held = _balance_days("balance", F.datediff(F.least("until", F.date_add(F.last_day("day"), 1)), "day"))
+    months = stretches.groupBy(*_HOLDING, month_of("day").alias("moved")).agg(
+        F.max("interest_rate").alias("interest_rate"),
+        F.min_by("opening", "day").alias("opening"),
+        F.max_by("balance", "day").alias("closing_balance"),
+        F.min("day").alias("first_day"),
+        month_of(F.max_by("until", "day")).alias("next"),
+        F.sum(held).alias("total"),
+        F.sum(F.greatest(held, F.lit(0))).alias("earning"),
+    )
+    carried = _balance_days("opening", F.dayofmonth("first_day") - 1)
+    return months.withColumns(
+        {"total": F.col("total") + carried, "earning": F.col("earning") + F.greatest(carried, F.lit(0))}
+    )
 
 
 def monthly_interest(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each holding's closing balance, mean balance and simple interest, from its first month to the last of any.
 
     Only days with a balance above 0 earn interest, which is null without a finite rate. A balance is weighted by the
-    days for which it stands, so there is one row per day with movements and per month, and none for a quiet day.
+    days for which it stands. Quiet months only repeat a balance, so they are added last, and never sorted or shuffled.
     """
     daily = materialize(_daily_movements(facts, products))
     last_day = daily.agg(F.max("day")).scalar()
-    spans = daily.groupBy(*_HOLDING).agg(month_of(F.min("day")).alias("first")).withColumn("last", last_day)
-    month_starts = spans.select(*_HOLDING, F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("day"))
+    spans = _months_with_movements(daily).withColumn("last", F.coalesce(F.add_months("next", -1), last_day))
+    months = spans.withColumn("month", F.explode(F.expr("sequence(moved, last, INTERVAL 1 MONTH)")))
 
-    # The calendar bounds this window. Rows of one day get the same balance, and all but one stand for no time.
-    timeline = Window.partitionBy(*_HOLDING).orderBy("day")
-    until = F.coalesce(F.lead("day").over(timeline), F.date_add(F.last_day("day"), 1))
-    stretches = stack([daily, month_starts]).withColumns(
-        {"balance": or_zero(F.sum("net").over(timeline)), "days": F.datediff(until, "day")}
-    )
-    balance_days = F.col("balance").cast("decimal(32,2)") * F.col("days").cast("decimal(2,0)")
-    earning = F.sum(F.greatest(balance_days, F.lit(0))).cast("double")
-    months = stretches.groupBy(*_HOLDING, month_of("day").alias("month")).agg(
-        F.max_by("balance", "day").alias("closing_balance"),
-        (F.sum(balance_days).cast("double") / F.sum("days")).alias("average_balance"),
+    days, is_quiet = F.dayofmonth(F.last_day("month")), F.col("month") > F.col("moved")
+    standing = _balance_days("closing_balance", days)
+    total = F.when(is_quiet, standing).otherwise(F.col("total")).cast("double")
+    earning = F.when(is_quiet, F.greatest(standing, F.lit(0))).otherwise(F.col("earning")).cast("double")
+    return months.select(
+        *_HOLDING,
+        "month",
+        "closing_balance",
+        (total / days).alias("average_balance"),
         (earning * F.col("interest_rate") / (100 * DAYS_PER_YEAR)).alias("interest"),
     )
-    return months.drop("interest_rate")
