@@ -27,7 +27,7 @@ from assaylake.loads.watermark import load_by_watermark
 from assaylake.operators.admission import bronze_files, check_headers, declared_columns
 from assaylake.operators.bronze_csv import file_lines, places_in_header
 from assaylake.operators.gold import cleaned
-from assaylake.operators.validation import silver_rows
+from assaylake.operators.validation import silver_rows_in_place
 from assaylake.operators.versions import latest_versions
 from assaylake.plans.gold import gold_rows, publish_table, silver_to_gold
 from assaylake.plans.layers import Layers
@@ -159,7 +159,7 @@ def surrogate_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def gold_before(cut: datetime | None, entity: Entity) -> DataFrame:
         seen = layers.typed(entity).where(F.col("landed_at") < cut if cut else F.lit(True))
-        return gold_rows(silver_rows(seen, entity), entity)
+        return gold_rows(silver_rows_in_place(seen, entity), entity)
 
     for run, cut in enumerate((NEW_YEAR, MID_YEAR, None), start=1):
         warehouse.load(run, partial(gold_before, cut))

@@ -55,7 +55,10 @@ class Warehouse:
         self.dimensions = [KeyedDimension(lake, entity) for entity in DIMENSIONS]
 
     def load(self, run: int, gold: Callable[[Entity], DataFrame]) -> None:
-        """Load the gold tables as a numbered run. Repeating one finishes it if need be, and changes no key."""
+        """Load the gold tables as a numbered run. Repeating one finishes it if need be, and changes no key.
+
+        The facts are read twice rather than copied, and shuffled once for the customer and the account key together.
+        """
         last_run = max(max(dimension.runs.batches(), default=run) for dimension in self.dimensions)
         if run < last_run:
             if any(dimension.runs.has(run) for dimension in self.dimensions):
@@ -63,13 +66,23 @@ class Warehouse:
             raise ValueError(f"The warehouse has run {last_run}, so a new run needs a number above that.")
         if self.lake.exists(f"{KEYED_FACT}/_LOADED_{run}"):
             return
-        facts = materialize(gold(TRANSACTION))
-        loads = (partial(dimension.load, run, gold(dimension.entity), facts) for dimension in self.dimensions)
-        for dimension, members in zip(self.dimensions, in_parallel(self.lake.spark, loads)):
-            unknown = F.raise_error(f"Run {run} was begun with other facts; load these under a new number.")
-            facts = lookup(facts, members.select(dimension.id, dimension.key), [dimension.id])
-            facts = facts.withColumn(dimension.key, F.coalesce(dimension.key, unknown))
-        self.lake.replace(KEYED_FACT, facts)
+        facts, (customer, account, product) = gold(TRANSACTION), self.dimensions
+        pair = [customer.id, account.id]
+        sets = facts.groupingSets([pair, [product.id]], *pair, product.id)
+        named = materialize(sets.agg((F.grouping(product.id) == 1).alias("is_pair")))
+        pairs = named.where("is_pair").select(pair)
+
+        def keys(dimension: KeyedDimension) -> DataFrame:
+            ids = named.where("NOT is_pair") if dimension is product else pairs
+            return dimension.load(run, gold(dimension.entity), ids).select(dimension.id, dimension.key)
+
+        customers, accounts, products = in_parallel(self.lake.spark, (partial(keys, each) for each in self.dimensions))
+        keyed_pairs = lookup(lookup(pairs, customers, [customer.id]), accounts, [account.id])
+        # A hash join neither sorts nor spills the facts.
+        keyed = lookup(lookup(facts, keyed_pairs.hint("shuffle_hash"), pair), products, [product.id])
+        unknown = F.raise_error(f"Run {run} was begun with other facts; load these under a new number.")
+        known = {dimension.key: F.coalesce(dimension.key, unknown) for dimension in self.dimensions}
+        self.lake.replace(KEYED_FACT, keyed.withColumns(known))
         self.lake.mark(f"{KEYED_FACT}/_LOADED_{run}")
 
     def members(self) -> DataFrame:

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 _PUSHED_RANGES = 16
 
+BROADCAST_KEYS = 50_000
+# A sieve is a table of 64-bit words, in one of which each key sets a few bits.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+_MOST_WORDS = 2**20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -39,6 +45,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``left`` or ``left_semi`` ``lookup`` in a narrow table that matches only a small share of the rows.
+
+    If the table is too large to broadcast, a sieve of bounded size is broadcast instead, and only the rows that it
+    cannot rule out are shuffled. The result is exact. ``rows`` is read twice at most; store or cache ``table`` first.
+    """
+    keys = table.count()
+    if keys <= BROADCAST_KEYS:
+        return lookup(rows, F.broadcast(table), on, how)
+    word = F.pmod(F.hash(*on), min(keys // _KEYS_PER_WORD + 1, _MOST_WORDS))
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    places = (f"int(shiftright({digest}, {6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    found = lookup(sifted.where(may_match).drop(*sieve.columns), table, on, how)
+    return stack([found, sifted.where(~may_match).drop(*sieve.columns)]) if how == "left" else found
+
+
 def near_values(rows: DataFrame, wanted: DataFrame, name: str, cluster: Column) -> DataFrame:
     """The rows whose integer column ``name`` lies in a few ranges that cover all its ``wanted`` values.
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from assaylake.entities import Entity, Field
 from assaylake.functions.casts import parse_as
 from assaylake.functions.text import is_blank
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup, sparse_lookup
+from assaylake.session import materialize
 
 REASON = "validation_reason"
 NULL, DUPLICATE, BUSINESS_RULE = REASONS = ("null", "duplicate", "business_rule")
@@ -142,6 +143,12 @@ def classify(typed: DataFrame, entity: Entity, taken: DataFrame | None = None) -
     return marked.withColumn(REASON, first_fault(entity, F.col("_repeats"))).drop("_repeats")
 
 
+def classify_in_place(typed: DataFrame, entity: Entity, repeated: DataFrame) -> DataFrame:
+    """What ``classify`` gives, from the stored or cached ``repeated_keys``. Hardly any other key's row is shuffled."""
+    marked = sparse_lookup(typed, repeated.select(*entity.key, F.lit(True).alias("_repeats")), entity.key)
+    return marked.withColumn(REASON, first_fault(entity, F.col("_repeats"))).drop("_repeats")
+
+
 def only_row_of_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs once, in one scan and one shuffle.
 
@@ -158,6 +165,12 @@ def silver_rows(typed: DataFrame, entity: Entity) -> DataFrame:
     return only_row_of_key(complete, entity.key).where(~F.col("_broken")).drop("_broken")
 
 
+def silver_rows_in_place(typed: DataFrame, entity: Entity) -> DataFrame:
+    """The same rows for jobs that need all their columns. A first scan, run at once, spares the shuffle of most."""
+    classified = classify_in_place(typed, entity, materialize(repeated_keys(typed, entity)))
+    return classified.where(F.isnull(REASON)).select(entity.columns)
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates over classified rows: all rows, the rows of each reason, and the silver rows."""
     by_reason = [F.count_if(F.col(REASON) == reason).alias(f"{reason}_count") for reason in REASONS]
