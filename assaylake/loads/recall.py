@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
 from assaylake.functions.dates import is_among
-from assaylake.operators.joins import lookup, stack
+from assaylake.operators.joins import sparse_lookup, stack
 from assaylake.operators.validation import LINEAGE_COLUMNS, breaks_any_rule, complete_rows, typed_rows
 from assaylake.plans.bronze import RECALLS
 from assaylake.plans.gold import silver_to_gold
 from assaylake.plans.silver import bronze_to_silver
-from assaylake.session import in_parallel
+from assaylake.session import in_parallel, materialize
 from assaylake.sources.lake import Lake, Run
 from assaylake.sources.literal import literal_rows
 from assaylake.sources.rewrites import finish_rewrites, rewrite
@@ -53,7 +53,8 @@ def recall_deliveries(lake: Lake, run: Run, deliveries: Iterable[tuple[str, date
     tables = InputTables(lake.spark, lake.root)
     bronze_to_silver(lake, run, tables.bronze, [entity for entity in ENTITIES if entity in days])
     silver_to_gold(lake, run)
-    return stack(_changed_keys(entity, rows, tables.bronze(entity)) for entity, rows in zip(days, recalled))
+    changes = (partial(_changed_keys, entity, rows, tables.bronze(entity)) for entity, rows in zip(days, recalled))
+    return stack(in_parallel(lake.spark, changes))
 
 
 def _move_to_archive(lake: Lake, entity: Entity, days: list[date | str]) -> DataFrame:
@@ -73,7 +74,7 @@ def _move_to_archive(lake: Lake, entity: Entity, days: list[date | str]) -> Data
 def _changed_keys(entity: Entity, recalled: DataFrame, remaining: DataFrame) -> DataFrame:
     """Only a key of a recalled row can change. It is in silver while it has one complete row, which breaks no rule."""
     gone = complete_rows(typed_rows(recalled, entity), entity)
-    namesakes = lookup(remaining, gone.select(*entity.key).distinct(), entity.key, "left_semi")
+    namesakes = sparse_lookup(remaining, materialize(gone.select(*entity.key).distinct()), entity.key, "left_semi")
     staying = complete_rows(typed_rows(namesakes, entity), entity)
     rows = stack([gone.withColumn("stays", F.lit(False)), staying.withColumn("stays", F.lit(True))])
     # A row that stays ranks above the recalled ones.

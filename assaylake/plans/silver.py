@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.entities import ENTITIES, Entity
-from assaylake.operators.validation import LINEAGE_COLUMNS, REASON, REASONS, checked_columns, classify, typed_rows
+from assaylake.operators.validation import (
+    LINEAGE_COLUMNS,
+    REASON,
+    REASONS,
+    checked_columns,
+    classify_in_place,
+    repeated_keys,
+    typed_rows,
+)
 from assaylake.plans.bronze import BronzeFolder
 from assaylake.plans.quarantine import write_reasons
 from assaylake.session import cached, in_parallel, started
@@ -120,7 +128,9 @@ def _load_until_failure(
 
 
 def _judge(raw: DataFrame, entity: Entity, caches: ExitStack) -> _Judged:
-    classified = caches.enter_context(cached(classify(typed_rows(raw.drop(*LINEAGE_COLUMNS), entity), entity)))
+    typed = typed_rows(raw.drop(*LINEAGE_COLUMNS), entity)
+    repeated = caches.enter_context(cached(repeated_keys(typed, entity)))
+    classified = caches.enter_context(cached(classify_in_place(typed, entity, repeated)))
     # The few rejected rows are read once per reason, so they get a cache of their own.
     rejected = caches.enter_context(cached(classified.where(F.isnotnull(REASON))))
     return _Judged(classified.where(F.isnull(REASON)), rejected, dict(rejected.groupBy(REASON).count().collect()))
