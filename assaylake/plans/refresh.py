@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ from assaylake.sources.literal import literal_rows
 REFRESH_LOG = "audit/refreshes"
 STAGES = (*(entity.name for entity in ENTITIES), GOLD)
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
+FILE_COUNT_SCHEMA = "entity string, bronze_files bigint"
 
 _LOG_SCHEMA = (
     "stage string, status string, rows_written bigint, error string, "
@@ -42,10 +43,14 @@ class Stage(NamedTuple):
 
 @dataclass(frozen=True)
 class Refresh:
-    """How one refresh went: the rows of each stage that finished, and the fault in the input that stopped it."""
+    """How one refresh went: the rows of each stage that finished, and the fault in the input that stopped it.
+
+    ``landing_to_gold`` also tells how many ``bronze_files`` of each entity it used.
+    """
 
     rows_written: Sequence[int]
     error: Exception | None = None
+    bronze_files: Mapping[str, int] | None = None
 
     @property
     def status(self) -> str:
@@ -103,7 +108,11 @@ def landing_to_gold(
         outcome = refresh(lake, run, bronze.required_rows if strict else bronze.rows, star_schema)
     if outcome.error:
         raise outcome.error
-    return outcome
+    return replace(outcome, bronze_files=_file_counts(bronze))
+
+
+def _file_counts(bronze: BronzeFolder) -> dict[str, int]:
+    return {name: files.count for name, files in bronze.by_entity.items()}
 
 
 def stop_and_rerun(lake: Lake, job_name: str) -> DataFrame:
@@ -124,11 +133,14 @@ def _attempt(lake: Lake, job_name: str, bronze: BronzeFolder, number: int) -> li
     return [(number, stage.name, stage.status, stage.rows_written, sizes.get(stage.name)) for stage in outcome.stages]
 
 
-def lake_status(lake: Lake) -> DataFrame:
-    """One row per entity of a refreshed lake: its usable bronze files, its latest audit and its gold rows."""
-    with BronzeFolder.scan(lake) as bronze:
-        counts = [(name, files.count) for name, files in bronze.by_entity.items()]
-    files = literal_rows(lake.spark, counts, "entity string, bronze_files bigint")
+def lake_status(lake: Lake, files: DataFrame | None = None) -> DataFrame:
+    """One row per entity of a refreshed lake: its usable bronze files, its latest audit and its gold rows.
+
+    All of bronze is read to count its files, unless ``files`` gives each entity's ``bronze_files``.
+    """
+    if files is None:
+        with BronzeFolder.scan(lake) as bronze:
+            files = literal_rows(lake.spark, _file_counts(bronze).items(), FILE_COUNT_SCHEMA)
     latest = [F.max_by(name, "audit_timestamp").alias(name) for name in COUNT_COLUMNS]
     audits = read_audit(lake).groupBy("entity").agg(*latest)
     published = stack(

@@ -16,9 +16,9 @@ from assaylake.operators.notifications import usable_records
 from assaylake.plans.admission import landing_to_bronze, logged_uploads
 from assaylake.plans.catalog import register_gold
 from assaylake.plans.gold import gold_dataset
-from assaylake.plans.refresh import landing_to_gold
+from assaylake.plans.refresh import FILE_COUNT_SCHEMA, lake_status, landing_to_gold
 from assaylake.plans.silver import silver_dataset
-from assaylake.sources.batches import KeyedTable
+from assaylake.sources.batches import BatchLog, KeyedTable
 from assaylake.sources.lake import Lake
 from assaylake.sources.landing import announced_files
 from assaylake.sources.literal import literal_rows
@@ -36,12 +36,19 @@ class ArrivalRefresh:
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
+        self._file_counts = BatchLog(lake, f"state/{self.NAME}_files", FILE_COUNT_SCHEMA)
 
     def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
         return [batch_writer(self.lake, self.NAME, uploads, self.apply)]
 
     def apply(self, uploads: DataFrame, batch: int) -> None:
-        landing_to_gold(self.lake, batch_run(self.NAME, batch), uploads)
+        outcome = landing_to_gold(self.lake, batch_run(self.NAME, batch), uploads)
+        counts = literal_rows(self.lake.spark, outcome.bronze_files.items(), FILE_COUNT_SCHEMA)
+        self._file_counts.commit(batch, counts.coalesce(1), snapshot=True)
+
+    def status(self) -> DataFrame:
+        """The ``lake_status`` after the last batch, whose refresh has counted the bronze files already."""
+        return lake_status(self.lake, self._file_counts.read().drop("batch") if self._file_counts.batches() else None)
 
 
 class NotifiedRefresh:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.entities import ACCOUNT, TRANSACTION
-from assaylake.plans.refresh import lake_status
 from assaylake.sources.lake import Lake
 from assaylake.sources.tables import InputStreams, InputTables
 from assaylake.streaming.activity import AccountSessions, HourlyTotals, VelocityAlerts
@@ -17,9 +16,9 @@ from assaylake.streaming.validation import QualityMonitor, StreamingUpsert
 
 def file_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the lake with each batch of uploads; per entity, the files, audit counts and gold rows at the end."""
-    lake = Lake.scratch(spark)
-    run_streams(ArrivalRefresh(lake).writers(InputStreams(spark, data_dir).uploads()))
-    return lake_status(lake)
+    job = ArrivalRefresh(Lake.scratch(spark))
+    run_streams(job.writers(InputStreams(spark, data_dir).uploads()))
+    return job.status()
 
 
 def event_driven_admission(spark: SparkSession, data_dir: str) -> DataFrame:
